@@ -1,0 +1,49 @@
+"""Resampling intervals for a walk-forward AUC whose labels overlap in time."""
+
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from emberline.functions.windows import Timeline
+from emberline.operators.groups import map_groups
+from emberline.operators.logistic import weighted_auc
+from emberline.operators.relational import derive
+
+
+def bootstrap_mean_auc(
+    folds: DataFrame, line: Timeline, block_rows: int, n_replicates: int, seed: int
+) -> DataFrame:
+    """Add ``replicates``: each fold's AUC under every resampling of its key's ``predictions``.
+
+    A key's folds are laid end to end and redrawn in circular blocks of ``block_rows`` rows, which
+    keeps together the rows whose labels share a future. A replicate is null for a fold in which
+    it drew one class only. The draws depend on ``seed`` and the key, not on the partitioning.
+    """
+
+    def resample(table: pa.Table, bounds: np.ndarray):
+        replicates = []
+        for first, stop in pairwise(bounds):
+            parts = [table["predictions"][fold].values for fold in range(first, stop)]
+            edges = np.cumsum([0, *map(len, parts)])
+            generator = np.random.default_rng(table["_seed"][first].as_py() % 2**64)
+            drawn = _draw_counts(edges[-1], block_rows, n_replicates, generator)
+            for part, (start, end) in zip(parts, pairwise(edges), strict=True):
+                chances, labels = (part.field(c).to_numpy() for c in ("probability", "label"))
+                replicates.append(weighted_auc(chances, labels, drawn[:, start:end]))
+        return None, {"replicates": pa.array(replicates, pa.list_(pa.float64()), from_pandas=True)}
+
+    seeded = derive(folds, _seed=f"xxhash64({seed}, {', '.join(line.keys)})")
+    keep = [name for name in folds.columns if name != "predictions"]
+    return map_groups(seeded, line, resample, "replicates array<double>", keep)
+
+
+def _draw_counts(
+    n_rows: int, block_rows: int, n_replicates: int, generator: np.random.Generator
+) -> np.ndarray:
+    """How often each row is drawn in each replicate."""
+    starts = generator.integers(n_rows, size=(n_replicates, -(-n_rows // block_rows), 1))
+    rows = (starts + np.arange(block_rows)).reshape(n_replicates, -1)[:, :n_rows] % n_rows
+    cells = rows + n_rows * np.arange(n_replicates)[:, None]
+    return np.bincount(cells.ravel(), minlength=cells.size).reshape(cells.shape)
