@@ -37,14 +37,15 @@ def parse_date(text: str, formats: Mapping[str, str] = DATE_FORMATS) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def parse_number(text: str, strip_commas: bool = False) -> str:
-    """The finite decimal, with optional sign and exponent, that the whole of ``text`` spells.
+def parse_number(text: str, strip_commas: bool = False, padding: str = r"\s") -> str:
+    """The finite decimal, with optional sign and exponent, that ``text`` spells within its padding.
 
     A plain cast would also take 'NaN', 'inf' and '1d'.
     """
     if strip_commas:
         text = f"replace({text}, ',', '')"
-    return finite(f"CASE WHEN {_has_shape(text, _DECIMAL)} THEN try_cast({text} AS DOUBLE) END")
+    pattern = literal(rf"(?U)\A{padding}*+({_DECIMAL}){padding}*+\z")
+    return finite(f"try_cast(regexp_extract({text}, {pattern}) AS DOUBLE)")
 
 
 def extract_number(text: str) -> str:

@@ -35,10 +35,10 @@ def collapse_space(text: str) -> str:
 
 
 def keyword_match(text: str, include: Sequence[str], exclude: Sequence[str] = ()) -> str:
-    """Whether ``text`` contains, in any case, a word of ``include`` and none of ``exclude``."""
+    """Whether ``text`` has a word of ``include`` and none of ``exclude``; A-Z match in any case."""
 
     def has_any(words: Sequence[str]) -> str:
-        pattern = "|".join(re.escape(word.lower()) for word in words)
-        return f"lower({text}) RLIKE {literal(pattern)}" if words else "false"
+        pattern = "(?i)" + "|".join(re.escape(word) for word in words)
+        return f"{text} RLIKE {literal(pattern)}" if words else "false"
 
     return f"({has_any(include)} AND NOT {has_any(exclude)})"

@@ -87,7 +87,7 @@ def load_workbook_series(
     """Publish one month-end series per source from the workbook picked in each market's folders."""
     uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
     grids = workbooks.read_grids(spark, f"{landing}/grids")
-    picked = materialize(workbooks.with_content(workbooks.pick_workbooks(uploads, rules), uploads))
+    picked = workbooks.with_content(workbooks.pick_workbooks(uploads, rules), uploads)
     series, refused = ingest.read_picked_workbooks(picked, grids, rules)
     _publish_sources(series, refused, output, [rule.source_name for rule in rules])
 
@@ -110,7 +110,7 @@ def decode_workbooks(spark: SparkSession, landing: str, output: str) -> DataFram
     """Store and return the cells of every landed workbook, and list the unreadable files."""
     uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
     grids = workbooks.read_grids(spark, f"{landing}/grids")
-    cells = StoredTable(spark, f"{output}/workbook_cells", CELL_COLUMNS)
+    cells = StoredTable(spark, f"{output}/workbook_cells", f"file_id bigint, {CELL_COLUMNS}")
     unreadable = StoredTable(
         spark, f"{output}/quarantine/unreadable_workbooks", "file_id bigint, error string"
     )
@@ -174,8 +174,8 @@ def audit_deliveries(
     The raw content of a workbook that came as a grid is its cells, which are kept beside it.
     """
     spark = payloads.sparkSession
-    picked = materialize(workbooks.with_content(workbooks.pick_workbooks(uploads), uploads))
-    layouts = workbooks.locate_layouts(picked, workbooks.picked_cells(picked, grids))
+    picked = workbooks.with_content(workbooks.pick_workbooks(uploads), uploads)
+    layouts = workbooks.locate_layouts(workbooks.picked_cells(picked, grids))
     table = quarantine(spark, output, "deliveries")
     table.overwrite(
         union_all(

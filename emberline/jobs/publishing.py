@@ -6,7 +6,7 @@ from emberline.operators.scoring import ScoreSpec, composite_score
 from emberline.plans import heat, tactical
 from emberline.plans.features import DAILY_SCORE, TACTICAL, TacticalSpec, tactical_features
 from emberline.series import PANEL
-from emberline.sinks.outputs import in_date_order, published, write_series_csv
+from emberline.sinks.outputs import published
 from emberline.sinks.tables import StoredTable
 from emberline.sources.series_csv import scan_master, scan_side_series
 
@@ -15,7 +15,9 @@ def publish_score_history(spark: SparkSession, series: str, output: str) -> None
     """Publish ``heat_score_history`` from the monthly master and whichever side sources exist."""
     monthly = scan_master(spark, series, "monthly_master")
     scores = heat.heat_scores(monthly, scan_side_series(spark, series))
-    write_series_csv(heat.rounded_history(scores), output, "heat_score_history")
+    # Ranking leaves each market in one partition, so date order needs no further shuffle.
+    history = heat.rounded_history(scores).sortWithinPartitions(*PANEL.columns)
+    published(spark, output, "heat_score_history").overwrite(history)
 
 
 def read_score_history(spark: SparkSession, output: str) -> DataFrame:
@@ -50,4 +52,4 @@ def publish_daily_score(
     scores = composite_score(features, PANEL, spec)
     columns = ", ".join(f"{name} {kind}" for name, kind in scores.dtypes)
     table = StoredTable(spark, f"{output}/daily_score", columns, format="csv")
-    table.overwrite(in_date_order(scores))
+    table.overwrite(scores.sortWithinPartitions(*PANEL.columns))

@@ -4,6 +4,7 @@ Every operator here first reduces its input to one row per key and date with a p
 The windows that follow therefore see at most one row per calendar day, whatever the input's skew.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -86,6 +87,30 @@ def forward_fill(panel: DataFrame, line: Timeline, values: Sequence[str]) -> Dat
     return derive(panel, **{name: line.fill(name) for name in values})
 
 
+def forward_extremes(
+    rows: DataFrame, line: Timeline, value: str, horizons: Sequence[int]
+) -> DataFrame:
+    """Add ``high_<n>`` and ``low_<n>`` over the next ``n`` rows of a series that has no gaps.
+
+    Both are null with fewer than ``n`` later rows. Spark reads a sliding frame anew for every row,
+    so only a short one is used, and each longer horizon is pieced together from the one before.
+    """
+    part = math.isqrt(2 * min(horizons))
+    highs, lows = line.forward_high(value, part), line.forward_low(value, part)
+    rows = derive(rows, **{f"high_{part}": highs, f"low_{part}": lows})
+    scaffolding = [] if part in horizons else [f"high_{part}", f"low_{part}"]
+    for horizon in sorted(set(horizons) - {part}):
+        pieced = {}
+        for side, best in (("high", "greatest"), ("low", "least")):
+            piece = f"{side}_{part}"
+            later = [line.lead(piece, n) for n in (*range(part, horizon - part, part), horizon - part)]
+            pieced[f"{side}_{horizon}"] = (
+                f"CASE WHEN {later[-1]} IS NOT NULL THEN {best}({piece}, {', '.join(later)}) END"
+            )
+        rows, part = derive(rows, **pieced), horizon
+    return rows.drop(*scaffolding)
+
+
 def join_spine(
     spine: DataFrame, sides: DataFrame, line: Timeline, sources: Sequence[str]
 ) -> DataFrame:

@@ -6,10 +6,12 @@ Among the ``n`` non-null values up to and including a row, ``below`` lie under i
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame
 
 from emberline.functions.text import literals
@@ -17,7 +19,7 @@ from emberline.functions.windows import Timeline
 from emberline.operators.groups import map_groups
 from emberline.operators.numbering import number_rows
 from emberline.operators.relational import aggregate, derive, union_all
-from emberline.operators.splitting import SUM, SplitSeries, max_task_rows
+from emberline.operators.splitting import SUM, SplitSeries, Step, by_length
 from emberline.runtime import broadcast_if_small, materialize
 
 MIN_PERIODS = 36
@@ -28,35 +30,54 @@ def percentile_of(rank: str, n: str, min_periods: int) -> str:
     return f"CASE WHEN {n} >= {max(min_periods, 1)} THEN ({rank}) / {n} * 100 END"
 
 
+def _rank_so_far(
+    table: pa.Table,
+    bounds: np.ndarray,
+    ranks: Mapping[str, str],
+    ties: str = "average",
+    warm_up: int | None = None,
+):
+    """Ranks in O(n log n) per series, or percentiles if there is a ``warm_up``."""
+    # pandas would skip an infinite value, where it should rank first or last.
+    largest = np.finfo(float).max
+    values = pd.DataFrame(
+        {name: table[column].to_numpy().clip(-largest, largest) for name, column in ranks.items()}
+    )
+    so_far = values.rolling(_SeriesSoFar(bounds), min_periods=warm_up or 1)
+    ranked = so_far.rank(ties) if warm_up is None else so_far.rank(ties, pct=True) * 100
+    return None, {name: pa.array(ranked[name].to_numpy(), from_pandas=True) for name in ranks}
+
+
+class _SeriesSoFar(BaseIndexer):
+    """Windows from the start of each row's series, which spare pandas a loop over the series."""
+
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        starts = np.repeat(self.index_array[:-1], np.diff(self.index_array))
+        return starts, np.arange(1, num_values + 1)
+
+
 def expanding_ranks(
     rows: DataFrame, line: Timeline, ranks: Mapping[str, str], ties: str = "average"
 ) -> DataFrame:
-    """Add, under each name in ``ranks``, its column's rank so far, in O(n log n) per series.
+    """Add, under each name in ``ranks``, its column's rank so far. A series must fit one task.
 
-    A series must fit one task. ``ties`` is 'average', 'min' or 'max'.
+    ``ties`` is 'average', 'min' or 'max'.
     """
-
-    def rank(table: pa.Table, bounds: np.ndarray):
-        # pandas would skip an infinite value, where it should rank first or last.
-        largest = np.finfo(float).max
-        values = pd.DataFrame(
-            {name: table[c].to_numpy().clip(-largest, largest) for name, c in ranks.items()}
-        )
-        series = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        ranked = values.groupby(series).expanding().rank(method=ties)
-        return None, {name: pa.array(ranked[name].to_numpy(), from_pandas=True) for name in ranks}
-
+    rank = partial(_rank_so_far, ranks=ranks, ties=ties)
     return map_groups(rows, line, rank, ", ".join(f"{name} double" for name in ranks))
 
 
 def panel_percentiles(
-    panel: DataFrame, line: Timeline, values: Sequence[str], min_periods: int = MIN_PERIODS
+    panel: DataFrame,
+    line: Timeline,
+    values: Sequence[str],
+    min_periods: int = MIN_PERIODS,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``<value>_n`` and ``<value>_pct`` for several columns of a calendar-bounded panel."""
-    counted = derive(panel, **{f"{name}_n": line.so_far(f"count({name})") for name in values})
-    ranked = expanding_ranks(counted, line, {f"{name}_pct": name for name in values})
-    scaled = {f"{v}_pct": percentile_of(f"{v}_pct", f"{v}_n", min_periods) for v in values}
-    return derive(ranked, **scaled)
+    """``<value>_pct`` for several columns of a calendar-bounded panel, beside ``keep`` or all."""
+    ranks = {f"{name}_pct": name for name in values}
+    rank = partial(_rank_so_far, ranks=ranks, warm_up=min_periods)
+    return map_groups(panel, line, rank, ", ".join(f"{name} double" for name in ranks), keep)
 
 
 def expanding_percentile(
@@ -170,38 +191,39 @@ def _sketched_ranks(
 
 
 def latest_percentile(
-    rows: DataFrame, line: Timeline, value: str, min_periods: int = MIN_PERIODS
+    rows: DataFrame,
+    line: Timeline,
+    value: str,
+    prepare: Step = lambda rows: rows,
+    min_periods: int = MIN_PERIODS,
 ) -> DataFrame:
     """Each series' latest non-null value, with ``n_values`` and its ``percentile`` among them.
 
-    Nothing is sorted. The latest values of long series are broadcast if they are few, so that
-    those series are counted where they lie; only short series are shuffled to meet theirs.
+    A long series is never sorted: its latest value is sent to its rows, which are counted where
+    they lie. ``prepare`` is as for ``split_series``.
     """
-    keys = list(line.keys)
-    present = materialize(rows.where(f"{value} IS NOT NULL").select(*line.columns, value))
-    latest = aggregate(
-        present,
-        keys,
-        _time=f"max({line.time})",
-        _latest=f"max_by({value}, {line.time})",
-        n_values="count(*)",
-    )
-    is_long = f"n_values > {max_task_rows(rows.sparkSession)}"
-    sides = [latest.where(f"NOT {is_long}")]
-    if n_long := latest.where(is_long).count():
-        sides.append(broadcast_if_small(latest.where(is_long), n_long))
-        short = present.join(sides[1], keys, "left_anti")
-    else:
-        short = present
-    ranked = aggregate(
-        union_all(part.join(side, keys) for part, side in zip([short, present], sides)),
-        [*keys, "_time", "_latest", "n_values"],
-        _rank=f"count_if({value} < _latest) + (count_if({value} = _latest) + 1) / 2",
-    )
-    return ranked.selectExpr(
-        *keys,
+
+    def ranked(compared: DataFrame) -> DataFrame:
+        return aggregate(
+            compared,
+            line.keys,
+            _time=f"max({line.time})",
+            _value="max(_latest)",
+            n_values="count(*)",
+            _rank=f"count_if({value} < _latest) + (count_if({value} = _latest) + 1) / 2",
+        )
+
+    short, long, n_long, _ = by_length(rows, line.keys)
+    latest, is_present = f"max_by({value}, {line.time})", f"{value} IS NOT NULL"
+    parts = [ranked(derive(prepare(short).where(is_present), _latest=line.whole(latest)))]
+    if long is not None:
+        present = prepare(long).where(is_present)
+        ends = broadcast_if_small(aggregate(present, line.keys, _latest=latest), n_long)
+        parts.append(ranked(present.join(ends, list(line.keys))))
+    return union_all(parts).selectExpr(
+        *line.keys,
         f"_time AS {line.time}",
-        f"_latest AS {value}",
+        f"_value AS {value}",
         "n_values",
         f"{percentile_of('_rank', 'n_values', min_periods)} AS percentile",
     )

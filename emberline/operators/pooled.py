@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from emberline.functions.text import literal
 from emberline.operators.logistic import MODEL_COLUMNS, usable_scale
 from emberline.operators.relational import small_table
-from emberline.runtime import materialize, run_together
+from emberline.runtime import run_together
 
 
 def fit_pooled_logistic(
     rows: DataFrame, features: Sequence[str], targets: Sequence[str], c: float
 ) -> DataFrame:
-    """One logistic model per target that takes both values, fitted by MLlib on complete rows."""
+    """One logistic model per target that takes both values, fitted by MLlib on complete rows.
+
+    ``rows`` is read several times, so it should be stored or cheap to compute.
+    """
     spark = rows.sparkSession
-    samples = materialize(rows.select(*features, *targets).dropna())
+    samples = rows.select(*features, *targets).dropna()
     stats = samples.selectExpr(
         "count(*) AS n",
         f"array({', '.join(f'avg({name})' for name in features)}) AS means",

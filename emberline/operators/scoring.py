@@ -102,16 +102,17 @@ def composite_score(
     """
     kept = [*line.columns, *keep]
     signals = compute_signals(panel, spec.signals, kept)
-    ranked = panel_percentiles(signals, line, list(spec.signals), spec.min_periods)
-    pillars = ranked.selectExpr(*kept, *(f"{m} AS {name}" for name, m in pillar_means(spec).items()))
-    scored = derive(pillars, **{spec.score_name: weighted_sum(spec.weights)})
+    ranked = panel_percentiles(signals, line, list(spec.signals), spec.min_periods, kept)
+    means = (f"{mean} AS {name}" for name, mean in pillar_means(spec).items())
+    scored = derive(ranked.selectExpr(*kept, *means), **{spec.score_name: weighted_sum(spec.weights)})
     return derive(scored, regime=regime(spec.score_name, spec.bands))
 
 
 def score_audit(panel: DataFrame, line: Timeline, spec: ScoreSpec) -> DataFrame:
     """One row per non-null signal value, with its percentile and its points in the score."""
     signals = compute_signals(panel, spec.signals, line.columns)
-    ranked = panel_percentiles(signals, line, list(spec.signals), spec.min_periods)
+    counted = derive(signals, **{f"{x}_n": line.so_far(f"count({x})") for x in spec.signals})
+    ranked = panel_percentiles(counted, line, list(spec.signals), spec.min_periods)
     n_ready = {
         f"_ready_{pillar.name}": count_present([f"{name}_pct" for name in pillar.signals])
         for pillar in spec.pillars

@@ -9,10 +9,11 @@ handed to it: copies of the rows at its edges, or one running total.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
 from emberline.operators.numbering import number_rows
@@ -67,16 +68,16 @@ class SplitSeries:
         return replace(flipped, line=self.line.reversed())
 
     def with_windows(
-        self, columns: Callable[[Timeline], Mapping[str, str]], back: int = 0, ahead: int = 0
+        self, add: Callable[[DataFrame, Timeline], DataFrame], back: int = 0, ahead: int = 0
     ) -> SplitSeries:
-        """Add window ``columns`` that look at most ``back`` rows back and ``ahead`` rows ahead."""
+        """Let ``add`` derive columns that look at most ``back`` rows back and ``ahead`` ahead."""
 
         def by_block(rows: DataFrame) -> DataFrame:
             padded = overlapping_blocks(rows, self.block_rows, back, ahead)
             is_own_row = f"_block = _position DIV {self.block_rows}"
-            return derive(padded, **columns(self.block_line)).where(is_own_row).drop("_block")
+            return add(padded, self.block_line).where(is_own_row).drop("_block")
 
-        return self._with(derive(self.short, **columns(self.line)), by_block)
+        return self._with(add(self.short, self.line), by_block)
 
     def with_running(self, kind: Running, **values: str) -> SplitSeries:
         """Add, under each name, the aggregate of its value over all rows up to this one."""
@@ -107,30 +108,41 @@ class SplitSeries:
         return replace(self, short=short, long=long)
 
 
-def max_task_rows(spark: SparkSession) -> int:
-    """The length above which a series is no longer left to one task."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+class ByLength(NamedTuple):
+    """Raw rows of short series, partitioned by series, and of long ones, left where they lie."""
 
+    short: DataFrame
+    long: DataFrame | None
+    n_long: int
+    block_rows: int
 
-def split_series(rows: DataFrame, line: Timeline, prepare: Step = lambda rows: rows) -> SplitSeries:
-    """Measure the series in ``rows`` and set the long ones apart. This runs a counting job.
 
-    ``prepare`` turns raw rows into one row per time, series by series. For short series it runs
-    after their only shuffle; for long ones it runs first, so copies are dropped before they move.
-    """
-    keys = list(line.keys)
-    limit = max_task_rows(rows.sparkSession)
+def by_length(rows: DataFrame, keys: Sequence[str]) -> ByLength:
+    """Set apart the series that are too long for one task. This runs a job that counts keys."""
+    limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     sizes = aggregate(rows, keys, _n="count(*)").where(f"_n > {limit}")
     if sizes.isEmpty():
-        return SplitSeries(line, prepare(rows.repartition(*keys)), None, 0, limit)
+        return ByLength(rows.repartition(*keys), None, 0, limit)
 
     sizes = materialize(sizes)
     n_long, longest = sizes.selectExpr("count(*)", "max(_n)").first()
     long_keys = broadcast_if_small(sizes.select(*keys), n_long)
-    short = prepare(rows.join(long_keys, keys, "left_anti").repartition(*keys))
-    long = number_rows(prepare(rows.join(long_keys, keys, "left_semi")), keys, [line.time], n_long)
+    short = rows.join(long_keys, list(keys), "left_anti").repartition(*keys)
+    long = rows.join(long_keys, list(keys), "left_semi")
     # Blocks grow with the root of the longest series, so that their number stays small as well.
-    return SplitSeries(line, short, long, n_long, max(limit, 2 * math.isqrt(longest)))
+    return ByLength(short, long, n_long, max(limit, 2 * math.isqrt(longest)))
+
+
+def split_series(rows: DataFrame, line: Timeline, prepare: Step = lambda rows: rows) -> SplitSeries:
+    """Make the series in ``rows`` ready for windows, whatever their length.
+
+    ``prepare`` turns raw rows into one row per time, series by series. For short series it runs
+    after their only shuffle; for long ones it runs first, so copies are dropped before they move.
+    """
+    short, long, n_long, block_rows = by_length(rows, line.keys)
+    if long is not None:
+        long = number_rows(prepare(long), line.keys, [line.time], n_long)
+    return SplitSeries(line, prepare(short), long, n_long, block_rows)
 
 
 def overlapping_blocks(numbered: DataFrame, block_rows: int, back: int, ahead: int) -> DataFrame:

@@ -65,7 +65,7 @@ def source_ablation(inputs: DataFrame) -> DataFrame:
     column_of = {formula: f"signal_{i}" for i, formula in enumerate(formulas)}
     kept = [*PANEL.columns, *(f"has_{source}" for source in SIDE_SOURCES)]
     signals = compute_signals(inputs, {name: f for f, name in column_of.items()}, kept)
-    ranked = panel_percentiles(signals, PANEL, list(column_of.values()), HEAT.min_periods)
+    ranked = panel_percentiles(signals, PANEL, list(column_of.values()), HEAT.min_periods, kept)
 
     def score(scenario: str) -> str:
         spec = specs[scenario]

@@ -10,7 +10,13 @@ from emberline.functions.text import literals
 from emberline.functions.windows import decline_label, rally_label
 from emberline.operators.events import Barrier
 from emberline.operators.logistic import usable_scale
-from emberline.operators.panels import chosen, forward_fill, pick_by_history, unique_dates
+from emberline.operators.panels import (
+    chosen,
+    forward_extremes,
+    forward_fill,
+    pick_by_history,
+    unique_dates,
+)
 from emberline.operators.relational import aggregate, derive, fan_out
 from emberline.operators.scoring import Pillar, ScoreSpec
 from emberline.series import CREDIT_SERIES, MASTER_SERIES, PANEL
@@ -64,7 +70,7 @@ def priced_days(daily: DataFrame) -> DataFrame:
 def candidate_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
     """Base features and labels, with the level and ``<series>_chg`` of every credit series."""
     n, threshold = spec.barrier.horizon, spec.barrier.threshold
-    return priced_days(daily).selectExpr(
+    return forward_extremes(priced_days(daily), PANEL, "sp500", [n]).selectExpr(
         *PANEL.columns,
         "vix",
         f"{PANEL.growth('sp500', n)} AS sp_3m_mom",
@@ -74,8 +80,8 @@ def candidate_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataF
         f"{spread('us_10y_yield', 'us_2y_yield')} AS curve_10y2y",
         *CREDIT_SERIES,
         *(f"{PANEL.diff(series, n)} AS {series}_chg" for series in CREDIT_SERIES),
-        f"{rally_label('sp500', PANEL.forward_high('sp500', n), threshold)} AS rally",
-        f"{decline_label('sp500', PANEL.forward_low('sp500', n), threshold)} AS decline",
+        f"{rally_label('sp500', f'high_{n}', threshold)} AS rally",
+        f"{decline_label('sp500', f'low_{n}', threshold)} AS decline",
     )
 
 
@@ -120,23 +126,7 @@ def barrier_grid(
     percents: Sequence[int] = (3, 5, 10),
 ) -> DataFrame:
     """Each market's share of days followed by a rally or decline, per horizon and threshold."""
-    first, *longer = sorted(set(horizons))
-    days = derive(
-        priced_days(daily),
-        **{f"high_{first}": PANEL.forward_high("sp500", first)},
-        **{f"low_{first}": PANEL.forward_low("sp500", first)},
-    )
-    # A sliding frame is read anew for every row, so a long horizon is pieced from shorter ones.
-    for part, horizon in zip([first, *longer], longer):
-        offsets = [*range(0, horizon - part, part), horizon - part]
-        is_full = f"{PANEL.lead('sp500', horizon)} IS NOT NULL"
-        extremes = {
-            f"{side}_{horizon}": f"CASE WHEN {is_full} THEN {best}("
-            f"{', '.join(PANEL.lead(f'{side}_{part}', offset) for offset in offsets)}) END"
-            for side, best in (("high", "greatest"), ("low", "least"))
-        }
-        days = derive(days, **extremes)
-
+    days = forward_extremes(priced_days(daily), PANEL, "sp500", horizons)
     by_horizon = {n: {"high": f"high_{n}", "low": f"low_{n}"} for n in horizons}
     by_threshold = {
         percent: {

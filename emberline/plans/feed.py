@@ -6,6 +6,7 @@ instant, so redelivered and superseded messages never count. NaN and infinite va
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,14 @@ from emberline.functions.labels import REGIMES
 from emberline.functions.text import literal, literals
 from emberline.functions.windows import Timeline, decline_label, rally_label
 from emberline.operators.events import Barrier, event_chain
-from emberline.operators.panels import align_outer, last_value, select_series, since
-from emberline.operators.percentiles import expanding_percentile
+from emberline.operators.panels import (
+    align_outer,
+    forward_extremes,
+    last_value,
+    select_series,
+    since,
+)
+from emberline.operators.percentiles import expanding_percentile, latest_percentile
 from emberline.operators.relational import aggregate, derive, edge_row, keep_latest, tail
 from emberline.operators.splitting import LAST, SplitSeries, split_series
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
@@ -100,12 +107,13 @@ def lagged_changes(
 ) -> DataFrame:
     """``lag_<n>``, ``diff_<n>`` and ``growth_<n>`` of every reading's filled value."""
 
-    def changes(line: Timeline) -> dict[str, str]:
-        return {
+    def changes(rows: DataFrame, line: Timeline) -> DataFrame:
+        return derive(
+            rows,
             **{f"lag_{n}": line.lag("filled_value", n) for n in lags},
             **{f"diff_{n}": line.diff("filled_value", n) for n in diffs},
             **{f"growth_{n}": line.growth("filled_value", n) for n in growths},
-        }
+        )
 
     changed = filled_readings(messages).with_windows(changes, back=max([*lags, *diffs, *growths]))
     return changed.rows().drop("obs_value", "filled_from")
@@ -114,7 +122,7 @@ def lagged_changes(
 def rolling_mean_distance(messages: DataFrame, n: int = 12) -> DataFrame:
     """Every reading's mean over ``n`` rows and its distance from it, unless that mean is zero."""
     means = split_readings(messages).with_windows(
-        lambda line: {"rolling_mean": line.rolling_mean("obs_value", n)}, back=n - 1
+        lambda rows, line: derive(rows, rolling_mean=line.rolling_mean("obs_value", n)), back=n - 1
     )
     distance = relative_change("obs_value", "rolling_mean")
     return derive(means.rows(), distance=f"CASE WHEN abs(rolling_mean) >= 1e-9 THEN {distance} END")
@@ -125,19 +133,19 @@ def ranked_readings(messages: DataFrame, max_error: float = 0.0) -> DataFrame:
     return expanding_percentile(split_readings(messages), "obs_value", max_error=max_error)
 
 
-def barrier_labels(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFrame:
-    """Every price with the extremes of the rows ahead, and whether they reach the barriers."""
+def current_percentiles(messages: DataFrame) -> DataFrame:
+    """Each series' latest non-null reading, with its percentile among all of them."""
+    return latest_percentile(messages, FEED, "obs_value", readings)
 
-    def extremes(line: Timeline) -> dict[str, str]:
-        return {
-            "forward_high": line.forward_high("obs_value", barrier.horizon),
-            "forward_low": line.forward_low("obs_value", barrier.horizon),
-        }
 
+def barrier_labels(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFrame:
+    """Every price with the extremes of the rows ahead, and whether they reach the barriers."""
+    n = barrier.horizon
     prices = split_readings(of_series(messages, PRICE_CODE), "obs_value IS NOT NULL")
-    ahead = prices.with_windows(extremes, ahead=barrier.horizon).rows()
+    ahead = prices.with_windows(partial(forward_extremes, value="obs_value", horizons=[n]), ahead=n)
+    names = {"obs_value": "price", f"high_{n}": "forward_high", f"low_{n}": "forward_low"}
     return derive(
-        ahead.drop("series_id").withColumnRenamed("obs_value", "price"),
+        ahead.rows().drop("series_id").withColumnsRenamed(names),
         rally=rally_label("price", "forward_high", barrier.threshold),
         decline=decline_label("price", "forward_low", barrier.threshold),
     )

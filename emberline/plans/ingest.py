@@ -46,7 +46,8 @@ def daily_master(judged: DataFrame, catalog: DataFrame, start: date = START_DATE
     usable = select_series(judged.where("reason IS NULL"), catalog)
     series = ("market_id", "series_name")
     newest = top_rows(usable, series, ["fetched_at DESC", "payload_id DESC"], 1)
-    values = since(unnest_observations(newest, series), "obs_date", start)
+    # A market now has at most one payload per series. They travel whole, and no row moves again.
+    values = since(unnest_observations(newest.repartition(*PANEL.keys), series), "obs_date", start)
     return align_outer(values, PANEL, "series_name", MASTER_SERIES, "max_by(obs_value, item_idx)")
 
 
@@ -90,8 +91,8 @@ def read_picked_workbooks(
     picked: DataFrame, grids: DataFrame, rules: Sequence[WorkbookRule] = RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The monthly series of picks with content, and the picks that are refused."""
-    cells = materialize(picked_cells(picked, grids).drop("sheet_name", "error"))
-    layouts = materialize(locate_layouts(picked, cells, rules))
+    cells = materialize(picked_cells(picked, grids))
+    layouts = materialize(locate_layouts(cells, rules))
     series = workbook_series(extract_records(layouts, cells, rules), rules)
     return series, workbook_rejects(layouts, picked)
 

@@ -24,13 +24,12 @@ def number_versions(messages: DataFrame) -> DataFrame:
         latest = keep_latest(rows, PUBLICATIONS.columns, ["obs_id"])
         return derive(latest, obs_value=finite("obs_value"))
 
-    def changes(line: Timeline) -> dict[str, str]:
-        is_first = f"{line.lag('received_at')} IS NULL"
-        return {
-            "opens": f"{is_first} OR NOT obs_value <=> {line.lag('obs_value')}",
-            "closed_at": f"CASE WHEN NOT obs_value <=> {line.lead('obs_value')} "
-            f"THEN {line.lead('received_at')} END",
-        }
+    def changes(rows: DataFrame, line: Timeline) -> DataFrame:
+        return derive(
+            rows,
+            opens=f"{line.lag('received_at')} IS NULL OR NOT obs_value <=> {line.lag('obs_value')}",
+            closed_at=f"if(obs_value <=> {line.lead('obs_value')}, NULL, {line.lead('received_at')})",
+        )
 
     dated = messages.where("observed_at IS NOT NULL")
     series = split_series(dated, PUBLICATIONS, publications).with_windows(changes, back=1, ahead=1)

@@ -8,7 +8,7 @@ from emberline.jobs import loads, merges
 from emberline.jobs.refresh import MonthlyRefresh
 from emberline.plans import ingest
 from emberline.plans.validation import validate_panels
-from emberline.runtime import materialize, run_together, scratch_folder, use_all_cores
+from emberline.runtime import scratch_folder, use_all_cores
 from emberline.series import MASTER_SERIES, PANEL
 from emberline.sinks.outputs import published
 from emberline.sources import replay, workbooks
@@ -51,9 +51,9 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the header and the value columns of each picked workbook lie, or what is missing."""
     uploads = read_table(spark, data_dir, "workbook_files")
-    picked = materialize(workbooks.with_content(workbooks.pick_workbooks(uploads), uploads))
+    picked = workbooks.with_content(workbooks.pick_workbooks(uploads), uploads)
     cells = workbooks.picked_cells(picked, read_table(spark, data_dir, "sheet_cells"))
-    return workbooks.locate_layouts(picked, cells).withColumnRenamed("minus_col", "bearish_col")
+    return workbooks.locate_layouts(cells).withColumnRenamed("minus_col", "bearish_col")
 
 
 def cell_value_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,11 +57,7 @@ def quarantine(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/quarantine/{name}", REJECT_COLUMNS, key)
 
 
-def in_date_order(panel: DataFrame) -> DataFrame:
-    """``panel`` with each market in one partition, its dates ascending."""
-    return panel.repartition(*PANEL.keys).sortWithinPartitions(*PANEL.columns)
-
-
 def write_series_csv(panel: DataFrame, folder: str, name: str) -> None:
     """Replace the output ``name`` by date-ordered CSV with a header, ISO dates and empty nulls."""
-    published(panel.sparkSession, folder, name).overwrite(in_date_order(panel))
+    ordered = panel.repartition(*PANEL.keys).sortWithinPartitions(*PANEL.columns)
+    published(panel.sparkSession, folder, name).overwrite(ordered)

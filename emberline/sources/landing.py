@@ -5,6 +5,7 @@ stamps the name instead, ``<id>@<time>@<percent-encoded name>``, so that deliver
 lie side by side. ``@absent`` after such a name marks a delivery that had no content.
 """
 
+import threading
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -24,6 +25,9 @@ _MAX_NAME = 200
 _CONTINUED = "+/+"
 _STAMPED = r"^-?[0-9]+@[^@/]+@[^@/]*(@absent)?$"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a subfolder of ``root``; no rows if ``root`` is missing.
@@ -32,7 +36,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """
     if not files.exists(spark, root):
         return small_table(spark, [], LANDED_COLUMNS)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listing = _list_files(spark, root)
     below_root = f"substring(path, {len(files.qualify(spark, root)) + 2})"
     paths = derive(listing, parts=f"split(replace({below_root}, '{_CONTINUED}', ''), '/', 2)")
     stamps = derive(
@@ -49,6 +53,17 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """List with one task per core. By default Spark starts one for every small market folder."""
+    with _LISTING_LOCK:
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)
+
+
 def read_texts_by_source(
     spark: SparkSession, root: str, identity: str, time: str, text: str
 ) -> DataFrame:

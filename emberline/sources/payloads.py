@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.parsing import parse_iso_date, parse_number
-from emberline.functions.text import trim_space
 from emberline.operators.relational import derive, evaluate_once
 from emberline.sources.archive import TABLES
 
@@ -58,9 +57,9 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 def unnest_observations(usable: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per listed observation. A value that is no number is null, and its row stays."""
     items = usable.selectExpr(*keep, "posexplode(observations) AS (item_idx, item)")
-    return derive(items, text=trim_space("item.value")).selectExpr(
+    return items.selectExpr(
         *keep,
         "item_idx",
         "try_cast(item.date AS DATE) AS obs_date",
-        f"{parse_number('text')} AS obs_value",
+        f"{parse_number('item.value')} AS obs_value",
     )

@@ -10,7 +10,7 @@ from emberline.functions.parsing import parse_date, parse_number
 from emberline.functions.text import keyword_match, literal, literals, trim_space
 from emberline.operators.panels import chosen
 from emberline.operators.relational import aggregate, derive, fan_out, small_table, union_all
-from emberline.runtime import shuffle_partitions
+from emberline.runtime import materialize, use_all_cores
 from emberline.sources.archive import TABLES
 from emberline.sources.landing import read_landed
 from emberline.sources.xlsx import decode_workbooks
@@ -19,6 +19,7 @@ Words = tuple[str, ...]
 
 CELL_POSITION = ("file_id", "sheet_idx", "row_idx", "col_idx")
 PICK_KEY = ("market_id", "source_name")
+PICK = (*PICK_KEY, "file_id")
 PICK_ORDER = ("file_path", "modified_at", "file_id")
 
 
@@ -132,14 +133,8 @@ def pick_workbooks(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) ->
 
 
 def with_content(picks: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``picks`` with their files' ``content``. The files that lost are never decoded."""
-    return picks.join(uploads.select("file_id", "content"), "file_id")
-
-
-def picked_cells(picked: DataFrame, grids: DataFrame) -> DataFrame:
-    """The cells of picks with content; a file that serves several sources is decoded once."""
-    by_file = picked.repartition(shuffle_partitions(picked.sparkSession), "file_id")
-    return workbook_cells(by_file.select("file_id", "content").dropDuplicates(["file_id"]), grids)
+    """``picks`` with their files' ``content``, fetched once. The files that lost are not decoded."""
+    return use_all_cores(materialize(picks.join(uploads.select("file_id", "content"), "file_id")))
 
 
 def workbook_cells(uploads: DataFrame, grids: DataFrame) -> DataFrame:
@@ -147,32 +142,53 @@ def workbook_cells(uploads: DataFrame, grids: DataFrame) -> DataFrame:
 
     Unreadable content leaves a single row with an ``error`` and no position.
     """
-    contentless = uploads.where("content IS NULL").select("file_id")
-    gridded = grids.where("cell_text != ''").join(contentless, "file_id", "left_semi").distinct()
-    return union_all([decode_workbooks(uploads.where("content IS NOT NULL")), gridded])
+    decoded, gridded = _cells(uploads, grids, ["file_id"])
+    return union_all([decoded, gridded.distinct()])
 
 
-def locate_layouts(
-    picks: DataFrame, cells: DataFrame, rules: Sequence[WorkbookRule] = RULES
-) -> DataFrame:
+def picked_cells(picked: DataFrame, grids: DataFrame) -> DataFrame:
+    """The cells of each pick with content. Copies of grid cells stay; no later step counts cells.
+
+    Every pick also gets one row without a cell, so that an unreadable file is still judged.
+    """
+    cells = union_all([*_cells(picked, grids, PICK), picked.select(*PICK)])
+    return cells.drop("sheet_name", "error")
+
+
+def _cells(uploads: DataFrame, grids: DataFrame, keep: Sequence[str]) -> list[DataFrame]:
+    contentless = uploads.where("content IS NULL").select(*keep)
+    return [
+        decode_workbooks(uploads.where("content IS NOT NULL"), keep),
+        grids.where("cell_text != ''").join(contentless, "file_id"),
+    ]
+
+
+def locate_layouts(cells: DataFrame, rules: Sequence[WorkbookRule] = RULES) -> DataFrame:
     """Each pick's ``status`` and, if that is 'ok', its sheet, header row and value columns."""
-    headers = _header_rows(picks, cells, rules)
+    first = "min(struct(sheet_idx, header_row, value_col, minus_col))"
+    falls_back = by_rule(rules, lambda rule: literal(rule.first_row_fallback))
     needs_minus = by_rule(rules, lambda rule: literal(bool(rule.minus_words)))
+    picks = aggregate(
+        _top_rows(cells, rules),
+        PICK,
+        n_rows="count(sheet_idx)",
+        header=f"coalesce({first} FILTER (WHERE is_header), "
+        f"{first} FILTER (WHERE {falls_back} AND sheet_idx = 0 AND header_row = 0))",
+    )
     status = f"""CASE
-        WHEN has_cells IS NULL THEN 'unreadable'
-        WHEN header IS NULL AND NOT {by_rule(rules, lambda rule: literal(rule.first_row_fallback))}
-            THEN 'no_header'
+        WHEN n_rows = 0 THEN 'unreadable'
+        WHEN header IS NULL AND NOT {falls_back} THEN 'no_header'
         WHEN header.value_col IS NULL OR ({needs_minus} AND header.minus_col IS NULL)
             THEN 'no_column'
         ELSE 'ok' END"""
-    judged = derive(picks.join(headers, ["file_id", "source_name"], "left"), status=status)
-    return derive(judged, header="CASE WHEN status = 'ok' THEN header END").selectExpr(
-        *PICK_KEY, "file_id", "status", "header.*"
+    positions = ("sheet_idx", "header_row", "value_col", "minus_col")
+    return derive(picks, status=status).selectExpr(
+        *PICK, "status", *(f"if(status = 'ok', header.{p}, NULL) AS {p}" for p in positions)
     )
 
 
-def _header_rows(picks: DataFrame, cells: DataFrame, rules: Sequence[WorkbookRule]) -> DataFrame:
-    """Per picked file that has any cell, the ``header`` of each of its sources, if there is one."""
+def _top_rows(cells: DataFrame, rules: Sequence[WorkbookRule]) -> DataFrame:
+    """Each row near the top of a sheet: whether it is a header, and the columns it would give."""
 
     def leftmost(words_of: Callable[[WorkbookRule], Words]) -> str:
         fits = by_rule(rules, lambda r: keyword_match("text", words_of(r), r.decoy_words))
@@ -184,47 +200,36 @@ def _header_rows(picks: DataFrame, cells: DataFrame, rules: Sequence[WorkbookRul
 
     # All rows too deep for a header collapse into one, which only shows that the file has cells.
     depth = max(rule.header_depth for rule in rules)
-    tops = cells.where("cell_text IS NOT NULL").selectExpr(
-        "file_id",
-        "sheet_idx",
-        f"least(row_idx, {depth}) AS header_row",
-        "col_idx",
-        f"CASE WHEN row_idx < {depth} THEN cell_text END AS text",
+    tops = derive(
+        cells,
+        header_row=f"least(row_idx, {depth})",
+        text=f"CASE WHEN row_idx < {depth} THEN cell_text END",
     )
-    rows = aggregate(
-        tops.join(picks.select("file_id", "source_name"), "file_id"),
-        ["file_id", "source_name", "sheet_idx", "header_row"],
+    return aggregate(
+        tops,
+        [*PICK, "sheet_idx", "header_row"],
         is_header=by_rule(rules, is_header),
         value_col=leftmost(lambda rule: rule.value_words),
         minus_col=leftmost(lambda rule: rule.minus_words),
     )
-    layout = "min(struct(sheet_idx, header_row, value_col, minus_col))"
-    falls_back = by_rule(rules, lambda rule: literal(rule.first_row_fallback))
-    return aggregate(
-        rows,
-        ["file_id", "source_name"],
-        has_cells="count(*) > 0",
-        header=f"coalesce({layout} FILTER (WHERE is_header), "
-        f"{layout} FILTER (WHERE {falls_back} AND sheet_idx = 0 AND header_row = 0))",
-    )
 
 
 def extract_records(
     layouts: DataFrame, cells: DataFrame, rules: Sequence[WorkbookRule] = RULES
 ) -> DataFrame:
     """The rows below each usable header that have an ``obs_date`` and an ``obs_value``."""
-    below = cells.join(layouts.where("status = 'ok'"), ["file_id", "sheet_idx"]).where(
+    below = cells.join(layouts.where("status = 'ok'"), [*PICK, "sheet_idx"]).where(
         "row_idx > header_row AND col_idx IN (0, value_col, minus_col)"
     )
-    number = by_rule(rules, lambda rule: parse_number("text", rule.grouped_digits))
+    number = by_rule(rules, lambda rule: parse_number("cell_text", rule.grouped_digits))
     typed = derive(
-        derive(below, text=trim_space("cell_text")),
-        day=f"CASE WHEN col_idx = 0 THEN {parse_date('text')} END",
-        number=number,
+        derive(below, date_text=f"CASE WHEN col_idx = 0 THEN {trim_space('cell_text')} END"),
+        day=parse_date("date_text"),
+        number=f"CASE WHEN col_idx IN (value_col, minus_col) THEN {number} END",
     )
     records = aggregate(
         typed,
-        [*PICK_KEY, "file_id", "row_idx"],
+        [*PICK, "row_idx"],
         obs_date="max(day)",
         obs_value="max(number) FILTER (WHERE col_idx = value_col) - "
         "if(max(minus_col) IS NULL, 0D, max(number) FILTER (WHERE col_idx = minus_col))",

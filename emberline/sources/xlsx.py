@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -13,12 +13,9 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CELL_COLUMNS = (
-    "file_id bigint, sheet_idx int, row_idx int, col_idx int, sheet_name string, cell_text string"
-)
-_DECODED = pa.schema(
+CELL_COLUMNS = "sheet_idx int, row_idx int, col_idx int, sheet_name string, cell_text string"
+_DECODED = pa.struct(
     [
-        ("file_id", pa.int64()),
         *((name, pa.int32()) for name in ("sheet_idx", "row_idx", "col_idx")),
         *((name, pa.string()) for name in ("sheet_name", "cell_text", "error")),
     ]
@@ -40,28 +37,30 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The non-empty cells of each ``file_id`` and ``content``, as text.
+def decode_workbooks(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The non-empty cells of each row's ``content`` as text, beside its ``keep`` columns.
 
     An unreadable file gives no cells but one row with an ``error``, and the others go on.
     """
-    contents = workbooks.select("file_id", "content")
-    return contents.mapInArrow(_decode_batches, f"{CELL_COLUMNS}, error string")
+    contents = workbooks.select(*keep, "content")
+    kept = ", ".join(f"{name} {kind}" for name, kind in contents.dtypes[:-1])
+    return contents.mapInArrow(_decode_batches, f"{kept}, {CELL_COLUMNS}, error string")
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
     for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+        cells, owners = [], []
+        for position, content in enumerate(batch["content"]):
             try:
-                rows += [(file_id, *cell, None) for cell in read_cells(content.as_py())]
+                cells += [(*cell, None) for cell in read_cells(content.as_py())]
             except _DAMAGED as error:
-                rows.append((file_id, *[None] * 5, f"{type(error).__name__}: {error}"))
-            if len(rows) >= _BATCH_CELLS:
-                yield pa.record_batch(list(zip(*rows)), schema=_DECODED)
-                rows = []
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=_DECODED)
+                cells.append((*[None] * 5, f"{type(error).__name__}: {error}"))
+            owners += [position] * (len(cells) - len(owners))
+            if len(cells) >= _BATCH_CELLS or (cells and position == len(batch) - 1):
+                kept = batch.drop_columns("content").take(owners)
+                columns = [*kept.columns, *pa.array(cells, _DECODED).flatten()]
+                yield pa.record_batch(columns, names=[*kept.column_names, *_DECODED.names])
+                cells, owners = [], []
 
 
 def read_cells(content: bytes) -> Iterator[tuple[int, int, int, str, str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.relational import derive, keep_latest
 from emberline.plans import ingest, rejects
-from emberline.runtime import cached, materialize, run_together
+from emberline.runtime import cached, run_together
 from emberline.series import START_DATE
 from emberline.sinks.outputs import quarantine
 from emberline.sources.payloads import judge_payloads
@@ -71,7 +71,7 @@ class WorkbookIntake(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         stored = touched_by(self.picks.read(before=version), batch, ["market_id"])
         winners = _newcomers_that_win(candidates(batch), stored, PICK_KEY, PICK_ORDER)
-        picked = materialize(with_content(winners, batch))
+        picked = with_content(winners, batch)
         series, refused = ingest.read_picked_workbooks(picked, self.grids)
         run_together(
             self.spark,

@@ -12,7 +12,7 @@ from emberline.functions.dates import day_of, month_end
 from emberline.functions.text import literal
 from emberline.functions.windows import decline_label, rally_label
 from emberline.operators.events import Barrier
-from emberline.operators.percentiles import latest_percentile
+from emberline.operators.panels import forward_extremes
 from emberline.operators.relational import aggregate, derive, union_all
 from emberline.plans import feed
 from emberline.runtime import materialize, run_together
@@ -135,7 +135,7 @@ class CurrentPercentile(ReadingStream):
 
     def refresh(self, arrived: DataFrame, version: int) -> None:
         earlier = touched_by(self.log.read(before=version), arrived, FEED.keys)
-        ranked = latest_percentile(feed.readings(arrived.unionByName(earlier)), FEED, "obs_value")
+        ranked = feed.current_percentiles(arrived.unionByName(earlier))
         self.board.merge(ranked, version, cleared=arrived.select(*FEED.keys).distinct())
 
     def result(self) -> DataFrame:
@@ -179,10 +179,10 @@ class BarrierLabels(ReadingStream):
         # Days that lost their close are no part of any horizon, but their labels must go.
         line = replace(PANEL, keys=(*PANEL.keys, "has_close"))
         labelled = derive(
-            days,
+            forward_extremes(days, line, "close_price", [n]),
             matured_on=line.lead("obs_date", n),
-            rally=rally_label("close_price", line.forward_high("close_price", n), threshold),
-            decline=decline_label("close_price", line.forward_low("close_price", n), threshold),
+            rally=rally_label("close_price", f"high_{n}", threshold),
+            decline=decline_label("close_price", f"low_{n}", threshold),
         )
         return labelled.where("matured_on IS NULL OR matured_on >= first_change")
 
