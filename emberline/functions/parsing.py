@@ -45,7 +45,7 @@ def parse_number(text: str, strip_commas: bool = False, padding: str = r"\s") ->
     if strip_commas:
         text = f"replace({text}, ',', '')"
     pattern = literal(rf"(?U)\A{padding}*+({_DECIMAL}){padding}*+\z")
-    return finite(f"try_cast(regexp_extract({text}, {pattern}) AS DOUBLE)")
+    return finite(f"double(nullif(regexp_extract({text}, {pattern}), ''))")
 
 
 def extract_number(text: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.functions.arithmetic import finite
 from emberline.jobs.loads import quarantine_corrections
 from emberline.operators.panels import align_outer, unique_dates
-from emberline.operators.relational import derive, keep_latest
+from emberline.operators.relational import derive, keep_latest, touched_by, union_all
 from emberline.plans import heat, ingest, rejects, vintages
 from emberline.runtime import cached, materialize, run_together
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
@@ -174,12 +174,11 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
         history.overwrite(heat.heat_scores(monthly, sides), version)
         return
 
-    changed = sides.where(f"changed_in >= {first_unseen}")
-    touched = materialize(changed.select("market_id").distinct())
+    touched = materialize(sides.where(f"changed_in >= {first_unseen}").select("market_id").distinct())
     monthly, sides, old = (
-        rows.join(touched, "market_id", "left_semi") for rows in (monthly, sides, history.read())
+        touched_by(rows, touched, PANEL.keys) for rows in (monthly, sides, history.read())
     )
-    new = materialize(heat.heat_scores(monthly, sides))
+    new = materialize(heat.heat_scores(monthly, sides).join(touched, "market_id", "left_semi"))
     paired = new.alias("new").join(old.alias("old"), list(PANEL.columns), "left")
     restatements = paired.selectExpr(
         *PANEL.columns,
@@ -194,9 +193,17 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
     history.merge(new, version)
 
 
+def correct_and_rescore(csv_files: DataFrame, monthly: DataFrame, store: str) -> None:
+    """Store the history as it stands, merge corrections, and rescore the markets they touch."""
+    update_score_history(monthly, store)
+    merge_corrections(csv_files, store)
+    update_score_history(monthly, store)
+
+
 def merge_revisions(messages: DataFrame, store: str) -> None:
     """Add a delivery of feed messages to the stored versions of the observations that it names."""
     table = publication_table(messages.sparkSession, store)
-    named = messages.select(*FEED.columns)
-    earlier = table.read().join(named, list(FEED.columns), "left_semi").select(*messages.columns)
-    table.merge(vintages.number_versions(materialize(messages.unionByName(earlier))))
+    earlier = touched_by(table.read(), messages, FEED.columns)
+    numbering = "struct(version_no, valid_to)"
+    both = union_all([messages, earlier.selectExpr(*messages.columns, f"{numbering} AS stored_as")])
+    table.merge(vintages.number_versions(both).where(f"NOT {numbering} <=> stored_as"))

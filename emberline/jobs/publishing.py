@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.operators.relational import column_ddl
 from emberline.operators.scoring import ScoreSpec, composite_score
 from emberline.plans import heat, tactical
 from emberline.plans.features import DAILY_SCORE, TACTICAL, TacticalSpec, tactical_features
@@ -50,6 +51,5 @@ def publish_daily_score(
     """Publish a composite score of one's own design, computed on the daily features."""
     features = tactical_features(scan_master(spark, series, "daily_master"))
     scores = composite_score(features, PANEL, spec)
-    columns = ", ".join(f"{name} {kind}" for name, kind in scores.dtypes)
-    table = StoredTable(spark, f"{output}/daily_score", columns, format="csv")
+    table = StoredTable(spark, f"{output}/daily_score", column_ddl(scores), format="csv")
     table.overwrite(scores.sortWithinPartitions(*PANEL.columns))

@@ -11,6 +11,9 @@ from emberline.operators.groups import map_groups
 from emberline.operators.logistic import weighted_auc
 from emberline.operators.relational import derive
 
+# Replicates are drawn in batches of at most this many replicates times rows.
+_MAX_CELLS = 200_000
+
 
 def bootstrap_mean_auc(
     folds: DataFrame, line: Timeline, block_rows: int, n_replicates: int, seed: int
@@ -26,12 +29,10 @@ def bootstrap_mean_auc(
         replicates = []
         for first, stop in pairwise(bounds):
             parts = [table["predictions"][fold].values for fold in range(first, stop)]
-            edges = np.cumsum([0, *map(len, parts)])
             generator = np.random.default_rng(table["_seed"][first].as_py() % 2**64)
-            drawn = _draw_counts(edges[-1], block_rows, n_replicates, generator)
-            for part, (start, end) in zip(parts, pairwise(edges), strict=True):
-                chances, labels = (part.field(c).to_numpy() for c in ("probability", "label"))
-                replicates.append(weighted_auc(chances, labels, drawn[:, start:end]))
+            at_once = max(_MAX_CELLS // sum(map(len, parts)), 1)
+            sizes = np.diff([*range(0, n_replicates, at_once), n_replicates])
+            replicates.extend(np.hstack([_aucs(parts, block_rows, n, generator) for n in sizes]))
         return None, {"replicates": pa.array(replicates, pa.list_(pa.float64()), from_pandas=True)}
 
     seeded = derive(folds, _seed=f"xxhash64({seed}, {', '.join(line.keys)})")
@@ -39,6 +40,17 @@ def bootstrap_mean_auc(
     return map_groups(seeded, line, resample, "replicates array<double>", keep)
 
 
+def _aucs(
+    folds: list[pa.StructArray], block_rows: int, n_replicates: int, generator: np.random.Generator
+) -> list[np.ndarray]:
+    edges = np.cumsum([0, *map(len, folds)])
+    drawn = _draw_counts(edges[-1], block_rows, n_replicates, generator)
+    return [
+        weighted_auc(*(fold.field(c).to_numpy() for c in ("probability", "label")), weights)
+        for fold, weights in zip(folds, np.hsplit(drawn, edges[1:-1]), strict=True)
+    ]
+
+
 def _draw_counts(
     n_rows: int, block_rows: int, n_replicates: int, generator: np.random.Generator
 ) -> np.ndarray:

@@ -6,6 +6,7 @@ Every block works out where each such entry leaves it; linking these small table
 entries, and then all blocks list their events at once.
 """
 
+import sys
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -42,7 +43,7 @@ def event_chain(series: SplitSeries, price: str, barrier: Barrier) -> DataFrame:
     )
     list_events = partial(_list_events, time=time, price=price, barrier=barrier)
 
-    whole = derive(series.short, _entry="0", _events_before="0", _stop=str(series.block_rows))
+    whole = derive(series.short, _entry="0", _events_before="0", _stop=str(sys.maxsize))
     parts = [map_groups(whole, series.line, list_events, adds, keep=series.line.columns)]
     if series.long is not None:
         size = max(series.block_rows, barrier.horizon)

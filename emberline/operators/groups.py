@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
+from emberline.operators.relational import column_ddl
 
 GroupFunction = Callable[[pa.Table, np.ndarray], tuple[np.ndarray | None, dict[str, pa.Array]]]
 
@@ -30,7 +31,6 @@ def map_groups(
     """
     keys = line.keys
     kept = list(rows.columns if keep is None else keep)
-    types = dict(rows.dtypes)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
@@ -41,7 +41,7 @@ def map_groups(
             yield from result.to_batches()
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*line.columns)
-    return ordered.mapInArrow(run, ", ".join([*(f"{c} {types[c]}" for c in kept), adds]))
+    return ordered.mapInArrow(run, f"{column_ddl(rows, kept)}, {adds}")
 
 
 def _bounds(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

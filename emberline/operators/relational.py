@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
 
+TOUCH_BUCKETS = 2**22
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few local rows as a table whose size the planner knows and that needs no Python worker."""
@@ -20,6 +22,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def column_ddl(rows: DataFrame, names: Sequence[str] | None = None) -> str:
+    """The DDL that declares some or all columns of ``rows``."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"{name} {types[name]}" for name in (types if names is None else names))
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the input's columns."""
     return rows.withColumns({name: F.expr(formula) for name, formula in columns.items()})
@@ -75,6 +83,17 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.selectExpr(*(c if c in keys else f"_winner.{c}" for c in rows.columns))
 
 
+def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows of the ``keys`` in ``arrived``, and rarely all rows of another key too.
+
+    Keys are matched by one of ``TOUCH_BUCKETS`` hash buckets. That bounds the broadcast however
+    many keys arrive, and the stored rows are filtered where they lie however skewed they are.
+    """
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {TOUCH_BUCKETS})"
+    touched = F.broadcast(arrived.selectExpr(f"{bucket} AS _touched").distinct())
+    return stored.join(touched, F.expr(f"{bucket} = _touched"), "left_semi")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, place: str = "place"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Windows over series of any length.
 
-A plain window reads a whole series in one task. ``split_series`` counts the rows of each series
+A plain window reads a whole series in one task. ``split_series`` measures the series
 first. Short series take that plain route, for one shuffle in all. Long ones are numbered across
 the cluster and cut into blocks of equal size, and what a block needs from its neighbours is
 handed to it: copies of the rows at its edges, or one running total.
@@ -15,14 +15,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
 from emberline.operators.numbering import number_rows
 from emberline.operators.panels import last_value
 from emberline.operators.relational import aggregate, derive
 from emberline.runtime import broadcast_if_small, materialize
 
-BLOCK_ROWS_SETTING = "spark.emberline.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+MAX_SERIES_ROWS_SETTING = "spark.emberline.maxSeriesRows"
+MAX_SERIES_ROWS = 100_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +51,7 @@ class SplitSeries:
     long: DataFrame | None
     n_long: int
     block_rows: int
+    has_windows: bool = False
 
     @property
     def block_line(self) -> Timeline:
@@ -86,6 +88,8 @@ class SplitSeries:
             return line.so_far(kind.window.format(value))
 
         def by_block(rows: DataFrame) -> DataFrame:
+            # The rows are read twice below, which must not repeat the windows before this one.
+            rows = materialize(rows) if self.has_windows else rows
             across = Timeline(self.line.keys, "_block")
             blocks = derive(rows, _block=f"_position DIV {self.block_rows}")
             totals = {f"_carry{name}": kind.block_total.format(v) for name, v in values.items()}
@@ -105,7 +109,7 @@ class SplitSeries:
 
     def _with(self, short: DataFrame, change_long: Step) -> SplitSeries:
         long = None if self.long is None else change_long(self.long)
-        return replace(self, short=short, long=long)
+        return replace(self, short=short, long=long, has_windows=True)
 
 
 class ByLength(NamedTuple):
@@ -118,9 +122,14 @@ class ByLength(NamedTuple):
 
 
 def by_length(rows: DataFrame, keys: Sequence[str]) -> ByLength:
-    """Set apart the series that are too long for one task. This runs a job that counts keys."""
-    limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    sizes = aggregate(rows, keys, _n="count(*)").where(f"_n > {limit}")
+    """Set apart the series that are too long for one task. This runs a job that reads the keys.
+
+    Lengths are estimated to within a few percent. They only choose a route, never a result.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_SERIES_ROWS_SETTING, str(MAX_SERIES_ROWS)))
+    share = min(1.0, 1000 / limit)
+    estimate = f"bigint(count(*) / {literal(share)})"
+    sizes = aggregate(rows.sample(share, seed=0), keys, _n=estimate).where(f"_n > {limit}")
     if sizes.isEmpty():
         return ByLength(rows.repartition(*keys), None, 0, limit)
 
@@ -129,8 +138,19 @@ def by_length(rows: DataFrame, keys: Sequence[str]) -> ByLength:
     long_keys = broadcast_if_small(sizes.select(*keys), n_long)
     short = rows.join(long_keys, list(keys), "left_anti").repartition(*keys)
     long = rows.join(long_keys, list(keys), "left_semi")
-    # Blocks grow with the root of the longest series, so that their number stays small as well.
-    return ByLength(short, long, n_long, max(limit, 2 * math.isqrt(longest)))
+    # Blocks are small enough to hash evenly over the tasks. They grow with the root of the longest
+    # series, so that their number stays small as well.
+    return ByLength(short, long, n_long, max(limit // 16, 2 * math.isqrt(longest)))
+
+
+def per_series(rows: DataFrame, keys: Sequence[str], summarise: Step) -> DataFrame:
+    """Apply a chain of aggregations that all group by ``keys``, and perhaps by more.
+
+    Short series need a single shuffle for the whole chain. Long ones shuffle at every step, each
+    time after a partial aggregate.
+    """
+    short, long, _, _ = by_length(rows, keys)
+    return summarise(short) if long is None else summarise(short).unionByName(summarise(long))
 
 
 def split_series(rows: DataFrame, line: Timeline, prepare: Step = lambda rows: rows) -> SplitSeries:

@@ -201,7 +201,9 @@ def auc_intervals(
     return derive(intervals, verdict=verdict)
 
 
-def monthly_refit_backtest(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
+def monthly_refit_backtest(
+    daily: DataFrame, spec: TacticalSpec = TACTICAL, days_per_task: int = 2500
+) -> DataFrame:
     """The probabilities that a run on each month's last day would have given, and what followed.
 
     A run sees only its own past: it chooses the credit series from the history so far, and the
@@ -227,8 +229,18 @@ def monthly_refit_backtest(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> D
     )
     options = {series: request(names) for series, names in feature_sets.items()}
     asked = f"if(is_run, {chosen('credit_series', options, request(BASE_FEATURES))}, NULL)"
+    # A market's work grows with the square of its history, so its runs are dealt out by stretches
+    # of days. Each stretch gets a copy of the rows before it, and asks only for its own runs.
+    stretch = f"{PANEL.position()} DIV {days_per_task}"
+    last = f"({PANEL.whole('count(*)')} - 1) DIV {days_per_task}"
+    numbered = derive(
+        days, asked=asked, latest="if(is_run, latest, NULL)", stretch=stretch, last_stretch=last
+    )
+    copies = derive(numbered, task="explode(sequence(stretch, last_stretch))")
+    by_task = Timeline(("market_id", "task"), "obs_date")
     run = [*PANEL.columns, "credit_series", *TARGETS]
-    fits = fit_requested(days, PANEL, asked, columns, TARGETS, [*run, "latest"])
+    own = "if(task = stretch, asked, NULL)"
+    fits = fit_requested(copies, by_task, own, columns, TARGETS, [*run, "latest"])
 
     chance = probability({name: f"latest.{name}" for name in columns}, "intercept", "terms")
     runs = aggregate(derive(fits, chance=chance), [*run, "n_samples"], **both_chances())

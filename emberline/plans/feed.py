@@ -21,12 +21,13 @@ from emberline.operators.panels import (
     align_outer,
     forward_extremes,
     last_value,
+    resample_mean,
     select_series,
     since,
 )
 from emberline.operators.percentiles import expanding_percentile, latest_percentile
 from emberline.operators.relational import aggregate, derive, edge_row, keep_latest, tail
-from emberline.operators.splitting import LAST, SplitSeries, split_series
+from emberline.operators.splitting import LAST, SplitSeries, per_series, split_series
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
 
 PRICE_CODE = "SP500"
@@ -61,6 +62,11 @@ def daily_panel(messages: DataFrame, catalog: DataFrame, start: date = START_DAT
     return align_outer(days, PANEL, "series_name", MASTER_SERIES, close)
 
 
+def month_means(messages: DataFrame) -> DataFrame:
+    """Per series and month with a value: the number and the mean of its non-null readings."""
+    return per_series(messages, FEED.keys, lambda r: resample_mean(readings(r), FEED, "obs_value"))
+
+
 def month_closes(messages: DataFrame) -> DataFrame:
     """Per series and month: the number of readings, and the last non-null one with its time."""
     return aggregate(
@@ -159,23 +165,28 @@ def barrier_events(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFra
 
 def latest_readings(messages: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` latest non-null readings of each series, beside its first."""
-    present = readings(messages).where("obs_value IS NOT NULL")
-    first = edge_row(present, FEED, last=False).selectExpr(
-        *FEED.keys, "observed_at AS first_observed_at", "obs_value AS first_obs_value"
-    )
-    latest = tail(present, FEED, n).select(*FEED.keys, "recency", "observed_at", "obs_value")
-    return latest.join(first, list(FEED.keys))
+
+    def both_ends(rows: DataFrame) -> DataFrame:
+        present = readings(rows).where("obs_value IS NOT NULL")
+        first = edge_row(present, FEED, last=False).selectExpr(
+            *FEED.keys, "observed_at AS first_observed_at", "obs_value AS first_obs_value"
+        )
+        latest = tail(present, FEED, n).select(*FEED.keys, "recency", "observed_at", "obs_value")
+        return latest.join(first, list(FEED.keys))
+
+    return per_series(messages, FEED.keys, both_ends)
 
 
 def band_levels(messages: DataFrame, percents: Sequence[int] = REGIMES.bounds) -> DataFrame:
     """The values at given percentiles of each series, from sketches that merge across tasks."""
     shares = f"array({literals(percent / 100 for percent in percents)})"
-    sketched = aggregate(
-        readings(messages).where("obs_value IS NOT NULL"),
-        FEED.keys,
-        n_values="count(*)",
-        levels=f"percentile_approx(obs_value, {shares}, {SKETCH_ACCURACY})",
-    )
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        present = readings(rows).where("obs_value IS NOT NULL")
+        levels = f"percentile_approx(obs_value, {shares}, {SKETCH_ACCURACY})"
+        return aggregate(present, FEED.keys, n_values="count(*)", levels=levels)
+
+    sketched = per_series(messages, FEED.keys, sketch)
     bands = f"inline(arrays_zip(array({literals(percents)}), levels)) AS (band_pct, band_value)"
     return sketched.selectExpr("*", bands).select(*FEED.keys, "band_pct", "n_values", "band_value")
 

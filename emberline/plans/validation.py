@@ -25,16 +25,21 @@ def validate_panels(daily: DataFrame, monthly: DataFrame) -> DataFrame:
 
     # Repeated dates leave raw rows unbounded, so the order of writing is read in blocks.
     written = split_series(rows, Timeline(keys, "row_id")).with_running(MAX, furthest="obs_date")
-    values = f"struct({', '.join(MASTER_SERIES)})"
-    n_finite = count_present([finite(name) for name in MASTER_SERIES])
-    dates = aggregate(
+    contents = aggregate(
         written.rows(),
-        [*keys, "obs_date"],
+        [*keys, "obs_date", *MASTER_SERIES],
         n="count(*)",
-        conflicts=f"obs_date IS NOT NULL AND min({values}) != max({values})",
-        non_finite=f"sum({count_present(MASTER_SERIES)} - {n_finite})",
         late="count_if(obs_date < furthest)",
     )
+    n_finite = count_present([finite(name) for name in MASTER_SERIES])
+    dates = aggregate(
+        contents,
+        [*keys, "obs_date"],
+        n="sum(n)",
+        conflicts="obs_date IS NOT NULL AND count(*) > 1",
+        non_finite=f"sum(n * ({count_present(MASTER_SERIES)} - {n_finite}))",
+        late="sum(late)",
+    )
     gap = f"datediff(obs_date, {Timeline(keys, 'obs_date').lag('obs_date')})"
     counts = aggregate(
         derive(dates, gap=gap),

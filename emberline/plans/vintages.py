@@ -7,7 +7,7 @@ from emberline.functions.dates import month_end, month_ends_until
 from emberline.functions.windows import Timeline
 from emberline.operators.panels import add_missing_months, last_value
 from emberline.operators.relational import aggregate, derive, keep_latest
-from emberline.operators.splitting import LAST, SUM, split_series
+from emberline.operators.splitting import LAST, SUM, per_series, split_series
 from emberline.series import FEED
 
 PUBLICATIONS = Timeline(FEED.columns, "received_at")
@@ -51,6 +51,10 @@ def versions(numbered: DataFrame) -> DataFrame:
 
 def point_in_time_month_ends(messages: DataFrame) -> DataFrame:
     """Each series' latest value at every month end: as known on that day, and as known now."""
+    return per_series(messages, FEED.keys, _known_and_final)
+
+
+def _known_and_final(messages: DataFrame) -> DataFrame:
     monthly = Timeline(FEED.keys, "month_end")
     entries = _vintage_spans(messages).selectExpr(
         *FEED.keys,

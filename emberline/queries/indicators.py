@@ -8,7 +8,7 @@ from emberline.operators.relational import derive
 from emberline.plans import feed, vintages
 from emberline.plans.features import TACTICAL
 from emberline.runtime import scratch_folder
-from emberline.series import FEED, MASTER_SERIES, PANEL
+from emberline.series import MASTER_SERIES, PANEL
 from emberline.sources import replay
 from emberline.sources.archive import TABLES, read_table
 
@@ -26,7 +26,7 @@ def resample_month_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_month_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every feed series in every month in which it has a value."""
-    return panels.resample_mean(feed.readings(_messages(spark, data_dir)), FEED, "obs_value")
+    return feed.month_means(_messages(spark, data_dir))
 
 
 def history_span(spark: SparkSession, data_dir: str) -> DataFrame:

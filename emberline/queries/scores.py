@@ -58,9 +58,7 @@ def score_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = partial(read_table, spark, data_dir)
     store = scratch_folder(spark, "store")
     merges.store_side_series(table("side_series"), store)
-    merges.update_score_history(table("monthly_panel"), store)
-    merges.merge_corrections(table("csv_files"), store)
-    merges.update_score_history(table("monthly_panel"), store)
+    merges.correct_and_rescore(table("csv_files"), table("monthly_panel"), store)
     return merges.restatement_table(spark, store).read()
 
 

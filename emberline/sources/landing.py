@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
 from emberline.operators.relational import derive, small_table
+from emberline.runtime import shuffle_partitions
 
 LANDED_COLUMNS = (
     "folder string, name string, delivery_id bigint, delivered_at timestamp_ntz, content binary"
@@ -50,7 +51,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
         "coalesce(try_cast(translate(stamp[1], '_', ':') AS TIMESTAMP_NTZ), "
         "CAST(modificationTime AS TIMESTAMP_NTZ)) AS delivered_at",
         "CASE WHEN get(stamp, 3) IS NULL THEN content END AS content",
-    )
+    ).coalesce(shuffle_partitions(spark))
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:

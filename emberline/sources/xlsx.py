@@ -13,6 +13,8 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from emberline.operators.relational import column_ddl
+
 CELL_COLUMNS = "sheet_idx int, row_idx int, col_idx int, sheet_name string, cell_text string"
 _DECODED = pa.struct(
     [
@@ -42,9 +44,8 @@ def decode_workbooks(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     An unreadable file gives no cells but one row with an ``error``, and the others go on.
     """
-    contents = workbooks.select(*keep, "content")
-    kept = ", ".join(f"{name} {kind}" for name, kind in contents.dtypes[:-1])
-    return contents.mapInArrow(_decode_batches, f"{kept}, {CELL_COLUMNS}, error string")
+    columns = f"{column_ddl(workbooks, keep)}, {CELL_COLUMNS}, error string"
+    return workbooks.select(*keep, "content").mapInArrow(_decode_batches, columns)
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,8 +56,3 @@ class StreamJob(ABC):
     def table(self, name: str, columns: str, key: Sequence[str] = ()) -> StoredTable:
         """One of this job's tables."""
         return StoredTable(self.spark, f"{self.store}/{name}", columns, key)
-
-
-def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a ``key`` with a row of the batch."""
-    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")

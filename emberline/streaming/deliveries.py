@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators.relational import derive, keep_latest
+from emberline.operators.relational import derive, keep_latest, touched_by
 from emberline.plans import ingest, rejects
 from emberline.runtime import cached, run_together
 from emberline.series import START_DATE
 from emberline.sinks.outputs import quarantine
 from emberline.sources.payloads import judge_payloads
 from emberline.sources.workbooks import PICK_KEY, PICK_ORDER, candidates, with_content
-from emberline.streaming.base import StreamJob, touched_by
+from emberline.streaming.base import StreamJob
 
 
 class PayloadIngest(StreamJob):

@@ -13,13 +13,13 @@ from emberline.functions.text import literal
 from emberline.functions.windows import decline_label, rally_label
 from emberline.operators.events import Barrier
 from emberline.operators.panels import forward_extremes
-from emberline.operators.relational import aggregate, derive, union_all
+from emberline.operators.relational import aggregate, derive, touched_by, union_all
 from emberline.plans import feed
 from emberline.runtime import materialize, run_together
 from emberline.series import FEED, PANEL
 from emberline.sinks.outputs import PANEL_KEY
 from emberline.sources.archive import TABLES
-from emberline.streaming.base import StreamJob, touched_by
+from emberline.streaming.base import StreamJob
 
 MESSAGE_COLUMNS = TABLES["observations"]
 SERIES_KEY = "market_id bigint, series_id string"
@@ -60,9 +60,7 @@ class ReadingStream(StreamJob):
         # Log files follow arrival order, so this bound lets the scan skip nearly all of them.
         (first,) = arrived.selectExpr(f"trunc({day_of('min(observed_at)')}, 'month')").first()
         recent = self.log.read(before=version).where(f"observed_at >= {literal(first)}")
-        key = [*keys, "period"]
-        earlier = touched_by(derive(recent, period=period), derive(arrived, period=period), key)
-        return arrived.unionByName(earlier.drop("period"))
+        return arrived.unionByName(touched_by(recent, arrived, [*keys, period]))
 
 
 class MonthEndPanel(ReadingStream):

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.panels import since
+from emberline.operators.relational import touched_by
 from emberline.plans import heat, regimes, tactical
 from emberline.plans.features import TACTICAL, TacticalSpec
 from emberline.runtime import materialize, run_together
@@ -31,7 +32,7 @@ class PanelStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         markets = batch.select("market_id").distinct()
-        earlier = self.log.read(before=version).join(markets, "market_id", "left_semi")
+        earlier = touched_by(self.log.read(before=version), batch, PANEL.keys)
         run_together(
             self.spark,
             lambda: self.log.append(batch, version),
@@ -56,7 +57,7 @@ class RegimeAlerts(PanelStream):
         )
 
     def refresh(self, panel: DataFrame, markets: DataFrame, version: int) -> None:
-        sides = self.sides.join(markets, "market_id", "left_semi")
+        sides = touched_by(self.sides, markets, PANEL.keys)
         scores = materialize(heat.heat_scores(panel, sides))
         run_together(
             self.spark,
