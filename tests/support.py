@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.queries import definitions
 from emberline.sources.archive import TABLES
@@ -35,6 +35,10 @@ def arrow_rows(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
+def table(spark: SparkSession, name: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(name, rows), TABLES[name])
+
+
 def write_archive(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """An archive with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -46,24 +50,24 @@ def write_archive(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
 def by_sql(archive: str, name: str, **replaced: str) -> pa.Table:
     """What the SQL definition ``name`` gives, with some tables optionally replaced by a query."""
     connection = duckdb.connect()
-    for table in sorted(TABLES, key=replaced.__contains__):
-        source = f"read_parquet('{archive}/{table}.parquet')"
-        query = replaced.get(table, "SELECT * FROM {}").format(source)
-        connection.execute(f"CREATE VIEW {table} AS {query}")
+    connection.execute("SET enable_progress_bar = false")
+    for view in sorted(TABLES, key=replaced.__contains__):
+        source = f"read_parquet('{archive}/{view}.parquet')"
+        query = replaced.get(view, "SELECT * FROM {}").format(source)
+        connection.execute(f"CREATE VIEW {view} AS {query}")
     return pa.table(connection.sql(definitions.statement(name)))
 
 
-def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    chosen = table.select(*columns) if columns else table
-    rows = [tuple(row) for row in chosen.collect()]
-    return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=lambda r: [(c is not None, c) for c in r])
 
 
-def as_frame(table: Table) -> pd.DataFrame:
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return table.to_pandas() if isinstance(table, pa.Table) else table
+def as_frame(rows: Table) -> pd.DataFrame:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    return rows.to_pandas() if isinstance(rows, pa.Table) else rows
 
 
 def assert_same_rows(actual: Table, expected: Table, tolerance: float = 1e-9) -> None:
