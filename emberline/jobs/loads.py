@@ -31,6 +31,18 @@ class RefusedDeliveries(RuntimeError):
     """Raised by a strict audit once the refused deliveries are in quarantine."""
 
 
+def unreadable_workbooks(spark: SparkSession, output: str) -> StoredTable:
+    """The files that could not be decoded, with the error that each gave."""
+    columns = "file_id bigint, error string"
+    return StoredTable(spark, f"{output}/quarantine/unreadable_workbooks", columns)
+
+
+def malformed_lines(spark: SparkSession, output: str) -> StoredTable:
+    """The malformed lines of correction files, with their text."""
+    columns = f"{LINE_KEY}, line_text string"
+    return StoredTable(spark, f"{output}/quarantine/correction_lines", columns)
+
+
 def load_daily_master(
     spark: SparkSession,
     landing: str,
@@ -111,9 +123,7 @@ def decode_workbooks(spark: SparkSession, landing: str, output: str) -> DataFram
     uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
     grids = workbooks.read_grids(spark, f"{landing}/grids")
     cells = StoredTable(spark, f"{output}/workbook_cells", f"file_id bigint, {CELL_COLUMNS}")
-    unreadable = StoredTable(
-        spark, f"{output}/quarantine/unreadable_workbooks", "file_id bigint, error string"
-    )
+    unreadable = unreadable_workbooks(spark, output)
     with cached(workbooks.workbook_cells(uploads, grids)) as decoded:
         run_together(
             spark,
@@ -127,9 +137,7 @@ def quarantine_corrections(csv_files: DataFrame, lines: DataFrame, output: str)
     """Keep the files with a wrong header, and the malformed lines with their text."""
     spark = csv_files.sparkSession
     bad_files = quarantine(spark, output, "corrections")
-    bad_lines = StoredTable(
-        spark, f"{output}/quarantine/correction_lines", f"{LINE_KEY}, line_text string"
-    )
+    bad_lines = malformed_lines(spark, output)
     run_together(
         spark,
         lambda: bad_files.overwrite(rejects.correction_rejects(csv_files)),
