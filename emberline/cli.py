@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -81,7 +82,8 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Publish the heat score history and its JSON feed from a folder of series."""
-    publishing.publish_scores(spark, args.input, args.output)
+    publishing.publish_score_history(spark, args.input, args.output)
+    publishing.publish_score_feed(spark, args.input, args.output)
 
 
 def daily_score(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +122,8 @@ def merge_corrections(spark: SparkSession, args: Namespace) -> None:
 
 def merge_revisions(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet delivery of feed messages into the stored versions of each observation."""
-    merges.merge_revisions(spark.read.schema(TABLES["observations"]).parquet(args.input), args.output)
+    messages = spark.read.schema(TABLES["observations"]).parquet(args.input)
+    merges.merge_revisions(messages, args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -188,6 +191,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, by default the process's arguments, names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or get_session(), args)
 
 

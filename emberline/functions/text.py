@@ -1,8 +1,8 @@
-"""Literals, white space and keyword tests."""
+"""Literals, choices by name, white space and keyword tests."""
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 
@@ -24,6 +24,12 @@ def literals(values: Iterable[str | float]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def chosen(choice: str, options: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The one of ``options`` that the text ``choice`` names."""
+    branches = (f"WHEN {literal(name)} THEN {value}" for name, value in options.items())
+    return f"CASE {choice} {' '.join(branches)} ELSE {otherwise} END"
+
+
 def trim_space(text: str) -> str:
     """``text`` without leading and trailing Unicode white space, no-break spaces included."""
     return rf"regexp_replace({text}, r'(?U)^\s+|(?<!\s)\s+\z', '')"

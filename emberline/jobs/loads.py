@@ -1,7 +1,8 @@
 """Load a landing folder's raw deliveries into clean series, quarantining what is unusable.
 
 A landing folder holds ``payloads``, ``pages``, ``workbooks``, ``grids`` and ``corrections``. Only
-``payloads`` must exist, and only for the masters.
+``payloads`` must exist, and only for the masters. A loader whose folder is missing is skipped, and
+what it published before stays.
 """
 
 from collections.abc import Sequence
@@ -85,6 +86,8 @@ def load_page_series(
     spark: SparkSession, landing: str, output: str, sources: Sequence[str] = PAGE_SOURCES
 ) -> None:
     """Publish one month-end series per source from the landed web pages."""
+    if not files.exists(spark, f"{landing}/pages"):
+        return
     pages = read_pages(spark, f"{landing}/pages").where(f"source_name IN ({literals(sources)})")
     with cached(rejects.without_usable_content(judge_pages(pages), "html")) as judged:
         _publish_sources(ingest.page_series(judged), rejects.page_rejects(judged), output, sources)
@@ -97,6 +100,8 @@ def load_workbook_series(
     rules: Sequence[workbooks.WorkbookRule] = workbooks.RULES,
 ) -> None:
     """Publish one month-end series per source from the workbook picked in each market's folders."""
+    if not files.exists(spark, f"{landing}/workbooks"):
+        return
     uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
     grids = workbooks.read_grids(spark, f"{landing}/grids")
     picked = workbooks.with_content(workbooks.pick_workbooks(uploads, rules), uploads)
@@ -205,7 +210,9 @@ def audit_deliveries(
     return refused
 
 
-def audit_landing(spark: SparkSession, landing: str, output: str, strict: bool = False) -> DataFrame:
+def audit_landing(
+    spark: SparkSession, landing: str, output: str, strict: bool = False
+) -> DataFrame:
     """Quarantine every landed delivery that a loader would refuse; if strict, fail on any."""
     has_payloads = files.exists(spark, f"{landing}/payloads")
     return audit_deliveries(

@@ -75,7 +75,7 @@ def store_daily_master(daily: DataFrame, store: str) -> None:
 def merge_payloads(
     payloads: DataFrame, catalog: DataFrame, store: str, start: date = START_DATE
 ) -> None:
-    """Revise single cells of the stored daily master, even to null, and add new days and markets."""
+    """Revise single cells of the stored daily master, even to null; add new days and markets."""
     spark = payloads.sparkSession
     table = daily_table(spark, store)
     with cached(rejects.without_usable_content(judge_payloads(payloads), "payload")) as judged:
@@ -174,7 +174,8 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
         history.overwrite(heat.heat_scores(monthly, sides), version)
         return
 
-    touched = materialize(sides.where(f"changed_in >= {first_unseen}").select("market_id").distinct())
+    changed = sides.where(f"changed_in >= {first_unseen}")
+    touched = materialize(changed.select("market_id").distinct())
     monthly, sides, old = (
         touched_by(rows, touched, PANEL.keys) for rows in (monthly, sides, history.read())
     )

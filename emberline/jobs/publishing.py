@@ -26,15 +26,10 @@ def read_score_history(spark: SparkSession, output: str) -> DataFrame:
     return published(spark, output, "heat_score_history").read().fillna("", ["regime"])
 
 
-def publish_score_feed(history: DataFrame, sides: DataFrame, output: str) -> None:
-    """Publish ``score_feed``, one JSON document per market."""
-    published(history.sparkSession, output, "score_feed").overwrite(heat.score_feed(history, sides))
-
-
-def publish_scores(spark: SparkSession, series: str, output: str) -> None:
-    """Publish the heat score history and the dashboard's JSON feed."""
-    publish_score_history(spark, series, output)
-    publish_score_feed(read_score_history(spark, output), scan_side_series(spark, series), output)
+def publish_score_feed(spark: SparkSession, series: str, output: str) -> None:
+    """Publish ``score_feed``, one JSON document per market, from the published history."""
+    documents = heat.score_feed(read_score_history(spark, output), scan_side_series(spark, series))
+    published(spark, output, "score_feed").overwrite(documents)
 
 
 def publish_tactical_reports(

@@ -1,8 +1,10 @@
 """The monthly refresh: from raw deliveries to published scores and tactical reports."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,8 @@ from emberline.operators.relational import aggregate, union_all
 from emberline.runtime import run_together
 from emberline.series import PANEL, SIDE_SOURCES, START_DATE
 from emberline.sinks.outputs import published
-from emberline.sources.series_csv import scan_side_series
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,25 @@ class MonthlyRefresh:
 
     def run(self) -> None:
         """Run the unfinished stages; those that do not depend on each other run side by side."""
-        run_together(self.spark, self._load_masters, self._load_pages, self._load_workbooks)
-        run_together(self.spark, self._publish_scores, self._publish_reports)
+        spark, landing, output = self.spark, self.landing, self.output
+        masters = self._in_turn(
+            daily_master=partial(
+                loads.load_daily_master, spark, landing, output, self.start, self.catalog
+            ),
+            monthly_master=partial(loads.load_monthly_master, spark, output),
+        )
+        pages = self._in_turn(pages=partial(loads.load_page_series, spark, landing, output))
+        books = self._in_turn(workbooks=partial(loads.load_workbook_series, spark, landing, output))
+        run_together(spark, masters, pages, books)
+
+        scores = self._in_turn(
+            score_history=partial(publishing.publish_score_history, spark, output, output),
+            score_feed=partial(publishing.publish_score_feed, spark, output, output),
+        )
+        reports = self._in_turn(
+            tactical_reports=partial(publishing.publish_tactical_reports, spark, output, output)
+        )
+        run_together(spark, scores, reports)
 
     def summary(self) -> DataFrame:
         """One row per market that describes what is published."""
@@ -69,40 +89,15 @@ class MonthlyRefresh:
         described = sizes.where("n_days > 0").join(scores, "market_id", "left")
         return described.join(reports, "market_id", "left")
 
-    def _load_masters(self) -> None:
-        spark, landing, output = self.spark, self.landing, self.output
-        self._stage(
-            "daily_master",
-            lambda: loads.load_daily_master(spark, landing, output, self.start, self.catalog),
-        )
-        self._stage("monthly_master", lambda: loads.load_monthly_master(spark, output))
-
-    def _load_pages(self) -> None:
-        self._stage("pages", lambda: loads.load_page_series(self.spark, self.landing, self.output))
-
-    def _load_workbooks(self) -> None:
-        self._stage(
-            "workbooks", lambda: loads.load_workbook_series(self.spark, self.landing, self.output)
-        )
-
-    def _publish_scores(self) -> None:
-        spark, output = self.spark, self.output
-        self._stage("score_history", lambda: publishing.publish_score_history(spark, output, output))
-        self._stage(
-            "score_feed",
-            lambda: publishing.publish_score_feed(
-                publishing.read_score_history(spark, output), scan_side_series(spark, output), output
-            ),
-        )
+    def _in_turn(self, **stages: Callable[[], None]) -> Callable[[], None]:
+        """An action that runs, one after the other, those ``stages`` that have no marker yet."""
 
-    def _publish_reports(self) -> None:
-        self._stage(
-            "tactical_reports",
-            lambda: publishing.publish_tactical_reports(self.spark, self.output, self.output),
-        )
+        def run_unfinished() -> None:
+            for name, stage in stages.items():
+                marker = f"{self.output}/runs/{self.run_id}/{name}.done"
+                if not files.exists(self.spark, marker):
+                    logger.info("Run %s: starting %s", self.run_id, name)
+                    stage()
+                    files.touch(self.spark, marker)
 
-    def _stage(self, name: str, work: Callable[[], None]) -> None:
-        marker = f"{self.output}/runs/{self.run_id}/{name}.done"
-        if not files.exists(self.spark, marker):
-            work()
-            files.touch(self.spark, marker)
+        return run_unfinished

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.logistic import MODEL_COLUMNS
 from emberline.operators.pooled import fit_pooled_logistic
-from emberline.operators.relational import derive
 from emberline.plans import tactical
 from emberline.plans.features import (
     BASE_FEATURES,
@@ -46,12 +45,10 @@ def train_market_models(daily: DataFrame, store: str, spec: TacticalSpec = TACTI
     """Store each market's rally and decline model, and list those that cannot be fitted."""
     spark = daily.sparkSession
     models = materialize(tactical.market_models(tactical_features(daily, spec), spec))
-    reason = "if(n_samples = 0, 'no_training_rows', 'one_class')"
-    unfitted = derive(models.where("terms IS NULL"), reason=reason)
     run_together(
         spark,
         lambda: market_models(spark, store).overwrite(models.where("terms IS NOT NULL")),
-        lambda: unfitted_models(spark, store).overwrite(unfitted),
+        lambda: unfitted_models(spark, store).overwrite(tactical.unfitted(models)),
     )
 
 

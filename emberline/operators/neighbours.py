@@ -78,7 +78,7 @@ def _cells(coordinates: Sequence[str], width: float) -> dict[str, str]:
 
 
 def _first_width(points: DataFrame, coordinates: Sequence[str], k: int) -> float:
-    """A radius that holds about ``k`` points around most queries, halved while a cell is crowded."""
+    """A radius with about ``k`` points around most queries, halved while a cell is crowded."""
     n_points, *spreads = points.selectExpr(
         "count(*)", *(f"coalesce(stddev_pop({name}), 0D)" for name in coordinates)
     ).first()

@@ -5,18 +5,19 @@ The windows that follow therefore see at most one row per calendar day, whatever
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import finite
 from emberline.functions.dates import month_end, month_ends_until
-from emberline.functions.text import literal
+from emberline.functions.text import chosen, literal, literals
 from emberline.functions.windows import Timeline
 from emberline.operators.relational import aggregate, derive, fan_out, keep_latest
 
 DAYS_PER_YEAR = 365.25
+MAX_LOOKUP_ENTRIES = 256
 
 
 def unique_dates(
@@ -30,8 +31,18 @@ def unique_dates(
 
 
 def select_series(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose ``series_id`` is catalogued, with its ``series_name``."""
-    return rows.join(catalog.select("series_id", "series_name"), "series_id")
+    """The rows whose ``series_id`` is catalogued, with its ``series_name``.
+
+    A short catalogue becomes a filter on the scan and a lookup, because a join on a handful of
+    codes would send the table to a handful of tasks. Only a long one is joined.
+    """
+    catalog = catalog.select("series_id", "series_name")
+    entries = catalog.take(MAX_LOOKUP_ENTRIES + 1)
+    if not 0 < len(entries) <= MAX_LOOKUP_ENTRIES:
+        return rows.join(catalog, "series_id")
+    names = {code: literal(name) for code, name in entries}
+    listed = rows.where(f"series_id IN ({literals(names)})")
+    return derive(listed, series_name=chosen("series_id", names))
 
 
 def since(rows: DataFrame, time: str, start: date) -> DataFrame:
@@ -100,10 +111,11 @@ def forward_extremes(
     rows = derive(rows, **{f"high_{part}": highs, f"low_{part}": lows})
     scaffolding = [] if part in horizons else [f"high_{part}", f"low_{part}"]
     for horizon in sorted(set(horizons) - {part}):
+        offsets = [*range(part, horizon - part, part), horizon - part]
         pieced = {}
         for side, best in (("high", "greatest"), ("low", "least")):
             piece = f"{side}_{part}"
-            later = [line.lead(piece, n) for n in (*range(part, horizon - part, part), horizon - part)]
+            later = [line.lead(piece, offset) for offset in offsets]
             pieced[f"{side}_{horizon}"] = (
                 f"CASE WHEN {later[-1]} IS NOT NULL THEN {best}({piece}, {', '.join(later)}) END"
             )
@@ -178,9 +190,3 @@ def pick_by_history(
         years = _years_between(frame(f"min({day})"), frame(f"max({day})"))
         branches.append(f"WHEN {years} >= {literal(float(min_years))} THEN {literal(name)}")
     return f"CASE {' '.join(branches)} END"
-
-
-def chosen(choice: str, options: Mapping[str, str], otherwise: str = "NULL") -> str:
-    """The expression that takes the option which the text ``choice`` names."""
-    branches = (f"WHEN {literal(name)} THEN {value}" for name, value in options.items())
-    return f"CASE {choice} {' '.join(branches)} ELSE {otherwise} END"

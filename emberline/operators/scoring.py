@@ -104,7 +104,8 @@ def composite_score(
     signals = compute_signals(panel, spec.signals, kept)
     ranked = panel_percentiles(signals, line, list(spec.signals), spec.min_periods, kept)
     means = (f"{mean} AS {name}" for name, mean in pillar_means(spec).items())
-    scored = derive(ranked.selectExpr(*kept, *means), **{spec.score_name: weighted_sum(spec.weights)})
+    pillars = ranked.selectExpr(*kept, *means)
+    scored = derive(pillars, **{spec.score_name: weighted_sum(spec.weights)})
     return derive(scored, regime=regime(spec.score_name, spec.bands))
 
 

@@ -27,7 +27,11 @@ def change_attribution(scores: DataFrame) -> DataFrame:
     sized = derive(changes, largest=f"greatest({', '.join(f'abs({name})' for name in points)})")
     leader = " ".join(f"WHEN abs({p}_points) >= largest - 1e-9 THEN '{p}'" for p in PILLARS)
     return sized.selectExpr(
-        *PANEL.columns, "previous_date", "score_change", *points, f"CASE {leader} END AS main_driver"
+        *PANEL.columns,
+        "previous_date",
+        "score_change",
+        *points,
+        f"CASE {leader} END AS main_driver",
     )
 
 

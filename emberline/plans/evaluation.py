@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import all_present
 from emberline.functions.dates import month_end
-from emberline.functions.text import literal, literals
+from emberline.functions.text import chosen, literal, literals
 from emberline.functions.windows import Timeline
 from emberline.operators.bootstrap import bootstrap_mean_auc
 from emberline.operators.logistic import fit_request, fit_requested, probability
 from emberline.operators.numbering import roc_auc
-from emberline.operators.panels import chosen, pick_by_history
-from emberline.operators.relational import aggregate, derive, fan_out
+from emberline.operators.panels import pick_by_history
+from emberline.operators.relational import aggregate, derive, fan_out, small_table, union_all
 from emberline.plans.features import (
     BASE_FEATURES,
     FEATURES,
@@ -139,7 +139,9 @@ def feature_ablation(features: DataFrame, spec: TacticalSpec = TACTICAL) -> Data
 
 def single_feature_auc(features: DataFrame) -> DataFrame:
     """How well each raw feature alone ranks each target, over all markets together."""
-    values = fan_out(features, TARGETS, "feature", {name: {"value": name} for name in FEATURES})
+    # One all-null row counts for nothing, but lists every feature even if there are no days.
+    days = union_all([features, small_table(features.sparkSession, [[None]], "rally double")])
+    values = fan_out(days, TARGETS, "feature", {name: {"value": name} for name in FEATURES})
     aucs = roc_auc(values, ["feature"], "value", TARGETS)
     return aucs.select("target", "feature", "n_positive", "n_negative", "auc")
 
@@ -171,7 +173,8 @@ def auc_intervals(
     blocks cannot vary, and give 'too_short' with no interval.
     """
     block = spec.barrier.horizon
-    tested = fit_markets(features, [fold_fits(spec)], with_predictions=True).where("auc IS NOT NULL")
+    fits = fit_markets(features, [fold_fits(spec)], with_predictions=True)
+    tested = fits.where("auc IS NOT NULL")
     resampled = bootstrap_mean_auc(
         tested.selectExpr(*MODEL, "fold", "auc", "size(predictions) AS n_days", "predictions"),
         Timeline(MODEL, "fold"),

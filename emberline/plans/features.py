@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import all_present, invert, spread
-from emberline.functions.text import literals
-from emberline.functions.windows import decline_label, rally_label
+from emberline.functions.text import chosen, literals
+from emberline.functions.windows import Timeline, decline_label, rally_label
 from emberline.operators.events import Barrier
 from emberline.operators.logistic import usable_scale
 from emberline.operators.panels import (
-    chosen,
     forward_extremes,
     forward_fill,
+    history_span,
     pick_by_history,
     unique_dates,
 )
@@ -103,6 +103,14 @@ def tactical_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFr
     return with_chosen_credit(derive(candidate_features(daily, spec), credit_series=choice))
 
 
+def credit_choices(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
+    """Per market and credit series: the filled history that the model sees, and whether it won."""
+    choice = pick_by_history(PANEL, CREDIT_SERIES, spec.min_credit_years)
+    days = derive(priced_days(daily), choice=choice)
+    spans = history_span(days, Timeline(("market_id", "choice"), "obs_date"), CREDIT_SERIES)
+    return derive(spans, is_chosen="series_name <=> choice").drop("choice")
+
+
 def standardized(features: DataFrame) -> DataFrame:
     """Every complete row in units learned from its market's training rows alone."""
 

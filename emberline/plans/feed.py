@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberline.functions.arithmetic import finite, relative_change, spread
 from emberline.functions.dates import day_of, month_end
 from emberline.functions.labels import REGIMES
-from emberline.functions.text import literal, literals
+from emberline.functions.text import literals
 from emberline.functions.windows import Timeline, decline_label, rally_label
 from emberline.operators.events import Barrier, event_chain
 from emberline.operators.panels import (
@@ -97,7 +97,7 @@ def curve_spread(messages: DataFrame) -> DataFrame:
 
 
 def filled_readings(messages: DataFrame) -> SplitSeries:
-    """Every reading with the latest non-null ``filled_value`` and the time it is ``filled_from``."""
+    """Every reading with the latest non-null ``filled_value`` and its time, ``filled_from``."""
     return split_readings(messages).with_running(
         LAST,
         filled_value="obs_value",
@@ -206,8 +206,12 @@ def coverage(messages: DataFrame) -> DataFrame:
         market_days=f"hll_sketch_agg({market_day}, {DISTINCT_PRECISION})",
     )
     levels = [["series_id", "month_end"], ["series_id"]]
-    return months.groupingSets(levels, "series_id", "month_end").agg(
+    merged = months.groupingSets(levels, *levels[0]).agg(
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("hll_sketch_estimate(hll_union_agg(markets)) AS n_markets"),
-        F.expr("hll_sketch_estimate(hll_union_agg(market_days)) AS n_market_days"),
+        F.expr("hll_union_agg(markets) AS markets"),
+        F.expr("hll_union_agg(market_days) AS market_days"),
     )
+    # A sketch that was never merged estimates from the order in which rows came. Uniting it with
+    # itself makes the estimate depend on the set of values alone.
+    counts = (f"hll_sketch_estimate(hll_union({s}, {s})) AS n_{s}" for s in merged.columns[-2:])
+    return merged.selectExpr(*levels[0], "n_rows", *counts)

@@ -96,7 +96,7 @@ def rounded_history(scores: DataFrame) -> DataFrame:
 
 
 def current_reading(history: DataFrame) -> DataFrame:
-    """Each market's latest scored month, one row per pillar, with the zones of the shown numbers."""
+    """Each market's latest scored month, one row per pillar, with each shown number's zone."""
     latest = edge_row(history, PANEL, required=["heat_score"])
     cases = {name: {"pillar_value": name} for name in PILLARS}
     return fan_out(latest, [*PANEL.columns, "heat_score", "regime"], "pillar", cases).selectExpr(

@@ -8,7 +8,7 @@ from emberline.operators.clustering import k_means
 from emberline.operators.correlation import correlated_groups
 from emberline.operators.neighbours import nearest_earlier
 from emberline.operators.numbering import aggregate_with_median
-from emberline.operators.relational import aggregate, derive, edge_row, keep_latest, top_rows
+from emberline.operators.relational import aggregate, edge_row, keep_latest, top_rows
 from emberline.plans.heat import PILLARS, scored
 from emberline.runtime import materialize
 from emberline.series import PANEL
@@ -76,7 +76,7 @@ def profile_clusters(scores: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 
 
 def historical_analogs(scores: DataFrame, k: int = 10, min_age_days: int = 365) -> DataFrame:
-    """For each market's latest pillars, the ``k`` most alike among the older months of any market."""
+    """For each market's latest pillars, the ``k`` most alike among any market's older months."""
     profiles = materialize(scored(scores).select(*PANEL.columns, *PILLARS))
     present = edge_row(profiles, PANEL).selectExpr(
         "market_id", "obs_date AS as_of", f"date_sub(obs_date, {min_age_days}) AS cutoff", *PILLARS

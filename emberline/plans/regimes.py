@@ -157,7 +157,7 @@ def barrier_rates(scores: DataFrame, labelled_days: DataFrame) -> DataFrame:
 
 
 def fit_pillar_weights(scores: DataFrame, horizon: int = 12, fall: float = 0.05) -> DataFrame:
-    """The pillar weights under which the score comes closest to 100 before a fall and 0 otherwise."""
+    """The pillar weights that bring the score closest to 100 before a fall and 0 otherwise."""
     fell = f"{PANEL.forward_return('price', horizon)} <= {literal(-fall)}"
     samples = scored(derive(scores, outcome=f"100 * double({fell})")).where("outcome IS NOT NULL")
     return fit_convex_weights(samples, PILLARS, "outcome").withColumnRenamed("part", "pillar")

@@ -90,10 +90,17 @@ def market_models(features: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFra
     )
 
 
+def unfitted(models: DataFrame) -> DataFrame:
+    """The rows of ``market_models`` that hold no model, with the reason."""
+    reason = "if(n_samples = 0, 'no_training_rows', 'one_class') AS reason"
+    return models.where("terms IS NULL").selectExpr("market_id", "target", "n_samples", reason)
+
+
 def model_terms(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Fitted models with one row per ``term``: a feature or the intercept."""
     terms = """concat(
-        transform(map_entries(terms), t -> struct(t.key, t.value.weight, t.value.mean, t.value.scale)),
+        transform(
+            map_entries(terms), t -> struct(t.key, t.value.weight, t.value.mean, t.value.scale)),
         array(('intercept' AS key, intercept AS weight, NULL AS mean, NULL AS scale)))"""
     listed = f"inline({terms}) AS (term, coefficient, feature_mean, feature_scale)"
     return models.selectExpr(*keys, "target", listed, "n_samples")

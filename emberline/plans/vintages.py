@@ -25,10 +25,12 @@ def number_versions(messages: DataFrame) -> DataFrame:
         return derive(latest, obs_value=finite("obs_value"))
 
     def changes(rows: DataFrame, line: Timeline) -> DataFrame:
+        is_first = f"{line.lag('received_at')} IS NULL"
+        is_repeated = f"obs_value <=> {line.lead('obs_value')}"
         return derive(
             rows,
-            opens=f"{line.lag('received_at')} IS NULL OR NOT obs_value <=> {line.lag('obs_value')}",
-            closed_at=f"if(obs_value <=> {line.lead('obs_value')}, NULL, {line.lead('received_at')})",
+            opens=f"{is_first} OR NOT obs_value <=> {line.lag('obs_value')}",
+            closed_at=f"if({is_repeated}, NULL, {line.lead('received_at')})",
         )
 
     dated = messages.where("observed_at IS NOT NULL")

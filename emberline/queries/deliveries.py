@@ -34,7 +34,8 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered CSV corrections, typed or marked as malformed."""
-    return loads.scan_corrections(spark, *replay.into_scratch(spark, data_dir, replay.land_corrections))
+    landing, output = replay.into_scratch(spark, data_dir, replay.land_corrections)
+    return loads.scan_corrections(spark, landing, output)
 
 
 def workbook_pick(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def workbook_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every uploaded workbook, as text."""
-    return loads.decode_workbooks(spark, *replay.into_scratch(spark, data_dir, replay.land_workbooks))
+    landing, output = replay.into_scratch(spark, data_dir, replay.land_workbooks)
+    return loads.decode_workbooks(spark, landing, output)
 
 
 def workbook_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily master after the fetched responses have been merged into it, cell by cell."""
+    """The stored daily master after the fetched responses have been merged in, cell by cell."""
     table = partial(read_table, spark, data_dir)
     store = scratch_folder(spark, "store")
     merges.store_daily_master(table("daily_panel"), store)

@@ -19,6 +19,11 @@ def tactical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tactical_features(_daily(spark, data_dir))
 
 
+def credit_series_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each market's model has the credit series that it has, or none: the spans compared."""
+    return features.credit_choices(_daily(spark, data_dir))
+
+
 def feature_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring row standardised with means and deviations from training rows only."""
     return features.standardized(tactical_features(spark, data_dir))
@@ -41,6 +46,11 @@ def logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tactical.model_terms(training.market_models(spark, store).read(), PANEL.keys)
 
 
+def unfitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markets and targets that have no model, and whether rows or a class are lacking."""
+    return tactical.unfitted(tactical.market_models(tactical_features(spark, data_dir)))
+
+
 def pooled_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models of all markets together, usable where a market's own history is short."""
     store = scratch_folder(spark, "models")
@@ -48,6 +58,13 @@ def pooled_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tactical.model_terms(training.pooled_models(spark, store).read())
 
 
+def pooled_market_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both chances at each market's latest complete day by the pooled models, however new it is."""
+    store = scratch_folder(spark, "models")
+    training.train_pooled_models(_daily(spark, data_dir), store)
+    return training.pooled_probabilities(spark, store).read()
+
+
 def tactical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's published report: both chances, walk-forward AUCs and contributions."""
     land_daily = partial(replay.land_master, frequency="daily")

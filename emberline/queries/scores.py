@@ -40,11 +40,10 @@ def heat_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's published JSON feed, read back, with its last date and source flags."""
-    output = scratch_folder(spark, "feed")
     history = heat.rounded_history(_scores(spark, data_dir))
-    publishing.publish_score_feed(history, read_table(spark, data_dir, "side_series"), output)
-    documents = published(spark, output, "score_feed").read()
-    return documents.selectExpr(
+    documents = published(spark, scratch_folder(spark, "feed"), "score_feed")
+    documents.overwrite(heat.score_feed(history, read_table(spark, data_dir, "side_series")))
+    return documents.read().selectExpr(
         "market_id",
         "bigint(size(records)) AS n_records",
         "last_updated",

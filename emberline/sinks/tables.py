@@ -6,6 +6,7 @@ it. A stopped write is therefore invisible, and nothing is ever deleted or renam
 suits object stores. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +14,13 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import files
-from emberline.operators.relational import derive, small_table, union_all
+from emberline.operators.relational import aggregate, derive, small_table, union_all
+
+logger = logging.getLogger(__name__)
 
 MAX_DELTAS = 16
 
@@ -25,7 +29,7 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "emptyValue": ""},
     "json": {"ignoreNullFields": "false"},
 }
-_FOLDER = r"/v(\d+)-\d+-(full|delta)"
+_MARKER = re.compile(r"(.*/v(\d+)-\d+-(full|delta))/_SUCCESS")
 
 
 class _Write(NamedTuple):
@@ -78,14 +82,16 @@ class StoredTable:
         if len(folders) == 1 or not self.key:
             return self._scan(folders, self.columns)
 
-        changes = self._scan(folders[1:], f"{self.columns}, _cleared boolean")
-        kept = self._scan(folders[:1], self.columns).join(changes, list(self.key), "left_anti")
-        if len(folders) > 2:
-            version = f"regexp_extract(_metadata.file_path, r'{_FOLDER}/[^/]*$', 1)"
-            age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-            changes = derive(derive(changes, _version=version), _age=age).where("_age = 1")
-        added = changes.where("_cleared IS NULL").selectExpr(*self.schema.names)
-        return added.unionByName(kept)
+        writes = [
+            derive(self._scan([folder], f"{self.columns}, _cleared boolean"), _write=str(place))
+            for place, folder in enumerate(folders)
+        ]
+        # Only the keys of the deltas are shuffled. While they are few, the rows stay in place.
+        last = aggregate(union_all(writes[1:]), self.key, _write="max(_write)").alias("last")
+        same_key = " AND ".join(f"older.{name} = last.{name}" for name in self.key)
+        is_replaced = F.expr(f"{same_key} AND older._write < last._write")
+        kept = union_all(writes[:-1]).alias("older").join(last, is_replaced, "left_anti")
+        return writes[-1].unionByName(kept).where("_cleared IS NULL").drop("_cleared", "_write")
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""
@@ -123,8 +129,7 @@ class StoredTable:
             self.overwrite(self.read(), self.next_version() - 1)
 
     def _finished(self) -> list[_Write]:
-        markers = files.glob(self.spark, self.path, "v*/_SUCCESS")
-        found = (re.fullmatch(f"(.*{_FOLDER})/_SUCCESS", marker) for marker in markers)
+        found = map(_MARKER.fullmatch, files.glob(self.spark, self.path, "v*/_SUCCESS"))
         return [_Write(int(m[2]), m[3] == "full", m[1]) for m in found if m]
 
     def _scan(self, folders: list[str], columns: str) -> DataFrame:
@@ -137,7 +142,7 @@ class StoredTable:
         if version < expected - 1:
             raise ValueError(f"{self.path} is at version {expected - 1}; cannot write {version}.")
         attempt = len(files.glob(self.spark, self.path, f"v{version:08d}-*"))
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.options(**options, **FORMAT_OPTIONS[self.format]).save(
-            f"{self.path}/v{version:08d}-{attempt:03d}-{kind}", format=self.format
-        )
+        folder = f"{self.path}/v{version:08d}-{attempt:03d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.options(**FORMAT_OPTIONS[self.format]).save(folder, format=self.format)
+        logger.info("Wrote %s", folder)

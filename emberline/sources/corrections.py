@@ -36,7 +36,8 @@ def scan_lines(csv_files: DataFrame) -> DataFrame:
         fields=f"from_csv({unpadded}, '{LINE_SCHEMA}')",
     )
     texts = derive(fields, day="trim(fields.date)", value="nullif(trim(fields.value), '')")
-    typed = derive(texts, obs_date=parse_iso_date("day"), obs_value=parse_number("value", padding=" "))
+    number = parse_number("value", padding=" ")
+    typed = derive(texts, obs_date=parse_iso_date("day"), obs_value=number)
     is_ok = (
         "fields._corrupt_record IS NULL AND obs_date IS NOT NULL "
         "AND (value IS NULL OR obs_value IS NOT NULL)"

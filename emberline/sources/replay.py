@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
 from emberline.functions.text import literal
-from emberline.runtime import run_together, scratch_folder, shuffle_partitions, use_all_cores
+from emberline.operators.relational import derive
+from emberline.runtime import run_together, scratch_folder, use_all_cores
 from emberline.series import SIDE_SOURCES
 from emberline.sources.archive import read_table
 from emberline.sources.landing import write_landed
@@ -94,9 +95,13 @@ def land_in_arrival_order(
 
     Returns the files, earliest first, grouped into at most ``n_deliveries`` deliveries.
     """
-    n_files = n_deliveries * math.ceil(shuffle_partitions(spark) / n_deliveries)
     rows = read_table(spark, data_dir, table)
-    rows.repartitionByRange(n_files, *ARRIVAL_ORDER[table]).write.parquet(folder)
+    n_splits = math.ceil(rows.rdd.getNumPartitions() / n_deliveries)
+    n_files = n_deliveries * max(n_splits, spark.sparkContext.defaultParallelism)
+    # The row's place in the scan lets a flood of copies of one message spread over several files.
+    placed = derive(rows, _place="monotonically_increasing_id()")
+    ranged = placed.repartitionByRange(n_files, *ARRIVAL_ORDER[table], "_place")
+    ranged.drop("_place").write.parquet(folder)
     paths = files.glob(spark, folder, "*.parquet")
     size = math.ceil(len(paths) / n_deliveries)
     return [paths[first : first + size] for first in range(0, len(paths), size)]

@@ -15,13 +15,17 @@ LONE_MARKET = 0
 
 _KEY_TYPES = {"row_id": "bigint", "market_id": "bigint", "obs_date": "date"}
 
+# A split's byte offset plus the row count within its task, which fills the id's low 33 bits.
+_PLACE_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}"
+
 
 def scan_series_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of like files, with a header and one column per series.
 
     Types are declared by name, never inferred: ``obs_date`` (or ``date``) is a date, ``market_id``
-    and ``row_id`` are integers and all else is double. Without ``market_id`` the file describes
-    ``LONE_MARKET``. Without ``row_id``, a later line of a file overrules an earlier one.
+    and ``row_id`` are integers and all else is double. Without ``row_id``, a later line of a file
+    overrules an earlier one. Without ``market_id`` the file describes ``LONE_MARKET``, and one
+    undated row is added to show that the market has this source even if the file is empty.
     """
     parts = files.glob(spark, path, "*.csv") or [path]
     header = next(csv.reader([files.first_line(spark, parts[0])]))
@@ -30,10 +34,12 @@ def scan_series_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} has no date column.")
     columns = ", ".join(f"`{name}` {_KEY_TYPES.get(name, 'double')}" for name in names)
     rows = spark.read.schema(columns).csv(path, header=True)
-    # A split's byte offset plus a row count within its task rises along a file.
-    place = "_metadata.file_block_start + monotonically_increasing_id() % 8589934592"
-    implied = {"market_id": f"{LONE_MARKET}L", "row_id": place}
-    return derive(rows, **{name: value for name, value in implied.items() if name not in names})
+    if "row_id" not in names:
+        rows = derive(rows, row_id=_PLACE_IN_FILE)
+    if "market_id" in names:
+        return rows
+    lone_market = small_table(spark, [(LONE_MARKET, -1)], "market_id bigint, row_id bigint")
+    return union_all([derive(rows, market_id=f"{LONE_MARKET}L"), lone_market])
 
 
 def scan_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
@@ -55,14 +61,9 @@ def scan_master(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def scan_side_series(spark: SparkSession, folder: str) -> DataFrame:
     """The side sources found in ``folder``, in long form. Missing ones are skipped."""
-    found, lone_sources = [], []
+    found = [small_table(spark, [], TABLES["side_series"])]
     for source in SIDE_SOURCES:
-        rows = scan_optional(spark, folder, source)
-        if rows is None:
-            continue
-        name, value = f"{literal(source)} AS source_name", f"{source} AS obs_value"
-        found.append(rows.selectExpr("row_id", "market_id", name, "obs_date", value))
-        # A lone market has the source even if its file is empty; an undated row says so.
-        if rows.columns.index("market_id") > rows.columns.index(source):
-            lone_sources.append((0, LONE_MARKET, source, None, None))
-    return union_all([small_table(spark, lone_sources, TABLES["side_series"]), *found])
+        if (rows := scan_optional(spark, folder, source)) is not None:
+            name, value = f"{literal(source)} AS source_name", f"{source} AS obs_value"
+            found.append(rows.selectExpr("row_id", "market_id", name, "obs_date", value))
+    return union_all(found)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
 from emberline.functions.parsing import parse_date, parse_number
-from emberline.functions.text import keyword_match, literal, literals, trim_space
-from emberline.operators.panels import chosen
+from emberline.functions.text import chosen, keyword_match, literal, literals, trim_space
 from emberline.operators.relational import aggregate, derive, fan_out, small_table, union_all
 from emberline.runtime import materialize, use_all_cores
 from emberline.sources.archive import TABLES
@@ -133,7 +132,7 @@ def pick_workbooks(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) ->
 
 
 def with_content(picks: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``picks`` with their files' ``content``, fetched once. The files that lost are not decoded."""
+    """``picks`` with their files' ``content``, fetched once. Files that lost are not decoded."""
     return use_all_cores(materialize(picks.join(uploads.select("file_id", "content"), "file_id")))
 
 
@@ -142,8 +141,7 @@ def workbook_cells(uploads: DataFrame, grids: DataFrame) -> DataFrame:
 
     Unreadable content leaves a single row with an ``error`` and no position.
     """
-    decoded, gridded = _cells(uploads, grids, ["file_id"])
-    return union_all([decoded, gridded.distinct()])
+    return union_all(_cells(uploads, grids.distinct(), ["file_id"]))
 
 
 def picked_cells(picked: DataFrame, grids: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.functions.dates import month_end
 from emberline.operators.relational import derive, keep_latest, touched_by
 from emberline.plans import ingest, rejects
 from emberline.runtime import cached, run_together
@@ -37,7 +38,8 @@ class PayloadIngest(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         with cached(rejects.without_usable_content(judge_payloads(batch), "payload")) as judged:
             listed = ingest.listed_values(judged, self.catalog, self.first_date)
-            stored = touched_by(self.values.read(before=version), batch, ["market_id"])
+            months = ["market_id", "series_name", month_end("obs_date")]
+            stored = touched_by(self.values.read(before=version), listed, months)
             winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER)
             run_together(
                 self.spark,
@@ -65,7 +67,9 @@ class WorkbookIntake(StreamJob):
             PICK_KEY,
         )
         self.series = self.table(
-            "workbook_series", f"{source}, obs_date date, obs_value double, file_id bigint", PICK_KEY
+            "workbook_series",
+            f"{source}, obs_date date, obs_value double, file_id bigint",
+            PICK_KEY,
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -87,6 +91,6 @@ class WorkbookIntake(StreamJob):
 def _newcomers_that_win(
     offered: DataFrame, stored: DataFrame, key: tuple[str, ...], order: tuple[str, ...]
 ) -> DataFrame:
-    """Per key, the greatest offered row by ``order``, unless the stored one is at least as great."""
+    """Per key, the greatest offered row by ``order``, if it beats the stored one."""
     both = derive(offered, is_stored="false").unionByName(derive(stored, is_stored="true"))
     return keep_latest(both, key, [*order, "is_stored"]).where("NOT is_stored").drop("is_stored")

@@ -205,10 +205,9 @@ class DeliveryMonitor(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         # A redelivery repeats its arrival time, so only that stretch of the store is searched.
-        first, last = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        seen = self.messages.read(before=version).where(
-            f"received_at BETWEEN {literal(first)} AND {literal(last)}"
-        )
+        span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+        first, last = (f"CAST({literal(moment)} AS TIMESTAMP_NTZ)" for moment in span)
+        seen = self.messages.read(before=version).where(f"received_at BETWEEN {first} AND {last}")
         distinct = aggregate(batch, batch.columns, n_copies="count(*)")
         marked = materialize(
             distinct.join(seen.selectExpr("obs_id", "true AS seen"), "obs_id", "left")

@@ -41,7 +41,7 @@ class PanelStream(StreamJob):
 
 
 class RegimeAlerts(PanelStream):
-    """Keep the score history current, raise an alert at each change of regime, withdraw undone ones."""
+    """Keep the scores current, alert at each change of regime and withdraw undone alerts."""
 
     arrives = "monthly_panel"
 
@@ -91,7 +91,8 @@ class TacticalScoring(PanelStream):
         )
 
     def refresh(self, panel: DataFrame, markets: DataFrame, version: int) -> None:
-        days = since(tactical.score_days(panel, self.models, self.spec), "obs_date", self.first_date)
+        scored = tactical.score_days(panel, self.models, self.spec)
+        days = since(scored, "obs_date", self.first_date)
         self.predictions.merge(days, version, cleared=markets)
 
     def result(self) -> DataFrame:

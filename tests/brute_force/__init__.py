@@ -29,6 +29,7 @@ CHECKS = {
     "monthly_refresh_run": equals(scores.monthly_refresh_run),
     "logistic_models": equals(models.logistic_models, 1e-6),
     "pooled_logistic_model": equals(models.pooled_logistic_model, 1e-6),
+    "pooled_market_probabilities": equals(models.pooled_market_probabilities, 1e-6),
     "out_of_fold_probabilities": equals(models.out_of_fold_probabilities, 1e-6),
     "probability_calibration": equals(models.probability_calibration, 1e-6),
     "walk_forward_auc": equals(models.walk_forward_auc, 1e-6),

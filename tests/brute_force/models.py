@@ -72,7 +72,8 @@ def tested_folds(training, names, target, c=0.5, purge=0):
 
 def fold_aucs(training, names, target, **options):
     folds = tested_folds(training, names, target, **options)
-    return pd.Series([pairwise_auc(p, test[target].to_numpy()) for _, test, p in folds], dtype=float)
+    aucs = [pairwise_auc(chances, test[target].to_numpy()) for _, test, chances in folds]
+    return pd.Series(aucs, dtype=float)
 
 
 def each_model(archive):
@@ -101,6 +102,15 @@ def pooled_logistic_model(archive):
     return pd.DataFrame(rows, columns=TERM_COLUMNS)
 
 
+def pooled_market_probabilities(archive):
+    days = by_sql(archive, "tactical_features").to_pandas().dropna(subset=FEATURES[:6])
+    latest = days.sort_values("obs_date").groupby("market_id").tail(1)
+    up, down = (fit(days.dropna(subset=TARGETS), FEATURES[:6], t).chances(latest) for t in TARGETS)
+    return latest[["market_id"]].assign(
+        as_of=latest.obs_date, p_rally=up, p_decline=down, net=up - down
+    )
+
+
 def out_of_fold_probabilities(archive):
     rows = [
         (market, target, day, fold, label, chance)
@@ -148,7 +158,8 @@ def regularization_search(archive):
         if len(tried[5]):
             top = max(aucs.mean() for aucs in tried.values())
             best = min(c for c, aucs in tried.items() if aucs.mean() >= top - 1e-9)
-            rows += [(market, target, str(c), len(a), a.mean(), c == best) for c, a in tried.items()]
+            for c, aucs in tried.items():
+                rows.append((market, target, str(c), len(aucs), aucs.mean(), c == best))
     return pd.DataFrame(rows, columns="market_id target c_value n_folds mean_auc is_best".split())
 
 

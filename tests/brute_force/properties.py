@@ -61,8 +61,8 @@ def approx_feed_coverage(actual, archive):
     assert set(estimates) == set(groups) and len(estimates) == actual.num_rows
     for key, group in groups.items():
         assert estimates[key]["n_rows"] == len(group)
-        for name, columns in [("n_markets", ["market_id"]), ("n_market_days", ["market_id", "day"])]:
-            true = len(group.drop_duplicates(columns))
+        for name, more in [("n_markets", []), ("n_market_days", ["day"])]:
+            true = len(group.drop_duplicates(["market_id", *more]))
             assert abs(estimates[key][name] - true) <= max(2, 0.05 * true)
 
 

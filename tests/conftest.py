@@ -11,8 +11,6 @@ TEST_SETTINGS = {
     ),
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     # Results must not depend on the zone; this one has had clock changes at midnight.

@@ -123,7 +123,8 @@ def observations():
     ]:
         values = walk([market, n], n, 100.0 if series == "SP500" else 0.3, 0.01)
         for i, value in enumerate(values):
-            rows.append(message(len(rows), market, series, start + timedelta(hours=i * hours), value))
+            observed = start + timedelta(hours=i * hours)
+            rows.append(message(len(rows), market, series, observed, value))
     revised = [(10, None, 40), (10, 5.0, 80), (11, NAN, 1), (50, 0.0, 2), (51, INF, 2)]
     revised += [(95, None, 45), (399, None, 70), (410, None, 3), (411, 9.0, 3), (411, 8.0, 3)]
     for i, value, days in revised:
@@ -153,7 +154,7 @@ def api_payloads():
         (1, "SP500", 500, response([("2025-10-24", "1")])),
         (1, "DGS2", None, None),
         (2, "DGS2", 200, response((date(2025, 10, 15 + i), v) for i, v in enumerate(junk))),
-        (2, "DGS10", 200, response([("1989-12-31", "1"), ("2025-06-02", "2"), ("2025-06-02", "3")])),
+        (2, "DGS10", 200, response([("1989-12-31", 1), ("2025-06-02", 2), ("2025-06-02", 3)])),
         (9, "NFCI", 200, response([("2025-01-03", "1"), ("2025-01-10", "2")])),
         (9, "NFCI", 200, response([("2025-01-03", ".")])),
         (9, "FRTIDX", 200, response([("2025-01-03", "1")])),
@@ -241,7 +242,8 @@ def workbook_files():
     margin = [["Members' copy"], [], ["Month", "Cash", "DEBIT total", "Debit share"]]
     margin += [[day, 1, value] for day, value in zip(month_ends(60), walk(41, 60))]
     margin += [["2025-10-31", 1, "1,234"], ["2025-10-02", 1, 5], ["† restated", 1, 9]]
-    exposure = [["Week", "Median exposure", "Mean"], [date(2025, 9, 3), 1, -10], ["9/3/2025", 1, 20]]
+    exposure = [["Week", "Median exposure", "Mean"]]
+    exposure += [[date(2025, 9, 3), 1, -10], ["9/3/2025", 1, 20]]
     exposure += [["Sep 10, 2025", 1, "38%"], ["2025-11-05", 1, "\N{NO-BREAK SPACE}7.5"]]
     books = [
         (1, "manual/Margin_Debt.xlsx", xlsx({"Cover": [["Read & note"]], "Data": margin})),

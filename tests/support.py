@@ -16,7 +16,12 @@ from emberline.sources.archive import TABLES
 
 Table = DataFrame | pa.Table | pd.DataFrame
 
-ARROW_TYPES = {"bigint": "int64", "int": "int32", "date": "date32", "timestamp_ntz": "timestamp[us]"}
+ARROW_TYPES = {
+    "bigint": "int64",
+    "int": "int32",
+    "date": "date32",
+    "timestamp_ntz": "timestamp[us]",
+}
 
 
 def sample_archive(scale: str = "sf0.001") -> str:

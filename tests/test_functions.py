@@ -9,6 +9,7 @@ from emberline.functions.windows import Timeline, decline_label, rally_label
 from emberline.operators.relational import small_table
 
 LINE = Timeline(("key",), "i")
+PRICES = [100, 106, 94, 95]
 NAN, INF = float("nan"), float("inf")
 
 
@@ -35,8 +36,8 @@ def evaluate(spark, formula, values, kind):
         (LINE.growth_gap("x", "x * x", 1), [1, 2], [None, -2]),
         (LINE.rolling_mean("x", 2), [1, 3, None, 5, 7], [None, 2, None, None, 6]),
         (LINE.distance_from_mean("x", 2), [1, 3, -3], [None, 0.5, None]),
-        (rally_label("x", LINE.forward_high("x", 2), 0.05), [100, 106, 94, 95], [1, 0, None, None]),
-        (decline_label("x", LINE.forward_low("x", 2), 0.05), [100, 106, 94, 95], [1, 1, None, None]),
+        (rally_label("x", LINE.forward_high("x", 2), 0.05), PRICES, [1, 0, None, None]),
+        (decline_label("x", LINE.forward_low("x", 2), 0.05), PRICES, [1, 1, None, None]),
     ],
 )
 def test_numbers(spark, formula, values, expected):
@@ -48,9 +49,9 @@ def test_numbers(spark, formula, values, expected):
     [
         (
             labels.regime("x"),
-            {None: "", 29.99: "Cold", 30: "Normal", 59.96: "Normal", 75: "Overheated", 85: "Extreme"},
+            {None: "", 29.99: "Cold", 30: "Normal", 75: "Overheated", 85: "Extreme"},
         ),
-        (labels.regime("x"), {59.99999999999: "Warm"}),
+        (labels.regime("x"), {59.96: "Normal", 59.99999999999: "Warm"}),
         (labels.zone("x"), {None: None, 59.99999999999: "Normal", 100: "Extreme"}),
         (
             labels.asymmetry_label("x"),

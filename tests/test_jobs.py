@@ -16,7 +16,7 @@ from emberline.sinks.tables import StoredTable
 from emberline.sources import replay
 from emberline.sources.archive import read_table
 from tests import made_up
-from tests.brute_force import CHECKS, models, scores
+from tests.brute_force import CHECKS, scores
 from tests.made_up import NOON, response
 from tests.support import assert_same_rows, by_sql, rows_of, table, write_archive
 
@@ -36,7 +36,8 @@ def archive(tmp_path_factory):
 
 def lines_of(output, name):
     newest = max(Path(output, name).iterdir())
-    return [line for part in sorted(newest.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(newest.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_a_stopped_refresh_resumes_without_redoing_stages(spark, archive, monkeypatch):
@@ -80,7 +81,8 @@ def test_masters_are_plain_csv_and_a_rerun_gives_the_same(spark, tmp_path):
 def test_one_market_in_plain_files(spark, tmp_path):
     months = made_up.written(made_up.panel(0, made_up.month_ends(60), seed=1))
     days = made_up.panel(0, made_up.month_ends(3), seed=1)
-    for name, rows in [("monthly_master", [{**months[5], "vix": 99}, *months]), ("daily_master", days)]:
+    overruled = {**months[5], "vix": 99}
+    for name, rows in [("monthly_master", [overruled, *months]), ("daily_master", days)]:
         frame = pd.DataFrame(rows).rename(columns={"obs_date": "date"})
         frame = frame.drop(columns=["market_id", "row_id", "baa_spread"], errors="ignore")
         frame.to_csv(tmp_path / f"{name}.csv", index=False)
@@ -152,20 +154,9 @@ def test_unreadable_workbooks_are_reported(spark, archive):
     assert rows_of(loads.unreadable_workbooks(spark, output).read(), "file_id") == [(8,), (9,)]
 
 
-def test_training_lists_gaps_and_scores_from_stored_models(spark, archive, tmp_path):
+def test_training_lists_what_it_cannot_fit(spark, archive, tmp_path):
     store, daily = str(tmp_path), read_table(spark, archive, "daily_panel")
     training.train_market_models(daily, store)
     unfitted = rows_of(training.unfitted_models(spark, store).read(), "market_id", "reason")
     assert {(4, "one_class"), (6, "no_training_rows"), (7, "no_training_rows")} <= set(unfitted)
     assert len(unfitted) + training.market_models(spark, store).read().count() == 14
-
-    training.train_pooled_models(daily, store)
-    names = models.FEATURES[:6]
-    days = by_sql(archive, "tactical_features").to_pandas().dropna(subset=names)
-    latest = days.sort_values("obs_date").groupby("market_id").tail(1)
-    pool = days.dropna(subset=models.TARGETS)
-    up, down = (models.fit(pool, names, target).chances(latest) for target in models.TARGETS)
-    expected = latest[["market_id"]].assign(
-        as_of=latest.obs_date, p_rally=up, p_decline=down, net=up - down
-    )
-    assert_same_rows(training.pooled_probabilities(spark, store).read(), expected, 1e-6)

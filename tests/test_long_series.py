@@ -18,7 +18,7 @@ from emberline.runtime import run_together
 from emberline.sources.archive import read_table
 from tests import made_up
 from tests.brute_force import CHECKS
-from tests.support import assert_same_rows, by_sql, write_archive
+from tests.support import assert_same_rows, by_sql, rows_of, write_archive
 
 START = datetime(2024, 3, 1)
 
@@ -82,6 +82,15 @@ def test_only_a_hot_series_is_split(spark):
     assert series.short.count() == 400_000
 
 
+def test_repeated_rows_never_change_a_coverage_estimate(spark):
+    messages = spark.range(0, 30_000, 1, 1).selectExpr(
+        "id AS market_id", "'X' series_id", "TIMESTAMP_NTZ '2024-01-02' observed_at", "1D obs_value"
+    )
+    repeated = messages.union(messages).repartition(3)
+    once, twice = (rows_of(feed.coverage(rows).drop("n_rows")) for rows in (messages, repeated))
+    assert once == twice
+
+
 VALUES = st.one_of(st.none(), st.sampled_from([-np.inf, -0.0, 0.0, 1.0, 2.5, np.inf]))
 
 
@@ -91,7 +100,8 @@ def test_ranks_count_only_the_series_own_past(groups):
     for group in groups:
         for i, x in enumerate(group):
             past = [y for y in group[: i + 1] if y is not None]
-            expected.append(None if x is None else sum(y < x for y in past) + (past.count(x) + 1) / 2)
+            rank = None if x is None else sum(y < x for y in past) + (past.count(x) + 1) / 2
+            expected.append(rank)
     table = pa.table({"x": pa.array([x for group in groups for x in group], pa.float64())})
     _, columns = _rank_so_far(table, np.cumsum([0, *map(len, groups)]), {"rank": "x"})
     assert columns["rank"].to_pylist() == expected

@@ -44,7 +44,8 @@ def test_resampling_keeps_or_drops_empty_months(spark):
 
 
 def test_side_values_off_the_spine_are_lost(spark):
-    values = [("s", date(2023, 12, 31), 1), ("s", date(2024, 1, 15), 2), ("s", FEB, 3), ("t", None, None)]
+    values = [("s", date(2023, 12, 31), 1), ("s", date(2024, 1, 15), 2), ("s", FEB, 3)]
+    values.append(("t", None, None))
     sides = small_table(
         spark,
         [(i, "a", *value) for i, value in enumerate(values)],
@@ -87,7 +88,7 @@ def test_median_and_auc_across_tasks(spark, as_on_a_cluster):
         }
     )
     frame["y"] = (generator.random(901) < frame.x / 60).astype(float)
-    rows = small_table(spark, frame.itertuples(index=False), "id int, key string, x double, y double")
+    rows = spark.createDataFrame(pa.table(frame))
     medians = dict(aggregate_with_median(rows, ["key"], "x", ["id"]).collect())
     aucs = dict(roc_auc(rows, ["key"], "x", ["y"]).select("key", "auc").collect())
     for key in ("hot", "cold", None):
@@ -116,7 +117,8 @@ def test_correlation_groups_span_tiles(spark):
     cells = [(key, day, x) for (day, key), x in wide.stack().items()]
     rows = small_table(spark, cells, "sensor bigint, day int, x double")
     families = rows.selectExpr("sensor", "'one' AS family").distinct()
-    assert rows_of(correlated_groups(rows, LINE, "x", families, 20, 0.7, tile_members=5)) == expected
+    groups = correlated_groups(rows, LINE, "x", families, 20, 0.7, tile_members=5)
+    assert rows_of(groups) == expected
 
 
 def test_neighbours_are_exact_in_dense_and_sparse_regions(spark):
@@ -124,7 +126,8 @@ def test_neighbours_are_exact_in_dense_and_sparse_regions(spark):
     spots = np.vstack([generator.normal(0, 10, (300, 2)), np.ones((200, 2)), [[500, 500]]])
     points = pd.DataFrame(spots, columns=["a", "b"]).assign(owner=range(501))
     points["day"] = generator.integers(0, 50, 501)
-    queries = points[::4].rename(columns={"owner": "asker", "day": "cutoff"}).eval("cutoff = cutoff - 1")
+    queries = points[::4].rename(columns={"owner": "asker", "day": "cutoff"})
+    queries["cutoff"] -= 1
     pairs = queries.merge(points, how="cross").query("day <= cutoff")
     pairs = pairs.eval("distance = sqrt((a_x - a_y) ** 2 + (b_x - b_y) ** 2)")
     expected = pairs.sort_values(["distance", "owner"]).groupby("asker").head(3)
@@ -144,7 +147,8 @@ def test_k_means_with_few_distinct_points(spark, monkeypatch):
 
 def test_convex_weights_recover_a_mixture(spark):
     rows = spark.range(200).selectExpr("sin(id) a", "cos(id) b", "sin(3 * id) c", "1D flat")
-    fitted = fit_convex_weights(rows.selectExpr("*", "7 + 0.3 * a + 0.7 * b AS y"), rows.columns, "y")
+    mixed = rows.selectExpr("*", "7 + 0.3 * a + 0.7 * b AS y")
+    fitted = fit_convex_weights(mixed, rows.columns, "y")
     expected = {"a": 0.3, "b": 0.7, "c": 0, "flat": 0}
     assert dict(rows_of(fitted, "part", "weight")) == pytest.approx(expected, abs=1e-7)
 

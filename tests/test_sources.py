@@ -38,9 +38,11 @@ def test_why_a_payload_is_unusable(spark):
 
 
 def test_a_broken_envelope_is_kept_as_a_failed_request(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"payload_id": 1, "http_status": 200, "payload": "{}"}\n{"pay')
+    envelope = '{"payload_id": 1, "http_status": 200, "payload": "{}"}'
+    (tmp_path / "a.json").write_text(f"{envelope}\n{envelope[:5]}")
     judged = payloads.judge_payloads(payloads.read_payloads(spark, str(tmp_path)))
-    assert rows_of(judged, "payload", "reason") == [('{"pay', "http_error"), ("{}", "no_observations")]
+    reasons = dict(rows_of(judged, "payload", "reason"))
+    assert reasons == {'{"pay': "http_error", "{}": "no_observations"}
 
 
 def test_markup_that_only_looks_like_a_table(spark):
@@ -114,7 +116,8 @@ def test_workbooks_dropped_by_hand_are_picked_by_path(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"x")
     picks = workbooks.pick_workbooks(workbooks.read_workbooks(spark, str(tmp_path)))
-    assert rows_of(picks, "market_id", "file_path", "n_candidates") == [(7, "data/aaii 2020.xlsx", 2)]
+    picked = rows_of(picks, "market_id", "file_path", "n_candidates")
+    assert picked == [(7, "data/aaii 2020.xlsx", 2)]
 
 
 def test_a_header_alone_makes_a_source_present(spark, tmp_path):

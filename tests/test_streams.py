@@ -74,8 +74,9 @@ def test_an_unusable_pick_removes_the_series(spark, tmp_path):
     folder, good = tmp_path / "landing", xlsx({"S": [["Month", "Debit"], ["2025-01", 5]]})
     first = deliver(job, folder, [(1, 1, "b margin.xlsx", NOON, good)])
     assert rows_of(first) == [(1, "margin_debt", date(2025, 1, 31), 5, 1)]
-    # The second file's content is made up, to be unreadable.
-    later = [(2, 1, "a margin.xlsx", NOON + timedelta(1), good), (3, 1, "c margin.xlsx", NOON, b"?")]
+    # The last file's content is made up, to be unreadable.
+    later = [(2, 1, "a margin.xlsx", NOON + timedelta(1), good)]
+    later.append((3, 1, "c margin.xlsx", NOON, b"?"))
     assert rows_of(deliver(job, folder, later)) == []
     assert rows_of(job.refused.read(), "delivery_id", "reason") == [(3, "unreadable")]
 
