@@ -6,12 +6,13 @@ from emberline.functions.arithmetic import finite
 from emberline.functions.text import literal
 
 _YEAR = "(?!0000)[0-9]{4}"
+_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Accepted date formats, each with the shape that a text must have for it to be tried. Two-digit
 # years are left out, because their century would be a guess.
 DATE_FORMATS = {
-    "yyyy-MM-dd": _YEAR + "-[0-9]{2}-[0-9]{2}",
+    "yyyy-MM-dd": _ISO_DATE,
     "yyyy-MM": _YEAR + "-[0-9]{2}",
     "M/d/yyyy": "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR,
     "MMM d, yyyy": "[A-Za-z]{3} [0-9]{1,2}, " + _YEAR,
@@ -24,8 +25,14 @@ def _has_shape(text: str, shape: str) -> str:
 
 def parse_iso_date(text: str) -> str:
     """The date that ``text`` spells exactly as yyyy-MM-dd."""
-    is_iso = _has_shape(text, DATE_FORMATS["yyyy-MM-dd"])
-    return f"CASE WHEN {is_iso} THEN try_cast({text} AS DATE) END"
+    return f"CASE WHEN {_has_shape(text, _ISO_DATE)} THEN try_cast({text} AS DATE) END"
+
+
+def all_iso_dates(texts: str) -> str:
+    """Whether the array ``texts`` holds yyyy-MM-dd dates, at least one, and nothing else."""
+    # One match over the joined texts costs far less than one for each.
+    listed = _has_shape(f"concat(array_join({texts}, ','), ',')", f"(?:{_ISO_DATE},)++")
+    return f"({listed} AND forall(try_cast({texts} AS ARRAY<DATE>), day -> day IS NOT NULL))"
 
 
 def parse_date(text: str, formats: Mapping[str, str] = DATE_FORMATS) -> str:

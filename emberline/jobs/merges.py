@@ -13,7 +13,7 @@ from emberline.jobs.loads import quarantine_corrections
 from emberline.operators.panels import align_outer, unique_dates
 from emberline.operators.relational import derive, keep_latest, touched_by, union_all
 from emberline.plans import heat, ingest, rejects, vintages
-from emberline.runtime import cached, materialize, run_together
+from emberline.runtime import broadcast_if_small, cached, materialize, run_together
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
 from emberline.sinks.outputs import HISTORY_COLUMNS, MASTER_COLUMNS, PANEL_KEY, quarantine
 from emberline.sinks.tables import StoredTable
@@ -176,10 +176,11 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
 
     changed = sides.where(f"changed_in >= {first_unseen}")
     touched = materialize(changed.select("market_id").distinct())
+    touched = broadcast_if_small(touched, touched.count())
     monthly, sides, old = (
-        touched_by(rows, touched, PANEL.keys) for rows in (monthly, sides, history.read())
+        rows.join(touched, "market_id", "left_semi") for rows in (monthly, sides, history.read())
     )
-    new = materialize(heat.heat_scores(monthly, sides).join(touched, "market_id", "left_semi"))
+    new = materialize(heat.heat_scores(monthly, sides))
     paired = new.alias("new").join(old.alias("old"), list(PANEL.columns), "left")
     restatements = paired.selectExpr(
         *PANEL.columns,

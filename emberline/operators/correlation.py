@@ -49,9 +49,11 @@ def correlated_groups(
         keys, halves = table[key].to_numpy(), table["half"].to_numpy()
         degrees, roots = np.zeros(len(keys), dtype=int), keys.copy()
         for first, stop in pairwise(bounds):
-            linked = _correlations(table["points"][first:stop], min_shared) >= min_correlation
-            half = halves[first:stop]
-            linked &= (half[:, None] != half) | (half == 0)
+            left, right = halves[first:stop] <= 0, halves[first:stop] >= 0
+            found = _correlations(table["points"][first:stop], left, right, min_shared)
+            linked = np.zeros((stop - first, stop - first), dtype=bool)
+            linked[np.ix_(left, right)] = found >= min_correlation
+            linked |= linked.T
             np.fill_diagonal(linked, False)
             degrees[first:stop] = linked.sum(axis=1)
             roots[first:stop] = keys[first + _first_connected(linked)]
@@ -92,8 +94,13 @@ def _tiles(series: DataFrame, key: str, tile_members: int) -> DataFrame:
     )
 
 
-def _correlations(series: pa.ChunkedArray, min_shared: int) -> np.ndarray:
-    """Correlations on shared dates; NaN where these are too few or a series is constant on them."""
+def _correlations(
+    series: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, min_shared: int
+) -> np.ndarray:
+    """The ``left`` series against the ``right`` ones, each pair on the dates that it shares.
+
+    A pair gets NaN if these are too few, or if one of the two is constant on them.
+    """
     points, member = pc.list_flatten(series), pc.list_parent_indices(series).to_numpy()
     values = pc.struct_field(points, "value").to_numpy()
     dates, slot = np.unique(pc.struct_field(points, "time").to_numpy(), return_inverse=True)
@@ -101,12 +108,17 @@ def _correlations(series: pa.ChunkedArray, min_shared: int) -> np.ndarray:
     seen[member, slot] = 1
     x[member, slot] = values - (np.bincount(member, values) / np.bincount(member))[member]
 
-    shared = seen @ seen.T
+    shared = seen[left] @ seen[right].T
     shared[shared < min_shared] = np.nan
-    means = x @ seen.T / shared
-    variances = x**2 @ seen.T / shared - means**2
-    variances[variances < MIN_VARIANCE] = np.nan
-    return (x @ x.T / shared - means * means.T) / np.sqrt(variances * variances.T)
+
+    def mean_product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first[left] @ second[right].T / shared
+
+    left_mean, right_mean = mean_product(x, seen), mean_product(seen, x)
+    left_variance = mean_product(x**2, seen) - left_mean**2
+    right_variance = mean_product(seen, x**2) - right_mean**2
+    left_variance[np.fmin(left_variance, right_variance) < MIN_VARIANCE] = np.nan
+    return (mean_product(x, x) - left_mean * right_mean) / np.sqrt(left_variance * right_variance)
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:

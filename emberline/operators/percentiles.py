@@ -19,7 +19,7 @@ from emberline.functions.windows import Timeline
 from emberline.operators.groups import map_groups
 from emberline.operators.numbering import number_rows
 from emberline.operators.relational import aggregate, derive, union_all
-from emberline.operators.splitting import SUM, SplitSeries, Step, by_length
+from emberline.operators.splitting import SUM, ByLength, SplitSeries
 from emberline.runtime import broadcast_if_small, materialize
 
 MIN_PERIODS = 36
@@ -190,18 +190,13 @@ def _sketched_ranks(
     return derive(ranked.where(f"{value} IS NOT NULL"), _rank=rank)
 
 
-def latest_percentile(
-    rows: DataFrame,
-    line: Timeline,
-    value: str,
-    prepare: Step = lambda rows: rows,
-    min_periods: int = MIN_PERIODS,
-) -> DataFrame:
+def latest_percentile(series: ByLength, value: str, min_periods: int = MIN_PERIODS) -> DataFrame:
     """Each series' latest non-null value, with ``n_values`` and its ``percentile`` among them.
 
     A long series is never sorted: its latest value is sent to its rows, which are counted where
-    they lie. ``prepare`` is as for ``split_series``.
+    they lie.
     """
+    line = series.line
 
     def ranked(compared: DataFrame) -> DataFrame:
         return aggregate(
@@ -213,13 +208,12 @@ def latest_percentile(
             _rank=f"count_if({value} < _latest) + (count_if({value} = _latest) + 1) / 2",
         )
 
-    short, long, n_long, _ = by_length(rows, line.keys)
-    latest, is_present = f"max_by({value}, {line.time})", f"{value} IS NOT NULL"
-    parts = [ranked(derive(prepare(short).where(is_present), _latest=line.whole(latest)))]
-    if long is not None:
-        present = prepare(long).where(is_present)
-        ends = broadcast_if_small(aggregate(present, line.keys, _latest=latest), n_long)
-        parts.append(ranked(present.join(ends, list(line.keys))))
+    present = series.map(lambda rows: rows.where(f"{value} IS NOT NULL"))
+    latest = f"max_by({value}, {line.time})"
+    parts = [ranked(derive(present.short, _latest=line.whole(latest)))]
+    if present.long is not None:
+        ends = broadcast_if_small(aggregate(present.long, line.keys, _latest=latest), series.n_long)
+        parts.append(ranked(present.long.join(ends, list(line.keys))))
     return union_all(parts).selectExpr(
         *line.keys,
         f"_time AS {line.time}",

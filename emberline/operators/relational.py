@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
+from emberline.runtime import broadcast_if_small
 
-TOUCH_BUCKETS = 2**22
+BROADCAST_HASHES = 2_000_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -84,14 +85,17 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All stored rows of the ``keys`` in ``arrived``, and rarely all rows of another key too.
+    """The stored rows that share their ``keys``, which may be expressions, with an arrived row.
 
-    Keys are matched by one of ``TOUCH_BUCKETS`` hash buckets. That bounds the broadcast however
-    many keys arrive, and the stored rows are filtered where they lie however skewed they are.
+    Keys travel as 64-bit hashes, and a job counts them first. Up to a few million are broadcast,
+    so that the stored rows are filtered where they lie. More are shuffled, and adaptive execution
+    splits the partition of a hot key.
     """
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {TOUCH_BUCKETS})"
-    touched = F.broadcast(arrived.selectExpr(f"{bucket} AS _touched").distinct())
-    return stored.join(touched, F.expr(f"{bucket} = _touched"), "left_semi")
+    key = f"xxhash64({', '.join(keys)})"
+    (n_keys,) = arrived.selectExpr(f"approx_count_distinct({key}, 0.1)").first()
+    touched = arrived.selectExpr(f"{key} AS _touched").distinct()
+    touched = broadcast_if_small(touched, n_keys, BROADCAST_HASHES)
+    return stored.join(touched, F.expr(f"{key} = _touched"), "left_semi")
 
 
 def top_rows(

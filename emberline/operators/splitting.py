@@ -1,9 +1,9 @@
 """Windows over series of any length.
 
-A plain window reads a whole series in one task. ``split_series`` measures the series
-first. Short series take that plain route, for one shuffle in all. Long ones are numbered across
-the cluster and cut into blocks of equal size, and what a block needs from its neighbours is
-handed to it: copies of the rows at its edges, or one running total.
+A plain window reads a whole series in one task, so ``by_length`` measures the series first. Short
+ones take that plain route, for one shuffle in all. Long ones are numbered across the cluster and
+cut into blocks of equal size, and what a block needs from its neighbours is handed to it: copies
+of the rows at its edges, or one running total.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,7 @@ from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
 from emberline.operators.numbering import number_rows
 from emberline.operators.panels import last_value
-from emberline.operators.relational import aggregate, derive
+from emberline.operators.relational import aggregate, derive, keep_latest
 from emberline.runtime import broadcast_if_small, materialize
 
 MAX_SERIES_ROWS_SETTING = "spark.emberline.maxSeriesRows"
@@ -112,57 +111,68 @@ class SplitSeries:
         return replace(self, short=short, long=long, has_windows=True)
 
 
-class ByLength(NamedTuple):
-    """Raw rows of short series, partitioned by series, and of long ones, left where they lie."""
+@dataclass(frozen=True)
+class ByLength:
+    """A table of series: the short ones partitioned by series, the ``n_long`` long ones apart."""
 
+    line: Timeline
     short: DataFrame
-    long: DataFrame | None
-    n_long: int
-    block_rows: int
+    long: DataFrame | None = None
+    n_long: int = 0
+    block_rows: int = MAX_SERIES_ROWS
 
+    def map(self, step: Step) -> ByLength:
+        """Apply a ``step`` that treats each series by itself, and uses no window over a whole one.
+
+        Aggregations cost short series no further shuffle. Long ones shuffle for each, after a
+        partial aggregate.
+        """
+        long = None if self.long is None else step(self.long)
+        return replace(self, short=step(self.short), long=long)
+
+    def rows(self) -> DataFrame:
+        """All series as one table again."""
+        return self.short if self.long is None else self.short.unionByName(self.long)
 
-def by_length(rows: DataFrame, keys: Sequence[str]) -> ByLength:
+    def split(self) -> SplitSeries:
+        """Number the long series, which makes all series ready for windows."""
+        line, long = self.line, self.long
+        numbered = None if long is None else number_rows(long, line.keys, [line.time], self.n_long)
+        return SplitSeries(line, self.short, numbered, self.n_long, self.block_rows)
+
+
+def by_length(rows: DataFrame, line: Timeline, latest_by: Sequence[str] = ()) -> ByLength:
     """Set apart the series that are too long for one task. This runs a job that reads the keys.
 
     Lengths are estimated to within a few percent. They only choose a route, never a result.
+    With ``latest_by``, of a series' rows with one time only the greatest by these columns stays.
     """
+    keys = list(line.keys)
     limit = int(rows.sparkSession.conf.get(MAX_SERIES_ROWS_SETTING, str(MAX_SERIES_ROWS)))
     share = min(1.0, 1000 / limit)
     estimate = f"bigint(count(*) / {literal(share)})"
     sizes = aggregate(rows.sample(share, seed=0), keys, _n=estimate).where(f"_n > {limit}")
     if sizes.isEmpty():
-        return ByLength(rows.repartition(*keys), None, 0, limit)
+        return ByLength(line, _gather_series(rows, line, latest_by))
 
     sizes = materialize(sizes)
     n_long, longest = sizes.selectExpr("count(*)", "max(_n)").first()
     long_keys = broadcast_if_small(sizes.select(*keys), n_long)
-    short = rows.join(long_keys, list(keys), "left_anti").repartition(*keys)
-    long = rows.join(long_keys, list(keys), "left_semi")
+    short = _gather_series(rows.join(long_keys, keys, "left_anti"), line, latest_by)
+    long = rows.join(long_keys, keys, "left_semi")
+    long = keep_latest(long, line.columns, latest_by) if latest_by else long
     # Blocks are small enough to hash evenly over the tasks. They grow with the root of the longest
     # series, so that their number stays small as well.
-    return ByLength(short, long, n_long, max(limit // 16, 2 * math.isqrt(longest)))
-
-
-def per_series(rows: DataFrame, keys: Sequence[str], summarise: Step) -> DataFrame:
-    """Apply a chain of aggregations that all group by ``keys``, and perhaps by more.
-
-    Short series need a single shuffle for the whole chain. Long ones shuffle at every step, each
-    time after a partial aggregate.
-    """
-    short, long, _, _ = by_length(rows, keys)
-    return summarise(short) if long is None else summarise(short).unionByName(summarise(long))
+    return ByLength(line, short, long, n_long, max(limit // 16, 2 * math.isqrt(longest)))
 
 
-def split_series(rows: DataFrame, line: Timeline, prepare: Step = lambda rows: rows) -> SplitSeries:
-    """Make the series in ``rows`` ready for windows, whatever their length.
-
-    ``prepare`` turns raw rows into one row per time, series by series. For short series it runs
-    after their only shuffle; for long ones it runs first, so copies are dropped before they move.
-    """
-    short, long, n_long, block_rows = by_length(rows, line.keys)
-    if long is not None:
-        long = number_rows(prepare(long), line.keys, [line.time], n_long)
-    return SplitSeries(line, prepare(short), long, n_long, block_rows)
+def _gather_series(rows: DataFrame, line: Timeline, latest_by: Sequence[str]) -> DataFrame:
+    """Partition short series, dropping superseded rows in the sort that their windows need."""
+    if not latest_by:
+        return rows.repartition(*line.keys)
+    revisions = replace(line, time=", ".join([line.time, *latest_by]))
+    followed = derive(rows, _next=revisions.lead(line.time))
+    return followed.where(f"NOT _next <=> {line.time}").drop("_next")
 
 
 def overlapping_blocks(numbered: DataFrame, block_rows: int, back: int, ahead: int) -> DataFrame:

@@ -27,9 +27,12 @@ from emberline.operators.panels import (
 )
 from emberline.operators.percentiles import expanding_percentile, latest_percentile
 from emberline.operators.relational import aggregate, derive, edge_row, keep_latest, tail
-from emberline.operators.splitting import LAST, SplitSeries, per_series, split_series
+from emberline.operators.splitting import LAST, ByLength, SplitSeries, by_length
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
 
+REVISION_ORDER = ("received_at", "obs_id")
+HAS_VALUE = "obs_value IS NOT NULL"
+
 PRICE_CODE = "SP500"
 YIELD_CODES = ("DGS10", "DGS2")
 
@@ -39,14 +42,21 @@ DISTINCT_PRECISION = 14
 
 def readings(messages: DataFrame) -> DataFrame:
     """The current ``obs_value`` of every market, series and instant."""
-    dated = messages.where("observed_at IS NOT NULL")
-    current = keep_latest(dated, FEED.columns, ["received_at", "obs_id"])
-    return current.selectExpr(*FEED.columns, f"{finite('obs_value')} AS obs_value")
+    return _as_readings(keep_latest(_dated(messages), FEED.columns, REVISION_ORDER))
+
 
+def readings_by_length(messages: DataFrame, condition: str = "true") -> ByLength:
+    """The readings that meet ``condition``, laid out for work series by series."""
+    series = by_length(_dated(messages), FEED, REVISION_ORDER)
+    return series.map(lambda rows: _as_readings(rows).where(condition))
 
-def split_readings(messages: DataFrame, condition: str = "true") -> SplitSeries:
-    """The readings that meet ``condition``, ready for windows of any length."""
-    return split_series(messages, FEED, lambda rows: readings(rows).where(condition))
+
+def _dated(messages: DataFrame) -> DataFrame:
+    return messages.where("observed_at IS NOT NULL")
+
+
+def _as_readings(current: DataFrame) -> DataFrame:
+    return current.selectExpr(*FEED.columns, f"{finite('obs_value')} AS obs_value")
 
 
 def of_series(messages: DataFrame, *codes: str) -> DataFrame:
@@ -56,15 +66,16 @@ def of_series(messages: DataFrame, *codes: str) -> DataFrame:
 
 def daily_panel(messages: DataFrame, catalog: DataFrame, start: date = START_DATE) -> DataFrame:
     """Each catalogued series' last non-null reading of each day, side by side."""
-    catalogued = select_series(readings(since(messages, "observed_at", start)), catalog)
-    days = derive(catalogued, obs_date=day_of("observed_at"))
+    current = readings_by_length(since(messages, "observed_at", start)).rows()
+    days = derive(select_series(current, catalog), obs_date=day_of("observed_at"))
     close = last_value("obs_value", "observed_at")
     return align_outer(days, PANEL, "series_name", MASTER_SERIES, close)
 
 
 def month_means(messages: DataFrame) -> DataFrame:
     """Per series and month with a value: the number and the mean of its non-null readings."""
-    return per_series(messages, FEED.keys, lambda r: resample_mean(readings(r), FEED, "obs_value"))
+    series = readings_by_length(messages)
+    return series.map(lambda rows: resample_mean(rows, FEED, "obs_value")).rows()
 
 
 def month_closes(messages: DataFrame) -> DataFrame:
@@ -98,7 +109,8 @@ def curve_spread(messages: DataFrame) -> DataFrame:
 
 def filled_readings(messages: DataFrame) -> SplitSeries:
     """Every reading with the latest non-null ``filled_value`` and its time, ``filled_from``."""
-    return split_readings(messages).with_running(
+    series = readings_by_length(messages).split()
+    return series.with_running(
         LAST,
         filled_value="obs_value",
         filled_from="CASE WHEN obs_value IS NOT NULL THEN observed_at END",
@@ -127,7 +139,8 @@ def lagged_changes(
 
 def rolling_mean_distance(messages: DataFrame, n: int = 12) -> DataFrame:
     """Every reading's mean over ``n`` rows and its distance from it, unless that mean is zero."""
-    means = split_readings(messages).with_windows(
+    series = readings_by_length(messages).split()
+    means = series.with_windows(
         lambda rows, line: derive(rows, rolling_mean=line.rolling_mean("obs_value", n)), back=n - 1
     )
     distance = relative_change("obs_value", "rolling_mean")
@@ -136,18 +149,19 @@ def rolling_mean_distance(messages: DataFrame, n: int = 12) -> DataFrame:
 
 def ranked_readings(messages: DataFrame, max_error: float = 0.0) -> DataFrame:
     """Every reading's percentile among its series' values so far."""
-    return expanding_percentile(split_readings(messages), "obs_value", max_error=max_error)
+    series = readings_by_length(messages).split()
+    return expanding_percentile(series, "obs_value", max_error=max_error)
 
 
 def current_percentiles(messages: DataFrame) -> DataFrame:
     """Each series' latest non-null reading, with its percentile among all of them."""
-    return latest_percentile(messages, FEED, "obs_value", readings)
+    return latest_percentile(readings_by_length(messages), "obs_value")
 
 
 def barrier_labels(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFrame:
     """Every price with the extremes of the rows ahead, and whether they reach the barriers."""
     n = barrier.horizon
-    prices = split_readings(of_series(messages, PRICE_CODE), "obs_value IS NOT NULL")
+    prices = readings_by_length(of_series(messages, PRICE_CODE), HAS_VALUE).split()
     ahead = prices.with_windows(partial(forward_extremes, value="obs_value", horizons=[n]), ahead=n)
     names = {"obs_value": "price", f"high_{n}": "forward_high", f"low_{n}": "forward_low"}
     return derive(
@@ -159,34 +173,31 @@ def barrier_labels(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFra
 
 def barrier_events(messages: DataFrame, barrier: Barrier = Barrier()) -> DataFrame:
     """Each market's positive prices cut into back-to-back rallies, declines and timeouts."""
-    prices = split_readings(of_series(messages, PRICE_CODE), "obs_value > 0")
+    prices = readings_by_length(of_series(messages, PRICE_CODE), "obs_value > 0").split()
     return event_chain(prices, "obs_value", barrier).drop("series_id")
 
 
 def latest_readings(messages: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` latest non-null readings of each series, beside its first."""
 
-    def both_ends(rows: DataFrame) -> DataFrame:
-        present = readings(rows).where("obs_value IS NOT NULL")
+    def both_ends(present: DataFrame) -> DataFrame:
         first = edge_row(present, FEED, last=False).selectExpr(
             *FEED.keys, "observed_at AS first_observed_at", "obs_value AS first_obs_value"
         )
         latest = tail(present, FEED, n).select(*FEED.keys, "recency", "observed_at", "obs_value")
         return latest.join(first, list(FEED.keys))
 
-    return per_series(messages, FEED.keys, both_ends)
+    return readings_by_length(messages, HAS_VALUE).map(both_ends).rows()
 
 
 def band_levels(messages: DataFrame, percents: Sequence[int] = REGIMES.bounds) -> DataFrame:
     """The values at given percentiles of each series, from sketches that merge across tasks."""
     shares = f"array({literals(percent / 100 for percent in percents)})"
-
-    def sketch(rows: DataFrame) -> DataFrame:
-        present = readings(rows).where("obs_value IS NOT NULL")
-        levels = f"percentile_approx(obs_value, {shares}, {SKETCH_ACCURACY})"
-        return aggregate(present, FEED.keys, n_values="count(*)", levels=levels)
-
-    sketched = per_series(messages, FEED.keys, sketch)
+    levels = f"percentile_approx(obs_value, {shares}, {SKETCH_ACCURACY})"
+    series = readings_by_length(messages, HAS_VALUE)
+    sketched = series.map(
+        lambda rows: aggregate(rows, FEED.keys, n_values="count(*)", levels=levels)
+    ).rows()
     bands = f"inline(arrays_zip(array({literals(percents)}), levels)) AS (band_pct, band_value)"
     return sketched.selectExpr("*", bands).select(*FEED.keys, "band_pct", "n_values", "band_value")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from emberline.functions.arithmetic import count_present, finite
 from emberline.functions.windows import Timeline
 from emberline.operators.relational import aggregate, derive
-from emberline.operators.splitting import MAX, split_series
+from emberline.operators.splitting import MAX, by_length
 from emberline.series import MASTER_SERIES
 
 FAULTS = (
@@ -24,9 +24,9 @@ def validate_panels(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     rows = derive(daily, panel_name="'daily'").unionByName(derive(monthly, panel_name="'monthly'"))
 
     # Repeated dates leave raw rows unbounded, so the order of writing is read in blocks.
-    written = split_series(rows, Timeline(keys, "row_id")).with_running(MAX, furthest="obs_date")
+    written = by_length(rows, Timeline(keys, "row_id")).split()
     contents = aggregate(
-        written.rows(),
+        written.with_running(MAX, furthest="obs_date").rows(),
         [*keys, "obs_date", *MASTER_SERIES],
         n="count(*)",
         late="count_if(obs_date < furthest)",

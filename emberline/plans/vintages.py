@@ -7,7 +7,7 @@ from emberline.functions.dates import month_end, month_ends_until
 from emberline.functions.windows import Timeline
 from emberline.operators.panels import add_missing_months, last_value
 from emberline.operators.relational import aggregate, derive, keep_latest
-from emberline.operators.splitting import LAST, SUM, per_series, split_series
+from emberline.operators.splitting import LAST, SUM, by_length
 from emberline.series import FEED
 
 PUBLICATIONS = Timeline(FEED.columns, "received_at")
@@ -20,10 +20,6 @@ def number_versions(messages: DataFrame) -> DataFrame:
     that turns up later, with an earlier arrival time, can make one of them a change.
     """
 
-    def publications(rows: DataFrame) -> DataFrame:
-        latest = keep_latest(rows, PUBLICATIONS.columns, ["obs_id"])
-        return derive(latest, obs_value=finite("obs_value"))
-
     def changes(rows: DataFrame, line: Timeline) -> DataFrame:
         is_first = f"{line.lag('received_at')} IS NULL"
         is_repeated = f"obs_value <=> {line.lead('obs_value')}"
@@ -33,9 +29,10 @@ def number_versions(messages: DataFrame) -> DataFrame:
             closed_at=f"if({is_repeated}, NULL, {line.lead('received_at')})",
         )
 
-    dated = messages.where("observed_at IS NOT NULL")
-    series = split_series(dated, PUBLICATIONS, publications).with_windows(changes, back=1, ahead=1)
-    numbered = series.with_running(SUM, n_opened="int(opens)")
+    dated = derive(messages.where("observed_at IS NOT NULL"), obs_value=finite("obs_value"))
+    series = by_length(dated, PUBLICATIONS, latest_by=["obs_id"]).split()
+    compared = series.with_windows(changes, back=1, ahead=1)
+    numbered = compared.with_running(SUM, n_opened="int(opens)")
     closed = numbered.reversed().with_running(LAST, next_change="closed_at")
     return closed.rows().selectExpr(
         *messages.columns,
@@ -53,7 +50,7 @@ def versions(numbered: DataFrame) -> DataFrame:
 
 def point_in_time_month_ends(messages: DataFrame) -> DataFrame:
     """Each series' latest value at every month end: as known on that day, and as known now."""
-    return per_series(messages, FEED.keys, _known_and_final)
+    return by_length(messages, FEED).map(_known_and_final).rows()
 
 
 def _known_and_final(messages: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int | None) -> DataFrame:
-    """Broadcast a narrow table known to hold at most ``n_rows``; a larger one is shuffled."""
-    return F.broadcast(rows) if n_rows is not None and n_rows <= BROADCAST_ROWS else rows
+def broadcast_if_small(
+    rows: DataFrame, n_rows: int | None, limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Broadcast a narrow table whose ``n_rows`` are known and few; any other is left to shuffle."""
+    return F.broadcast(rows) if n_rows is not None and n_rows <= limit else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

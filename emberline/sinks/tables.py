@@ -82,16 +82,16 @@ class StoredTable:
         if len(folders) == 1 or not self.key:
             return self._scan(folders, self.columns)
 
-        writes = [
-            derive(self._scan([folder], f"{self.columns}, _cleared boolean"), _write=str(place))
-            for place, folder in enumerate(folders)
-        ]
+        def versioned(some: list[str]) -> DataFrame:
+            version = "int(substring(substring_index(_metadata.file_path, '/', -2), 2, 8))"
+            return derive(self._scan(some, f"{self.columns}, _cleared boolean"), _version=version)
+
         # Only the keys of the deltas are shuffled. While they are few, the rows stay in place.
-        last = aggregate(union_all(writes[1:]), self.key, _write="max(_write)").alias("last")
-        same_key = " AND ".join(f"older.{name} = last.{name}" for name in self.key)
-        is_replaced = F.expr(f"{same_key} AND older._write < last._write")
-        kept = union_all(writes[:-1]).alias("older").join(last, is_replaced, "left_anti")
-        return writes[-1].unionByName(kept).where("_cleared IS NULL").drop("_cleared", "_write")
+        last = aggregate(versioned(folders[1:]), self.key, _version="max(_version)").alias("last")
+        same_key = " AND ".join(f"stored.{name} = last.{name}" for name in self.key)
+        is_replaced = F.expr(f"{same_key} AND stored._version < last._version")
+        stored = versioned(folders).where("_cleared IS NULL").alias("stored")
+        return stored.join(last, is_replaced, "left_anti").drop("_cleared", "_version")
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""

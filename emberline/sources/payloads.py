@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.functions.parsing import parse_iso_date, parse_number
+from emberline.functions.parsing import all_iso_dates, parse_number
 from emberline.operators.relational import derive, evaluate_once
 from emberline.sources.archive import TABLES
 
@@ -46,8 +46,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     loose = f"get({_parse_whole(_ANY_OBJECT)}, 0)"
     reason = f"""CASE
         WHEN NOT http_status <=> 200 THEN 'http_error'
-        WHEN size(observations) > 0
-            AND forall(observations, item -> {parse_iso_date("item.date")} IS NOT NULL) THEN NULL
+        WHEN {all_iso_dates("observations.date")} THEN NULL
         WHEN {loose} IS NULL THEN 'bad_json'
         WHEN json_array_length({loose}['observations']) > 0 THEN 'bad_date'
         ELSE 'no_observations' END"""

@@ -96,8 +96,8 @@ def land_in_arrival_order(
     Returns the files, earliest first, grouped into at most ``n_deliveries`` deliveries.
     """
     rows = read_table(spark, data_dir, table)
-    n_splits = math.ceil(rows.rdd.getNumPartitions() / n_deliveries)
-    n_files = n_deliveries * max(n_splits, spark.sparkContext.defaultParallelism)
+    n_tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    n_files = n_deliveries * math.ceil(n_tasks / n_deliveries)
     # The row's place in the scan lets a flood of copies of one message spread over several files.
     placed = derive(rows, _place="monotonically_increasing_id()")
     ranged = placed.repartitionByRange(n_files, *ARRIVAL_ORDER[table], "_place")

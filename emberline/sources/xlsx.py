@@ -102,17 +102,23 @@ def _placed_cells(sheet: io.IOBase) -> Iterator[tuple[int, int, Element]]:
             continue
         row, column = int(element.get("r", row + 2)) - 1, -1
         for cell in element:
-            column += 1
-            if address := re.fullmatch(r"([A-Z]+)(\d+)", cell.get("r", "")):
-                letters = enumerate(reversed(address[1]))
-                column = sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in letters) - 1
-                row = int(address[2]) - 1
-            if not (0 <= row < _MAX_ROWS and column < _MAX_COLUMNS):
+            address = cell.get("r", "")
+            letters = address.rstrip("0123456789")
+            column = _column_index(letters) if letters else column + 1
+            row = int(address[len(letters) :]) - 1 if letters else row
+            if not (0 <= row < _MAX_ROWS and 0 <= column < _MAX_COLUMNS):
                 raise ValueError("A cell lies outside the sheet.")
             yield row, column, cell
         element.clear()
 
 
+def _column_index(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number - 1
+
+
 def _joined_runs(item: Element) -> str:
     return "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from emberline.functions.windows import Timeline
 from emberline.operators.groups import _whole_groups
 from emberline.operators.percentiles import _rank_so_far
-from emberline.operators.splitting import split_series
+from emberline.operators.splitting import by_length
 from emberline.plans import feed, vintages
 from emberline.queries import deliveries, indicators
 from emberline.runtime import run_together
@@ -76,7 +76,7 @@ def test_sketched_percentiles_stay_within_one_point(spark, archive, as_on_a_clus
 
 def test_only_a_hot_series_is_split(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS time")
-    series = split_series(rows, Timeline(("key",), "time"))
+    series = by_length(rows, Timeline(("key",), "time")).split()
     assert series.n_long == 1 and series.block_rows < 10_000
     assert series.long.where("key = -1 AND _position = time / 3").count() == 200_000
     assert series.short.count() == 400_000
