@@ -139,8 +139,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         make = partial(panels.TacticalScoring, models=_models(spark, static), start=args.start)
     else:
         make = FEED_STREAMS[args.name]
-    query = make(spark, args.output).start(args.input, args.files, args.format, args.every)
-    query.awaitTermination()
+    job = make(spark, f"{args.output}/streams/{args.name}")
+    job.start(args.input, args.files, args.format, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.arithmetic import finite
+from emberline.functions.dates import month_end
 from emberline.jobs.loads import quarantine_corrections
 from emberline.operators.panels import align_outer, unique_dates
-from emberline.operators.relational import derive, keep_latest, touched_by, union_all
+from emberline.operators.relational import derive, keep_latest, union_all
 from emberline.plans import heat, ingest, rejects, vintages
-from emberline.runtime import broadcast_if_small, cached, materialize, run_together
+from emberline.runtime import cached, materialize, materialize_lookup, run_together
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
 from emberline.sinks.outputs import HISTORY_COLUMNS, MASTER_COLUMNS, PANEL_KEY, quarantine
 from emberline.sinks.tables import StoredTable
@@ -77,17 +78,20 @@ def merge_payloads(
 ) -> None:
     """Revise single cells of the stored daily master, even to null; add new days and markets."""
     spark = payloads.sparkSession
-    table = daily_table(spark, store)
+    table, refused = daily_table(spark, store), quarantine(spark, store, "merged_payloads")
     with cached(rejects.without_usable_content(judge_payloads(payloads), "payload")) as judged:
-        changes = _changed_days(table.read(), ingest.listed_values(judged, catalog, start))
+        listed = ingest.listed_values(judged, catalog, start)
+        stored = table.read_touched(listed, ["market_id", month_end("obs_date")])
+        changes = _changed_days(stored, listed)
         run_together(
             spark,
-            lambda: quarantine(spark, store, "payloads").merge(rejects.payload_rejects(judged)),
+            lambda: refused.merge(rejects.payload_rejects(judged)),
             lambda: _merge_if_any(table, changes),
         )
 
 
 def _changed_days(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    """The merged rows of the days on which some cell is listed later than its stored origin."""
     newest = f"max(struct(struct({', '.join(ingest.LISTING_ORDER)}) AS origin, obs_value))"
     offered = align_outer(listed, PANEL, "series_name", MASTER_SERIES, newest)
     paired = offered.alias("new").join(stored.alias("old"), list(PANEL.columns), "left")
@@ -123,7 +127,8 @@ def merge_corrections(csv_files: DataFrame, store: str) -> None:
     table = side_table(spark, store)
     with cached(csv_files):
         lines = scan_lines(csv_files)
-        changes = _changed_values(table.read(), lines, table.next_version())
+        stored = table.read_touched(csv_files, ["market_id", "source_name"])
+        changes = _changed_values(stored, lines, table.next_version())
         run_together(
             spark,
             lambda: quarantine_corrections(csv_files, lines, store),
@@ -132,6 +137,7 @@ def merge_corrections(csv_files: DataFrame, store: str) -> None:
 
 
 def _changed_values(stored: DataFrame, lines: DataFrame, version: int) -> DataFrame:
+    """The winning correction of each key, where it is later than the one already applied."""
     good = lines.where("status = 'ok'").select(*SIDE_KEY, "obs_value", *CORRECTION_ORDER)
     offered = keep_latest(good, SIDE_KEY, CORRECTION_ORDER)
     paired = offered.alias("new").join(stored.alias("old"), list(SIDE_KEY), "left")
@@ -175,8 +181,7 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
         return
 
     changed = sides.where(f"changed_in >= {first_unseen}")
-    touched = materialize(changed.select("market_id").distinct())
-    touched = broadcast_if_small(touched, touched.count())
+    touched = materialize_lookup(changed.select("market_id").distinct())
     monthly, sides, old = (
         rows.join(touched, "market_id", "left_semi") for rows in (monthly, sides, history.read())
     )
@@ -205,7 +210,7 @@ def correct_and_rescore(csv_files: DataFrame, monthly: DataFrame, store: str) ->
 def merge_revisions(messages: DataFrame, store: str) -> None:
     """Add a delivery of feed messages to the stored versions of the observations that it names."""
     table = publication_table(messages.sparkSession, store)
-    earlier = touched_by(table.read(), messages, FEED.columns)
+    earlier = table.read_touched(messages, FEED.columns)
     numbering = "struct(version_no, valid_to)"
     both = union_all([messages, earlier.selectExpr(*messages.columns, f"{numbering} AS stored_as")])
     table.merge(vintages.number_versions(both).where(f"NOT {numbering} <=> stored_as"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
-from emberline.operators.groups import map_groups
+from emberline.operators.groups import GroupResult, map_groups
 from emberline.operators.logistic import weighted_auc
 from emberline.operators.relational import derive
 
@@ -25,7 +25,7 @@ def bootstrap_mean_auc(
     it drew one class only. The draws depend on ``seed`` and the key, not on the partitioning.
     """
 
-    def resample(table: pa.Table, bounds: np.ndarray):
+    def resample(table: pa.Table, bounds: np.ndarray) -> GroupResult:
         replicates = []
         for first, stop in pairwise(bounds):
             parts = [table["predictions"][fold].values for fold in range(first, stop)]

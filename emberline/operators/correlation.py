@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
 from emberline.operators.components import connected_components
-from emberline.operators.groups import map_groups
+from emberline.operators.groups import GroupResult, map_groups
 from emberline.operators.relational import aggregate, derive
 from emberline.runtime import materialize
 
@@ -45,7 +45,7 @@ def correlated_groups(
         series.where(f"family IS NOT NULL AND size(points) >= {min_shared}"), key, tile_members
     )
 
-    def link(table: pa.Table, bounds: np.ndarray):
+    def link(table: pa.Table, bounds: np.ndarray) -> GroupResult:
         keys, halves = table[key].to_numpy(), table["half"].to_numpy()
         degrees, roots = np.zeros(len(keys), dtype=int), keys.copy()
         for first, stop in pairwise(bounds):

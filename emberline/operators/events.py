@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
-from emberline.operators.groups import map_groups
+from emberline.operators.groups import GroupResult, map_groups
 from emberline.operators.relational import derive, union_all
 from emberline.operators.splitting import SplitSeries, overlapping_blocks
 
@@ -72,7 +72,7 @@ def _block_entries(
 ) -> DataFrame:
     """Per block, the row at which the chain enters it and the number of events before that."""
 
-    def try_entries(table: pa.Table, bounds: np.ndarray):
+    def try_entries(table: pa.Table, bounds: np.ndarray) -> GroupResult:
         exits, counts = [], []
         for first, stop in pairwise(bounds):
             ends = _event_ends(table[price].to_numpy()[first:stop], barrier)
@@ -81,7 +81,7 @@ def _block_entries(
             counts.append([len(chain) - 1 for chain in chains])
         return bounds[:-1], {"_exits": pa.array(exits), "_counts": pa.array(counts)}
 
-    def link(table: pa.Table, bounds: np.ndarray):
+    def link(table: pa.Table, bounds: np.ndarray) -> GroupResult:
         reached = []
         for first, stop in pairwise(bounds):
             entry = n_events = 0
@@ -117,7 +117,9 @@ def _follow(ends: list[int], entry: int, stop: int) -> list[int]:
     return chain
 
 
-def _list_events(table: pa.Table, bounds: np.ndarray, time: str, price: str, barrier: Barrier):
+def _list_events(
+    table: pa.Table, bounds: np.ndarray, time: str, price: str, barrier: Barrier
+) -> GroupResult:
     prices, entries, before, stops = (
         table[name].to_numpy() for name in (price, "_entry", "_events_before", "_stop")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from emberline.functions.windows import Timeline
 from emberline.operators.relational import column_ddl
 
-GroupFunction = Callable[[pa.Table, np.ndarray], tuple[np.ndarray | None, dict[str, pa.Array]]]
+GroupResult = tuple[np.ndarray | None, dict[str, pa.Array]]
+GroupFunction = Callable[[pa.Table, np.ndarray], GroupResult]
 
 
 def map_groups(

@@ -7,8 +7,10 @@ weight, from which native expressions score rows.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
-from emberline.operators.groups import map_groups
+from emberline.operators.groups import GroupResult, map_groups
 
 MIN_SCALE = 1e-12
 MAX_NEWTON_STEPS = 200
@@ -112,38 +114,69 @@ def fit_requested(
     return map_groups(rows.selectExpr(*needed, f"{requests} AS _requests"), line, serve, adds, keep)
 
 
+class _Request(NamedTuple):
+    """The struct of ``fit_request``."""
+
+    variant: str
+    fold: int | None
+    features: list[str]
+    without: str | None
+    n_train: int
+    gap: int
+    n_test: int
+    c: float
+
+
+@dataclass
+class _Fit:
+    """One result of ``fit_requested``, for the request on the table's ``row``."""
+
+    row: int
+    variant: str
+    fold: int | None
+    target: str
+    n_samples: int
+    intercept: float | None = None
+    terms: list[tuple] | None = None
+    auc: float | None = None
+    test_rows: Sequence[int] = ()
+    labels: Sequence[float] = ()
+    chances: Sequence[float] = ()
+
+
 def _serve_requests(
     table: pa.Table, bounds: np.ndarray, features: list[str], targets: list[str], time: str | None
-):
+) -> GroupResult:
     columns = {name: table[name].to_numpy() for name in (*features, *targets)}
-    asking = np.flatnonzero(table["_requests"].is_valid().to_numpy())
-    fits = []
+    is_asking = table["_requests"].is_valid().to_numpy()
+    fits: list[_Fit] = []
     for first, stop in pairwise(bounds):
-        last_solutions = {}
-        for row in asking[(asking >= first) & (asking < stop)]:
-            for request in table["_requests"][row].as_py():
-                gaps = [np.isnan(columns[c][first:stop]) for c in (*request["features"], *targets)]
+        last_solutions: dict[tuple, np.ndarray] = {}
+        for row in first + np.flatnonzero(is_asking[first:stop]):
+            for fields in table["_requests"][row].as_py():
+                request = _Request(**fields)
+                gaps = [np.isnan(columns[c][first:stop]) for c in (*request.features, *targets)]
                 usable = first + np.flatnonzero(~np.any(gaps, axis=0))
-                for fit in _fit_targets(columns, usable, request, targets, last_solutions):
-                    fits.append({**request, **fit, "row": row})
+                fits += _fit_targets(columns, usable, row, request, targets, last_solutions)
 
-    result = {c: pa.array([fit.get(c) for fit in fits], kind) for c, kind in _FIT_TYPES.items()}
+    result = {c: pa.array([getattr(fit, c) for fit in fits], t) for c, t in _FIT_TYPES.items()}
     if time is not None:
         result["predictions"] = _prediction_lists(fits, table[time].combine_chunks(), time)
-    return np.array([fit["row"] for fit in fits], dtype=int), result
+    return np.array([fit.row for fit in fits], dtype=int), result
 
 
 def _fit_targets(
     columns: Mapping[str, np.ndarray],
     usable: np.ndarray,
-    request: dict,
+    row: int,
+    request: _Request,
     targets: list[str],
-    last_solutions: dict,
-) -> list[dict]:
-    names = [name for name in request["features"] if name != request["without"]]
-    train = usable[: max(request["n_train"], 0)]
-    test = usable[request["n_train"] + request["gap"] :][: request["n_test"]]
-    fits = [{"target": target, "n_samples": len(train)} for target in targets]
+    last_solutions: dict[tuple, np.ndarray],
+) -> list[_Fit]:
+    names = [name for name in request.features if name != request.without]
+    train = usable[: max(request.n_train, 0)]
+    test = usable[request.n_train + request.gap :][: request.n_test]
+    fits = [_Fit(row, request.variant, request.fold, target, len(train)) for target in targets]
     if not len(train):
         return fits
 
@@ -154,30 +187,31 @@ def _fit_targets(
     unseen = (np.stack([columns[name][test] for name in names]) - mean) / scale
 
     for fit in fits:
-        labels = columns[fit["target"]]
+        labels = columns[fit.target]
         has_one_class = any(np.ptp(labels[part]) == 0 for part in (train, test) if len(part))
         if has_one_class or not np.isfinite(design).all():
             continue
         # The previous, shorter fit of the same model is a close first guess.
-        model = (request["variant"], fit["target"], *names)
-        solution = solve_logistic(design, labels[train], request["c"], last_solutions.get(model))
+        model = (request.variant, fit.target, *names)
+        solution = solve_logistic(design, labels[train], request.c, last_solutions.get(model))
         last_solutions[model] = solution
-        fit["intercept"] = solution[0]
-        fit["terms"] = list(zip(names, zip(mean[:, 0], scale[:, 0], solution[1:])))
+        fit.intercept, weights = solution[0], solution[1:]
+        fit.terms = list(zip(names, zip(mean[:, 0], scale[:, 0], weights)))
         if len(test):
+            fit.test_rows, fit.labels = test, labels[test]
             # Summed feature by feature, so that equal rows tie exactly.
-            chances = _sigmoid(solution[0] + (solution[1:, None] * unseen).sum(axis=0))
-            fit["auc"] = weighted_auc(chances, labels[test], np.ones(len(test)))
-            fit["tested"] = np.stack([test, labels[test], chances])
+            fit.chances = _sigmoid(fit.intercept + (weights[:, None] * unseen).sum(axis=0))
+            fit.auc = weighted_auc(fit.chances, fit.labels, np.ones(len(test)))
     return fits
 
 
-def _prediction_lists(fits: list[dict], times: pa.Array, time: str) -> pa.Array:
-    nothing = np.empty((3, 0))
-    tested = [nothing, *(fit.get("tested", nothing) for fit in fits)]
-    rows, labels, chances = np.hstack(tested)
+def _prediction_lists(fits: list[_Fit], times: pa.Array, time: str) -> pa.Array:
+    rows, labels, chances = (
+        np.concatenate([[], *(getattr(fit, name) for fit in fits)])
+        for name in ("test_rows", "labels", "chances")
+    )
     return pa.ListArray.from_arrays(
-        pa.array(np.cumsum([part.shape[1] for part in tested]), pa.int32()),
+        pa.array(np.cumsum([0, *(len(fit.labels) for fit in fits)]), pa.int32()),
         pa.StructArray.from_arrays(
             [times.take(rows.astype(int)), labels, chances], [time, "label", "probability"]
         ),

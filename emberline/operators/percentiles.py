@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.text import literals
 from emberline.functions.windows import Timeline
-from emberline.operators.groups import map_groups
+from emberline.operators.groups import GroupResult, map_groups
 from emberline.operators.numbering import number_rows
 from emberline.operators.relational import aggregate, derive, union_all
 from emberline.operators.splitting import SUM, ByLength, SplitSeries
@@ -36,7 +36,7 @@ def _rank_so_far(
     ranks: Mapping[str, str],
     ties: str = "average",
     warm_up: int | None = None,
-):
+) -> GroupResult:
     """Ranks in O(n log n) per series, or percentiles if there is a ``warm_up``."""
     # pandas would skip an infinite value, where it should rank first or last.
     largest = np.finfo(float).max

@@ -156,7 +156,7 @@ def by_length(rows: DataFrame, line: Timeline, latest_by: Sequence[str] = ()) ->
         return ByLength(line, _gather_series(rows, line, latest_by))
 
     sizes = materialize(sizes)
-    n_long, longest = sizes.selectExpr("count(*)", "max(_n)").first()
+    n_long, longest = sizes.selectExpr("count(*)", "coalesce(max(_n), 0)").first()
     long_keys = broadcast_if_small(sizes.select(*keys), n_long)
     short = _gather_series(rows.join(long_keys, keys, "left_anti"), line, latest_by)
     long = rows.join(long_keys, keys, "left_semi")

@@ -11,7 +11,7 @@ from emberline.functions.text import trim_space
 from emberline.operators.panels import align_outer, resample_last, select_series, since
 from emberline.operators.relational import aggregate, derive, small_table, top_rows
 from emberline.plans.rejects import workbook_rejects
-from emberline.runtime import materialize
+from emberline.runtime import materialize, materialize_lookup
 from emberline.series import CATALOG, MASTER_SERIES, PANEL, START_DATE
 from emberline.sources.pages import first_table_rows
 from emberline.sources.payloads import unnest_observations
@@ -92,7 +92,7 @@ def read_picked_workbooks(
 ) -> tuple[DataFrame, DataFrame]:
     """The monthly series of picks with content, and the picks that are refused."""
     cells = materialize(picked_cells(picked, grids))
-    layouts = materialize(locate_layouts(cells, rules))
+    layouts = materialize_lookup(locate_layouts(cells, rules))
     series = workbook_series(extract_records(layouts, cells, rules), rules)
     return series, workbook_rejects(layouts, picked)
 

@@ -77,6 +77,12 @@ def broadcast_if_small(
     return F.broadcast(rows) if n_rows is not None and n_rows <= limit else rows
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a narrow table once for several joins, count it, and broadcast it if it is small."""
+    stored = materialize(rows)
+    return broadcast_if_small(stored, stored.count())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces into which this session cuts a large table."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,7 +28,8 @@ SIDE_SOURCES = PAGE_SOURCES + WORKBOOK_SOURCES
 
 START_DATE = date(1990, 1, 1)
 
-# A panel has one row per market and date, so the calendar bounds a market's rows.
+# A panel has one row per market and date, so the calendar bounds a market's rows: a century of
+# days is under 3 MB, however many raw rows it was made from.
 PANEL = Timeline(("market_id",), "obs_date")
 
 # The feed has one reading per series and instant, so nothing bounds a series' rows.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import files
-from emberline.operators.relational import aggregate, derive, small_table, union_all
+from emberline.operators.relational import aggregate, derive, small_table, touched_by, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -93,6 +93,13 @@ class StoredTable:
         stored = versioned(folders).where("_cleared IS NULL").alias("stored")
         return stored.join(last, is_replaced, "left_anti").drop("_cleared", "_version")
 
+    def read_touched(
+        self, arrived: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """Like ``read``, for only the rows that share their ``keys`` with an arrived row."""
+        stored = self.read(before)
+        return touched_by(stored, arrived, keys) if self.live_folders(before) else stored
+
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""
         self._write(rows.to(self.schema), version, "full")

@@ -20,7 +20,7 @@ _PLACE_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() %
 
 
 def scan_series_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of like files, with a header and one column per series.
+    """An uncompressed CSV file, or a folder of them, with a header and one column per series.
 
     Types are declared by name, never inferred: ``obs_date`` (or ``date``) is a date, ``market_id``
     and ``row_id`` are integers and all else is double. Without ``row_id``, a later line of a file

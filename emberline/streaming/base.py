@@ -14,6 +14,8 @@ from emberline.sources.archive import TABLES
 class StreamJob(ABC):
     """Reads files shaped like the archive table ``arrives`` and maintains tables in ``store``.
 
+    The folder ``store`` belongs to this job alone.
+
     Batch ``n`` reads every table as it was before version ``n`` and writes version ``n``. A batch
     that Spark repeats after a stop thus replaces its own first attempt, and nothing is lost or
     counted twice.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.dates import month_end
-from emberline.operators.relational import derive, keep_latest, touched_by
+from emberline.operators.relational import derive, keep_latest
 from emberline.plans import ingest, rejects
 from emberline.runtime import cached, run_together
 from emberline.series import START_DATE
@@ -39,7 +39,7 @@ class PayloadIngest(StreamJob):
         with cached(rejects.without_usable_content(judge_payloads(batch), "payload")) as judged:
             listed = ingest.listed_values(judged, self.catalog, self.first_date)
             months = ["market_id", "series_name", month_end("obs_date")]
-            stored = touched_by(self.values.read(before=version), listed, months)
+            stored = self.values.read_touched(listed, months, before=version)
             winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER)
             run_together(
                 self.spark,
@@ -73,7 +73,7 @@ class WorkbookIntake(StreamJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        stored = touched_by(self.picks.read(before=version), batch, ["market_id"])
+        stored = self.picks.read_touched(batch, ["market_id"], before=version)
         winners = _newcomers_that_win(candidates(batch), stored, PICK_KEY, PICK_ORDER)
         picked = with_content(winners, batch)
         series, refused = ingest.read_picked_workbooks(picked, self.grids)

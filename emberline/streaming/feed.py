@@ -132,7 +132,7 @@ class CurrentPercentile(ReadingStream):
         )
 
     def refresh(self, arrived: DataFrame, version: int) -> None:
-        earlier = touched_by(self.log.read(before=version), arrived, FEED.keys)
+        earlier = self.log.read_touched(arrived, FEED.keys, before=version)
         ranked = feed.current_percentiles(arrived.unionByName(earlier))
         self.board.merge(ranked, version, cleared=arrived.select(*FEED.keys).distinct())
 
@@ -170,7 +170,7 @@ class BarrierLabels(ReadingStream):
         """The days whose horizon reaches a close of this batch, with their labels if any."""
         n, threshold = self.barrier.horizon, self.barrier.threshold
         days = derive(
-            touched_by(self.closes.read(), arrived, PANEL.keys),
+            self.closes.read_touched(arrived, PANEL.keys),
             first_change=PANEL.whole(f"min(if(changed_in = {version}, obs_date, NULL))"),
             has_close="close_price IS NOT NULL",
         )

@@ -32,7 +32,7 @@ class PanelStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         markets = batch.select("market_id").distinct()
-        earlier = touched_by(self.log.read(before=version), batch, PANEL.keys)
+        earlier = self.log.read_touched(batch, PANEL.keys, before=version)
         run_together(
             self.spark,
             lambda: self.log.append(batch, version),

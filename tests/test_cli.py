@@ -45,7 +45,7 @@ def test_a_stream_scores_with_the_models_that_training_stored(spark, run, tmp_pa
         run(*stream, folder=tmp_path / "days")
     run("train")
     run(*stream, folder=tmp_path / "days")
-    assert spark.read.parquet(f"{tmp_path}/out/predictions/*").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out/streams/predictions/predictions/*").count() == 3
 
 
 def test_landed_responses_are_merged_and_streamed(spark, run, tmp_path):
@@ -58,7 +58,7 @@ def test_landed_responses_are_merged_and_streamed(spark, run, tmp_path):
     added = merges.daily_table(spark, f"{tmp_path}/out").read().where("change_kind != 'unchanged'")
     assert rows_of(added, "market_id", "obs_date", "nfci") == [(4, date(2025, 1, 3), 2)]
     run("stream", "payloads", "--format", "json", folder=tmp_path / "payloads")
-    values = spark.read.parquet(f"{tmp_path}/out/series_values/*")
+    values = spark.read.parquet(f"{tmp_path}/out/streams/payloads/series_values/*")
     assert rows_of(values, "series_name", "obs_value") == [("nfci", 2)]
 
 
