@@ -12,7 +12,7 @@ from emberline.operators.logistic import weighted_auc
 from emberline.operators.relational import derive
 
 # Replicates are drawn in batches of at most this many replicates times rows.
-_MAX_CELLS = 200_000
+_MAX_CELLS = 50_000
 
 
 def bootstrap_mean_auc(
@@ -37,7 +37,7 @@ def bootstrap_mean_auc(
 
     seeded = derive(folds, _seed=f"xxhash64({seed}, {', '.join(line.keys)})")
     keep = [name for name in folds.columns if name != "predictions"]
-    return map_groups(seeded, line, resample, "replicates array<double>", keep)
+    return map_groups(seeded, line, resample, "replicates array<double>", keep, is_costly=True)
 
 
 def _aucs(

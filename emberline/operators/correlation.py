@@ -62,7 +62,7 @@ def correlated_groups(
 
     by_tile = Timeline(("family", "low", "high"), key)
     adds = f"n_links bigint, other {dict(rows.dtypes)[key]}"
-    links = materialize(map_groups(tiles, by_tile, link, adds, keep=[key]))
+    links = materialize(map_groups(tiles, by_tile, link, adds, keep=[key], is_costly=True))
 
     roots = connected_components(links.selectExpr(f"{key} AS node", "other"))
     members = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
 from emberline.operators.relational import column_ddl
+from emberline.runtime import shuffle_partitions
 
 GroupResult = tuple[np.ndarray | None, dict[str, pa.Array]]
 GroupFunction = Callable[[pa.Table, np.ndarray], GroupResult]
@@ -20,6 +21,7 @@ def map_groups(
     function: GroupFunction,
     adds: str,
     keep: Sequence[str] | None = None,
+    is_costly: bool = False,
 ) -> DataFrame:
     """Run ``function(table, bounds)`` on whole series, sorted by time.
 
@@ -28,7 +30,8 @@ def map_groups(
     DDL ``adds`` declares. They are appended to that row's ``keep`` columns, by default all.
 
     Unlike ``applyInPandas`` this pays no fixed price per group, which dominates when series are
-    short. Input that is already partitioned by the keys is not shuffled again.
+    short. Input that is already partitioned by the keys is not shuffled again. A function
+    that ``is_costly`` per byte keeps all shuffle partitions, which Spark would merge by size.
     """
     keys = line.keys
     kept = list(rows.columns if keep is None else keep)
@@ -41,7 +44,8 @@ def map_groups(
                 result = result.append_column(name, values)
             yield from result.to_batches()
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*line.columns)
+    n_tasks = [shuffle_partitions(rows.sparkSession)] if is_costly else []
+    ordered = rows.repartition(*n_tasks, *keys).sortWithinPartitions(*line.columns)
     return ordered.mapInArrow(run, f"{column_ddl(rows, kept)}, {adds}")
 
 
