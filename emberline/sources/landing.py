@@ -6,6 +6,7 @@ lie side by side. ``@absent`` after such a name marks a delivery that had no con
 """
 
 import threading
+import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -91,10 +92,14 @@ def write_landed(deliveries: DataFrame, root: str) -> None:
         for batch in batches:
             for row in batch.to_pylist():
                 path = f"{base}/{_stamped_path(row)}"
-                system.create_dir(path.rpartition("/")[0])
-                with system.open_output_stream(path, compression=None) as stream:
+                folder = path.rpartition("/")[0]
+                # Readers skip dot files, so a task that dies here leaves no half-written delivery.
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+                system.create_dir(folder)
+                with system.open_output_stream(unfinished, compression=None) as stream:
                     # Spark does not list empty files.
                     stream.write(row["content"] or b"\n")
+                system.move(unfinished, path)
             yield batch.select(["stamp"])
 
     location = files.qualify(deliveries.sparkSession, root)

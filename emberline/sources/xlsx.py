@@ -1,8 +1,10 @@
 """Decode xlsx files into a table of cells, one file at a time within each task."""
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,13 +25,18 @@ _DECODED = pa.struct(
     ]
 )
 _BATCH_CELLS = 50_000
+
+# What the standard library raises for a damaged archive or part.
 _DAMAGED = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )

@@ -5,6 +5,7 @@ import json
 import math
 import re
 import zipfile
+import zlib
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
@@ -146,7 +147,7 @@ def cells_by_file(archive):
         content, file_id = upload["content"], upload["file_id"]
         try:
             found[file_id] = sorted(grids[file_id] if content is None else xlsx_cells(content))
-        except zipfile.BadZipFile:
+        except (zipfile.BadZipFile, zlib.error):
             found[file_id] = []
     return found
 

@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from emberline.runtime import get_session
 
+# Property tests share the machine with a busy JVM, so their speed says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 # Tiny tables make planning the main cost, so the JVM is tuned for start-up, not for throughput.
 TEST_SETTINGS = {
     "spark.master": "local[4]",

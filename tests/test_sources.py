@@ -2,14 +2,18 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from emberline.operators.relational import small_table
 from emberline.sources import corrections, landing, pages, payloads, workbooks
-from emberline.sources.xlsx import read_cells
+from emberline.sources.xlsx import _decode_batches, read_cells
 from tests.made_up import NOON, xlsx
 from tests.support import rows_of, table
 
+SOUND = xlsx({"S": [["a"]]})
 GOOD = '{"observations": [{"date": "2024-01-02", "value": 1.5, "extra": {}}]}'
 
 
@@ -97,6 +101,14 @@ def test_only_date_formats_make_dates(number_format, is_1904, text):
     assert [cell[-1] for cell in read_cells(content)] == [text]
 
 
+@given(st.dictionaries(st.integers(0, len(SOUND) - 1), st.integers(0, 255), min_size=1))
+def test_a_damaged_workbook_never_stops_the_next_one(damage):
+    damaged = bytes(damage.get(i, byte) for i, byte in enumerate(SOUND))
+    batch = pa.record_batch({"file_id": [1, 2], "content": [damaged, SOUND]})
+    last = pa.Table.from_batches(_decode_batches([batch])).to_pylist()[-1]
+    assert (last["file_id"], last["cell_text"]) == (2, "a")
+
+
 def test_landing_round_trip(spark, tmp_path):
     moment = datetime(2018, 11, 4, 0, 30, 0, 7)
     rows = [
