@@ -6,12 +6,38 @@ The queries report counts and digests. The operators themselves give texts, span
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import decontamination, line_templates, packing, personal_data, token_files
+from emberline.llm import (
+    decontamination,
+    likelihood,
+    line_templates,
+    near_duplicates,
+    packing,
+    personal_data,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from emberline.llm.tokens import vocabulary_file
+from emberline.llm.toxicity import ToxicityModel
+from emberline.operators.relational import small_table
 from emberline.runtime import scratch_folder, shuffle_partitions
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+# The number of folds, and the one that is held out.
+TOXICITY_FOLD = (4, 2)
+LIKELIHOOD_FOLD = (10, 0)
+
+# Host, start of the path, and verdict.
+URL_LIST = (
+    ("com", "/", url_rules.ALLOW),
+    ("example.com", "/en/", url_rules.BLOCK),
+    ("www.example.com", "/en/", url_rules.ALLOW),
+    ("net", "/es/", url_rules.BLOCK),
+    ("net", "/fr/", url_rules.BLOCK),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +56,32 @@ def is_held_out(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def fit_toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model from three quarters of the labels; the others are held out to measure it."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~is_held_out(*TOXICITY_FOLD)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and its nearest labelled example."""
+    docs = read_documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, fit_toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        is_held_out(*TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("evidence").alias("n_neighbours"),
+        F.expr("size(filter(evidence, e -> e.toxic = 1))").alias("n_toxic_neighbours"),
+        F.get("evidence.doc_id", 0).alias("nearest_example"),
+        F.get("evidence.cosine", 0).alias("nearest_cosine"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size and digest of what remains without its recurring lines."""
     n_lines = r"length(text) - length(replace(text, '\n')) + int(text != '')"
@@ -92,3 +144,24 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(docs, folder, vocabulary_file(FILE_TOKENIZER), FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by models learnt from nine tenths of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(*LIKELIHOOD_FOLD)
+    model = likelihood.fit_language_model(docs.where(~held_out), vocabulary_file(PIECE_VOCABULARY))
+    return likelihood.score_likelihood(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by ``URL_LIST``, or else by the rules mined from its verdicts."""
+    listed = small_table(spark, URL_LIST, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_corpus_table(spark, data_dir, "pages"), listed)
