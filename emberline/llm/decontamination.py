@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import bounds_of, chunks, expand, lists
-from emberline.llm.tables import ascii_lower, boxed, stored, text_of, unboxed_with_text
+from emberline.llm.tables import (
+    ascii_lower,
+    boxed,
+    broadcast_value,
+    stored,
+    text_of,
+    unboxed_with_text,
+)
 from emberline.llm.words import ALPHANUMERIC, Words, window_hashes
 from emberline.runtime import materialize
 
@@ -173,7 +180,7 @@ def _window_sets(benchmark: DataFrame, width: int, broadcast_bytes: int) -> Iter
 
 
 def _findings(spark: SparkSession, windows: WindowSet, text: Column) -> Column:
-    shared = spark.sparkContext.broadcast(windows)
+    shared = broadcast_value(spark, windows)
 
     @F.arrow_udf(_FINDINGS)
     def scan_windows(texts: pa.Array) -> pa.Array:

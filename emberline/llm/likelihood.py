@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import chunks, lists
 from emberline.llm.lattice import PieceTrie, read_vocabulary
-from emberline.llm.tables import stored, stored_with_row_ids, texts
+from emberline.llm.tables import broadcast_value, stored, stored_with_row_ids, texts
 from emberline.llm.words import NON_SPACE, Words
 from emberline.operators.relational import aggregate
 from emberline.runtime import shuffle_partitions
@@ -105,7 +105,7 @@ def score_likelihood(
     """
     short = model.word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
     frequent = short.where(F.col("count") > _count_floor(short, frequent_words)).toArrow()
-    scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(model.pieces, frequent))
+    scorer = broadcast_value(docs.sparkSession, _Scorer(model.pieces, frequent))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +181,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 def _expected_counts(word_counts: DataFrame, pieces: PieceModel) -> np.ndarray:
     """How often each piece is used in the corpus; each distinct word is segmented once."""
     spark = word_counts.sparkSession
-    shared = spark.sparkContext.broadcast(pieces)
+    shared = broadcast_value(spark, pieces)
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -200,10 +200,7 @@ def _expected_counts(word_counts: DataFrame, pieces: PieceModel) -> np.ndarray:
 
 
 def _count_floor(word_counts: DataFrame, n_words: int) -> int:
-    """The least count that at most ``n_words`` words exceed.
-
-    N tokens allow fewer than sqrt(2N) distinct counts; they are grouped by magnitude all the same.
-    """
+    """A count that at most ``n_words`` words exceed, from a histogram of a few hundred bands."""
     bands = word_counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
     for _, greatest, n in sorted(bands.collect(), reverse=True):
         n_words -= n

@@ -1,9 +1,11 @@
-"""Projections, scratch tables and skew-proof joins that the corpus operators share."""
+"""Projections, scratch tables, broadcasts and skew-proof joins that the corpus operators share."""
 
+import pickle
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.runtime import materialize, scratch_folder
@@ -59,6 +61,16 @@ def stored_with_row_ids(rows: DataFrame, label: str) -> DataFrame:
     return stored(rows.withColumn("row_id", F.monotonically_increasing_id()), label)
 
 
+def broadcast_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code, which executors may lack."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def skew_join(
     rows: DataFrame,
     table: DataFrame,

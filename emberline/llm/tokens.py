@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from emberline.llm.arrays import binaries, flat_bytes
+from emberline.llm.tables import broadcast_value
 
 ID = np.dtype("<u4")
 CHUNK_BYTES = 2 << 20
@@ -82,7 +83,7 @@ class Encoder:
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
     """Send one tokenizer to the executors, whose workers keep it and its cache between tasks."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast(Encoder(definition, end_id))
+    return broadcast_value(spark, Encoder(definition, end_id))
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

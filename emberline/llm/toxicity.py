@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import bounds_of, chunks, lists, owners_of
 from emberline.llm.block_max import BlockMaxIndex, Matches, SparseRows
-from emberline.llm.tables import stored, text_of, texts
+from emberline.llm.tables import broadcast_value, stored, text_of, texts
 from emberline.llm.words import Words, mix, window_hashes
 from emberline.operators.relational import aggregate, derive
 from emberline.runtime import materialize
@@ -161,7 +161,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_value(spark, model)
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
@@ -178,7 +178,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = broadcast_value(spark, vocabulary)
 
     def as_lists(counts: SparseRows) -> pa.StructArray:
         bounds = counts.bounds.astype(np.int32)
