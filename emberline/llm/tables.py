@@ -38,7 +38,7 @@ def unboxed_with_text(rows: DataFrame, text: Column) -> DataFrame:
         length = F.length("text").cast(fields["n_chars"].dataType)
         is_changed = F.col("text") != F.col("doc.text")
         doc = doc.withField("n_chars", F.when(is_changed, length).otherwise(F.col("doc.n_chars")))
-    return rows.select(F.inline(F.array(doc)))
+    return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def ascii_lower(text: Column) -> Column:
