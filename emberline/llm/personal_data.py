@@ -66,13 +66,15 @@ class Bootstrap:
     A pattern's confidence is the summed trust of its distinct strings, over their number plus
     ``doubt``; it is accepted from ``min_confidence`` on. A discovery lies at most ``hops``
     patterns away from a seed, which holds semantic drift in check. ``candidate_form`` is the Java
-    pattern of the strings that can be discovered, and must not match the empty string.
+    pattern of the strings that can be discovered, and must not match the empty string. Texts
+    without a match of the simpler ``candidate_mark`` are spared the search for it.
     """
 
     hops: int = 3
     min_confidence: float = 0.7
     doubt: float = 2.0
     candidate_form: str = IDENTIFIER_FORM
+    candidate_mark: str = "[0-9@_]"
 
     def __post_init__(self):
         if self.hops < 1 or self.doubt < 0 or not 0 < self.min_confidence <= 1:
@@ -90,7 +92,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Null and empty texts have no spans. Every row gets a result of its own, whatever its
     ``doc_id``; copies of a text add no evidence. Other columns are ignored.
     """
-    scanned = stored_with_row_ids(_scan(texts(docs), bootstrap.candidate_form), "matches")
+    scanned = stored_with_row_ids(_scan(texts(docs), bootstrap), "matches")
     mentions = materialize(_mentions(scanned))
     discovered = _discover(_edges(mentions), bootstrap)
 
@@ -107,10 +109,11 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return rows.selectExpr("doc_id", "text_key", "coalesce(spans, array()) AS spans")
 
 
-def _scan(docs: DataFrame, candidate_form: str) -> DataFrame:
+def _scan(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each row's ``matches`` of every kind, with their contexts and the gaps before them."""
-    forms = {**SEED_FORMS, DISCOVERED: candidate_form}
-    needs = {"email": "contains(text, '@')", DISCOVERED: "true"}
+    forms = {**SEED_FORMS, DISCOVERED: bootstrap.candidate_form}
+    is_marked = f"text RLIKE {literal(bootstrap.candidate_mark)}"
+    needs = {"email": "contains(text, '@')", DISCOVERED: is_marked}
     rows = evaluate_once(docs, has_digit="text RLIKE '[0-9]'")
     values, gaps, matches = {}, {}, []
     for kind, form in forms.items():
