@@ -97,13 +97,12 @@ def _classified(docs: DataFrame, spec: NearSpec) -> DataFrame:
     docs = derive(docs, digest="unhex(md5(text))")
     rows = stored_with_row_ids(_sketched(docs, spec), "sketches")
     precedence = "struct(doc_id IS NULL, doc_id, digest, row_id)"
-    nodes = aggregate(rows, ["digest"], n_rows="count(*)", first=f"min({precedence})")
-    nodes = materialize(derive(nodes, node="first.row_id"))
+    content = ["digest", "n_kmers", "sketches"]
+    nodes = aggregate(rows, content, n_rows="count(*)", first=f"min({precedence})")
+    nodes = stored(derive(nodes, node="first.row_id"), "nodes")
 
-    distinct = rows.withColumnRenamed("row_id", "node").join(nodes.select("node"), "node")
-    roots = _components(docs, distinct, spec)
-    nodes = derive(nodes.join(roots, "node", "left"), root="coalesce(root, node)")
-    nodes = materialize(nodes)
+    rooted = nodes.drop("n_kmers", "sketches").join(_components(docs, nodes, spec), "node", "left")
+    nodes = materialize(derive(rooted, root="coalesce(root, node)"))
     classes = aggregate(
         nodes, ["root"], n_nodes="count(*)", class_size="sum(n_rows)", kept="min(first)"
     )
@@ -149,13 +148,13 @@ def _components(docs: DataFrame, nodes: DataFrame, spec: NearSpec) -> DataFrame:
     fetched = derive(fetched, text_key="xxhash64(text)").join(nodes["node", "sketches"], "node")
     contents = stored(fetched, "candidates")
 
-    dealt = _dealt(members, ["pivot"], spec)
+    dealt = _dealt(members, spec)
     own_tiles = "if(node = pivot, sequence(0, n_chunks - 1), array(chunk))"
     tiles = dealt.selectExpr("pivot", "node", "node AS root", f"explode({own_tiles}) AS tile")
     roots = connected_components(_links(tiles, contents, spec))
 
     large = dealt.where("n_chunks > 1").select(members.columns).join(roots, "node", "left")
-    unsettled = _with_several_classes(derive(large, root="coalesce(root, node)"))
+    unsettled = materialize(_with_several_classes(derive(large, root="coalesce(root, node)")))
     if unsettled.isEmpty():
         return roots
     hopeless = _hopeless(contents.join(unsettled, "node", "left_semi"), spec)
@@ -178,11 +177,11 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return materialize(placed.select("pivot", "node", "load").distinct())
 
 
-def _dealt(members: DataFrame, keys: list[str], spec: NearSpec) -> DataFrame:
-    """Deal each group into ``n_chunks`` of about a tile's load, and add each member's ``chunk``."""
+def _dealt(members: DataFrame, spec: NearSpec) -> DataFrame:
+    """Add each member's ``chunk``, one of its neighbourhood's ``n_chunks`` of a tile's load."""
     n_chunks = f"least(ceil(sum(load) / {spec.tile_kmers}), count(*))"
-    groups = aggregate(members, keys, size="count(*)", n_chunks=n_chunks)
-    sized = skew_join(members, groups, keys, "size").drop("size")
+    groups = aggregate(members, ["pivot"], size="count(*)", n_chunks=n_chunks)
+    sized = skew_join(members, groups, ["pivot"], "size").drop("size")
     return derive(sized, chunk="pmod(xxhash64(node), n_chunks)")
 
 
