@@ -1,18 +1,19 @@
 """K-means whose result depends on the rows and the seed, not on how the rows are partitioned."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from emberline.functions.arithmetic import squared_distance
 from emberline.functions.text import literals
 from emberline.operators.relational import aggregate, derive
-from emberline.runtime import materialize
+from emberline.runtime import NotConverged, materialize
 
-SEED_POOL_ROWS = 8192
-SEED_RESTARTS = 12
-MAX_PASSES = 100
+RESTARTS = 12
+MAX_PASSES = 500
 
 
 def k_means(
@@ -26,44 +27,89 @@ def k_means(
 ) -> DataFrame:
     """Add each point's ``cluster_no`` and its ``distance`` from that cluster's mean.
 
-    Restarts are compared on a fixed-size pool, only to choose the first centres. Lloyd's passes
-    then run over all points, one aggregate each, until no mean is more than ``tolerance`` from its
-    centre, so that no other mean is nearer to a point by more than twice that. Clusters are
-    numbered by their mean of ``number_by``.
+    All restarts advance together, by one aggregate over all points per pass, and only centres
+    leave the cluster. A restart first draws its centres by k-means++, then moves them until no
+    mean is more than ``tolerance`` from its centre, so that no other mean is nearer to a point by
+    more than twice that. The restart with the least sum of squares wins. Clusters are numbered by
+    their mean of ``number_by``. Raises ``NotConverged`` after ``MAX_PASSES``.
     """
-    points = materialize(points)
-    shuffled = derive(points, _draw=f"xxhash64({seed}, {', '.join(identity)})")
-    pool = shuffled.orderBy("_draw").limit(SEED_POOL_ROWS).select(*coordinates).toArrow()
-    if not pool.num_rows:
-        return derive(points, cluster_no="int(NULL)", distance="double(NULL)")
-    means = _seed_centres(np.column_stack(pool.columns), k, np.random.default_rng(seed))
-
-    for _ in range(MAX_PASSES):
-        centres = means
-        assigned = _assign(points, coordinates, centres)
-        clusters = sorted(
-            aggregate(
-                assigned,
-                ["_cluster"],
-                mean=f"array({', '.join(f'avg({name})' for name in coordinates)})",
-                level=f"avg({number_by})",
-            ).collect()
-        )
-        used = [cluster["_cluster"] for cluster in clusters]
-        means = np.array([cluster.mean for cluster in clusters])
-        stray = _farthest(points, coordinates, means) if len(means) < k else None
-        if stray is not None:
-            means = np.vstack([means, stray])
-        elif np.linalg.norm(means - centres[used], axis=1).max() <= tolerance:
-            break
-
-    numbers = np.argsort(np.argsort([cluster.level for cluster in clusters])).tolist()
-    slot = f"array_position(array({literals(used)}), _cluster) - 1"
-    return assigned.selectExpr(
-        *points.columns,
-        f"array({literals(numbers)})[{slot}] AS cluster_no",
-        f"sqrt({_squared_distances(coordinates, means)}[{slot}]) AS distance",
+    points = materialize(derive(points, _lot=f"xxhash64({seed}, {', '.join(identity)})"))
+    point = f"array({', '.join(coordinates)})"
+    firsts = (f"min_by({point}, xxhash64(_lot, {restart}))" for restart in range(RESTARTS))
+    firsts = points.selectExpr(*firsts).first()
+    if firsts[0] is None:
+        return derive(points.drop("_lot"), cluster_no="int(NULL)", distance="double(NULL)")
+
+    running = {restart: np.array([first]) for restart, first in enumerate(firsts)}
+    finished = []
+    for turn in range(MAX_PASSES):
+        for restart, clusters in _measure(points, coordinates, number_by, running, turn).items():
+            centres = running.pop(restart)[[cluster.cluster for cluster in clusters]]
+            sizes = np.array([cluster.n for cluster in clusters])
+            means = np.array([cluster.sums for cluster in clusters]) / sizes[:, None]
+            shifts = np.linalg.norm(means[:, :-1] - centres, axis=1)
+            wait, drawn = min(cluster.draw for cluster in clusters)
+            if len(centres) < k and np.isfinite(wait):
+                running[restart] = np.vstack([centres, drawn])
+            elif shifts.max() > tolerance:
+                running[restart] = means[:, :-1]
+            else:
+                error = sum(cluster.error for cluster in clusters) - sizes @ shifts**2
+                finished.append((np.float32(error), restart, centres, means))
+        if not running:
+            return _assign(points.drop("_lot"), coordinates, *min(finished)[2:])
+    raise NotConverged(f"{len(running)} restarts of k-means still move after {MAX_PASSES} passes.")
+
+
+def _measure(
+    points: DataFrame,
+    coordinates: Sequence[str],
+    number_by: str,
+    running: Mapping[int, np.ndarray],
+    turn: int,
+) -> dict[int, list[Row]]:
+    """The non-empty clusters of each restart: ``n``, ``sums``, ``error`` and a ``draw``.
+
+    Each point waits an exponential time at the rate of its squared distance from its centre. The
+    first to finish is therefore drawn in proportion to that rate, as k-means++ asks.
+    """
+    running, summed = dict(running), [*coordinates, number_by]
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, luck = (c.flatten().to_numpy().reshape(len(batch), -1) for c in batch.columns)
+            rows = []
+            for column, (restart, centres) in enumerate(running.items()):
+                gaps = sum((values[:, [i]] - centres[:, i]) ** 2 for i in range(len(coordinates)))
+                nearest, errors = gaps.argmin(axis=1), gaps.min(axis=1)
+                with np.errstate(divide="ignore", over="ignore"):
+                    waits = -np.log(luck[:, column]) / errors
+                for cluster in np.unique(nearest):
+                    own = np.flatnonzero(nearest == cluster)
+                    first = own[waits[own].argmin()]
+                    totals = (len(own), errors[own].sum(), values[own].sum(axis=0))
+                    rows.append((restart, cluster, *totals, waits[first], values[first, :-1]))
+            yield pa.record_batch(list(map(list, zip(*rows))), names=list(columns))
+
+    columns = {"restart": "long", "cluster": "long", "n": "long", "error": "double"}
+    columns |= {"sums": "array<double>", "wait": "double", "point": "array<double>"}
+    luck = (f"(pmod(xxhash64(_lot, {run}, {turn}), {2**52}) + 0.5D) / {2**52}" for run in running)
+    partial = points.selectExpr(
+        f"array({', '.join(f'double({name})' for name in summed)}) AS values",
+        f"array({', '.join(luck)}) AS luck",
+    ).mapInArrow(tally, ", ".join(map(" ".join, columns.items())))
+    totals = aggregate(
+        partial,
+        ["restart", "cluster"],
+        n="sum(n)",
+        error="sum(error)",
+        sums=f"array({', '.join(f'sum(sums[{i}])' for i in range(len(summed)))})",
+        draw="min(struct(wait, point))",
     )
+    clusters = defaultdict(list)
+    for row in sorted(totals.collect()):
+        clusters[row.restart].append(row)
+    return clusters
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:
@@ -71,33 +117,14 @@ def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:
     return f"array({', '.join(gaps)})"
 
 
-def _assign(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> DataFrame:
-    measured = derive(points, _gaps=_squared_distances(coordinates, centres))
-    return derive(measured, _cluster="int(array_position(_gaps, array_min(_gaps)) - 1)")
-
-
-def _farthest(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> list | None:
-    """The point farthest from every centre, to start a missing cluster; None if all lie on one."""
-    point = f"array({', '.join(coordinates)})"
-    strays = _assign(points, coordinates, centres).where("array_min(_gaps) > 1e-18")
-    return strays.selectExpr(f"max_by({point}, struct(array_min(_gaps), {point}))").first()[0]
-
-
-def _seed_centres(pool: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the pool."""
-    runs = []
-    for _ in range(SEED_RESTARTS):
-        centres = pool[[generator.integers(len(pool))]]
-        gaps = ((pool - centres[0]) ** 2).sum(axis=1)
-        while len(centres) < k and gaps.any():
-            centres = np.vstack([centres, generator.choice(pool, p=gaps / gaps.sum())])
-            gaps = np.minimum(gaps, ((pool - centres[-1]) ** 2).sum(axis=1))
-        error = np.inf
-        for _ in range(MAX_PASSES):
-            nearest = ((centres**2).sum(axis=1) - 2 * pool @ centres.T).argmin(axis=1)
-            previous, error = error, ((pool - centres[nearest]) ** 2).sum()
-            if error >= previous * (1 - 1e-4):
-                break
-            centres = np.array([pool[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-        runs.append((error, centres))
-    return min(runs, key=lambda run: run[0])[1]
+def _assign(
+    points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, means: np.ndarray
+) -> DataFrame:
+    """Put each point with its nearest centre. The last column of ``means`` orders the clusters."""
+    slot = "array_position(_gaps, array_min(_gaps)) - 1"
+    numbers = np.argsort(np.argsort(means[:, -1])).tolist()
+    return derive(points, _gaps=_squared_distances(coordinates, centres)).selectExpr(
+        *points.columns,
+        f"array({literals(numbers)})[{slot}] AS cluster_no",
+        f"sqrt({_squared_distances(coordinates, means[:, :-1])}[{slot}]) AS distance",
+    )

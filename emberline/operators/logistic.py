@@ -36,6 +36,7 @@ _FIT_TYPES = {
     "intercept": pa.float64(),
     "terms": pa.map_(pa.string(), _TERM),
     "auc": pa.float64(),
+    "reason": pa.string(),
 }
 
 
@@ -96,10 +97,11 @@ def fit_requested(
     """Fit every model that the SQL array ``requests`` asks for, on any row of a key.
 
     Returns one row per request and target: the asking row's ``keep`` columns, the model, and the
-    ``auc`` on the test rows. Where train or test rows lack a class, all of these are null. A key's
-    rows reach Python once however many models it needs, and must fit one task.
+    ``auc`` on the test rows. Where train or test rows lack a class, or the fit does not converge,
+    these are null and a ``reason`` says why. A key's rows reach Python once however many models it
+    needs, and must fit one task.
     """
-    adds = f"variant string, fold int, {MODEL_COLUMNS}, auc double"
+    adds = f"variant string, fold int, {MODEL_COLUMNS}, auc double, reason string"
     if with_predictions:
         time_type = dict(rows.dtypes)[line.time]
         adds += f", predictions array<struct<{line.time}: {time_type}, label: double, "
@@ -139,6 +141,7 @@ class _Fit:
     intercept: float | None = None
     terms: list[tuple] | None = None
     auc: float | None = None
+    reason: str | None = "no_training_rows"
     test_rows: Sequence[int] = ()
     labels: Sequence[float] = ()
     chances: Sequence[float] = ()
@@ -181,8 +184,7 @@ def _fit_targets(
         return fits
 
     x = np.stack([columns[name][train] for name in names])
-    mean, scale = x.mean(axis=1, keepdims=True), x.std(axis=1, keepdims=True)
-    scale[scale < MIN_SCALE] = 1.0
+    mean, scale = standard_units(x)
     design = np.vstack([np.ones(len(train)), (x - mean) / scale])
     unseen = (np.stack([columns[name][test] for name in names]) - mean) / scale
 
@@ -190,18 +192,22 @@ def _fit_targets(
         labels = columns[fit.target]
         has_one_class = any(np.ptp(labels[part]) == 0 for part in (train, test) if len(part))
         if has_one_class or not np.isfinite(design).all():
+            fit.reason = "one_class" if has_one_class else "overflow"
             continue
         # The previous, shorter fit of the same model is a close first guess.
         model = (request.variant, fit.target, *names)
         solution = solve_logistic(design, labels[train], request.c, last_solutions.get(model))
-        last_solutions[model] = solution
+        if solution is None:
+            fit.reason = "not_converged"
+            continue
+        fit.reason, last_solutions[model] = None, solution
         fit.intercept, weights = solution[0], solution[1:]
         fit.terms = list(zip(names, zip(mean[:, 0], scale[:, 0], weights)))
         if len(test):
             fit.test_rows, fit.labels = test, labels[test]
             # Summed feature by feature, so that equal rows tie exactly.
             fit.chances = _sigmoid(fit.intercept + (weights[:, None] * unseen).sum(axis=0))
-            fit.auc = weighted_auc(fit.chances, fit.labels, np.ones(len(test)))
+            fit.auc = auc_of(fit.chances, fit.labels)
     return fits
 
 
@@ -218,14 +224,25 @@ def _prediction_lists(fits: list[_Fit], times: pa.Array, time: str) -> pa.Array:
     )
 
 
+def standard_units(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and scale of each row of ``x``, as columns; the scale of a constant row is 1."""
+    # Measured from the first value, a constant feature has no rounding error to mistake for spread.
+    shifted = x - x[:, :1]
+    scale = shifted.std(axis=1, keepdims=True)
+    return x[:, :1] + shifted.mean(axis=1, keepdims=True), np.where(scale < MIN_SCALE, 1.0, scale)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
 def solve_logistic(
     design: np.ndarray, labels: np.ndarray, c: float, start: np.ndarray | None = None
-) -> np.ndarray:
-    """Newton's method on a design with one row per term, the unpenalised row of ones first."""
+) -> np.ndarray | None:
+    """Newton's method on a design with one row per term, the unpenalised row of ones first.
+
+    Gives None if ``MAX_NEWTON_STEPS`` do not reach the optimum.
+    """
     penalty = np.r_[0.0, np.full(len(design) - 1, 1 / c)]
     weights = np.zeros(len(design)) if start is None else start
 
@@ -243,19 +260,12 @@ def solve_logistic(
             step /= 2
         weights = weights - step
         if np.abs(step).max() < 1e-6:
-            break
-    return weights
-
-
-def weighted_auc(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The AUC under each row of ``weights``, ties counting one half; NaN without both classes."""
-    positive, negative = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    negative = negative[np.argsort(scores[negative])]
-    beaten = np.insert(np.cumsum(weights[..., negative], axis=-1), 0, 0, axis=-1)
-    below, up_to = (
-        beaten[..., np.searchsorted(scores[negative], scores[positive], side)]
-        for side in ("left", "right")
-    )
-    wins = (weights[..., positive] * (below + up_to)).sum(axis=-1) / 2
-    with np.errstate(invalid="ignore"):
-        return wins / (weights[..., positive].sum(axis=-1) * beaten[..., -1])
+            return weights
+    return None
+
+
+def auc_of(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The area under the ROC curve for labels of both classes, ties counting one half."""
+    positive, negative = scores[labels == 1], np.sort(scores[labels == 0])
+    wins = sum(np.searchsorted(negative, positive, side).sum() for side in ("left", "right")) / 2
+    return wins / (len(positive) * len(negative))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from emberline.functions.text import literal
 from emberline.operators.logistic import MODEL_COLUMNS, usable_scale
 from emberline.operators.relational import small_table
-from emberline.runtime import run_together
+from emberline.runtime import NotConverged, run_together
+
+MAX_ITERATIONS = 1000
 
 
 def fit_pooled_logistic(
@@ -21,7 +23,8 @@ def fit_pooled_logistic(
 ) -> DataFrame:
     """One logistic model per target that takes both values, fitted by MLlib on complete rows.
 
-    ``rows`` is read several times, so it should be stored or cheap to compute.
+    ``rows`` is read several times, so it should be stored or cheap to compute. Raises
+    ``NotConverged`` after ``MAX_ITERATIONS``.
     """
     spark = rows.sparkSession
     samples = rows.select(*features, *targets).dropna()
@@ -42,8 +45,10 @@ def fit_pooled_logistic(
             regParam=1 / (c * stats.n),
             standardization=False,
             tol=1e-14,
-            maxIter=1000,
+            maxIter=MAX_ITERATIONS,
         ).fit(samples.select(target, vector.alias("features")))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise NotConverged(f"The {target} model still moves after {MAX_ITERATIONS} iterations.")
         terms = [
             (name, (mean, scale, float(weight)))
             for (name, mean, scale), weight in zip(scaling, model.coefficients.toArray())

@@ -9,10 +9,10 @@ from emberline.functions.arithmetic import all_present
 from emberline.functions.dates import month_end
 from emberline.functions.text import chosen, literal, literals
 from emberline.functions.windows import Timeline
-from emberline.operators.bootstrap import bootstrap_mean_auc
 from emberline.operators.logistic import fit_request, fit_requested, probability
 from emberline.operators.numbering import roc_auc
 from emberline.operators.panels import pick_by_history
+from emberline.operators.permutation import BarrierModel, aucs_by_luck
 from emberline.operators.relational import aggregate, derive, fan_out, small_table, union_all
 from emberline.plans.features import (
     BASE_FEATURES,
@@ -22,8 +22,10 @@ from emberline.plans.features import (
     TARGETS,
     TacticalSpec,
     candidate_features,
+    tactical_features,
 )
 from emberline.plans.tactical import both_chances, final_fit, fit_markets, fold_fits
+from emberline.runtime import materialize
 from emberline.series import CREDIT_SERIES, PANEL
 
 MODEL = ("market_id", "target")
@@ -159,48 +161,52 @@ def calibration(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
 
 
 def auc_intervals(
-    features: DataFrame,
+    daily: DataFrame,
     confidence: float = 0.95,
-    n_replicates: int = 400,
+    n_shuffles: int = 79,
     seed: int = 0,
     spec: TacticalSpec = TACTICAL,
 ) -> DataFrame:
-    """A block-bootstrap interval around each walk-forward AUC that exists, and what it shows.
-
-    Neighbouring labels share most of their horizon, so days are redrawn in blocks of that length;
-    ``n_blocks`` says how many such blocks the test days make up. ``verdict`` is 'skill' if the
-    interval lies above 0.5, 'inverted' if below and 'inconclusive' if it holds 0.5. Fewer than two
-    blocks cannot vary, and give 'too_short' with no interval.
+    """An interval around each walk-forward AUC that exists, and whether luck can explain it.
+
+    The whole validation is repeated on shuffled price moves. Those AUCs centre on ``luck_auc``,
+    which lies above 0.5 because momentum and labels share one path, and their spread gives
+    ``std_error`` and the interval. ``verdict`` is 'skill' if the interval lies above ``luck_auc``,
+    'inverted' if below and else 'inconclusive'; ``p_value`` is the share of shuffles, the true
+    order included, that do at least as well. Test days that make up fewer than two horizons
+    (``n_blocks``), or too few shuffles with a usable fold, give 'too_short' and no interval.
     """
-    block = spec.barrier.horizon
-    fits = fit_markets(features, [fold_fits(spec)], with_predictions=True)
-    tested = fits.where("auc IS NOT NULL")
-    resampled = bootstrap_mean_auc(
-        tested.selectExpr(*MODEL, "fold", "auc", "size(predictions) AS n_days", "predictions"),
-        Timeline(MODEL, "fold"),
-        block,
-        n_replicates,
-        seed,
-    )
-    draws = aggregate(
-        resampled.selectExpr("*", "posexplode(replicates) AS (draw, drawn_auc)"),
-        [*MODEL, "draw"],
-        n_folds="int(count(*))",
-        n_blocks=f"sum(n_days) / {block}",
-        mean_auc="avg(auc)",
-        drawn_auc="avg(drawn_auc)",
-    )
-    tail = (1 - confidence) / 2
-    intervals = aggregate(
-        derive(draws, drawn_auc="CASE WHEN n_blocks >= 2 THEN drawn_auc END"),
-        MODEL,
-        **{name: f"max({name})" for name in ("n_folds", "n_blocks", "mean_auc")},
-        std_error="stddev_samp(drawn_auc)",
-        ci_low=f"percentile(drawn_auc, {literal(tail)})",
-        ci_high=f"percentile(drawn_auc, {literal(1 - tail)})",
+    features = materialize(tactical_features(daily, spec, keep=["sp500"]))
+    others = [name for name in FEATURES if name != "sp_3m_mom"]
+    model = BarrierModel("sp500", others, IS_TRAINING, spec.barrier, spec.c, spec.n_folds)
+    sizes = aggregate(features, PANEL.keys, size=f"count_if({IS_TRAINING}) DIV {spec.n_folds + 1}")
+    measured = walk_forward_auc(features, spec).where("n_folds > 0").join(sizes, "market_id")
+    measured = materialize(derive(measured, n_blocks=f"n_folds * size / {spec.barrier.horizon}"))
+    testable = features.join(measured.where("n_blocks >= 2"), "market_id", "left_semi")
+    lucky = aucs_by_luck(testable, PANEL, model, n_shuffles, seed)
+
+    # Among n shuffles, the true AUC beats the r-th best by luck with a chance of r / (n + 1).
+    rank = f"int((size(lucky_aucs) + 1) * {literal((1 - confidence) / 2)} + 1e-9)"
+    ranked = derive(measured.join(lucky, list(MODEL), "left"), rank=f"nullif({rank}, 0)")
+    usable = derive(ranked, lucky="if(n_blocks >= 2 AND rank > 0, lucky_aucs, NULL)")
+    centred = derive(usable, luck_auc="lucky[size(lucky) DIV 2]")
+    squares = "aggregate(lucky, 0D, (total, auc) -> total + pow(auc - luck_auc, 2))"
+    low = "mean_auc - (element_at(lucky, -rank) - luck_auc)"
+    high = "mean_auc + (luck_auc - element_at(lucky, rank))"
+    intervals = centred.selectExpr(
+        *MODEL,
+        "n_folds",
+        "n_blocks",
+        "mean_auc",
+        "luck_auc",
+        f"sqrt({squares} / size(lucky)) AS std_error",
+        f"if({low} < 0, 0, {low}) AS ci_low",
+        f"if({high} > 1, 1, {high}) AS ci_high",
+        "(size(filter(lucky, auc -> auc >= mean_auc)) + 1) / (size(lucky) + 1) AS p_value",
     )
-    verdict = """CASE WHEN ci_low IS NULL THEN 'too_short' WHEN ci_low > 0.5 THEN 'skill'
-        WHEN ci_high < 0.5 THEN 'inverted' ELSE 'inconclusive' END"""
+    verdict = """CASE WHEN luck_auc IS NULL THEN 'too_short'
+        WHEN ci_low > luck_auc + 1e-12 THEN 'skill' WHEN ci_high < luck_auc - 1e-12 THEN 'inverted'
+        ELSE 'inconclusive' END"""
     return derive(intervals, verdict=verdict)
 
 

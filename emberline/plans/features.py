@@ -68,10 +68,11 @@ def priced_days(daily: DataFrame) -> DataFrame:
 
 
 def candidate_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
-    """Base features and labels, with the level and ``<series>_chg`` of every credit series."""
+    """Price, base features and labels, with the level and ``<series>_chg`` of every credit series."""
     n, threshold = spec.barrier.horizon, spec.barrier.threshold
     return forward_extremes(priced_days(daily), PANEL, "sp500", [n]).selectExpr(
         *PANEL.columns,
+        "sp500",
         "vix",
         f"{PANEL.growth('sp500', n)} AS sp_3m_mom",
         f"{PANEL.diff('us_2y_yield', n)} AS dgs2_3m_chg",
@@ -85,7 +86,7 @@ def candidate_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataF
     )
 
 
-def with_chosen_credit(candidates: DataFrame) -> DataFrame:
+def with_chosen_credit(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The final features of candidate rows whose ``credit_series`` is already named."""
     return candidates.selectExpr(
         *PANEL.columns,
@@ -94,13 +95,19 @@ def with_chosen_credit(candidates: DataFrame) -> DataFrame:
         f"{chosen('credit_series', {s: f'{s}_chg' for s in CREDIT_SERIES})} AS credit_3m_chg",
         "credit_series",
         *TARGETS,
+        *keep,
     )
 
 
-def tactical_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
-    """Features and labels, with the first credit series whose history is long enough, if any."""
+def tactical_features(
+    daily: DataFrame, spec: TacticalSpec = TACTICAL, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Features and labels, with the first credit series whose history is long enough, if any.
+
+    ``keep`` names further columns of ``candidate_features``.
+    """
     choice = pick_by_history(PANEL, CREDIT_SERIES, spec.min_credit_years)
-    return with_chosen_credit(derive(candidate_features(daily, spec), credit_series=choice))
+    return with_chosen_credit(derive(candidate_features(daily, spec), credit_series=choice), keep)
 
 
 def credit_choices(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:

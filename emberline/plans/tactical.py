@@ -84,16 +84,15 @@ def fit_markets(
 
 
 def market_models(features: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
-    """One row per market and target; ``terms`` is null where the training rows lack a class."""
+    """One row per market and target; where ``terms`` is null, a ``reason`` says why."""
     return fit_markets(features, [final_fit(spec)]).select(
-        "market_id", "credit_series", "target", "n_samples", "intercept", "terms"
+        "market_id", "credit_series", "target", "n_samples", "intercept", "terms", "reason"
     )
 
 
 def unfitted(models: DataFrame) -> DataFrame:
     """The rows of ``market_models`` that hold no model, with the reason."""
-    reason = "if(n_samples = 0, 'no_training_rows', 'one_class') AS reason"
-    return models.where("terms IS NULL").selectExpr("market_id", "target", "n_samples", reason)
+    return models.where("terms IS NULL").select("market_id", "target", "n_samples", "reason")
 
 
 def model_terms(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

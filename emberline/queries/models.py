@@ -105,8 +105,8 @@ def purged_walk_forward_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% block-bootstrap interval around each walk-forward AUC, to tell skill from luck."""
-    return evaluation.auc_intervals(tactical_features(spark, data_dir))
+    """A 95% interval around each walk-forward AUC, held against refits on shuffled prices."""
+    return evaluation.auc_intervals(_daily(spark, data_dir))
 
 
 def regularization_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
 }
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit reached its limit of steps without meeting its tolerance."""
+
+
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the package's defaults."""
     merged = {**SESSION_DEFAULTS, **(settings or {})}

@@ -116,9 +116,12 @@ def auc_confidence_intervals(actual, archive):
     shared = ["market_id", "target", "n_folds", "mean_auc"]
     assert_same_rows(actual.select(shared), models.walk_forward_auc(archive).dropna()[shared], 1e-6)
     rows = as_frame(actual)
-    assert ((rows.verdict == "too_short") == (rows.n_blocks < 2)).all()
+    assert (rows.verdict[rows.n_blocks < 2] == "too_short").all()
+    assert ((rows.verdict == "too_short") == rows.ci_low.isna()).all()
+    assert rows.ci_low.notna().any() or (rows.n_blocks < 2).all()
     rows = rows[rows.verdict != "too_short"]
     assert ((0 <= rows.ci_low) & (rows.ci_low <= rows.ci_high) & (rows.ci_high <= 1)).all()
-    assert ((rows.verdict == "skill") == (rows.ci_low > 0.5)).all()
-    assert ((rows.verdict == "inverted") == (rows.ci_high < 0.5)).all()
+    assert ((rows.verdict == "skill") == (rows.ci_low > rows.luck_auc + 1e-12)).all()
+    assert ((rows.verdict == "inverted") == (rows.ci_high < rows.luck_auc - 1e-12)).all()
+    assert ((rows.verdict == "skill") == (rows.p_value <= 0.025)).all()
     assert rows.mean_auc.between(rows.ci_low - 1e-9, rows.ci_high + 1e-9).all()
