@@ -1,22 +1,54 @@
 """Nearest neighbours in a few dimensions, among the points that are old enough for each query.
 
-Points are keyed by the cell of a grid, and each query is joined only with the cells within one
-cell width of it. A query that finds ``k`` points inside that radius has its true neighbours. The
-others try again on a coarser grid, so the work follows the local density, not the table's size.
+Space is covered by nested grids, each twice as fine as the one before. A table of cells tells each
+query the finest of its own cells that has ``k`` points old enough. The k-th nearest of those gives
+a radius that surely holds the true neighbours, and one join on the cells within that radius finds
+them. The work follows the local density, not the table's size, and crowded cells are salted.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import squared_distance
 from emberline.functions.text import literal
-from emberline.operators.relational import aggregate, derive, top_rows, union_all
-from emberline.runtime import broadcast_if_small, materialize
+from emberline.operators.relational import aggregate, derive, top_rows
+from emberline.runtime import materialize, materialize_lookup
 
-MAX_CELL_POINTS = 2048
-LAST_QUERIES = 32
+POINTS_PER_SALT = 2048
+
+# Levels beyond the one that suits evenly spread points, for regions that are far denser.
+_SPARE_LEVELS = 4
+# Widens each radius, in cells, by more than rounding can shrink it.
+_SLACK = 1e-6
+
+
+@dataclass(frozen=True)
+class _Grids:
+    """The grid of ``_level`` cuts the cube around all points into 2^level cells along each axis."""
+
+    corner: dict[str, float]
+    side: float
+    n_levels: int
+
+    @property
+    def levels(self) -> str:
+        return f"explode(sequence(1, {self.n_levels}))"
+
+    def in_cells(self, length: str) -> str:
+        return f"(({length}) / {literal(self.side)} * pow(2, _level))"
+
+    def position(self, axis: str, prefix: str = "") -> str:
+        return self.in_cells(f"{prefix}{axis} - {literal(self.corner[axis])}")
+
+    def index(self, position: str) -> str:
+        """The cell along one axis; the nearest one for a position outside the cube."""
+        return f"floor(least(greatest({position}, 0), pow(2, _level) - 1))"
+
+    def cell(self, prefix: str = "") -> str:
+        return _cell_key([self.index(self.position(axis, prefix)) for axis in self.corner])
 
 
 def nearest_earlier(
@@ -35,77 +67,61 @@ def nearest_earlier(
     """
     # Equal points beyond the k-th can never be chosen, and equal queries need one search.
     points = materialize(top_rows(points, [*coordinates, time], [owner], k).drop("place"))
-    queries = derive(queries, _query=f"struct({', '.join([*coordinates, cutoff])})")
-    waiting = materialize(queries.select("_query").distinct())
-
-    width = _first_width(points, coordinates, k)
-    found = []
-    while True:
-        n_waiting, latest, reach = waiting.selectExpr(
-            "count(*)",
-            f"max(_query.{cutoff})",
-            f"max({_size([f'_query.{name}' for name in coordinates])})",
-        ).first()
-        if found and not n_waiting:
-            break
-        # A handful of queries costs less in one scan of all points than in further grids.
-        is_last = n_waiting <= LAST_QUERIES or width > 2 * reach
-        width = math.inf if is_last else width
-        eligible = points.where(points[time] <= latest)
-        pairs = _pairs_within(waiting, n_waiting, eligible, coordinates, width)
-        nearest = top_rows(
-            pairs.where(f"{time} <= _query.{cutoff}").select("_query", owner, time, "distance"),
-            ["_query"],
-            ["distance", owner, time],
-            k,
-        )
-        if is_last:
-            found.append(nearest)
-            break
-        counted = derive(nearest, _n="count(*) OVER (PARTITION BY _query)")
-        found.append(materialize(counted.where(f"_n = {k}").drop("_n")))
-        waiting = materialize(waiting.join(found[-1].where("place = 1"), "_query", "left_anti"))
-        width *= 2
-    return queries.join(union_all(found), "_query").drop("_query")
-
-
-def _size(coordinates: Sequence[str]) -> str:
-    return " + ".join(f"abs({name})" for name in coordinates)
-
-
-def _cells(coordinates: Sequence[str], width: float) -> dict[str, str]:
-    return {f"_cell_{name}": f"floor({name} / {literal(width)})" for name in coordinates}
-
-
-def _first_width(points: DataFrame, coordinates: Sequence[str], k: int) -> float:
-    """A radius with about ``k`` points around most queries, halved while a cell is crowded."""
-    n_points, *spreads = points.selectExpr(
-        "count(*)", *(f"coalesce(stddev_pop({name}), 0D)" for name in coordinates)
-    ).first()
-    typical_spread = sum(spreads) / len(spreads) or 1.0
-    width = 3.5 * typical_spread * (k / max(n_points, 1)) ** (1 / len(coordinates))
-    distinct = f"approx_count_distinct(xxhash64({', '.join(coordinates)}), 0.2)"
-    while n_points > MAX_CELL_POINTS and width > 1e-9 * typical_spread:
-        cells = _cells(coordinates, width)
-        sizes = aggregate(derive(points, **cells), list(cells), _n=distinct)
-        if sizes.where(f"_n > {MAX_CELL_POINTS}").isEmpty():
-            break
-        width /= 2
-    return width
-
-
-def _pairs_within(
-    waiting: DataFrame, n_waiting: int, points: DataFrame, coordinates: Sequence[str], width: float
-) -> DataFrame:
-    """Each query with the points at most ``width`` away, and their ``distance``."""
-    probes = derive(waiting, _gap="0D")
-    for name in coordinates:
-        at, cell = f"(_query.{name} / {literal(width)})", f"_cell_{name}"
-        probes = derive(probes, **{cell: f"explode(sequence(floor({at}) - 1, floor({at}) + 1))"})
-        to_cell = f"greatest({cell} - {at}, {at} - {cell} - 1, 0)"
-        probes = derive(probes, _gap=f"_gap + pow({to_cell}, 2)").where("_gap <= 1")
-    cells = _cells(coordinates, width)
-    probes = broadcast_if_small(probes.drop("_gap"), n_waiting * 3 ** len(coordinates))
-    squared = squared_distance(coordinates, [f"_query.{name}" for name in coordinates])
-    pairs = derive(derive(points, **cells).join(probes, list(cells)), distance=f"sqrt({squared})")
-    return pairs.where(f"distance <= {literal(width)}")
+    queries = materialize(derive(queries, _query=f"struct({', '.join([*coordinates, cutoff])})"))
+    asked = queries.select("_query").distinct()
+
+    grids = _grids_around(points, coordinates, k)
+    placed = derive(derive(points, _level=grids.levels), _cell=grids.cell()).drop("_level")
+    oldest = top_rows(placed.select("_cell", time), ["_cell"], [time], k)
+    filled = oldest.where(f"place = {k}").selectExpr("_cell", f"{time} AS _filled_at")
+    sizes = aggregate(placed, ["_cell"], _n_salts=f"ceil(count(*) / {POINTS_PER_SALT})")
+    cells = materialize(sizes.join(filled, "_cell", "left"))
+
+    def nearest_in(probes: DataFrame) -> DataFrame:
+        """The ``k`` nearest eligible points in the cells that each ``_query`` probes."""
+        probes = materialize(probes.join(cells.drop("_filled_at"), "_cell"))
+        demand = aggregate(probes, ["_cell", "_n_salts"], _latest=f"max(_query.{cutoff})")
+        wanted = placed.join(materialize_lookup(demand), "_cell").where(f"{time} <= _latest")
+        wanted = derive(wanted, _salt=f"pmod(xxhash64({owner}, {time}), _n_salts)")
+        salted = probes.selectExpr("_query", "_cell", "explode(sequence(0, _n_salts - 1)) AS _salt")
+        pairs = wanted.join(salted, ["_cell", "_salt"]).where(f"{time} <= _query.{cutoff}")
+        squared = squared_distance(coordinates, [f"_query.{name}" for name in coordinates])
+        measured = pairs.selectExpr("_query", owner, time, f"sqrt({squared}) AS distance")
+        return top_rows(measured, ["_query"], ["distance", owner, time], k)
+
+    own = derive(derive(asked, _level=grids.levels), _cell=grids.cell("_query."))
+    enough = own.join(cells, "_cell").where(f"_filled_at <= _query.{cutoff}")
+    finest = aggregate(enough, ["_query"], _cell="max_by(_cell, _level)")
+    radii = aggregate(nearest_in(finest), ["_query"], _radius="max(distance)")
+    # A query without such a cell looks in every cell of the coarsest grid.
+    bounded = derive(
+        asked.join(radii, "_query", "left"), _radius=f"coalesce(_radius, {literal(math.inf)})"
+    )
+    return queries.join(nearest_in(_cells_within(bounded, grids)), "_query").drop("_query")
+
+
+def _cell_key(indexes: Sequence[str]) -> str:
+    return f"xxhash64(_level, {', '.join(indexes)})"
+
+
+def _grids_around(points: DataFrame, coordinates: Sequence[str], k: int) -> _Grids:
+    side = f"array_max(array({', '.join(f'double(max({c}) - min({c}))' for c in coordinates)}))"
+    lows = (f"coalesce(double(min({name})), 0D)" for name in coordinates)
+    n_points, side, *corner = points.selectExpr("count(*)", side, *lows).first()
+    n_levels = math.ceil(math.log2(max(n_points / k, 1)) / len(coordinates)) + _SPARE_LEVELS
+    return _Grids(dict(zip(coordinates, corner, strict=True)), side or 1.0, n_levels)
+
+
+def _cells_within(bounded: DataFrame, grids: _Grids) -> DataFrame:
+    """The cells that each query's ``_radius`` reaches, on the finest grid no narrower than it."""
+    fineness = f"log2({literal(grids.side)}) - log2(least(_radius, {literal(grids.side / 2)}))"
+    probes = derive(bounded, _level=f"int(greatest(least(floor({fineness}), {grids.n_levels}), 1))")
+    probes = derive(probes, _reach=f"{grids.in_cells('_radius')} + {literal(_SLACK)}", _gap="0D")
+    indexes = [f"_index_{axis}" for axis in grids.corner]
+    for axis, index in zip(grids.corner, indexes, strict=True):
+        at = grids.position(axis, "_query.")
+        span = f"sequence({grids.index(f'{at} - _reach')}, {grids.index(f'{at} + _reach')})"
+        to_cell = f"greatest({index} - {at}, {at} - {index} - 1, 0)"
+        probes = derive(probes, **{index: f"explode({span})"})
+        probes = derive(probes, _gap=f"_gap + pow({to_cell}, 2)").where("_gap <= pow(_reach, 2)")
+    return probes.selectExpr("_query", f"{_cell_key(indexes)} AS _cell")

@@ -1,5 +1,6 @@
 """Table operators on keys and columns that have nothing to do with markets."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 from emberline.functions.labels import Bands
 from emberline.functions.windows import Timeline
 from emberline.operators import panels
-from emberline.operators.bootstrap import bootstrap_mean_auc
 from emberline.operators.clustering import k_means
 from emberline.operators.components import connected_components
 from emberline.operators.correlation import correlated_groups
-from emberline.operators.logistic import solve_logistic, weighted_auc
+from emberline.operators.logistic import (
+    auc_of,
+    fit_request,
+    fit_requested,
+    solve_logistic,
+    standard_units,
+)
 from emberline.operators.neighbours import nearest_earlier
 from emberline.operators.numbering import aggregate_with_median, roc_auc
-from emberline.operators.pooled import fit_convex_weights
+from emberline.operators.pooled import fit_convex_weights, fit_pooled_logistic
 from emberline.operators.relational import small_table
 from emberline.operators.scoring import Pillar, ScoreSpec, composite_score
+from emberline.runtime import NotConverged
 from tests.brute_force.models import pairwise_auc
 from tests.support import assert_same_rows, rows_of
 
@@ -138,13 +145,59 @@ def test_neighbours_are_exact_in_dense_and_sparse_regions(spark):
     assert_same_rows(found.select(columns), expected[columns])
 
 
-def test_k_means_with_few_distinct_points(spark, monkeypatch):
-    monkeypatch.setattr("emberline.operators.clustering.SEED_POOL_ROWS", 5)
+def test_neighbours_of_outlying_and_early_queries_need_no_product(spark, monkeypatch, capsys):
+    monkeypatch.setattr("emberline.operators.neighbours.POINTS_PER_SALT", 20)
+    spots = np.random.default_rng(4).normal(0, 1, (900, 2))
+    points = pd.DataFrame(spots, columns=["a", "b"]).assign(owner=range(900), day=range(900))
+    asked = [(0, 1e6, -1e6, 899), (1, 0.0, 0.0, 3), (2, 9.0, 0.1, 40), (3, 0.0, 0.0, -1)]
+    queries = pd.DataFrame(asked, columns=["asker", "a", "b", "cutoff"])
+    pairs = queries.merge(points, how="cross").query("day <= cutoff")
+    pairs = pairs.eval("distance = sqrt((a_x - a_y) ** 2 + (b_x - b_y) ** 2)")
+    expected = pairs.sort_values("distance").groupby("asker").head(10)
+
+    tables = map(spark.createDataFrame, map(pa.table, (queries, points)))
+    found = nearest_earlier(*tables, ["a", "b"], "owner", "day", "cutoff", k=10)
+    assert_same_rows(found.select("asker", "owner"), expected[["asker", "owner"]])
+    found.explain()
+    assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_k_means_with_few_distinct_points(spark):
     points = spark.range(300).selectExpr("id", "double(greatest(id - 297, 0) * 10) AS x")
     clusters = k_means(points, ["id"], ["x"], k=5, number_by="x").drop("id").distinct()
     assert rows_of(clusters) == [(0, 0, 0), (10, 1, 0), (20, 2, 0)]
 
 
+def test_k_means_finds_a_tiny_distant_cluster_among_many_points(spark):
+    groups = np.r_[np.arange(120_000) % 4, 4, 4]
+    centres = np.array([[0, 0], [30, 0], [60, 30], [90, 30], [5000, 5000]])
+    frame = pd.DataFrame(centres[groups] + np.random.default_rng(5).normal(0, 3, (len(groups), 2)))
+    best = ((frame - frame.groupby(groups).transform("mean")) ** 2).sum().sum()
+    points = spark.createDataFrame(pa.table({"id": frame.index, "x": frame[0], "y": frame[1]}))
+    found = k_means(points, ["id"], ["x", "y"], k=5, number_by="x")
+    n_distant, error = found.selectExpr("count_if(cluster_no = 4)", "sum(pow(distance, 2))").first()
+    assert n_distant == 2 and error <= 1.05 * best
+
+
+def test_fits_that_reach_their_limit_of_steps_say_so(spark, monkeypatch):
+    monkeypatch.setattr("emberline.operators.clustering.MAX_PASSES", 2)
+    monkeypatch.setattr("emberline.operators.pooled.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("emberline.operators.logistic.MAX_NEWTON_STEPS", 1)
+    rows = spark.range(60).selectExpr("'a' sensor", "id day", "sin(id) x", "double(sin(id) > 0) y")
+    with pytest.raises(NotConverged):
+        k_means(rows, ["day"], ["x"], k=5, number_by="x")
+    with pytest.raises(NotConverged):
+        fit_pooled_logistic(rows, ["x"], ["y"], 0.5)
+    request = fit_request("array('x')", "60", 0.5)
+    asked = f"if(day = 0, array({request}), NULL)"
+    fits = fit_requested(rows, LINE, asked, ["x"], ["y"], ["sensor"])
+    assert rows_of(fits, "terms", "reason") == [(None, "not_converged")]
+
+
+def test_a_large_constant_feature_has_the_scale_one():
+    assert [x.item() for x in standard_units(np.full((1, 777), 31000.1))] == [31000.1, 1]
+
+
 def test_convex_weights_recover_a_mixture(spark):
     rows = spark.range(200).selectExpr("sin(id) a", "cos(id) b", "sin(3 * id) c", "1D flat")
     mixed = rows.selectExpr("*", "7 + 0.3 * a + 0.7 * b AS y")
@@ -153,24 +206,6 @@ def test_convex_weights_recover_a_mixture(spark):
     assert dict(rows_of(fitted, "part", "weight")) == pytest.approx(expected, abs=1e-7)
 
 
-def test_block_resampling_widens_with_overlapping_labels(spark):
-    generator = np.random.default_rng(3)
-    labels, chances = (np.repeat(x, 30) for x in (np.arange(20) % 2.0, generator.random(20)))
-    folds = small_table(
-        spark,
-        [("a", 0, list(zip(labels, chances)))],
-        "sensor string, day int, predictions array<struct<label: double, probability: double>>",
-    )
-
-    def replicates(block_rows):
-        return bootstrap_mean_auc(folds, LINE, block_rows, 500, seed=0).first().replicates
-
-    blocks = replicates(30)
-    assert len(blocks) == 500 and blocks == replicates(30)
-    assert np.mean(blocks) == pytest.approx(pairwise_auc(chances, labels), abs=0.03)
-    assert np.std(blocks) > 3 * np.std(replicates(1))
-
-
 @given(st.integers(0, 2**32), st.sampled_from([0.005, 0.5, 500]), st.sampled_from([0, 1, 30]))
 def test_the_solver_finds_the_optimum_from_any_start(seed, c, noise):
     generator = np.random.default_rng(seed)
@@ -182,4 +217,4 @@ def test_the_solver_finds_the_optimum_from_any_start(seed, c, noise):
 
 
 def test_tied_scores_count_one_half():
-    assert weighted_auc(np.array([0.1, 0.5, 0.5, 0.9]), np.array([0, 0, 1, 1]), np.ones(4)) == 0.875
+    assert auc_of(np.array([0.1, 0.5, 0.5, 0.9]), np.array([0, 0, 1, 1])) == 0.875
