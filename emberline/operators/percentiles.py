@@ -24,6 +24,8 @@ from emberline.runtime import broadcast_if_small, materialize
 
 MIN_PERIODS = 36
 
+_VALUES_PER_QUANTILE = 63
+
 
 def percentile_of(rank: str, n: str, min_periods: int) -> str:
     """The percentile of a mid-rank among ``n`` values; null during the warm-up."""
@@ -85,21 +87,23 @@ def expanding_percentile(
 ) -> DataFrame:
     """Add ``n_values`` and ``percentile`` to series of any length.
 
-    With a ``max_error`` in percentile points, long series are ranked against sketches of their
-    past, which saves sorting them by value. Short series are always ranked exactly.
+    With a ``max_error`` in percentile points, every series is ranked against summaries of its
+    past, which saves sorting a long one by value. Its result then depends on its own rows and on
+    ``max_error`` alone.
     """
     counted = series.with_running(SUM, n_values=f"int({value} IS NOT NULL)")
-    parts = [expanding_ranks(counted.short, series.line, {"_rank": value})]
-    if counted.long is not None:
-        long = materialize(counted.long.drop("_position", "_length"))
-        present = derive(
-            long.where(f"{value} IS NOT NULL"), _block=f"(n_values - 1) DIV {series.block_rows}"
-        )
-        if max_error > 0:
-            ranked = _sketched_ranks(present, series, value, max_error)
-        else:
+    if max_error > 0:
+        rows = materialize(counted.rows())
+        ranked = _sketched_ranks(rows.where(f"{value} IS NOT NULL"), series.line, value, max_error)
+        parts = [ranked, rows.where(f"{value} IS NULL")]
+    else:
+        parts = [expanding_ranks(counted.short, series.line, {"_rank": value})]
+        if counted.long is not None:
+            long = materialize(counted.long.drop("_position", "_length"))
+            block = f"(n_values - 1) DIV {series.block_rows}"
+            present = derive(long.where(f"{value} IS NOT NULL"), _block=block)
             ranked = _gridded_ranks(present, series, value)
-        parts += [ranked.select(*parts[0].columns), long.where(f"{value} IS NULL")]
+            parts += [ranked.select(*parts[0].columns), long.where(f"{value} IS NULL")]
     percentile = percentile_of("_rank", "n_values", min_periods)
     return derive(union_all(parts), percentile=percentile).drop("_rank")
 
@@ -157,37 +161,35 @@ def _ties_in_lower_buckets(
     )
 
 
-def _sketched_ranks(
-    rows: DataFrame, series: SplitSeries, value: str, max_error: float
-) -> DataFrame:
+def _sketched_ranks(rows: DataFrame, line: Timeline, value: str, max_error: float) -> DataFrame:
     """Mid-ranks that are exact within a block and read from quantiles for the blocks before it.
 
-    Quantiles are taken twice, per block and over earlier blocks. Each time ``q`` of them misplace
-    a value by at most ``1 / 2q`` and the sketch by ``1 / 10q``, which sums to under ``max_error``.
+    Quantiles are taken twice: exactly per block, and over earlier blocks by a sketch that is fed
+    in a fixed order. Each time ``q`` of them misplace a value by at most ``1 / 2q``, and the sketch
+    by ``1 / 10q``, which sums to under ``max_error``.
     """
-    keys, time, size = series.line.keys, series.line.time, series.block_rows
-    q = int(np.ceil(150 / max_error))
-    shares = f"array({literals((np.arange(q) + 0.5) / q)})"
-    quantiles = f"percentile_approx({value}, {shares}, {10 * q})"
-    points = aggregate(rows, [*keys, "_block"], _points=quantiles).selectExpr(
-        *keys, "_block", f"posexplode(_points) AS (_point, {value})"
-    )
-    earlier_blocks = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY _block "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    keys, q = line.keys, int(np.ceil(150 / max_error))
+    size = q * _VALUES_PER_QUANTILE
+    blocks = derive(rows, _block=f"(n_values - 1) DIV {size}")
+    full = aggregate(blocks, [*keys, "_block"], _sorted=f"sort_array(collect_list({value}))")
+    middles = f"filter(_sorted, (x, i) -> i % {_VALUES_PER_QUANTILE} = {_VALUES_PER_QUANTILE // 2})"
+    points = full.where(f"size(_sorted) = {size}").selectExpr(
+        *keys, "_block + 1 AS _block", f"posexplode({middles}) AS (_point, {value})"
     )
-    pasts = derive(points, _past=f"{quantiles} OVER ({earlier_blocks})").where("_point = 0")
+    shares = f"array({literals((np.arange(q) + 0.5) / q)})"
+    past = Timeline(keys, "_block, _point").so_far(f"percentile_approx({value}, {shares}, {10 * q})")
+    pasts = derive(points, _past=past).where(f"_point = {q - 1}")
 
     # Having no time, the quantiles of a block's past sort ahead of its rows. What they add to a
     # row's rank is then the number of them that lie below it.
     stand_ins = pasts.selectExpr(*keys, "_block", "explode(_past) AS _any_value")
     ranked = expanding_ranks(
-        union_all([derive(rows, _any_value=value), stand_ins]),
-        Timeline((*keys, "_block"), time),
+        union_all([derive(blocks, _any_value=value), stand_ins]),
+        Timeline((*keys, "_block"), line.time),
         {"_in_block": value, "_with_past": "_any_value"},
     )
-    rank = f"_in_block + (_with_past - _in_block) / {q} * _block * {size}"
-    return derive(ranked.where(f"{value} IS NOT NULL"), _rank=rank)
+    rank = f"_in_block + (_with_past - _in_block) * _block * {_VALUES_PER_QUANTILE} AS _rank"
+    return ranked.where("n_values IS NOT NULL").selectExpr(*rows.columns, rank)
 
 
 def latest_percentile(series: ByLength, value: str, min_periods: int = MIN_PERIODS) -> DataFrame:

@@ -151,11 +151,11 @@ def by_length(rows: DataFrame, line: Timeline, latest_by: Sequence[str] = ()) ->
     limit = int(rows.sparkSession.conf.get(MAX_SERIES_ROWS_SETTING, str(MAX_SERIES_ROWS)))
     share = min(1.0, 1000 / limit)
     estimate = f"bigint(count(*) / {literal(share)})"
-    sizes = aggregate(rows.sample(share, seed=0), keys, _n=estimate).where(f"_n > {limit}")
+    sizes = aggregate(rows.sample(share, seed=0), keys, _n=estimate)
+    sizes = materialize(sizes.where(f"_n > {limit}"))
     if sizes.isEmpty():
         return ByLength(line, _gather_series(rows, line, latest_by))
 
-    sizes = materialize(sizes)
     n_long, longest = sizes.selectExpr("count(*)", "coalesce(max(_n), 0)").first()
     long_keys = broadcast_if_small(sizes.select(*keys), n_long)
     short = _gather_series(rows.join(long_keys, keys, "left_anti"), line, latest_by)

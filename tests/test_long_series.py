@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from emberline.functions.windows import Timeline
 from emberline.operators.groups import _whole_groups
-from emberline.operators.percentiles import _rank_so_far
+from emberline.operators.percentiles import _rank_so_far, expanding_percentile
 from emberline.operators.splitting import by_length
 from emberline.plans import feed, vintages
 from emberline.queries import deliveries, indicators
@@ -74,6 +74,23 @@ def test_sketched_percentiles_stay_within_one_point(spark, archive, as_on_a_clus
     CHECKS["approx_expanding_percentile"](actual, archive)
 
 
+def test_sketched_percentiles_depend_on_a_series_own_rows_alone(spark, configure):
+    # With an error of 10 points, a block has 945 values. These drift, repeat and have gaps.
+    value = "if(id % 50 = 0, NULL, greatest(round(sin(id) + id / 4000, 2), 0.3D)) AS x"
+    rows = spark.range(9000).selectExpr("int(id < 6000) AS key", "id AS time", value)
+
+    def ranked(some, limit, max_error):
+        configure("spark.emberline.maxSeriesRows", limit)
+        series = by_length(some, Timeline(("key",), "time")).split()
+        own = expanding_percentile(series, "x", max_error=max_error).where("key = 1")
+        return own.toArrow().sort_by("time")["percentile"].to_numpy()
+
+    split, alone = ranked(rows, 2000, 10), ranked(rows.where("key = 1"), 100_000, 10)
+    exact = ranked(rows, 100_000, 0)
+    assert np.array_equal(split, alone, equal_nan=True)
+    assert 0 < np.nanmax(np.abs(split - exact)) <= 10
+
+
 def test_only_a_hot_series_is_split(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id AS time")
     series = by_length(rows, Timeline(("key",), "time")).split()
