@@ -1,9 +1,17 @@
 """Listings and marker files, through the same Hadoop file systems that Spark reads and writes."""
 
 import re
+import threading
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,6 +36,40 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that is never seen half-written."""
+    system, target = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"Another writer has created {path}.")
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files exist that are numbered from 0 without gaps; found without listing them."""
+    limit = 1
+    while exists(spark, path_of(limit - 1)):
+        limit *= 2
+    numbers = range(limit - 1)
+    return bisect_left(numbers, True, limit // 2, key=lambda n: not exists(spark, path_of(n)))
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List with one task per core. By default Spark starts one for every small folder."""
+    with _LISTING_LOCK:
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match ``pattern``."""
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

@@ -84,15 +84,23 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.selectExpr(*(c if c in keys else f"_winner.{c}" for c in rows.columns))
 
 
-def touched_by(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_estimate(keys: Sequence[str]) -> str:
+    """The aggregate that counts the distinct ``keys`` to within some ten percent."""
+    return f"approx_count_distinct(xxhash64({', '.join(keys)}), 0.1)"
+
+
+def touched_by(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], n_keys: int | None = None
+) -> DataFrame:
     """The stored rows that share their ``keys``, which may be expressions, with an arrived row.
 
-    Keys travel as 64-bit hashes, and a job counts them first. Up to a few million are broadcast,
-    so that the stored rows are filtered where they lie. More are shuffled, and adaptive execution
-    splits the partition of a hot key.
+    Keys travel as 64-bit hashes, and a job counts them unless ``n_keys`` is known. Up to a few
+    million are broadcast, so that the stored rows are filtered where they lie. More are shuffled,
+    and adaptive execution splits the partition of a hot key.
     """
     key = f"xxhash64({', '.join(keys)})"
-    (n_keys,) = arrived.selectExpr(f"approx_count_distinct({key}, 0.1)").first()
+    if n_keys is None:
+        (n_keys,) = arrived.selectExpr(key_estimate(keys)).first()
     touched = arrived.selectExpr(f"{key} AS _touched").distinct()
     touched = broadcast_if_small(touched, n_keys, BROADCAST_HASHES)
     return stored.join(touched, F.expr(f"{key} = _touched"), "left_semi")

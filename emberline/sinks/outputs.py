@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.series import MASTER_SERIES, PANEL, SIDE_SOURCES
+from emberline.sinks.merged import MergedTable
 from emberline.sinks.tables import StoredTable
 
 
@@ -51,10 +52,10 @@ def published(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{name}", CSV_OUTPUTS[name], format="csv")
 
 
-def quarantine(spark: SparkSession, folder: str, name: str) -> StoredTable:
+def quarantine(spark: SparkSession, folder: str, name: str) -> MergedTable:
     """The deliveries that the job ``name`` refused, each with its reason and raw content."""
     key = ("source_table", "delivery_id", "source_name")
-    return StoredTable(spark, f"{folder}/quarantine/{name}", REJECT_COLUMNS, key)
+    return MergedTable(spark, f"{folder}/quarantine/{name}", REJECT_COLUMNS, key)
 
 
 def write_series_csv(panel: DataFrame, folder: str, name: str) -> None:

@@ -1,56 +1,42 @@
-"""An output folder that is replaced or amended in whole steps, using only plain Spark writes.
+"""An output folder that is replaced in one step, using only plain Spark writes.
 
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
-new subfolder, ``v<version>-<attempt>-<full|delta>``, and counts once Spark has put ``_SUCCESS`` in
-it. A stopped write is therefore invisible, and nothing is ever deleted or renamed, which also
-suits object stores. A table has one writer at a time.
+new subfolder, ``v<version>-<attempt>-full``, and counts once Spark has put ``_SUCCESS`` in it. A
+stopped write is therefore invisible, and nothing is ever deleted or renamed, which also suits
+object stores. A table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import files
-from emberline.operators.relational import aggregate, derive, small_table, touched_by, union_all
+from emberline.operators.relational import small_table
 
 logger = logging.getLogger(__name__)
 
-MAX_DELTAS = 16
-
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "emptyValue": ""},
     "json": {"ignoreNullFields": "false"},
 }
-_MARKER = re.compile(r"(.*/v(\d+)-\d+-(full|delta))/_SUCCESS")
-
-
-class _Write(NamedTuple):
-    version: int
-    is_full: bool
-    folder: str
+_MARKER = re.compile(r"(.*/v(\d+)-\d+-full)/_SUCCESS")
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A versioned folder of files with the DDL ``columns``.
 
-    With a ``key``, a later write replaces all earlier rows that share a key with it. Without
-    one, later writes add rows. Writing a version again supersedes its earlier attempt, so a step
-    that reads ``before`` its own version and then writes it can be repeated safely.
+    Writing a version again supersedes its earlier attempt.
     """
 
     spark: SparkSession
     path: str
     columns: str
-    key: Sequence[str] = ()
     format: str = "parquet"
 
     @cached_property
@@ -60,96 +46,37 @@ class StoredTable:
 
     def next_version(self) -> int:
         """The version that a new write would get; 0 while the table does not exist."""
-        return max((write.version + 1 for write in self._finished()), default=0)
+        return int(last[2]) + 1 if (last := self._last_finished()) else 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.next_version() > 0
 
-    def live_folders(self, before: int | None = None) -> list[str]:
-        """The folders that hold the current rows: the last full write and the deltas after it."""
-        attempts = {w.version: w for w in self._finished() if before is None or w.version < before}
-        folders = []
-        for write in attempts.values():
-            folders = [write.folder] if write.is_full else [*folders, write.folder]
-        return folders
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held ``before`` a version was written."""
-        folders = self.live_folders(before)
+    def live_folders(self) -> list[str]:
+        """The folder that holds the current rows, if there is one."""
+        return [last[1]] if (last := self._last_finished()) else []
+
+    def read(self) -> DataFrame:
+        """The current rows; none while the table does not exist."""
+        folders = self.live_folders()
         if not folders:
             return small_table(self.spark, [], self.columns)
-        if len(folders) == 1 or not self.key:
-            return self._scan(folders, self.columns)
-
-        def versioned(some: list[str]) -> DataFrame:
-            version = "int(substring(substring_index(_metadata.file_path, '/', -2), 2, 8))"
-            return derive(self._scan(some, f"{self.columns}, _cleared boolean"), _version=version)
-
-        # Only the keys of the deltas are shuffled. While they are few, the rows stay in place.
-        last = aggregate(versioned(folders[1:]), self.key, _version="max(_version)").alias("last")
-        same_key = " AND ".join(f"stored.{name} = last.{name}" for name in self.key)
-        is_replaced = F.expr(f"{same_key} AND stored._version < last._version")
-        stored = versioned(folders).where("_cleared IS NULL").alias("stored")
-        return stored.join(last, is_replaced, "left_anti").drop("_cleared", "_version")
-
-    def read_touched(
-        self, arrived: DataFrame, keys: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """Like ``read``, for only the rows that share their ``keys`` with an arrived row."""
-        stored = self.read(before)
-        return touched_by(stored, arrived, keys) if self.live_folders(before) else stored
+        reader = self.spark.read.schema(self.columns).options(**FORMAT_OPTIONS[self.format])
+        return reader.load(folders, format=self.format)
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all rows."""
-        self._write(rows.to(self.schema), version, "full")
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key; merge into it instead.")
-        self._write(rows.to(self.schema), version, "delta")
-
-    def merge(
-        self, rows: DataFrame, version: int | None = None, cleared: DataFrame | None = None
-    ) -> None:
-        """Replace the stored rows of every key in ``rows`` or in ``cleared`` by ``rows``.
-
-        Only the change is written. Once many changes have piled up, they are folded together.
-        """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to merge by.")
-        n_folders = len(self.live_folders(version))
-        if not n_folders:
-            self.overwrite(rows, version)
-            return
-        delta = rows.to(self.schema)
-        if cleared is not None:
-            delta = union_all([delta, cleared.selectExpr(*self.key, "true AS _cleared")])
-        self._write(delta, version, "delta")
-        if n_folders >= MAX_DELTAS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current version as one folder, so that readers need no others."""
-        if self.exists():
-            self.overwrite(self.read(), self.next_version() - 1)
-
-    def _finished(self) -> list[_Write]:
-        found = map(_MARKER.fullmatch, files.glob(self.spark, self.path, "v*/_SUCCESS"))
-        return [_Write(int(m[2]), m[3] == "full", m[1]) for m in found if m]
-
-    def _scan(self, folders: list[str], columns: str) -> DataFrame:
-        reader = self.spark.read.schema(columns).options(**FORMAT_OPTIONS[self.format])
-        return reader.load(folders, format=self.format)
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         expected = self.next_version()
         version = expected if version is None else version
         if version < expected - 1:
             raise ValueError(f"{self.path} is at version {expected - 1}; cannot write {version}.")
         attempt = len(files.glob(self.spark, self.path, f"v{version:08d}-*"))
-        folder = f"{self.path}/v{version:08d}-{attempt:03d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**FORMAT_OPTIONS[self.format]).save(folder, format=self.format)
+        folder = f"{self.path}/v{version:08d}-{attempt:03d}-full"
+        writer = rows.to(self.schema).write.options(**FORMAT_OPTIONS[self.format])
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, format=self.format)
         logger.info("Wrote %s", folder)
+
+    def _last_finished(self) -> re.Match | None:
+        markers = reversed(files.glob(self.spark, self.path, "v*/_SUCCESS"))
+        return next(filter(None, map(_MARKER.fullmatch, markers)), None)

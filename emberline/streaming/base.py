@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.sinks.tables import StoredTable
+from emberline.sinks.merged import MergedTable
 from emberline.sources.archive import TABLES
 
 
@@ -55,6 +55,15 @@ class StreamJob(ABC):
         self.start(folder, files_per_batch).awaitTermination()
         return self.result()
 
-    def table(self, name: str, columns: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self,
+        name: str,
+        columns: str,
+        key: Sequence[str] = (),
+        spread_by: str | None = "market_id",
+        dated_by: str | None = None,
+        latest_by: Sequence[str] = (),
+    ) -> MergedTable:
         """One of this job's tables."""
-        return StoredTable(self.spark, f"{self.store}/{name}", columns, key)
+        path = f"{self.store}/{name}"
+        return MergedTable(self.spark, path, columns, key, spread_by, dated_by, latest_by)

@@ -33,13 +33,14 @@ class PayloadIngest(StreamJob):
             "market_id bigint, series_name string, obs_date date, obs_value double, "
             "payload_id bigint, fetched_at timestamp_ntz, item_idx int",
             self.KEY,
+            dated_by="obs_date",
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
         with cached(rejects.without_usable_content(judge_payloads(batch), "payload")) as judged:
             listed = ingest.listed_values(judged, self.catalog, self.first_date)
-            months = ["market_id", "series_name", month_end("obs_date")]
-            stored = self.values.read_touched(listed, months, before=version)
+            series = ["market_id", "series_name"]
+            stored = self.values.read_touched(listed, series, version, month_end("obs_date"))
             winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER)
             run_together(
                 self.spark,

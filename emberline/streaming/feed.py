@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.arithmetic import finite
 from emberline.functions.dates import day_of, month_end
-from emberline.functions.text import literal
 from emberline.functions.windows import decline_label, rally_label
 from emberline.operators.events import Barrier
 from emberline.operators.panels import forward_extremes
-from emberline.operators.relational import aggregate, derive, touched_by, union_all
+from emberline.operators.relational import aggregate, derive, union_all
 from emberline.plans import feed
 from emberline.runtime import materialize, run_together
 from emberline.series import FEED, PANEL
@@ -26,7 +25,7 @@ SERIES_KEY = "market_id bigint, series_id string"
 
 
 class ReadingStream(StreamJob):
-    """Logs the dated messages of the series ``codes``, or of all series, and refreshes from them.
+    """Keeps the latest message per instant of the series ``codes``, or of all, to refresh from.
 
     A revision to null brings an earlier value back, so results alone could not be corrected.
     """
@@ -36,7 +35,13 @@ class ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.log = self.table("messages", MESSAGE_COLUMNS)
+        self.log = self.table(
+            "messages",
+            MESSAGE_COLUMNS,
+            FEED.columns,
+            dated_by="observed_at",
+            latest_by=feed.REVISION_ORDER,
+        )
 
     @abstractmethod
     def refresh(self, arrived: DataFrame, version: int) -> None:
@@ -55,12 +60,7 @@ class ReadingStream(StreamJob):
         self, arrived: DataFrame, version: int, keys: Sequence[str], period: str
     ) -> DataFrame:
         """``arrived`` and the logged messages of the same ``keys`` and day or month ``period``."""
-        if version == 0:
-            return arrived
-        # Log files follow arrival order, so this bound lets the scan skip nearly all of them.
-        (first,) = arrived.selectExpr(f"trunc({day_of('min(observed_at)')}, 'month')").first()
-        recent = self.log.read(before=version).where(f"observed_at >= {literal(first)}")
-        return arrived.unionByName(touched_by(recent, arrived, [*keys, period]))
+        return arrived.unionByName(self.log.read_touched(arrived, keys, version, period))
 
 
 class MonthEndPanel(ReadingStream):
@@ -68,12 +68,13 @@ class MonthEndPanel(ReadingStream):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.undated = self.table("quarantine/undated", MESSAGE_COLUMNS, ["obs_id"])
+        self.undated = self.table("quarantine/undated", MESSAGE_COLUMNS, ["obs_id"], None)
         self.months = self.table(
             "month_ends",
             f"{SERIES_KEY}, month_end date, n_readings bigint, closing_value double, "
             "closing_at timestamp_ntz",
             [*FEED.keys, "month_end"],
+            dated_by="month_end",
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -105,6 +106,7 @@ class CurveSpread(ReadingStream):
             f"{PANEL_KEY}, us_10y_yield double, us_2y_yield double, curve_10y2y double, "
             "is_inverted boolean",
             PANEL.columns,
+            dated_by="obs_date",
         )
 
     def refresh(self, arrived: DataFrame, version: int) -> None:
@@ -155,6 +157,7 @@ class BarrierLabels(ReadingStream):
             "labels",
             f"{PANEL_KEY}, close_price double, matured_on date, rally double, decline double",
             PANEL.columns,
+            dated_by="obs_date",
         )
 
     def refresh(self, arrived: DataFrame, version: int) -> None:
@@ -197,17 +200,14 @@ class DeliveryMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.messages = self.table("messages", MESSAGE_COLUMNS)
+        self.messages = self.table("messages", MESSAGE_COLUMNS, dated_by="received_at")
         measures = ", ".join(f"{name} bigint" for name in (*self.COUNTS, "max_delay_seconds"))
-        self.counts = self.table(
-            "delivery_counts", f"series_id string, received_date date, {measures}", self.KEY
-        )
+        columns = f"series_id string, received_date date, {measures}"
+        self.counts = self.table("delivery_counts", columns, self.KEY, None, "received_date")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        # A redelivery repeats its arrival time, so only that stretch of the store is searched.
-        span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        first, last = (f"CAST({literal(moment)} AS TIMESTAMP_NTZ)" for moment in span)
-        seen = self.messages.read(before=version).where(f"received_at BETWEEN {first} AND {last}")
+        # A redelivery repeats its market and arrival time, so only their partition is searched.
+        seen = self.messages.read_touched(batch, PANEL.keys, version, day_of("received_at"))
         distinct = aggregate(batch, batch.columns, n_copies="count(*)")
         marked = materialize(
             distinct.join(seen.selectExpr("obs_id", "true AS seen"), "obs_id", "left")
@@ -232,16 +232,14 @@ class DeliveryMonitor(StreamJob):
             "n_copies AS n_rows",
             *(f"if(seen IS NULL AND {test}, 1L, 0L) AS {name}" for name, test in tests.items()),
             f"bigint(floor(CAST({delay} AS DECIMAL(18, 6)))) AS max_delay_seconds",
-            "true AS is_touched",
         )
-        totals = aggregate(
-            union_all([increments, self.counts.read(before=version)]),
+        stored = self.counts.read_touched(increments, ["series_id"], version, "received_date")
+        return aggregate(
+            union_all([increments, stored]),
             self.KEY,
             **{name: f"sum({name})" for name in self.COUNTS},
             max_delay_seconds="max(max_delay_seconds)",
-            is_touched="max(is_touched)",
         )
-        return totals.where("is_touched")
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.panels import since
-from emberline.operators.relational import touched_by
+from emberline.operators.relational import aggregate, touched_by
 from emberline.plans import heat, regimes, tactical
 from emberline.plans.features import TACTICAL, TacticalSpec
 from emberline.runtime import materialize, run_together
@@ -17,21 +17,21 @@ from emberline.streaming.base import StreamJob
 
 
 class PanelStream(StreamJob):
-    """Logs arriving master rows, and refreshes their markets from the whole of their history.
+    """Keeps the latest master rows, and refreshes their markets from the whole of their history.
 
     Fills and ranks reach back without limit, so one late row can change all that follow it.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
-        self.log = self.table("rows", TABLES[self.arrives])
+        self.log = self.table("rows", TABLES[self.arrives], PANEL.columns, latest_by=["row_id"])
 
     @abstractmethod
     def refresh(self, panel: DataFrame, markets: DataFrame, version: int) -> None:
-        """Replace the results of ``markets``, given all their rows so far."""
+        """Bring ``markets`` up to date from their ``first_change`` on, given all their rows."""
 
     def process(self, batch: DataFrame, version: int) -> None:
-        markets = batch.select("market_id").distinct()
+        markets = aggregate(batch, PANEL.keys, first_change="min(obs_date)")
         earlier = self.log.read_touched(batch, PANEL.keys, before=version)
         run_together(
             self.spark,
@@ -87,13 +87,19 @@ class TacticalScoring(PanelStream):
         self.first_date = start
         self.spec = spec
         self.predictions = self.table(
-            "predictions", f"{PANEL_KEY}, p_rally double, p_decline double, net double", PANEL.keys
+            "predictions",
+            f"{PANEL_KEY}, p_rally double, p_decline double, net double",
+            PANEL.columns,
+            dated_by="obs_date",
         )
 
     def refresh(self, panel: DataFrame, markets: DataFrame, version: int) -> None:
+        # Features only look back, so a market's days before its first change keep their scores.
+        dates = since(panel, "obs_date", self.first_date).join(markets, "market_id")
+        affected = dates.where("obs_date >= first_change").select(*PANEL.columns).distinct()
         scored = tactical.score_days(panel, self.models, self.spec)
-        days = since(scored, "obs_date", self.first_date)
-        self.predictions.merge(days, version, cleared=markets)
+        days = materialize(affected.join(scored, list(PANEL.columns), "left"))
+        self.predictions.merge(days.where("net IS NOT NULL"), version, days.where("net IS NULL"))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

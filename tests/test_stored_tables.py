@@ -1,11 +1,14 @@
 """What readers of a stored table see while it is written, fails and is written again."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from emberline.operators.relational import small_table
+from emberline.sinks.merged import BUCKETS_SETTING, MONTHS_SETTING, MergedTable
 from emberline.sinks.tables import StoredTable
 from tests.support import rows_of
 
@@ -13,8 +16,13 @@ COLUMNS = "key int, value string"
 
 
 @pytest.fixture
-def stored(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), COLUMNS, key=["key"])
+def merged(spark, tmp_path):
+    return MergedTable(spark, str(tmp_path / "a table"), COLUMNS, ["key"], "key")
+
+
+@pytest.fixture(params=["replaced", "merged"])
+def stored(spark, merged, request):
+    return merged if request.param == "merged" else StoredTable(spark, merged.path, COLUMNS)
 
 
 @pytest.fixture
@@ -36,8 +44,9 @@ def test_a_failed_write_leaves_the_previous_rows(spark, stored, rows):
 def test_files_of_a_killed_write_are_ignored_and_nothing_is_deleted(stored, rows):
     stored.overwrite(rows((1, "old")))
     # Made up for the test: what a write leaves behind when its process is killed.
-    leftover = Path(stored.path, "v00000001-000-full", "part-0.parquet")
-    leftover.parent.mkdir()
+    folder = "_write=1/_part=0" if isinstance(stored, MergedTable) else "v00000001-000-full"
+    leftover = Path(stored.path, folder, "part-0.parquet")
+    leftover.parent.mkdir(parents=True)
     leftover.write_bytes(b"PAR1")
     before = stored.read()
     stored.overwrite(rows((2, "new")))
@@ -45,22 +54,51 @@ def test_files_of_a_killed_write_are_ignored_and_nothing_is_deleted(stored, rows
     assert rows_of(before) == [(1, "old")] and leftover.exists()
 
 
-def test_merges_replace_and_clear_whole_keys(stored, rows, monkeypatch):
-    monkeypatch.setattr("emberline.sinks.tables.MAX_DELTAS", 3)
-    stored.merge(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    stored.merge(rows((1, "e"), (4, "f")), cleared=rows((1, None), (2, None)))
-    stored.merge(rows((2, "g"), (2, "h")), cleared=rows((4, None)))
-    assert rows_of(stored.read(before=2)) == [(1, "e"), (3, "d"), (4, "f")]
-    assert rows_of(stored.read()) == [(1, "e"), (2, "g"), (2, "h"), (3, "d")]
-    stored.merge(rows((3, "i")))
-    assert len(stored.live_folders()) == 1
-    assert rows_of(stored.read()) == [(1, "e"), (2, "g"), (2, "h"), (3, "i")]
+def test_merges_replace_and_clear_whole_keys(merged, rows, monkeypatch):
+    monkeypatch.setattr("emberline.sinks.merged.MAX_WRITES_PER_PARTITION", 2)
+    merged.merge(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "x")))
+    merged.merge(rows((1, "e"), (4, "f"), (None, "y")), cleared=rows((1, None), (2, None)))
+    merged.merge(rows((2, "g"), (2, "h")), cleared=rows((4, None), (None, None)))
+    assert rows_of(merged.read(before=2)) == [(None, "y"), (1, "e"), (3, "d"), (4, "f")]
+    assert rows_of(merged.read()) == [(1, "e"), (2, "g"), (2, "h"), (3, "d")]
+    merged.merge(rows((3, "i")))
+    merged.compact()
+    partitions = [Path(folder).name for folder in merged.live_folders()]
+    assert len(partitions) == len(set(partitions))
+    assert rows_of(merged.read()) == [(1, "e"), (2, "g"), (2, "h"), (3, "i")]
 
 
 def test_a_repeated_version_replaces_its_first_attempt(spark, tmp_path, rows):
-    log = StoredTable(spark, str(tmp_path), COLUMNS)
+    log = MergedTable(spark, str(tmp_path), COLUMNS)
     for version, value in [(0, "a"), (1, "b"), (1, "c")]:
         log.append(rows((version, value)), version)
+        log.compact()
     assert rows_of(log.read()) == [(0, "a"), (1, "c")]
     with pytest.raises(ValueError, match="cannot write 0"):
         log.append(rows(), 0)
+
+
+def test_a_delivery_reads_and_rewrites_only_its_partitions(spark, tmp_path, configure, capsys):
+    configure(BUCKETS_SETTING, 4)
+    configure(MONTHS_SETTING, 1)
+    key = ("market", "day")
+    table = MergedTable(spark, str(tmp_path), "market long, day date, x int", key, *key)
+    days = "date_add(DATE '2024-01-01', int(id DIV 40) * 31) AS day"
+    everything = spark.range(120).selectExpr("id % 40 AS market", days, "0 AS x")
+    table.overwrite(everything)
+    before = set(table.live_folders())
+    assert len(before) == 12
+
+    configure(BUCKETS_SETTING, 99)
+    arrived = everything.where("market = 7 AND month(day) = 2").withColumn("x", F.lit(1))
+    touched = table.read_touched(arrived, ["market"], period="day")
+    assert rows_of(touched, "market", "x") == [(7, 0)]
+    assert len({Path(file).parent for file in touched.inputFiles()}) == 1
+    touched.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*_part", capsys.readouterr().out)
+
+    table.merge(arrived)
+    table.compact()
+    after = set(table.live_folders())
+    assert len(before - after) == len(after - before) == 1
+    assert tuple(table.read().selectExpr("count(*)", "sum(x)").first()) == (120, 1)

@@ -1,15 +1,22 @@
 """Streams that are stopped and restarted, and whose files arrive in the worst order."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberline.jobs import merges, training
+from emberline.plans import vintages
 from emberline.plans.ingest import default_catalog
+from emberline.queries.streams import MODELS_FROZEN_ON
 from emberline.runtime import run_together
+from emberline.sinks.merged import MAX_WRITES_PER_PARTITION
+from emberline.sources.archive import read_table
 from emberline.streaming import deliveries, feed, panels
 from tests import made_up
+from tests.brute_force import CHECKS
 from tests.made_up import NOON, xlsx
 from tests.support import arrow_rows, assert_same_rows, by_sql, rows_of, table, write_archive
 
@@ -33,36 +40,81 @@ def stopped_before_commit(job):
 
 
 def test_a_repeated_batch_loses_and_repeats_nothing(spark, tmp_path):
-    rows = {"observations": made_up.observations(), "api_payloads": made_up.api_payloads()[::-1]}
-    archive = write_archive(tmp_path / "archive", **made_up.tables())
+    rows = {**made_up.tables(), "api_payloads": made_up.api_payloads()[::-1]}
+    archive = write_archive(tmp_path / "archive", **rows)
+    static = partial(read_table, spark, archive)
+    past = static("daily_panel").where(f"obs_date < DATE '{MODELS_FROZEN_ON}'")
+    training.train_market_models(past, str(tmp_path))
+    models = training.market_models(spark, str(tmp_path)).read()
     jobs = {
         "stream_delivery_monitor": feed.DeliveryMonitor,
         "stream_month_end_panel": feed.MonthEndPanel,
         "stream_curve_spread": feed.CurveSpread,
         "stream_current_percentile": feed.CurrentPercentile,
         "stream_barrier_labels": feed.BarrierLabels,
-        "stream_payload_ingest": lambda *at: deliveries.PayloadIngest(*at, default_catalog(spark)),
+        "stream_payload_ingest": partial(deliveries.PayloadIngest, catalog=default_catalog(spark)),
+        "stream_workbook_intake": partial(deliveries.WorkbookIntake, grids=static("sheet_cells")),
+        "stream_regime_alerts": partial(panels.RegimeAlerts, sides=static("side_series")),
+        "stream_tactical_scoring": partial(
+            panels.TacticalScoring, models=models, start=MODELS_FROZEN_ON
+        ),
     }
+    # The second delivery brings the revisions, the redeliveries and the older or better files.
+    cuts = {"observations": 600, "daily_panel": 550, "monthly_panel": 300}
 
     def check(name):
         def new_job():
             return jobs[name](spark, str(tmp_path / name / "store"))
 
         folder, arriving = tmp_path / name / "landing", rows[new_job().arrives]
-        # The second delivery brings the revisions, the redeliveries and the older payloads.
-        cut = 7 if name == "stream_payload_ingest" else 600
+        cut = cuts.get(new_job().arrives, 8)
         assert not deliver(new_job(), folder, arriving[:cut]).isEmpty()
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             deliver(stopped_before_commit(new_job()), folder, arriving[cut:])
-        assert_same_rows(new_job().catch_up(str(folder)), by_sql(archive, name))
+        result = new_job().catch_up(str(folder)).toArrow()
+        if name in CHECKS:
+            CHECKS[name](result, archive)
+        else:
+            assert_same_rows(result, by_sql(archive, name))
 
-    run_together(spark, *(lambda name=name: check(name) for name in jobs))
+    run_together(spark, *(partial(check, name) for name in jobs))
     undated = feed.MonthEndPanel(spark, str(tmp_path / "stream_month_end_panel" / "store")).undated
     assert rows_of(undated.read(), "obs_id") == [(9000,)]
     kept = feed.DeliveryMonitor(spark, str(tmp_path / "stream_delivery_monitor" / "store")).messages
     assert rows_of(kept.read(), "obs_id") == sorted({row[:1] for row in rows["observations"]})
 
 
+def test_revisions_survive_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows, store = made_up.observations(), str(tmp_path)
+    first, second = (table(spark, "observations", some) for some in (rows[:600], rows[600:]))
+    merges.merge_revisions(first, store)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("emberline.files.publish_text", stop)
+        merges.merge_revisions(second, store)
+    stored = merges.publication_table(spark, store)
+    assert stored.read().count() == 600
+    for delivery in (second, first):
+        merges.merge_revisions(delivery, store)
+    archive = write_archive(tmp_path / "archive", observations=rows)
+    assert_same_rows(vintages.versions(stored.read()), by_sql(archive, "revision_history"))
+
+
+def test_forty_batches_leave_few_live_folders_and_no_old_revisions(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for n in range(40):
+        revision = made_up.message(n, 1, "X", NOON, float(n))
+        pq.write_table(arrow_rows("observations", [revision] * 2), folder / f"{n}.parquet")
+    job = feed.CurrentPercentile(spark, str(tmp_path / "store"))
+    assert rows_of(job.catch_up(str(folder), 1), "obs_value", "n_values") == [(39, 1)]
+    for kept in (job.log, job.board):
+        assert kept.next_version() == 40 and len(kept.live_folders()) <= MAX_WRITES_PER_PARTITION
+    assert job.log.read().count() <= MAX_WRITES_PER_PARTITION
+
+
 def test_a_withdrawn_series_leaves_the_board(spark, tmp_path):
     job, folder = feed.CurrentPercentile(spark, str(tmp_path / "store")), tmp_path / "landing"
     assert deliver(job, folder, [made_up.message(1, 1, "X", NOON, 1.0)]).count() == 1
