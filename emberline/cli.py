@@ -56,13 +56,13 @@ def load_masters(spark: SparkSession, args: Namespace) -> None:
 
 def load_pages(spark: SparkSession, args: Namespace) -> None:
     """Load landed web pages into month-end series."""
-    loads.load_page_series(spark, args.input, args.output, args.sources)
+    loads.load_page_series(spark, args.input, args.output, args.sources, _date_formats(args))
 
 
 def load_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Load the workbooks in each market's folders into month-end series."""
     rules = [rule for rule in RULES if rule.source_name in args.sources]
-    loads.load_workbook_series(spark, args.input, args.output, rules)
+    loads.load_workbook_series(spark, args.input, args.output, rules, _date_formats(args))
 
 
 def decode_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +120,15 @@ def merge_corrections(spark: SparkSession, args: Namespace) -> None:
     merges.correct_and_rescore(csv_files, monthly, args.output)
 
 
+def refresh_sides(spark: SparkSession, args: Namespace) -> None:
+    """Replace stored side series by landed pages and workbooks, and rescore what changed."""
+    monthly = scan_master(spark, args.series, "monthly_master")
+    if not merges.side_table(spark, args.output).exists():
+        merges.store_side_series(scan_side_series(spark, args.series), args.output)
+    merges.refresh_side_series(spark, args.input, args.output, _date_formats(args))
+    merges.update_score_history(monthly, args.output)
+
+
 def merge_revisions(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet delivery of feed messages into the stored versions of each observation."""
     messages = spark.read.schema(TABLES["observations"]).parquet(args.input)
@@ -168,8 +177,18 @@ def build_parser() -> ArgumentParser:
 
     command(refresh, dated=True)("--run-id", required=True, help="for example the month")
     command(load_masters, dated=True)
-    for loader, sources in ((load_pages, PAGE_SOURCES), (load_workbooks, WORKBOOK_SOURCES)):
-        command(loader)("--sources", nargs="+", choices=sources, default=sources)
+    pages, books, sides = map(command, (load_pages, load_workbooks, refresh_sides))
+    pages("--sources", nargs="+", choices=PAGE_SOURCES, default=PAGE_SOURCES)
+    books("--sources", nargs="+", choices=WORKBOOK_SOURCES, default=WORKBOOK_SOURCES)
+    sides("--series", required=True, help="folder of series")
+    for option in (pages, books, sides):
+        option(
+            "--date-format",
+            nargs=2,
+            action="append",
+            metavar=("SOURCE", "FORMAT"),
+            help="a format such as dd.MM.yyyy, in place of the source's usual ones; repeatable",
+        )
     for plain in (decode_workbooks, scan_corrections, score, report, merge_revisions):
         command(plain)
     command(audit)("--strict", action="store_true", help="fail if anything is refused")
@@ -196,6 +215,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or get_session(), args)
 
 
+def _date_formats(args: Namespace) -> dict[str, list[str]]:
+    formats = {}
+    for source, date_format in args.date_format or ():
+        formats.setdefault(source, []).append(date_format)
+    return formats
+
+
 def _models(spark: SparkSession, store: str) -> DataFrame:
     table = training.market_models(spark, store)
     if not table.exists():

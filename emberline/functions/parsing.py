@@ -1,6 +1,7 @@
 """Lenient parsers for delivered text: whatever does not fit becomes null, never an error."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 
 from emberline.functions.arithmetic import finite
 from emberline.functions.text import literal
@@ -9,16 +10,29 @@ _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Accepted date formats, each with the shape that a text must have for it to be tried. Two-digit
-# years are left out, because their century would be a guess.
-DATE_FORMATS = {
-    "yyyy-MM-dd": _ISO_DATE,
-    "yyyy-MM": _YEAR + "-[0-9]{2}",
-    "M/d/yyyy": "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR,
-    "MMM d, yyyy": "[A-Za-z]{3} [0-9]{1,2}, " + _YEAR,
+# Two-digit years are left out of the usual date formats, because their century would be a guess.
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM", "M/d/yyyy", "MMM d, yyyy")
+
+# The fields that a date format may have, and the text that each stands for.
+_FIELD_SHAPES = {
+    "yyyy": _YEAR,
+    "yy": "[0-9]{2}",
+    "MMMM": "[A-Za-z]+",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
 }
 
 
+def _shape_of(date_format: str) -> str:
+    parts = [match[0] for match in re.finditer(r"(.)\1*", date_format)]
+    if unknown := [part for part in parts if part.isalpha() and part not in _FIELD_SHAPES]:
+        raise ValueError(f"The date format {date_format!r} has the unknown field {unknown[0]!r}.")
+    return "".join(_FIELD_SHAPES.get(part, re.escape(part)) for part in parts)
+
+
 def _has_shape(text: str, shape: str) -> str:
     return f"{text} RLIKE " + literal(rf"\A{shape}\z")
 
@@ -35,11 +49,11 @@ def all_iso_dates(texts: str) -> str:
     return f"({listed} AND forall(try_cast({texts} AS ARRAY<DATE>), day -> day IS NOT NULL))"
 
 
-def parse_date(text: str, formats: Mapping[str, str] = DATE_FORMATS) -> str:
-    """The date that the whole of ``text`` spells in one of ``formats``."""
+def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
+    """The date that the whole of ``text`` spells in the first of ``formats`` that it fits."""
     branches = (
-        f"WHEN {_has_shape(text, shape)} THEN try_to_date({text}, {literal(pattern)})"
-        for pattern, shape in formats.items()
+        f"WHEN {_has_shape(text, _shape_of(pattern))} THEN try_to_date({text}, {literal(pattern)})"
+        for pattern in formats
     )
     return f"CASE {' '.join(branches)} END"
 

@@ -1,22 +1,25 @@
 """Load a landing folder's raw deliveries into clean series, quarantining what is unusable.
 
 A landing folder holds ``payloads``, ``pages``, ``workbooks``, ``grids`` and ``corrections``. Only
-``payloads`` must exist, and only for the masters. A loader whose folder is missing is skipped, and
-what it published before stays.
+``payloads`` must exist, and only for the masters. A market's side series is replaced whole by a
+usable delivery. Without one, whatever the cause, what was published for it before stays.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
-from emberline.functions.text import literal, literals
+from emberline.functions.text import literal
 from emberline.operators.relational import union_all
 from emberline.plans import ingest, rejects
 from emberline.runtime import cached, materialize, run_together
 from emberline.series import PAGE_SOURCES, PANEL, SIDE_SOURCES, START_DATE
+from emberline.sinks.merged import MergedTable
 from emberline.sinks.outputs import published, quarantine, write_series_csv
 from emberline.sinks.tables import StoredTable
 from emberline.sources import corrections, workbooks
@@ -38,10 +41,10 @@ def unreadable_workbooks(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine/unreadable_workbooks", columns)
 
 
-def malformed_lines(spark: SparkSession, output: str) -> StoredTable:
+def malformed_lines(spark: SparkSession, output: str) -> MergedTable:
     """The malformed lines of correction files, with their text."""
-    columns = f"{LINE_KEY}, line_text string"
-    return StoredTable(spark, f"{output}/quarantine/correction_lines", columns)
+    columns, key = f"{LINE_KEY}, line_text string", ("csv_id", "line_no")
+    return MergedTable(spark, f"{output}/quarantine/correction_lines", columns, key)
 
 
 def load_daily_master(
@@ -82,15 +85,58 @@ def load_masters(
     load_monthly_master(spark, output)
 
 
+class Delivered(NamedTuple):
+    """What landed for some side sources: month-end ``series``, and the deliveries ``refused``.
+
+    ``usable`` lists each ``market_id`` and ``source_name`` whose delivery could be read, even if
+    it gave no rows.
+    """
+
+    series: DataFrame
+    refused: DataFrame
+    usable: DataFrame
+
+
+def read_page_deliveries(
+    spark: SparkSession,
+    landing: str,
+    sources: Sequence[str] = PAGE_SOURCES,
+    date_formats: ingest.DateFormats | None = None,
+) -> Delivered:
+    """The series in each market's newest usable page per source."""
+    judged = judge_pages(read_pages(spark, f"{landing}/pages", sources))
+    judged = materialize(rejects.without_usable_content(judged, "html"))
+    usable = judged.where("reason IS NULL").select(*workbooks.PICK_KEY).dropna().distinct()
+    return Delivered(ingest.page_series(judged, date_formats), rejects.page_rejects(judged), usable)
+
+
+def read_workbook_deliveries(
+    spark: SparkSession,
+    landing: str,
+    rules: Sequence[workbooks.WorkbookRule] = workbooks.RULES,
+    date_formats: ingest.DateFormats | None = None,
+) -> Delivered:
+    """The series in the workbook that is picked in each market's folders per source."""
+    own = date_formats or {}
+    rules = [replace(r, date_formats=tuple(own.get(r.source_name, r.date_formats))) for r in rules]
+    uploads = workbooks.list_workbooks(spark, f"{landing}/workbooks")
+    grids = workbooks.read_grids(spark, f"{landing}/grids")
+    picked = workbooks.with_content(workbooks.pick_workbooks(uploads, rules), uploads)
+    series, refused = ingest.read_picked_workbooks(picked, grids, rules)
+    usable = picked.select(*workbooks.PICK_KEY).subtract(refused.select(*workbooks.PICK_KEY))
+    strays = workbooks.opened(workbooks.misplaced(uploads, rules).where("source_name IS NOT NULL"))
+    return Delivered(series, refused.union(rejects.misplaced_workbook_rejects(strays)), usable)
+
+
 def load_page_series(
-    spark: SparkSession, landing: str, output: str, sources: Sequence[str] = PAGE_SOURCES
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    sources: Sequence[str] = PAGE_SOURCES,
+    date_formats: ingest.DateFormats | None = None,
 ) -> None:
     """Publish one month-end series per source from the landed web pages."""
-    if not files.exists(spark, f"{landing}/pages"):
-        return
-    pages = read_pages(spark, f"{landing}/pages").where(f"source_name IN ({literals(sources)})")
-    with cached(rejects.without_usable_content(judge_pages(pages), "html")) as judged:
-        _publish_sources(ingest.page_series(judged), rejects.page_rejects(judged), output, sources)
+    _publish_sources(read_page_deliveries(spark, landing, sources, date_formats), output, sources)
 
 
 def load_workbook_series(
@@ -98,55 +144,53 @@ def load_workbook_series(
     landing: str,
     output: str,
     rules: Sequence[workbooks.WorkbookRule] = workbooks.RULES,
+    date_formats: ingest.DateFormats | None = None,
 ) -> None:
     """Publish one month-end series per source from the workbook picked in each market's folders."""
-    if not files.exists(spark, f"{landing}/workbooks"):
-        return
-    uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
-    grids = workbooks.read_grids(spark, f"{landing}/grids")
-    picked = workbooks.with_content(workbooks.pick_workbooks(uploads, rules), uploads)
-    series, refused = ingest.read_picked_workbooks(picked, grids, rules)
-    _publish_sources(series, refused, output, [rule.source_name for rule in rules])
+    delivered = read_workbook_deliveries(spark, landing, rules, date_formats)
+    _publish_sources(delivered, output, [rule.source_name for rule in rules])
 
 
-def _publish_sources(
-    series: DataFrame, refused: DataFrame, output: str, sources: Sequence[str]
-) -> None:
-    spark = series.sparkSession
-    series = materialize(series) if len(sources) > 1 else series
+def _publish_sources(delivered: Delivered, output: str, sources: Sequence[str]) -> None:
+    spark = delivered.series.sparkSession
+    series = materialize(delivered.series) if len(sources) > 1 else delivered.series
     writes = []
     for source in sources:
         is_own = f"source_name = {literal(source)}"
         own = series.where(is_own).selectExpr(*PANEL.columns, f"obs_value AS {source}")
+        if (previous := published(spark, output, source)).exists():
+            replaced = delivered.usable.where(is_own)
+            own = own.unionByName(previous.read().join(replaced, "market_id", "left_anti"))
         writes.append(partial(write_series_csv, own, output, source))
-        writes.append(partial(quarantine(spark, output, source).overwrite, refused.where(is_own)))
+        refused = delivered.refused.where(is_own)
+        writes.append(partial(quarantine(spark, output, source).overwrite, refused))
     run_together(spark, *writes)
 
 
 def decode_workbooks(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Store and return the cells of every landed workbook, and list the unreadable files."""
-    uploads = workbooks.read_workbooks(spark, f"{landing}/workbooks")
+    uploads = workbooks.opened(workbooks.list_workbooks(spark, f"{landing}/workbooks"))
     grids = workbooks.read_grids(spark, f"{landing}/grids")
     cells = StoredTable(spark, f"{output}/workbook_cells", f"file_id bigint, {CELL_COLUMNS}")
     unreadable = unreadable_workbooks(spark, output)
     with cached(workbooks.workbook_cells(uploads, grids)) as decoded:
-        run_together(
-            spark,
-            lambda: cells.overwrite(decoded.where("error IS NULL")),
-            lambda: unreadable.overwrite(decoded.where("error IS NOT NULL").hint("rebalance")),
-        )
+        read = decoded.where("error IS NULL")
+        # A legacy workbook cannot be decoded, but is readable if its grid has come with it.
+        failed = decoded.where("error IS NOT NULL")
+        failed = failed.join(read.select("file_id").distinct(), "file_id", "left_anti")
+        run_together(spark, lambda: cells.overwrite(read), lambda: unreadable.overwrite(failed))
     return cells.read()
 
 
 def quarantine_corrections(csv_files: DataFrame, lines: DataFrame, output: str) -> None:
-    """Keep the files with a wrong header, and the malformed lines with their text."""
+    """Add the refused files and the malformed lines to those of earlier deliveries, each once."""
     spark = csv_files.sparkSession
     bad_files = quarantine(spark, output, "corrections")
     bad_lines = malformed_lines(spark, output)
     run_together(
         spark,
-        lambda: bad_files.overwrite(rejects.correction_rejects(csv_files)),
-        lambda: bad_lines.overwrite(lines.where("status != 'ok'").hint("rebalance")),
+        lambda: bad_files.merge(rejects.correction_rejects(csv_files)),
+        lambda: bad_lines.merge(lines.where("status != 'ok'").hint("rebalance")),
     )
 
 
@@ -196,6 +240,7 @@ def audit_deliveries(
                 rejects.payload_rejects(judge_payloads(payloads)),
                 rejects.page_rejects(judge_pages(pages)),
                 rejects.workbook_rejects(layouts, picked),
+                rejects.misplaced_workbook_rejects(workbooks.opened(workbooks.misplaced(uploads))),
                 rejects.correction_rejects(csv_files),
             ]
         )
@@ -218,7 +263,7 @@ def audit_landing(
     return audit_deliveries(
         read_payloads(spark, [f"{landing}/payloads"] if has_payloads else []),
         read_pages(spark, f"{landing}/pages"),
-        workbooks.read_workbooks(spark, f"{landing}/workbooks"),
+        workbooks.list_workbooks(spark, f"{landing}/workbooks"),
         workbooks.read_grids(spark, f"{landing}/grids"),
         corrections.read_corrections(spark, f"{landing}/corrections"),
         output,

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.arithmetic import finite
 from emberline.functions.dates import month_end
-from emberline.jobs.loads import quarantine_corrections
+from emberline.jobs import loads
 from emberline.operators.panels import align_outer, unique_dates
-from emberline.operators.relational import derive, keep_latest, union_all
+from emberline.operators.relational import aggregate, derive, keep_latest, touched_by, union_all
 from emberline.plans import heat, ingest, rejects, vintages
-from emberline.runtime import cached, materialize, materialize_lookup, run_together
+from emberline.runtime import cached, materialize, run_together
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
+from emberline.sinks.merged import MergedTable
 from emberline.sinks.outputs import HISTORY_COLUMNS, MASTER_COLUMNS, PANEL_KEY, quarantine
 from emberline.sinks.tables import StoredTable
 from emberline.sources.archive import TABLES
@@ -26,15 +27,15 @@ SIDE_KEY = ("market_id", "source_name", "obs_date")
 CORRECTION_ORDER = ("landed_at", "csv_id", "line_no")
 
 
-def daily_table(spark: SparkSession, store: str) -> StoredTable:
+def daily_table(spark: SparkSession, store: str) -> MergedTable:
     """The daily master. ``change_kind`` is what the last merge to reach a row did to it."""
     origin = "struct<fetched_at: timestamp_ntz, payload_id: bigint, item_idx: int>"
     origins = ", ".join(f"{name}_origin {origin}" for name in MASTER_SERIES)
     columns = f"{MASTER_COLUMNS}, change_kind string, {origins}"
-    return StoredTable(spark, f"{store}/daily_panel", columns, PANEL.columns)
+    return MergedTable(spark, f"{store}/daily_panel", columns, PANEL.columns, *PANEL.columns)
 
 
-def side_table(spark: SparkSession, store: str) -> StoredTable:
+def side_table(spark: SparkSession, store: str) -> MergedTable:
     """The side series. An undated row only shows that a market has the source.
 
     ``changed_in`` is the table version that last inserted a row or changed its value.
@@ -43,12 +44,18 @@ def side_table(spark: SparkSession, store: str) -> StoredTable:
         "market_id bigint, source_name string, obs_date date, obs_value double, "
         "change_kind string, csv_id bigint, landed_at timestamp_ntz, line_no int, changed_in int"
     )
-    return StoredTable(spark, f"{store}/side_series", columns, SIDE_KEY)
+    return MergedTable(spark, f"{store}/side_series", columns, SIDE_KEY, "market_id")
 
 
-def history_table(spark: SparkSession, store: str) -> StoredTable:
-    """Unrounded scores. Each version is computed from the side table's version of that number."""
-    return StoredTable(spark, f"{store}/score_history", HISTORY_COLUMNS, PANEL.keys)
+def history_table(spark: SparkSession, store: str) -> MergedTable:
+    """Unrounded scores."""
+    return MergedTable(spark, f"{store}/score_history", HISTORY_COLUMNS, PANEL.keys, "market_id")
+
+
+def scored_inputs_table(spark: SparkSession, store: str) -> MergedTable:
+    """What each market was last scored from: a digest of its master rows, and a side version."""
+    columns = "market_id bigint, digest bigint, side_version int"
+    return MergedTable(spark, f"{store}/scored_inputs", columns, PANEL.keys, "market_id")
 
 
 def restatement_table(spark: SparkSession, store: str) -> StoredTable:
@@ -60,10 +67,11 @@ def restatement_table(spark: SparkSession, store: str) -> StoredTable:
     return StoredTable(spark, f"{store}/restatements", columns)
 
 
-def publication_table(spark: SparkSession, store: str) -> StoredTable:
+def publication_table(spark: SparkSession, store: str) -> MergedTable:
     """Every publication of every observation, numbered where it opens a version."""
     columns = f"{TABLES['observations']}, version_no int, valid_to timestamp_ntz"
-    return StoredTable(spark, f"{store}/publications", columns, vintages.PUBLICATIONS.columns)
+    key = vintages.PUBLICATIONS.columns
+    return MergedTable(spark, f"{store}/publications", columns, key, "market_id", "observed_at")
 
 
 def store_daily_master(daily: DataFrame, store: str) -> None:
@@ -81,7 +89,7 @@ def merge_payloads(
     table, refused = daily_table(spark, store), quarantine(spark, store, "merged_payloads")
     with cached(rejects.without_usable_content(judge_payloads(payloads), "payload")) as judged:
         listed = ingest.listed_values(judged, catalog, start)
-        stored = table.read_touched(listed, ["market_id", month_end("obs_date")])
+        stored = table.read_touched(listed, PANEL.keys, period=month_end("obs_date"))
         changes = _changed_days(stored, listed)
         run_together(
             spark,
@@ -131,7 +139,7 @@ def merge_corrections(csv_files: DataFrame, store: str) -> None:
         changes = _changed_values(stored, lines, table.next_version())
         run_together(
             spark,
-            lambda: quarantine_corrections(csv_files, lines, store),
+            lambda: loads.quarantine_corrections(csv_files, lines, store),
             lambda: _merge_if_any(table, changes),
         )
 
@@ -151,6 +159,56 @@ def _changed_values(stored: DataFrame, lines: DataFrame, version: int) -> DataFr
     )
 
 
+def refresh_side_series(
+    spark: SparkSession, landing: str, store: str, date_formats: ingest.DateFormats | None = None
+) -> DataFrame:
+    """Replace each stored side series for which a usable page or workbook has landed, whole.
+
+    All other series stay. Returns every date of the previous or new state with its ``old_value``,
+    ``new_value`` and ``change_kind``: 'kept', 'inserted', 'deleted' or 'replaced'.
+    """
+    landed = run_together(
+        spark,
+        lambda: loads.read_page_deliveries(spark, landing, date_formats=date_formats),
+        lambda: loads.read_workbook_deliveries(spark, landing, date_formats=date_formats),
+    )
+    series, refused, usable = map(union_all, zip(*landed, strict=True))
+    table, usable = side_table(spark, store), materialize(usable)
+    kept = table.read().where("obs_date IS NOT NULL").join(usable, usable.columns, "left_anti")
+
+    old = table.read_touched(usable, usable.columns).where("obs_date IS NOT NULL")
+    old = old.selectExpr(*SIDE_KEY, "obs_value AS old_value", "true AS was_stored")
+    new = series.selectExpr(*SIDE_KEY, "obs_value AS new_value", "true AS is_delivered")
+    kind = """CASE WHEN was_stored IS NULL THEN 'inserted'
+        WHEN is_delivered IS NULL THEN 'deleted' ELSE 'replaced' END AS change_kind"""
+    paired = old.join(new, list(SIDE_KEY), "full")
+    compared = materialize(paired.selectExpr(*SIDE_KEY, "old_value", "new_value", kind))
+    run_together(
+        spark,
+        lambda: quarantine(spark, store, "side_deliveries").merge(refused),
+        lambda: _store_differences(table, compared),
+    )
+    unchanged = ("obs_value AS old_value", "obs_value AS new_value", "'kept' AS change_kind")
+    return compared.unionByName(kept.selectExpr(*SIDE_KEY, *unchanged))
+
+
+def _store_differences(table: MergedTable, compared: DataFrame) -> None:
+    differences = compared.where("change_kind != 'replaced' OR NOT old_value <=> new_value")
+    if differences.isEmpty():
+        return
+    # A deleted row leaves an undated one, which tells the next rescoring that the series changed.
+    rows = derive(
+        differences,
+        obs_date="if(change_kind = 'deleted', NULL, obs_date)",
+        obs_value="new_value",
+        change_kind="if(change_kind = 'inserted', 'inserted', 'updated')",
+        changed_in=str(table.next_version()),
+        **dict.fromkeys(CORRECTION_ORDER, "NULL"),
+    )
+    deleted = differences.where("change_kind = 'deleted'")
+    table.merge(rows.drop("old_value").distinct(), cleared=deleted)
+
+
 def _change_kind(is_same: str) -> str:
     return (
         "CASE WHEN old.change_kind IS NULL THEN 'inserted' "
@@ -158,36 +216,66 @@ def _change_kind(is_same: str) -> str:
     )
 
 
-def _merge_if_any(table: StoredTable, changes: DataFrame) -> None:
+def _merge_if_any(table: MergedTable, changes: DataFrame) -> None:
     changes = materialize(changes)
     if not changes.isEmpty():
         table.merge(changes)
 
 
 def update_score_history(monthly: DataFrame, store: str) -> None:
-    """Bring the stored history up to the stored side series, rescoring only changed markets.
+    """Bring the stored history up to the master and the stored side series.
 
-    The first call scores every market. Later ones also publish how past scores were restated.
-    The history is written last, so a stopped call finds the same markets when it is rerun.
+    Only the markets whose master rows or side values changed are rescored, and after the first
+    call it is published how their past scores were restated. What was scored is recorded last, so
+    a stopped call finds the same markets when it is rerun.
     """
     spark = monthly.sparkSession
     side_series, history = side_table(spark, store), history_table(spark, store)
-    first_unseen, version = history.next_version(), side_series.next_version() - 1
-    if first_unseen > version:
-        return
-    sides = derive(side_series.read(), row_id="0L")
-    if not history.exists():
+    scored_inputs = scored_inputs_table(spark, store)
+    version = scored_inputs.next_version()
+    inputs = derive(_master_digests(monthly), side_version=str(side_series.next_version() - 1))
+    if not version:
+        sides = derive(side_series.read(), row_id="0L")
         history.overwrite(heat.heat_scores(monthly, sides), version)
+        scored_inputs.overwrite(inputs, version)
+        return
+
+    touched = materialize(_stale_markets(inputs, scored_inputs.read(), side_series.read()))
+    if touched.isEmpty():
         return
+    sides = derive(side_series.read_touched(touched, PANEL.keys), row_id="0L")
+    new = materialize(heat.heat_scores(touched_by(monthly, touched, PANEL.keys), sides))
+    old = history.read_touched(touched, PANEL.keys, before=version)
+    run_together(
+        spark,
+        lambda: restatement_table(spark, store).overwrite(_restatements(old, new), version),
+        lambda: history.merge(new, version, cleared=touched),
+    )
+    scored_inputs.merge(touched.where("digest IS NOT NULL"), version, cleared=touched)
+
+
+def _master_digests(monthly: DataFrame) -> DataFrame:
+    """A ``digest`` of each market's dated rows, which ignores how they were written."""
+    series = [name for name in MASTER_SERIES if name in monthly.columns]
+    cells = ", ".join(f"coalesce({name}, double('nan'))" for name in series)
+    digest = f"bit_xor(xxhash64(obs_date, {cells}))"
+    return aggregate(unique_dates(monthly, PANEL, series), PANEL.keys, digest=digest)
 
-    changed = sides.where(f"changed_in >= {first_unseen}")
-    touched = materialize_lookup(changed.select("market_id").distinct())
-    monthly, sides, old = (
-        rows.join(touched, "market_id", "left_semi") for rows in (monthly, sides, history.read())
+
+def _stale_markets(inputs: DataFrame, scored: DataFrame, sides: DataFrame) -> DataFrame:
+    """The current ``inputs`` of the markets to rescore; nulls for one that left the master."""
+    (seen,) = scored.selectExpr("coalesce(max(side_version), -1)").first()
+    corrected = aggregate(sides.where(f"changed_in > {seen}"), PANEL.keys, n_changes="count(*)")
+    compared = inputs.join(scored.selectExpr("market_id", "digest AS scored"), "market_id", "full")
+    stale = compared.join(corrected, "market_id", "left").where(
+        "NOT digest <=> scored OR (n_changes > 0 AND digest IS NOT NULL)"
     )
-    new = materialize(heat.heat_scores(monthly, sides))
+    return stale.select(*inputs.columns)
+
+
+def _restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     paired = new.alias("new").join(old.alias("old"), list(PANEL.columns), "left")
-    restatements = paired.selectExpr(
+    return paired.selectExpr(
         *PANEL.columns,
         "old.heat_score AS old_score",
         "new.heat_score AS new_score",
@@ -196,8 +284,6 @@ def update_score_history(monthly: DataFrame, store: str) -> None:
         "coalesce(abs(new.heat_score - old.heat_score) > 1e-9, "
         "NOT new.heat_score <=> old.heat_score) AS is_restated",
     )
-    restatement_table(spark, store).overwrite(restatements, version)
-    history.merge(new, version)
 
 
 def correct_and_rescore(csv_files: DataFrame, monthly: DataFrame, store: str) -> None:
@@ -210,7 +296,7 @@ def correct_and_rescore(csv_files: DataFrame, monthly: DataFrame, store: str) ->
 def merge_revisions(messages: DataFrame, store: str) -> None:
     """Add a delivery of feed messages to the stored versions of the observations that it names."""
     table = publication_table(messages.sparkSession, store)
-    earlier = table.read_touched(messages, FEED.columns)
+    earlier = table.read_touched(messages, FEED.keys, period=FEED.time)
     numbering = "struct(version_no, valid_to)"
     both = union_all([messages, earlier.selectExpr(*messages.columns, f"{numbering} AS stored_as")])
     table.merge(vintages.number_versions(both).where(f"NOT {numbering} <=> stored_as"))

@@ -1,13 +1,13 @@
 """From judged deliveries to clean daily and month-end series."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.dates import month_end
 from emberline.functions.parsing import extract_number, parse_date, parse_number
-from emberline.functions.text import trim_space
+from emberline.functions.text import chosen, trim_space
 from emberline.operators.panels import align_outer, resample_last, select_series, since
 from emberline.operators.relational import aggregate, derive, small_table, top_rows
 from emberline.plans.rejects import workbook_rejects
@@ -28,6 +28,9 @@ from emberline.sources.workbooks import (
 # Of two listings of one value, the greater by these columns wins.
 LISTING_ORDER = ("fetched_at", "payload_id", "item_idx")
 
+# The date formats of the sources that do not use the usual ones.
+DateFormats = Mapping[str, Sequence[str]]
+
 
 def default_catalog(spark: SparkSession) -> DataFrame:
     """The built-in catalogue of the nine master series."""
@@ -56,17 +59,19 @@ def monthly_master(daily: DataFrame) -> DataFrame:
     return resample_last(daily, PANEL, MASTER_SERIES)
 
 
-def page_series(judged: DataFrame) -> DataFrame:
+def page_series(judged: DataFrame, date_formats: DateFormats | None = None) -> DataFrame:
     """Month-end values per market and source, from the newest usable page.
 
     A page lists the open month twice, so the latest original date of a month wins.
     """
     source = ("market_id", "source_name")
-    usable = judged.where("reason IS NULL")
+    usable = judged.where("reason IS NULL AND market_id IS NOT NULL")
     newest = top_rows(usable, source, ["fetched_at DESC", "page_id DESC"], 1)
-    typed = derive(
-        first_table_rows(newest), day=parse_date("date_text"), number=extract_number("value_text")
-    )
+    day = parse_date("date_text")
+    if date_formats:
+        own = {name: parse_date("date_text", formats) for name, formats in date_formats.items()}
+        day = chosen("source_name", own, day)
+    typed = derive(first_table_rows(newest), day=day, number=extract_number("value_text"))
     # Incomplete rows are dropped after the aggregate. A filter before it would be pushed below
     # the entity decoding and run that a second time.
     months = aggregate(

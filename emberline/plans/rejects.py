@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.text import literal
 from emberline.operators.relational import derive
-from emberline.sources.corrections import HAS_RIGHT_HEADER
+from emberline.sources.corrections import IS_READABLE
+
+_NO_MARKET = "'no_market'"
 
 
 def without_usable_content(judged: DataFrame, content: str) -> DataFrame:
     """Keep raw ``content`` only for the refused deliveries, so that a cached copy stays small."""
-    return derive(judged, **{content: f"CASE WHEN reason IS NOT NULL THEN {content} END"})
+    is_refused = f"{_unless_misplaced('reason')} IS NOT NULL"
+    return derive(judged, **{content: f"CASE WHEN {is_refused} THEN {content} END"})
 
 
 def payload_rejects(judged: DataFrame) -> DataFrame:
@@ -19,8 +22,9 @@ def payload_rejects(judged: DataFrame) -> DataFrame:
 
 
 def page_rejects(judged: DataFrame) -> DataFrame:
-    """The pages without a two-column first table."""
-    return _as_rejects(judged.where("reason IS NOT NULL"), "source_pages", "page_id", "html")
+    """The pages that have no two-column first table or name no market."""
+    refused = derive(judged, reason=_unless_misplaced("reason")).where("reason IS NOT NULL")
+    return _as_rejects(refused, "source_pages", "page_id", "html")
 
 
 def workbook_rejects(layouts: DataFrame, picked: DataFrame) -> DataFrame:
@@ -30,10 +34,20 @@ def workbook_rejects(layouts: DataFrame, picked: DataFrame) -> DataFrame:
     return _as_rejects(refused, "workbook_files", "file_id", "content", reason="status")
 
 
+def misplaced_workbook_rejects(misplaced: DataFrame) -> DataFrame:
+    """The uploads, with their content, that lie in no market's folder."""
+    return _as_rejects(misplaced, "workbook_files", "file_id", "content", reason=_NO_MARKET)
+
+
 def correction_rejects(csv_files: DataFrame) -> DataFrame:
-    """The correction files that are empty or have a wrong header."""
-    refused = csv_files.where(f"NOT {HAS_RIGHT_HEADER}")
-    return _as_rejects(refused, "csv_files", "csv_id", "csv_text", reason="'bad_header'")
+    """The correction files that are empty, have a wrong header or name no market."""
+    refused = csv_files.where(f"NOT {IS_READABLE}")
+    reason = _unless_misplaced("'bad_header'")
+    return _as_rejects(refused, "csv_files", "csv_id", "csv_text", reason=reason)
+
+
+def _unless_misplaced(reason: str) -> str:
+    return f"if(market_id IS NULL, {_NO_MARKET}, {reason})"
 
 
 def _as_rejects(

@@ -143,6 +143,13 @@ def side_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select(*merges.SIDE_KEY, "obs_value", "change_kind", "csv_id")
 
 
+def side_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored side value before and after usable pages and workbooks replace their series."""
+    landing, store = replay.into_scratch(spark, data_dir, replay.land_pages, replay.land_workbooks)
+    merges.store_side_series(read_table(spark, data_dir, "side_series"), store)
+    return merges.refresh_side_series(spark, landing, store)
+
+
 def monthly_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly refresh, from raw deliveries on, summed up in one row per market."""
     landing, output = replay.into_scratch(

@@ -40,6 +40,10 @@ TABLES = {
         "csv_id bigint, market_id bigint, source_name string, landed_at timestamp_ntz, "
         "csv_text string"
     ),
+    "publications": (
+        "publication_id bigint, market_id bigint, series_name string, obs_date date, "
+        "published_at timestamp_ntz, early_value double"
+    ),
 }
 
 

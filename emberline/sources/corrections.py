@@ -12,7 +12,11 @@ from emberline.sources.landing import read_texts_by_source
 LINE_SCHEMA = "date string, value string, _corrupt_record string"
 
 _HEADER = r"regexp_extract(csv_text, r'(?s)\A\x{FEFF}?(.*?)(?:\r?\n|\z)')"
-HAS_RIGHT_HEADER = f"({_HEADER} <=> concat('date,', source_name))"
+IS_READABLE = f"coalesce(market_id IS NOT NULL AND {_HEADER} = 'date,' || source_name, false)"
+
+# The CSV parser would close a quote that a cut line leaves open.
+_FIELD = '(?: *+"[^"]*+" *+|[^",]*+)'
+_HAS_TWO_FIELDS = rf"line_text RLIKE r'\A{_FIELD},{_FIELD}\z'"
 
 
 def read_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +31,7 @@ def scan_lines(csv_files: DataFrame) -> DataFrame:
     Otherwise it is 'malformed' and both values are null.
     """
     file_columns = ("csv_id", "market_id", "source_name", "landed_at")
-    lines = csv_files.where(HAS_RIGHT_HEADER).selectExpr(
+    lines = csv_files.where(IS_READABLE).selectExpr(
         *file_columns, r"posexplode(split(csv_text, r'\r?\n')) AS (line_idx, line_text)"
     )
     unpadded = "trim(regexp_replace(line_text, ' *+, *+', ','))"
@@ -39,7 +43,7 @@ def scan_lines(csv_files: DataFrame) -> DataFrame:
     number = parse_number("value", padding=" ")
     typed = derive(texts, obs_date=parse_iso_date("day"), obs_value=number)
     is_ok = (
-        "fields._corrupt_record IS NULL AND obs_date IS NOT NULL "
+        f"{_HAS_TWO_FIELDS} AND fields._corrupt_record IS NULL AND obs_date IS NOT NULL "
         "AND (value IS NULL OR obs_value IS NOT NULL)"
     )
     return derive(typed, is_ok=is_ok).selectExpr(
@@ -57,7 +61,7 @@ def source_presence(csv_files: DataFrame, expected: Sequence[str]) -> DataFrame:
     none_yet = small_table(
         csv_files.sparkSession, [(name, 0) for name in expected], "source_name string, n int"
     )
-    delivered = csv_files.selectExpr("source_name", f"int({HAS_RIGHT_HEADER}) AS n")
+    delivered = csv_files.selectExpr("source_name", f"int({IS_READABLE}) AS n")
     return aggregate(
         delivered.unionByName(none_yet), ["source_name"], n_files="sum(n)", is_present="sum(n) > 0"
     )

@@ -3,20 +3,25 @@
 A file dropped by hand is known by its path and modification time. A tool that has its own ids
 stamps the name instead, ``<id>@<time>@<percent-encoded name>``, so that deliveries of one name can
 lie side by side. ``@absent`` after such a name marks a delivery that had no content.
+
+Spark's own file sources pass over empty files and list all others in one process. Here tasks list
+and open the files through PyArrow, so every delivery is seen, and only the wanted ones are opened.
 """
 
-import threading
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline import files
-from emberline.operators.relational import derive, small_table
-from emberline.runtime import shuffle_partitions
+from emberline.functions.text import literal
+from emberline.operators.relational import column_ddl, derive, small_table
+from emberline.runtime import materialize, shuffle_partitions
 
 LANDED_COLUMNS = (
     "folder string, name string, delivery_id bigint, delivered_at timestamp_ntz, content binary"
@@ -27,61 +32,103 @@ _MAX_NAME = 200
 _CONTINUED = "+/+"
 _STAMPED = r"^-?[0-9]+@[^@/]+@[^@/]*(@absent)?$"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+_LISTING = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC")})
+_BATCH_BYTES = 16 << 20
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a subfolder of ``root``; no rows if ``root`` is missing.
+def list_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` but dot files, unopened; no rows if ``root`` is missing.
 
-    ``name`` is the path within that ``folder``. A file is opened only if ``content`` is selected.
+    Returns ``LANDED_COLUMNS`` with a ``location`` for ``with_files_read`` in place of the content.
+    ``name`` is the path within the ``folder``, which is null for a file in ``root`` itself.
     """
-    if not files.exists(spark, root):
-        return small_table(spark, [], LANDED_COLUMNS)
-    listing = _list_files(spark, root)
-    below_root = f"substring(path, {len(files.qualify(spark, root)) + 2})"
-    paths = derive(listing, parts=f"split(replace({below_root}, '{_CONTINUED}', ''), '/', 2)")
+    uri = _uri(spark, root)
+    system, base = pyarrow.fs.FileSystem.from_uri(uri)
+    tops = system.get_file_info(pyarrow.fs.FileSelector(base, allow_not_found=True))
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = system.get_file_info(batch["top"].to_pylist())
+            for folder in [entry for entry in found if entry.type == pyarrow.fs.FileType.Directory]:
+                found += system.get_file_info(pyarrow.fs.FileSelector(folder.path, recursive=True))
+            found = [entry for entry in found if entry.is_file]
+            paths = [entry.path[len(base) + 1 :] for entry in found]
+            yield pa.record_batch([paths, [entry.mtime for entry in found]], _LISTING)
+
+    listing = small_table(spark, ([top.path] for top in tops), "top string")
+    listing = materialize(listing.mapInArrow(walk, "path string, modified timestamp"))
+    visible = listing.where(r"NOT path RLIKE r'(^|/)(\.|_SUCCESS\z)'")
+    paths = derive(visible, parts=f"split(replace(path, '{_CONTINUED}', ''), '/', 2)")
     stamps = derive(
-        paths.where("size(parts) = 2"),
+        paths,
+        top="if(size(parts) = 2, parts[0], NULL)",
         stamp=f"CASE WHEN get(parts, 1) RLIKE '{_STAMPED}' THEN split(parts[1], '@') END",
     )
     return stamps.selectExpr(
-        "if(stamp IS NULL, parts[0], try_url_decode(replace(parts[0], '+', ''))) AS folder",
-        "coalesce(try_url_decode(stamp[2]), get(parts, 1)) AS name",
-        "coalesce(try_cast(stamp[0] AS BIGINT), xxhash64(parts)) AS delivery_id",
+        "if(stamp IS NULL, top, try_url_decode(replace(top, '+', ''))) AS folder",
+        "coalesce(try_url_decode(stamp[2]), element_at(parts, -1)) AS name",
+        f"coalesce(try_cast(stamp[0] AS BIGINT), {path_id('parts')}) AS delivery_id",
         "coalesce(try_cast(translate(stamp[1], '_', ':') AS TIMESTAMP_NTZ), "
-        "CAST(modificationTime AS TIMESTAMP_NTZ)) AS delivered_at",
-        "CASE WHEN get(stamp, 3) IS NULL THEN content END AS content",
-    ).coalesce(shuffle_partitions(spark))
+        "CAST(modified AS TIMESTAMP_NTZ)) AS delivered_at",
+        f"if(get(stamp, 3) IS NULL, array({literal(uri)}, path), NULL) AS location",
+    )
+
+
+def path_id(folder_and_name: str) -> str:
+    """The id of a file dropped by hand, from the array of its folder and its name there."""
+    return f"xxhash64({folder_and_name})"
 
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List with one task per core. By default Spark starts one for every small market folder."""
-    with _LISTING_LOCK:
-        usual = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        finally:
-            spark.conf.set(_LISTING_TASKS, usual)
+def with_files_read(listed: DataFrame) -> DataFrame:
+    """Replace each row's ``location`` by the ``content`` there. Filter first: all are opened."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(pyarrow.fs.FileSystem.from_uri)
+
+        def content_of(uri: str, path: str) -> bytes:
+            system, base = connect(uri)
+            with system.open_input_file(f"{base}/{path}") as stream:
+                return stream.read()
+
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, location in enumerate(batch["location"].to_pylist(), 1):
+                contents.append(location and content_of(*location))
+                n_bytes += len(contents[-1] or b"")
+                if n_bytes >= _BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(contents) : end].drop_columns("location")
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    spread = listed.repartition(shuffle_partitions(listed.sparkSession), "location")
+    return spread.mapInArrow(read, f"{column_ddl(listed.drop('location'))}, content binary")
 
 
 def read_texts_by_source(
-    spark: SparkSession, root: str, identity: str, time: str, text: str
+    spark: SparkSession,
+    root: str,
+    identity: str,
+    time: str,
+    text: str,
+    sources: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The UTF-8 files landed as ``<root>/<source_name>/<market_id>.<ending>``.
+    """The UTF-8 files landed as ``<root>/<source_name>/<market_id>.<ending>``, of some or all.
 
     ``identity``, ``time`` and ``text`` name the columns for each delivery's id, time and content.
+    ``market_id`` is null for a file whose path names no source and market.
     """
+    listed = list_landed(spark, root)
+    if sources is not None:
+        listed = listed.where(F.col("folder").isin(list(sources)))
     market = "try_cast(regexp_extract(name, '(?:^|/)(-?[0-9]+)[^/]*$') AS BIGINT)"
-    texts = read_landed(spark, root).selectExpr(
+    return with_files_read(listed).selectExpr(
         f"delivery_id AS {identity}",
-        f"{market} AS market_id",
+        f"if(folder IS NULL, NULL, {market}) AS market_id",
         "folder AS source_name",
         f"delivered_at AS {time}",
         f"make_valid_utf8(string(content)) AS {text}",
     )
-    return texts.where("market_id IS NOT NULL")
 
 
 def write_landed(deliveries: DataFrame, root: str) -> None:
@@ -97,21 +144,23 @@ def write_landed(deliveries: DataFrame, root: str) -> None:
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
                 system.create_dir(folder)
                 with system.open_output_stream(unfinished, compression=None) as stream:
-                    # Spark does not list empty files.
-                    stream.write(row["content"] or b"\n")
+                    stream.write(row["content"] or b"")
                 system.move(unfinished, path)
             yield batch.select(["stamp"])
 
-    location = files.qualify(deliveries.sparkSession, root)
-    uri = quote(location.replace("s3a://", "s3://", 1), safe=":/@")
+    uri = _uri(deliveries.sparkSession, root)
     stamp = "concat(delivery_id, '@', translate(string(delivered_at), ' :', 'T_')) AS stamp"
     stamped = deliveries.selectExpr("folder", "name", stamp, "content")
     stamped.mapInArrow(write, "stamp string").write.format("noop").mode("append").save()
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    return quote(files.qualify(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def _stamped_path(row: dict) -> str:
     folder = quote(row["folder"], safe="")
-    # Spark skips a folder whose name starts with a dot or an underscore, and '..' must stay put.
+    # Readers skip a folder whose name starts with a dot, and '..' must stay put.
     if not folder[:1].isalnum():
         folder = "+" + folder
     name = f"{row['stamp']}@{quote(row['name'], safe='')}"

@@ -1,12 +1,13 @@
 """Captured web pages whose first table lists a date and a value per row."""
 
 import html
+from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.text import collapse_space, literal
+from emberline.functions.text import chosen, collapse_space, literal
 from emberline.operators.relational import derive, evaluate_once
 from emberline.sources.landing import read_texts_by_source
 
@@ -23,10 +24,16 @@ _TABLE = r"(?is)<table>(.*?)(?:</table>|\z)"
 _ROW = r"(?is)<tr>(.*?)(?=</?tr>|\z)"
 _CELL = r"(?is)<td>(.*?)(?=</?t(?:d|h|head|body|foot)>|\z)"
 
+# The entities usual in tables: these names, and by number printable ASCII, the no-break space and
+# the block of general punctuation.
+_COMMON_NAMES = ("&nbsp;", "&amp;", "&lt;", "&gt;", "&quot;", "&ndash;", "&mdash;", "&dagger;")
+_COMMON_NUMBER = "&#(?:3[2-9]|[4-9][0-9]|160|82[0-9]{2}|(?i:x(?:[2-6]|20[0-6])[0-9a-f]|xa0));"
+_COMMON_ENTITY = "|".join([*_COMMON_NAMES, _COMMON_NUMBER])
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages landed as ``<folder>/<source_name>/<market_id>.html``."""
-    return read_texts_by_source(spark, folder, "page_id", "fetched_at", "html")
+
+def read_pages(spark: SparkSession, folder: str, sources: Iterable[str] | None = None) -> DataFrame:
+    """The pages landed as ``<folder>/<source_name>/<market_id>.html``, of some or all sources."""
+    return read_texts_by_source(spark, folder, "page_id", "fetched_at", "html", sources)
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
@@ -41,20 +48,29 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     return derive(evaluate_once(bare, table_rows=data_rows).drop("_bare"), reason=reason)
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
+def _decode_rare_entities(texts: pd.Series) -> pd.Series:
     return texts.map(html.unescape, na_action="ignore")
 
 
+def _decoded(text: str) -> Column:
+    """``text`` with its entities decoded. Only a text with a rare one is sent to Python."""
+    entities = f"regexp_extract_all({text}, r'&[^;]*;|[^&]+', 0)"
+    code = "if(lower(left(e, 3)) = '&#x', substr(e, 4, length(e) - 4), hex(int(btrim(e, '&#;'))))"
+    named = {name: literal(html.unescape(name)) for name in _COMMON_NAMES}
+    letter = chosen("e", named, f"decode(unhex(lpad({code}, 4, '0')), 'UTF-16BE')")
+    natively = f"array_join(transform({entities}, e -> if(startswith(e, '&'), {letter}, e)), '')"
+    is_rare = F.col(text).rlike(f"(?!{_COMMON_ENTITY})&")
+    by_python = F.pandas_udf(_decode_rare_entities, "string")(F.when(is_rare, F.col(text)))
+    plain = F.when(~F.col(text).contains("&"), F.col(text))
+    return plain.when(is_rare, by_python).otherwise(F.expr(natively))
+
+
 def first_table_rows(judged: DataFrame) -> DataFrame:
     """The data rows of each usable page, as clean ``date_text`` and ``value_text``."""
     rows = judged.where("reason IS NULL").selectExpr(
         "page_id", "posexplode(table_rows) AS (row_no, cells)", "market_id", "source_name"
     )
-    decode = F.pandas_udf(_decode_entities, "string")
     names = ("date_text", "value_text")
-    decoded = {
-        name: decode(F.expr(f"regexp_replace(get(cells, {i}), {literal(_TAG)}, '')"))
-        for i, name in enumerate(names)
-    }
-    texts = rows.withColumns(decoded).drop("cells")
+    bare = {name: f"regexp_replace(get(cells, {i}), {literal(_TAG)}, '')" for i, name in enumerate(names)}
+    texts = evaluate_once(rows, **bare).drop("cells").withColumns({n: _decoded(n) for n in names})
     return derive(texts, **{name: collapse_space(name) for name in names})

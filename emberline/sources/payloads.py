@@ -9,7 +9,7 @@ from emberline.operators.relational import derive, evaluate_once
 from emberline.sources.archive import TABLES
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TYPED = "struct<observations: array<struct<date: string, value: string>>>"
+_TYPED = "struct<seal: string, observations: array<struct<date: string, value: string>>>"
 _ANY_OBJECT = "map<string, string>"
 
 
@@ -29,14 +29,16 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def _parse_whole(shape: str) -> str:
     """The payload as ``shape``, in an array that is empty unless it is all one such JSON value.
 
-    Spark stops reading after the first value and would accept junk behind it. Enclosing the
-    payload makes the parser read on to a closing field.
+    Spark stops reading after the first value and would accept junk behind it. So the payload is
+    read in an array between two seals, which hold its hash and thus cannot come from the payload.
     """
-    enclosed = """concat('{"body":[', payload, '],"closed":true}')"""
-    fields = f"body array<{shape}>, closed boolean, _corrupt_record string"
-    is_whole = "p.closed AND p._corrupt_record IS NULL AND size(p.body) = 1"
+    seal = """concat('{"seal":"', xxhash64(payload), '"}')"""
+    enclosed = f"""concat('{{"body":[', {seal}, ',', payload, ',', {seal}, ']}}')"""
+    fields = f"body array<{shape}>, _corrupt_record string"
+    is_sealed = " AND ".join(f"get(p.body, {i}).seal = string(xxhash64(payload))" for i in (0, 2))
+    is_whole = f"p._corrupt_record IS NULL AND size(p.body) = 3 AND {is_sealed}"
     parsed = f"array(from_json({enclosed}, '{fields}', {_STRICT}))"
-    return f"transform(filter({parsed}, p -> {is_whole}), p -> p.body[0])"
+    return f"transform(filter({parsed}, p -> {is_whole}), p -> p.body[1])"
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from emberline.sources.archive import TABLES
 LONE_MARKET = 0
 
 _KEY_TYPES = {"row_id": "bigint", "market_id": "bigint", "obs_date": "date"}
+_STRICT = "map('mode', 'FAILFAST', 'positiveInf', 'inf', 'negativeInf', '-inf')"
 
 # A split's byte offset plus the row count within its task, which fills the id's low 33 bits.
 _PLACE_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}"
@@ -26,16 +27,24 @@ def scan_series_csv(spark: SparkSession, path: str) -> DataFrame:
     and ``row_id`` are integers and all else is double. Without ``row_id``, a later line of a file
     overrules an earlier one. Without ``market_id`` the file describes ``LONE_MARKET``, and one
     undated row is added to show that the market has this source even if the file is empty.
+
+    A line that is cut or does not fit these types fails the read, as does a part with another
+    header than the first.
     """
     parts = files.glob(spark, path, "*.csv") or [path]
-    header = next(csv.reader([files.first_line(spark, parts[0])]))
-    names = ["obs_date" if name == "date" else name for name in header]
+    header = files.first_line(spark, parts[0])
+    names = ["obs_date" if name == "date" else name for name in next(csv.reader([header]))]
     if "obs_date" not in names:
         raise ValueError(f"{path} has no date column.")
     columns = ", ".join(f"`{name}` {_KEY_TYPES.get(name, 'double')}" for name in names)
-    rows = spark.read.schema(columns).csv(path, header=True)
-    if "row_id" not in names:
-        rows = derive(rows, row_id=_PLACE_IN_FILE)
+    # The CSV source checks only the columns that a query uses, and closes open quotes by itself.
+    lines = spark.read.text(path).where(f"value NOT IN ('', {literal(header)})")
+    complaint = f"raise_error({literal(f'{path} has a line with an open quote: ')} || value)"
+    whole = f"""if(contains(value, '"') AND regexp_count(value, '"') % 2 = 1, {complaint}, value)"""
+    parsed = f"from_csv({whole}, {literal(columns)}, {_STRICT}) AS fields"
+    numbers = [] if "row_id" in names else [f"{_PLACE_IN_FILE} AS row_id"]
+    rows = lines.selectExpr(parsed, *numbers)
+    rows = rows.select("fields.*", *rows.columns[1:])
     if "market_id" in names:
         return rows
     lone_market = small_table(spark, [(LONE_MARKET, -1)], "market_id bigint, row_id bigint")

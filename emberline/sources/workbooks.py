@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
-from emberline.functions.parsing import parse_date, parse_number
+from emberline.functions.parsing import DATE_FORMATS, parse_date, parse_number
 from emberline.functions.text import chosen, keyword_match, literal, literals, trim_space
 from emberline.operators.relational import aggregate, derive, fan_out, small_table, union_all
 from emberline.runtime import materialize, use_all_cores
 from emberline.sources.archive import TABLES
-from emberline.sources.landing import read_landed
+from emberline.sources.landing import list_landed, path_id, with_files_read
 from emberline.sources.xlsx import decode_workbooks
 
 Words = tuple[str, ...]
@@ -21,6 +21,9 @@ PICK_KEY = ("market_id", "source_name")
 PICK = (*PICK_KEY, "file_id")
 PICK_ORDER = ("file_path", "modified_at", "file_id")
 
+# The first bytes of a binary .xls workbook, whose cells must come as a grid.
+_LEGACY_MAGIC = "X'D0CF11E0A1B11AE1'"
+
 
 @dataclass(frozen=True)
 class WorkbookRule:
@@ -29,7 +32,8 @@ class WorkbookRule:
     The header is the first row among the top ``header_depth`` of any sheet in which every group
     of ``header_words`` matches a cell. The value stands in the leftmost column whose header has
     one of ``value_words`` and none of ``decoy_words``; with ``minus_words``, a second column found
-    the same way is subtracted. The date is in the first column.
+    the same way is subtracted. The date is in the first column, in one of ``date_formats``; cells
+    that the workbook itself formats as dates read as yyyy-MM-dd.
     """
 
     source_name: str
@@ -44,6 +48,7 @@ class WorkbookRule:
     first_row_fallback: bool = False
     grouped_digits: bool = False
     monthly_mean: bool = True
+    date_formats: Words = DATE_FORMATS
 
 
 # The folders of a market that are searched, and the words by which each source is recognised.
@@ -84,23 +89,43 @@ def by_rule(rules: Sequence[WorkbookRule], formula: Callable[[WorkbookRule], str
     return chosen("source_name", {rule.source_name: formula(rule) for rule in rules})
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files landed below ``<folder>/<market_id>/``."""
-    uploads = read_landed(spark, folder).selectExpr(
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The files landed below ``<folder>/<market_id>/``, unopened; others have no ``market_id``."""
+    return list_landed(spark, folder).selectExpr(
         "delivery_id AS file_id",
         "try_cast(folder AS BIGINT) AS market_id",
         "name AS file_path",
         "delivered_at AS modified_at",
-        "content",
+        "location",
     )
-    return uploads.where("market_id IS NOT NULL")
 
 
 def read_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of workbooks that came as Parquet grids, as legacy .xls files must; may be none."""
+    """The cells of workbooks that came as Parquet grids, as legacy .xls files must; may be none.
+
+    In place of a ``file_id``, the cells of a file dropped by hand name its ``market_id`` and its
+    ``file_path`` within that market's folder.
+    """
     if not files.exists(spark, folder):
         return small_table(spark, [], TABLES["sheet_cells"])
-    return spark.read.schema(TABLES["sheet_cells"]).parquet(folder)
+    columns = f"{TABLES['sheet_cells']}, market_id bigint, file_path string"
+    by_path = path_id("array(string(market_id), file_path)")
+    cells = spark.read.schema(columns).parquet(folder)
+    return derive(cells, file_id=f"coalesce(file_id, {by_path})").drop("market_id", "file_path")
+
+
+def misplaced(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) -> DataFrame:
+    """The uploads outside any market's folder, with the ``source_name`` that their path hints at."""
+    hints = (
+        f"WHEN {keyword_match('file_path', [rule.path_word])} THEN {literal(rule.source_name)}"
+        for rule in rules
+    )
+    return derive(uploads.where("market_id IS NULL"), source_name=f"CASE {' '.join(hints)} END")
+
+
+def opened(uploads: DataFrame) -> DataFrame:
+    """``uploads`` with their ``content``, whether they are rows of a table or listed files."""
+    return with_files_read(uploads) if "location" in uploads.columns else uploads
 
 
 def candidates(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) -> DataFrame:
@@ -113,7 +138,7 @@ def candidates(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) -> Dat
 
     searched = uploads.where(
         f"regexp_extract(file_path, '(?s)^.*/', 0) IN ({literals(SEARCHED_FOLDERS)}) "
-        "AND NOT startswith(substring_index(file_path, '/', -1), '.')"
+        "AND NOT startswith(substring_index(file_path, '/', -1), '.') AND market_id IS NOT NULL"
     )
     cases = {rule.source_name: {"fits": fits(rule)} for rule in rules}
     judged = fan_out(searched, ["market_id", *PICK_ORDER], "source_name", cases)
@@ -132,8 +157,9 @@ def pick_workbooks(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) ->
 
 
 def with_content(picks: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``picks`` with their files' ``content``, fetched once. Files that lost are not decoded."""
-    return use_all_cores(materialize(picks.join(uploads.select("file_id", "content"), "file_id")))
+    """``picks`` with their files' ``content``, fetched once. Files that lost are never opened."""
+    fetched = picks.join(uploads.drop("market_id", "file_path", "modified_at"), "file_id")
+    return use_all_cores(materialize(opened(fetched)))
 
 
 def workbook_cells(uploads: DataFrame, grids: DataFrame) -> DataFrame:
@@ -154,10 +180,10 @@ def picked_cells(picked: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def _cells(uploads: DataFrame, grids: DataFrame, keep: Sequence[str]) -> list[DataFrame]:
-    contentless = uploads.where("content IS NULL").select(*keep)
+    converted = uploads.where(f"content IS NULL OR startswith(content, {_LEGACY_MAGIC})")
     return [
         decode_workbooks(uploads.where("content IS NOT NULL"), keep),
-        grids.where("cell_text != ''").join(contentless, "file_id"),
+        grids.where("cell_text != ''").join(converted.select(*keep), "file_id"),
     ]
 
 
@@ -222,7 +248,7 @@ def extract_records(
     number = by_rule(rules, lambda rule: parse_number("cell_text", rule.grouped_digits))
     typed = derive(
         derive(below, date_text=f"CASE WHEN col_idx = 0 THEN {trim_space('cell_text')} END"),
-        day=parse_date("date_text"),
+        day=by_rule(rules, lambda rule: parse_date("date_text", rule.date_formats)),
         number=f"CASE WHEN col_idx IN (value_col, minus_col) THEN {number} END",
     )
     records = aggregate(

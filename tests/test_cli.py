@@ -9,6 +9,8 @@ import pytest
 
 from emberline import cli
 from emberline.jobs import merges
+from emberline.jobs.loads import RefusedDeliveries
+from emberline.sinks.outputs import published, quarantine
 from tests import made_up
 from tests.support import arrow_rows, assert_same_rows, by_sql, rows_of, sample_archive
 
@@ -45,7 +47,7 @@ def test_a_stream_scores_with_the_models_that_training_stored(spark, run, tmp_pa
         run(*stream, folder=tmp_path / "days")
     run("train")
     run(*stream, folder=tmp_path / "days")
-    assert spark.read.parquet(f"{tmp_path}/out/streams/predictions/predictions/*").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out/streams/predictions/predictions").count() == 3
 
 
 def test_landed_responses_are_merged_and_streamed(spark, run, tmp_path):
@@ -58,7 +60,7 @@ def test_landed_responses_are_merged_and_streamed(spark, run, tmp_path):
     added = merges.daily_table(spark, f"{tmp_path}/out").read().where("change_kind != 'unchanged'")
     assert rows_of(added, "market_id", "obs_date", "nfci") == [(4, date(2025, 1, 3), 2)]
     run("stream", "payloads", "--format", "json", folder=tmp_path / "payloads")
-    values = spark.read.parquet(f"{tmp_path}/out/streams/payloads/series_values/*")
+    values = spark.read.parquet(f"{tmp_path}/out/streams/payloads/series_values")
     assert rows_of(values, "series_name", "obs_value") == [("nfci", 2)]
 
 
@@ -66,3 +68,63 @@ def test_a_query_is_stored_under_its_name(spark, run, tmp_path):
     run("query", "history_span", folder=sample_archive())
     stored = spark.read.parquet(f"{tmp_path}/out/history_span/*")
     assert_same_rows(stored, by_sql(sample_archive(), "history_span"))
+
+
+def drop(folder, path, content):
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    (folder / path).write_bytes(content)
+
+
+def test_a_legacy_workbook_is_read_from_its_grid_in_the_callers_date_format(spark, run, tmp_path):
+    # Made up: only the first bytes of a binary workbook.
+    drop(tmp_path, "workbooks/7/data/aaii.xls", bytes.fromhex("D0CF11E0A1B11AE1") + bytes(50))
+    poll = [["Week", "Bullish", "Bearish"], ["04.09.2025", "0.5", "0.25"], ["2025-08-07", "1", "0"]]
+    place = {"market_id": 7, "file_path": "data/aaii.xls", "sheet_idx": 0}
+    cells = pd.DataFrame(
+        {**place, "row_idx": r, "col_idx": c, "cell_text": text}
+        for r, row in enumerate(poll)
+        for c, text in enumerate(row)
+    )
+    positions = dict.fromkeys(["sheet_idx", "row_idx", "col_idx"], "int32")
+    drop(tmp_path, "grids/poll.parquet", cells.astype(positions).to_parquet())
+    run("load-workbooks", "--sources", "aaii_spread", "--date-format", "aaii_spread", "dd.MM.yyyy")
+    series = published(spark, f"{tmp_path}/out", "aaii_spread")
+    assert rows_of(series.read()) == [(7, date(2025, 9, 30), 0.25)]
+
+
+def test_a_series_without_a_usable_delivery_stays_as_published(spark, run, tmp_path):
+    for market in (1, 2, 3):
+        drop(tmp_path, f"may/pages/cape/{market}.html", made_up.page([("2025-05", 1)]).encode())
+    drop(tmp_path, "june/pages/cape/1.html", made_up.page([("2025-06", 2)]).encode())
+    drop(tmp_path, "june/pages/cape/2.html", b"")
+    drop(tmp_path, "july/pages/sp500_long/1.html", made_up.page([("2025-07", 3)]).encode())
+    for month in ("may", "june", "july", "august"):
+        run("load-pages", "--sources", "cape", folder=tmp_path / month)
+    series = published(spark, f"{tmp_path}/out", "cape").read()
+    assert rows_of(series, "market_id", "cape") == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_empty_and_misnamed_files_are_quarantined(spark, run, tmp_path):
+    workbook = made_up.xlsx({"S": [["Month", "Debit"], ["2024-01", 5]]})
+    dropped = {
+        "workbooks/7/margin_2024.xlsx": workbook,
+        "workbooks/7/margin_2025.xlsx": b"",
+        "workbooks/new/margin.xlsx": workbook,
+        "pages/cape/7.html": b"",
+        "pages/7.html": made_up.page([("2025-05", 1)]).encode(),
+        "corrections/cape/7.csv": b"",
+        "corrections/cape/latest.csv": b"date,cape\n",
+    }
+    for path, content in dropped.items():
+        drop(tmp_path, path, content)
+    output = f"{tmp_path}/out"
+
+    run("load-workbooks", "--sources", "margin_debt")
+    assert rows_of(published(spark, output, "margin_debt").read()) == []
+    refused = rows_of(quarantine(spark, output, "margin_debt").read(), "reason", "content")
+    assert refused == [("no_market", workbook), ("unreadable", b"")]
+
+    with pytest.raises(RefusedDeliveries, match="6 deliveries"):
+        run("audit", "--strict")
+    reasons = [row.reason for row in quarantine(spark, output, "deliveries").read().collect()]
+    assert sorted(reasons) == ["bad_header", *["no_market"] * 3, "no_table", "unreadable"]

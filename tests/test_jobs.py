@@ -10,9 +10,10 @@ import pytest
 from emberline import cli
 from emberline.jobs import loads, merges, publishing, training
 from emberline.jobs.refresh import MonthlyRefresh
+from emberline.plans import heat
 from emberline.plans.ingest import default_catalog
+from emberline.sinks.merged import MergedTable
 from emberline.sinks.outputs import published, quarantine
-from emberline.sinks.tables import StoredTable
 from emberline.sources import replay
 from emberline.sources.archive import read_table
 from tests import made_up
@@ -132,14 +133,14 @@ def test_a_stopped_rescoring_ends_equal_to_a_full_recompute(spark, archive, tmp_
     merges.merge_corrections(csv_files, store)
     history = merges.history_table(spark, store)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "merge", stop)
+        patch.setattr(MergedTable, "merge", stop)
         merges.update_score_history(monthly, store)
     assert_same_rows(history.read(), scores.scores(archive).drop(columns="price"))
 
     merges.correct_and_rescore(csv_files, monthly, store)
     assert history.next_version() == merges.side_table(spark, store).next_version() == 2
     assert_same_rows(history.read(), scores.rescored(archive).drop(columns="price"))
-    rewritten = spark.read.parquet(history.live_folders()[-1]).select("market_id").distinct()
+    rewritten = spark.read.parquet(f"{history.path}/_write=1").select("market_id").distinct()
     assert rows_of(rewritten) == [(2,), (6,)]
     restated = merges.restatement_table(spark, store).read().toArrow()
     CHECKS["score_incremental_refresh"](restated, archive)
@@ -148,6 +149,53 @@ def test_a_stopped_rescoring_ends_equal_to_a_full_recompute(spark, archive, tmp_
     assert len(bad_lines) == 5 and bad_lines[0] == (7, "2024-02-30,1")
 
 
+def test_successive_deliveries_keep_quarantines_and_history_whole(spark, tmp_path):
+    store = str(tmp_path)
+    months = [row for m in (1, 2, 3) for row in made_up.panel(m, made_up.month_ends(60), m)]
+    older = made_up.written(row for row in months if row["obs_date"] < date(2025, 10, 1))
+    newer = made_up.written(row for row in months if row["market_id"] != 3)
+    # The damaged lines and headers are made up.
+    first = [(1, 1, "cape", NOON, "date,cape\n2024-01-31,5\nbad"), (2, 2, "cape", NOON, "when")]
+    second = [(3, 1, "naaim", NOON, "date,naaim\n2024-01-31,7")]
+    merges.store_side_series(table(spark, "side_series", []), store)
+    for files, master in [(first, older), (first, older), (second, newer)]:
+        monthly = table(spark, "monthly_panel", master)
+        merges.merge_corrections(table(spark, "csv_files", files), store)
+        merges.update_score_history(monthly, store)
+
+    assert rows_of(quarantine(spark, store, "corrections").read(), "delivery_id") == [(2,)]
+    assert rows_of(loads.malformed_lines(spark, store).read(), "line_text") == [("bad",)]
+    sides = merges.side_table(spark, store).read().selectExpr("*", "0 AS row_id")
+    history = merges.history_table(spark, store)
+    assert history.next_version() == 2
+    assert_same_rows(history.read(), heat.heat_scores(monthly, sides).drop("price"))
+
+
+def test_a_broken_envelope_is_quarantined_once(spark, tmp_path):
+    broken = table(spark, "api_payloads", [{"payload_id": 5, "payload": '{"pay'}])
+    for _ in range(2):
+        merges.merge_payloads(broken, default_catalog(spark), str(tmp_path))
+    assert quarantine(spark, str(tmp_path), "merged_payloads").read().count() == 1
+
+
+def test_a_side_refresh_survives_a_stop_and_a_repeat(spark, archive, monkeypatch):
+    landing, store = replay.into_scratch(spark, archive, replay.land_pages, replay.land_workbooks)
+    merges.store_side_series(read_table(spark, archive, "side_series"), store)
+    stored, refused = merges.side_table(spark, store), quarantine(spark, store, "side_deliveries")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(merges, "_store_differences", stop)
+        merges.refresh_side_series(spark, landing, store)
+    quarantined = rows_of(refused.read())
+
+    report = merges.refresh_side_series(spark, landing, store)
+    assert {row.change_kind for row in report.collect()} == {"kept", "inserted", "deleted", "replaced"}
+    merges.refresh_side_series(spark, landing, store)
+    new_state = rows_of(report.where("change_kind != 'deleted'"), *merges.SIDE_KEY, "new_value")
+    dated = stored.read().where("obs_date IS NOT NULL")
+    assert rows_of(dated, *merges.SIDE_KEY, "obs_value") == new_state
+    assert stored.next_version() == 2 and rows_of(refused.read()) == quarantined != []
+
+
 def test_unreadable_workbooks_are_reported(spark, archive):
     landing, output = replay.into_scratch(spark, archive, replay.land_workbooks)
     loads.decode_workbooks(spark, landing, output)

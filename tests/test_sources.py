@@ -1,16 +1,20 @@
 """Readers on awkward input. Every damaged response, page and file here is made up for the test."""
 
 from datetime import date, datetime
+from html import unescape
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from emberline.operators.relational import small_table
 from emberline.sources import corrections, landing, pages, payloads, workbooks
+from emberline.sources.series_csv import scan_series_csv
 from emberline.sources.xlsx import _decode_batches, read_cells
-from tests.made_up import NOON, xlsx
+from tests.made_up import NOON, page, xlsx
 from tests.support import rows_of, table
 
 SOUND = xlsx({"S": [["a"]]})
@@ -28,6 +32,9 @@ def test_why_a_payload_is_unusable(spark):
         f"{GOOD} junk": "bad_json",
         f"{GOOD}]}}": "bad_json",
         f"{GOOD}, {GOOD}": "bad_json",
+        f'{GOOD}],"x":[1': "bad_json",
+        f'{GOOD}],"body":[{GOOD}': "bad_json",
+        f'{GOOD},{{"seal":"0"}}]}}': "bad_json",
         GOOD[:-1]: "bad_json",
         GOOD.replace('"', "'"): "bad_json",
         "{}": "no_observations",
@@ -116,10 +123,11 @@ def test_landing_round_trip(spark, tmp_path):
         ("..", "../../x", 2, NOON, b"b"),
         ("7", "_a b+c@d*:%41/" + "é" * 200, 3, moment, bytes(range(256))),
         ("_x=y", ".hidden", 4, NOON, None),
+        ("empty", "", 5, NOON, b""),
     ]
     root = tmp_path / "land ing"
     landing.write_landed(small_table(spark, rows, landing.LANDED_COLUMNS), str(root))
-    assert rows_of(landing.read_landed(spark, str(root))) == rows
+    assert rows_of(landing.with_files_read(landing.list_landed(spark, str(root)))) == rows
     assert list(tmp_path.iterdir()) == [root]
 
 
@@ -127,7 +135,7 @@ def test_workbooks_dropped_by_hand_are_picked_by_path(spark, tmp_path):
     for path in ["7/aaii_2026.xlsx", "7/data/aaii 2020.xlsx", "7/old/aaii.xlsx", "notes/aaii.xlsx"]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"x")
-    picks = workbooks.pick_workbooks(workbooks.read_workbooks(spark, str(tmp_path)))
+    picks = workbooks.pick_workbooks(workbooks.list_workbooks(spark, str(tmp_path)))
     picked = rows_of(picks, "market_id", "file_path", "n_candidates")
     assert picked == [(7, "data/aaii 2020.xlsx", 2)]
 
@@ -139,3 +147,54 @@ def test_a_header_alone_makes_a_source_present(spark, tmp_path):
     presence = corrections.source_presence(csv_files, ["cape", "naaim"])
     assert rows_of(presence) == [("cape", 1, True), ("naaim", 0, False)]
     assert corrections.read_corrections(spark, str(tmp_path / "missing")).isEmpty()
+
+
+def test_files_that_lost_are_never_opened(spark, tmp_path):
+    (tmp_path / "7").mkdir()
+    for name in ("margin_1.xlsx", "margin_2.xlsx", "naaim.xlsx"):
+        (tmp_path / "7" / name).write_bytes(name.encode())
+    uploads = workbooks.list_workbooks(spark, str(tmp_path))
+    # Opening any file but the winner would now fail.
+    nowhere = "if(file_path = 'margin_2.xlsx', location, array(location[0], 'missing')) AS location"
+    uploads = uploads.selectExpr("* EXCEPT (location)", nowhere)
+    picks = workbooks.pick_workbooks(uploads, [workbooks.MARGIN_DEBT])
+    assert rows_of(workbooks.with_content(picks, uploads), "content") == [(b"margin_2.xlsx",)]
+
+
+def test_only_cells_with_rare_entities_reach_python(spark, monkeypatch):
+    def marked(texts):
+        return texts.map(lambda text: f"python:{unescape(text)}", na_action="ignore")
+
+    monkeypatch.setattr(pages, "_decode_rare_entities", marked)
+    common = ["1,234.5", "a&amp;lt;b&gt;&dagger;", "&#39;&#x2013;&#X2F;&#8224;&#38;amp;"]
+    rare = ["&euro;5&amp;", "S&P", "&#150;"]
+    captured = table(spark, "source_pages", [{"html": page((text, 1) for text in common + rare)}])
+    texts = rows_of(pages.first_table_rows(pages.judge_pages(captured)), "row_no", "date_text")
+    expected = [*map(unescape, common), *(f"python:{unescape(text)}" for text in rare)]
+    assert texts == list(enumerate(expected))
+
+
+def test_a_cut_quote_makes_a_correction_malformed(spark):
+    lines = ['"2024-01-31","12"', '"2024-01-31","12', '"2024-01-31', '2024-01-31,"', '2024-01-31,1"']
+    files = table(spark, "csv_files", [(1, 1, "cape", NOON, "\n".join(["date,cape", *lines]))])
+    statuses = [status for _, status in rows_of(corrections.scan_lines(files), "line_no", "status")]
+    assert statuses == ["ok", *["malformed"] * 4]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "date,vix,sp500\n2024-02-29,20,100",
+        "date,sp500,vix\n2024-01-31,1x0,20",
+        "date,sp500,vix\n2024-01-31,10",
+        'date,sp500,vix\n2024-01-31,100,"2',
+    ],
+    ids=["other header", "bad number", "cut line", "cut quote"],
+)
+def test_a_damaged_part_of_a_master_fails_the_read(spark, tmp_path, part):
+    (tmp_path / "a.csv").write_text('\N{BYTE ORDER MARK}date,sp500,vix\r\n2024-01-31,"100",\r\n')
+    good = scan_series_csv(spark, str(tmp_path)).where("obs_date IS NOT NULL")
+    assert rows_of(good, "sp500", "vix") == [(100, None)]
+    (tmp_path / "b.csv").write_text(part)
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD|open quote"):
+        scan_series_csv(spark, str(tmp_path)).select("obs_date").collect()
