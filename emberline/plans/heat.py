@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from emberline.functions.arithmetic import invert, round_settled
 from emberline.functions.dates import iso_date
 from emberline.functions.labels import zone
+from emberline.functions.windows import Timeline
 from emberline.operators.panels import forward_fill, join_spine, prefer_series, unique_dates
 from emberline.operators.relational import aggregate, derive, edge_row, fan_out
 from emberline.operators.scoring import Pillar, ScoreSpec, composite_score
@@ -24,7 +25,9 @@ FEED_FLAGS = {
 }
 
 
-def heat_spec(credit: str = CREDIT_SERIES[0], without: str | None = None) -> ScoreSpec:
+def heat_spec(
+    credit: str = CREDIT_SERIES[0], without: str | None = None, line: Timeline = PANEL
+) -> ScoreSpec:
     """Twelve signals in five pillars, optionally as if no market had the source ``without``."""
 
     def side(source: str, formula: str, fallback: str = "NULL") -> str:
@@ -34,9 +37,9 @@ def heat_spec(credit: str = CREDIT_SERIES[0], without: str | None = None) -> Sco
     low_yield = invert("us_10y_yield")
     valuation = {"valuation": side("cape", f"if(has_cape, cape, {low_yield})", low_yield)}
     momentum = {
-        "mom_3m": PANEL.growth(price, 3),
-        "mom_12m": PANEL.growth(price, 12),
-        "dist_12m_avg": PANEL.distance_from_mean(price, 12),
+        "mom_3m": line.growth(price, 3),
+        "mom_12m": line.growth(price, 12),
+        "dist_12m_avg": line.distance_from_mean(price, 12),
     }
     sentiment = {
         "vix_inv": invert("vix"),
@@ -45,11 +48,11 @@ def heat_spec(credit: str = CREDIT_SERIES[0], without: str | None = None) -> Sco
     }
     easy_credit = {
         "credit_inv": invert(credit),
-        "credit_chg_3m_inv": invert(PANEL.diff(credit, 3)),
+        "credit_chg_3m_inv": invert(line.diff(credit, 3)),
         "nfci_inv": invert("nfci"),
-        "margin_yoy": side("margin_debt", PANEL.growth("margin_debt", 12)),
+        "margin_yoy": side("margin_debt", line.growth("margin_debt", 12)),
     }
-    macro_gap = {"macro_gap": PANEL.growth_gap(price, "consumer_sentiment", 12)}
+    macro_gap = {"macro_gap": line.growth_gap(price, "consumer_sentiment", 12)}
     pillars = (
         Pillar("valuation", 0.25, valuation),
         Pillar("momentum", 0.20, momentum),

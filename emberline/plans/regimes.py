@@ -161,3 +161,30 @@ def fit_pillar_weights(scores: DataFrame, horizon: int = 12, fall: float = 0.05)
     fell = f"{PANEL.forward_return('price', horizon)} <= {literal(-fall)}"
     samples = scored(derive(scores, outcome=f"100 * double({fell})")).where("outcome IS NOT NULL")
     return fit_convex_weights(samples, PILLARS, "outcome").withColumnRenamed("part", "pillar")
+
+
+def drawdown_warnings(scores: DataFrame, min_depth: float = 0.05, n_months: int = 12) -> DataFrame:
+    """Each fall of ``min_depth`` or more from a record price, and whether the score warned of it.
+
+    A drawdown lasts until the next record, its recovery. It was warned of if the regime was
+    Overheated or Extreme in the ``n_months`` priced rows that end at its peak.
+    """
+    lead_up = f"{n_months - 1} PRECEDING AND CURRENT ROW"
+    marked = derive(
+        scores.where("price > 0"),
+        peak_price=PANEL.so_far("max(price)"),
+        next_date=PANEL.lead("obs_date"),
+        n_scored=PANEL.over("count(heat_score)", lead_up),
+        warned=PANEL.over("min(if(regime IN ('Overheated', 'Extreme'), obs_date, NULL))", lead_up),
+    )
+    falls = aggregate(
+        derive(marked, peak_date=PANEL.fill("if(price = peak_price, obs_date, NULL)")),
+        ["market_id", "peak_date"],
+        trough_date="min(struct(price, obs_date)).obs_date",
+        recovery_date="max_by(next_date, obs_date)",
+        depth="min(price) / max(price) - 1",
+        peak_score="min_by(heat_score, obs_date)",
+        n_scored="int(min_by(n_scored, obs_date))",
+        warning_date="min_by(warned, obs_date)",
+    )
+    return falls.where(f"depth <= {literal(-min_depth)}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import merges, publishing
 from emberline.operators.scoring import compute_signals, score_audit
-from emberline.plans import diagnostics, heat, markets, regimes
+from emberline.plans import diagnostics, heat, hindsight, markets, regimes
 from emberline.plans.features import candidate_features
 from emberline.runtime import scratch_folder
 from emberline.series import MASTER_SERIES, PANEL, SIDE_SOURCES
@@ -61,6 +61,17 @@ def score_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.restatement_table(spark, store).read()
 
 
+def point_in_time_heat_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month scored from only the values published by then, beside today's score."""
+    publications = read_table(spark, data_dir, "publications")
+    return hindsight.point_in_time_scores(*_tables(spark, data_dir), publications)
+
+
+def drawdown_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of 5% or more from a record price, and whether the score warned of it."""
+    return regimes.drawdown_warnings(_scores(spark, data_dir))
+
+
 def current_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's latest score and regime, with the value and zone of every pillar."""
     return heat.current_reading(heat.rounded_history(_scores(spark, data_dir)))

@@ -5,14 +5,31 @@ from functools import partial
 from tests.brute_force import deliveries, models, properties, scores
 from tests.support import assert_same_rows
 
+# What the dashboard shows for each feature.
+CAPTIONS = {
+    "vix": "VIX",
+    "sp_3m_mom": "S&P 500 3m momentum",
+    "dgs2_3m_chg": "2Y yield 3m chg",
+    "breakeven": "10Y breakeven infl.",
+    "nfci": "Financial conditions (NFCI)",
+    "curve_10y2y": "Yield curve (10Y−2Y)",
+    "credit": "Credit spread (Baa−10Y)",
+    "credit_3m_chg": "Credit spread 3m chg",
+}
+
 
-def equals(expected, tolerance=1e-9, ignoring=()):
+def equals(expected, tolerance=1e-9):
     def check(actual, archive):
-        assert_same_rows(actual.drop_columns(list(ignoring)), expected(archive), tolerance)
+        assert_same_rows(actual, expected(archive), tolerance)
 
     return check
 
 
+def captioned_ranking(archive):
+    ranking = models.contribution_ranking(archive)
+    return ranking.assign(display_label=ranking.feature.map(CAPTIONS))
+
+
 CHECKS = {
     "html_table_rows": equals(deliveries.html_table_rows),
     "valuation_series_load": equals(partial(deliveries.page_series, source="cape")),
@@ -24,6 +41,8 @@ CHECKS = {
     "survey_spread_load": equals(partial(deliveries.workbook_source, source="aaii_spread")),
     "stream_workbook_intake": equals(deliveries.workbook_series),
     "ingest_rejects": equals(deliveries.ingest_rejects),
+    "side_series_refresh": equals(deliveries.side_series_refresh),
+    "point_in_time_heat_score": equals(scores.point_in_time_heat_score),
     "source_ablation": equals(scores.source_ablation),
     "score_incremental_refresh": equals(scores.score_incremental_refresh),
     "monthly_refresh_run": equals(scores.monthly_refresh_run),
@@ -40,7 +59,7 @@ CHECKS = {
     "stream_tactical_scoring": equals(models.stream_tactical_scoring, 1e-6),
     "tactical_report": equals(models.tactical_report),
     "tactical_card": equals(models.tactical_card),
-    "contribution_ranking": equals(models.contribution_ranking, ignoring=["display_label"]),
+    "contribution_ranking": equals(captioned_ranking),
     "score_feed_export": properties.score_feed_export,
     "approx_expanding_percentile": properties.approx_expanding_percentile,
     "approx_band_levels": properties.approx_band_levels,

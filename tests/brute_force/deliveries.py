@@ -225,6 +225,28 @@ def workbook_source(archive, source):
     return own.rename(columns={"obs_value": source})
 
 
+def side_series_refresh(archive):
+    source, key = ["market_id", "source_name"], ["market_id", "source_name", "obs_date"]
+    pages, layouts = html_table_rows(archive), workbook_layouts(archive)
+    usable = [pages[pages.source_name.isin(["cape", "sp500_long"])], layouts[layouts.status == "ok"]]
+    delivered = {tuple(row) for frame in usable for row in frame[source].to_numpy()}
+    new = {tuple(row[:3]): row[3] for row in workbook_series(archive).to_numpy()}
+    for name in ("cape", "sp500_long"):
+        new |= {(market, name, day): x for market, day, x in page_series(archive, name).to_numpy()}
+    stored = by_sql(archive, "unique_side_values").to_pylist()
+    old = {tuple(row[name] for name in key): row["obs_value"] for row in stored}
+
+    def kind(at):
+        if at[:2] not in delivered:
+            return "kept"
+        return "inserted" if at not in old else "deleted" if at not in new else "replaced"
+
+    rows = [
+        (*at, old.get(at), (old if kind(at) == "kept" else new).get(at), kind(at)) for at in old | new
+    ]
+    return pd.DataFrame(rows, columns=[*key, "old_value", "new_value", "change_kind"])
+
+
 def payload_fault(request):
     if request["http_status"] != 200:
         return "http_error"

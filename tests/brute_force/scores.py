@@ -1,5 +1,6 @@
 """Results that need the score recomputed from other inputs."""
 
+import math
 import tempfile
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pandas as pd
 
 from emberline.queries import definitions
 from tests.brute_force import deliveries, models
-from tests.support import by_sql, write_archive
+from tests.support import archived, by_sql, write_archive
 
 KEY = ["market_id", "obs_date"]
 SOURCES = ["cape", "sp500_long", "margin_debt", "naaim", "aaii_spread"]
@@ -80,3 +81,36 @@ def monthly_refresh_run(archive):
     names = "market_id n_days n_months n_sources n_scored last_scored heat_score regime"
     reported = reports[["market_id", "as_of", "p_rally", "p_decline", "net", "n_samples"]]
     return pd.DataFrame(rows, columns=names.split()).merge(reported, how="left")
+
+
+def point_in_time_heat_score(archive):
+    """Write each month's vintage as a market of its own, and score those as usual."""
+    spine = by_sql(archive, "monthly_spine").to_pylist()
+    dated = (row for row in archived(archive, "publications").to_pylist() if row["published_at"])
+    published = sorted(dated, key=lambda row: (row["published_at"], row["publication_id"]))
+    history, monthly, sides = scores(archive).reset_index(drop=True), [], []
+    for market, months in history.groupby("market_id"):
+        stored = {row["obs_date"]: row for row in spine if row["market_id"] == market}
+        own = [row for row in published if row["market_id"] == market]
+        for vintage, as_of in months.obs_date.items():
+            rows = {day: {} for day in stored if day <= as_of}
+            known = [row for row in own if row["published_at"].date() <= as_of]
+            for row in known:
+                name, day, early = row["series_name"], row["obs_date"], row["early_value"]
+                if day in rows:
+                    is_early = early is not None and math.isfinite(early)
+                    rows[day][name] = early if is_early else stored[day].get(name)
+            sides += [(0, vintage, name, None, None) for name in {r["series_name"] for r in known}]
+            for day, cells in rows.items():
+                monthly.append({"row_id": 0, "market_id": vintage, "obs_date": day, **cells})
+                sides += [(0, vintage, name, day, cells[name]) for name in cells.keys() & SOURCES]
+    with tempfile.TemporaryDirectory() as folder:
+        vintages = scores(write_archive(Path(folder), monthly_panel=monthly, side_series=sides))
+    last = vintages.drop_duplicates("market_id", keep="last").set_index("market_id")
+    return history[KEY].assign(
+        known_score=last.heat_score,
+        known_regime=last.regime,
+        final_score=history.heat_score,
+        final_regime=history.regime,
+        hindsight=history.heat_score - last.heat_score,
+    )

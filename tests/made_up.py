@@ -80,10 +80,32 @@ def side_series():
         (6, "margin_debt", date(2023, 3, 31), 0.0),
         (2, "CAPE", date(2024, 3, 31), 1.0),
         (99, "cape", date(2024, 3, 31), 1.0),
+        (2, "margin_debt", date(2001, 3, 31), 1.0),
+        (2, "margin_debt", date(2020, 12, 31), 1.0),
     ]
     return written([*rows, *(dict(zip(rows[0], row)) for row in odd)])
 
 
+def publications():
+    """Most values come out on their date. Some are late, provisional, restated or never dated."""
+    cells = [(row["market_id"], s, row["obs_date"]) for row in monthly_panel() for s in MASTER_SERIES]
+    cells += [(row["market_id"], row["source_name"], row["obs_date"]) for row in side_series()]
+    delays = {"consumer_sentiment": 20, "nfci": 45, "margin_debt": 45}
+    rows = []
+    for i, (market, series, day) in enumerate(cell for cell in cells if cell[0] in (1, 6, 7)):
+        dated = datetime.combine(day or date(2025, 1, 31), datetime.max.time())
+        final = dated + timedelta(delays.get(series, -3 * (i % 2)))
+        if series == "sp500_long":
+            final = max(final, datetime(2024, 10, 1))
+        if series in ("nfci", "cape") and i % 2:
+            rows.append((market, series, day, final, float(i % 13)))
+            final += timedelta(30 * (i % 5))
+        rows.append((market, series, day, None if i % 101 == 0 else final, [None, NAN][i % 2]))
+    rows.append((6, "VIX", date(2024, 3, 31), datetime(2024, 4, 1), 1.0))
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    return numbered + numbered[:50]
+
+
 def daily_panel():
     def days(n, freq="B"):
         return list(pd.date_range(end="2025-10-24", periods=n, freq=freq).date)
@@ -292,7 +314,7 @@ def csv_files():
 
 def tables():
     builders = [observations, daily_panel, monthly_panel, side_series, api_payloads]
-    builders += [source_pages, workbook_files, sheet_cells, csv_files]
+    builders += [source_pages, workbook_files, sheet_cells, csv_files, publications]
     return {
         "markets": [(1, "Ål, Ltd", "North", 1), (2, "Ål, Ltd", None, 1), (3, None, "North", None)],
         "series_catalog": list(CATALOG.items()),

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.queries import definitions
@@ -25,6 +26,8 @@ ARROW_TYPES = {
 
 
 def sample_archive(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample archives.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -75,9 +78,22 @@ def as_frame(rows: Table) -> pd.DataFrame:
     return rows.to_pandas() if isinstance(rows, pa.Table) else rows
 
 
+def kinds_of(schema: pa.Schema) -> dict[str, str]:
+    """Each column's type, without the widths in which SQL engines differ."""
+
+    def kind(of: pa.DataType) -> str:
+        is_whole = pa.types.is_integer(of) or (pa.types.is_decimal(of) and of.scale == 0)
+        return "integer" if is_whole else str(of).removeprefix("large_")
+
+    return {field.name: kind(field.type) for field in schema}
+
+
 def assert_same_rows(actual: Table, expected: Table, tolerance: float = 1e-9) -> None:
-    """Equal columns and rows in any order. Doubles agree within ``tolerance``, and none is NaN."""
+    """Equal columns, types and rows in any order. Doubles agree within ``tolerance``; no NaN."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else pa.table(actual)
+    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    if isinstance(expected, pa.Table):
+        assert kinds_of(actual.schema) == kinds_of(expected.schema)
     measures = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [name for name in actual.column_names if name not in measures] + measures
     left, right = as_frame(actual), as_frame(expected)
