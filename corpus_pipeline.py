@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on all that
-the one before kept, and all but the last return the columns of ``documents``. Null and empty texts
-pass the filters and count as copies of each other, so one of them is packed, as an end token.
+``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on all
+that the one before kept, and all but the last return the columns of ``documents``. Null and empty
+texts pass the filters and count as copies of each other, so one of them is packed, as an end token.
 Repeated rows are copies too. Extra columns travel along to the last stage, and no documents give
 no sequences.
 """

@@ -81,7 +81,7 @@ class Lattice:
 
 
 class PieceTrie:
-    """The pieces as a byte trie, whose transitions are sorted for search from many places at once."""
+    """The pieces as a byte trie, with sorted transitions to search from many places at once."""
 
     def __init__(self, pieces: list[bytes]):
         prefixes = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}

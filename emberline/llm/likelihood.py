@@ -36,7 +36,8 @@ _FREQUENT_WORD_BYTES = 64
 _TEXT_BYTES = 4 << 20
 _LATTICE_BYTES = 64 << 10
 _SCANNED = (
-    "doc_id long, n_words long, n_known long, log_counts double, log_prob double, rare array<string>"
+    "doc_id long, n_words long, n_known long, log_counts double, log_prob double, "
+    "rare array<string>"
 )
 
 

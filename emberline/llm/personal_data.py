@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import chosen, literal, literals
-from emberline.llm.tables import skew_join, stored_with_row_ids, texts
+from emberline.llm.tables import boxed, skew_join, stored_with_row_ids, texts, unboxed_with_text
 from emberline.operators.relational import aggregate, derive, evaluate_once
 from emberline.runtime import materialize
 
@@ -109,6 +109,26 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return rows.selectExpr("doc_id", "text_key", "coalesce(spans, array()) AS spans")
 
 
+def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """All rows and columns, with each span in ``text`` replaced by its kind, as in ``<EMAIL>``.
+
+    Overlapping spans become one, named after the first. ``n_chars``, if present, follows a change.
+    """
+    found = find_personal_data(docs, bootstrap).where("size(spans) > 0")
+    is_same_row = F.expr("bigint(doc.doc_id) <=> doc_id AND xxhash64(doc.text) = text_key")
+    rows = boxed(docs).join(found.dropDuplicates(["doc_id", "text_key"]), is_same_row, "left")
+    between = "substr(doc.text, int(done.end) + 1, int(s.start - done.end))"
+    marked = f"{between} || '<' || upper(s.kind) || '>'"
+    redacted = f"""aggregate(
+        sort_array(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),
+        struct(0L AS end, '' AS text),
+        (done, s) -> struct(
+            greatest(done.end, s.end) AS end,
+            done.text || if(s.start < done.end, '', {marked}) AS text),
+        done -> done.text || substr(doc.text, int(done.end) + 1))"""
+    return unboxed_with_text(rows, F.expr(f"coalesce({redacted}, doc.text)"))
+
+
 def _scan(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each row's ``matches`` of every kind, with their contexts and the gaps before them."""
     forms = {**SEED_FORMS, DISCOVERED: bootstrap.candidate_form}
@@ -149,9 +169,7 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         f"{of_checked('max', 'end', 'ASC')} > start OR {of_checked('min', 'start', 'DESC')} < end"
     )
     apart = derive(judged, overlaps=overlaps).where("is_seed IS NOT NULL OR overlaps IS NOT TRUE")
-    return apart.selectExpr(
-        "row_id", "kind", "start", "end", "is_seed", "xxhash64(value) AS instance", "before", "after"
-    )
+    return derive(apart, instance="xxhash64(value)").drop("serial", "value", "gap", "overlaps")
 
 
 def _edges(mentions: DataFrame) -> DataFrame:
@@ -187,9 +205,10 @@ def _discover(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # A pattern without candidates finds nothing, and a rare one cannot overcome the doubt.
     divisor = f"(n_instances + {literal(float(bootstrap.doubt))})"
     threshold = literal(float(bootstrap.min_confidence))
-    patterns = materialize(counts.where(f"n_candidates > 0 AND n_instances / {divisor} >= {threshold}"))
-    links = edges.where("is_seed IS NULL").select("pattern", "instance")
-    links = materialize(skew_join(links, patterns, ["pattern"], "n_candidates").select(links.columns))
+    may_count = f"n_candidates > 0 AND n_instances / {divisor} >= {threshold}"
+    patterns = materialize(counts.where(may_count))
+    links = skew_join(edges.where("is_seed IS NULL"), patterns, ["pattern"], "n_candidates")
+    links = materialize(links.select("pattern", "instance"))
 
     def trusted_by(evidence: DataFrame) -> DataFrame:
         scored = derive(evidence, trust=f"(n_seeds + coalesce(earned, 0)) / {divisor}")

@@ -157,7 +157,8 @@ def _neighbours(distinct: DataFrame, radius: int, n_blocks: int) -> DataFrame:
     entries = distinct.selectExpr("*", f"posexplode({key_masks}) AS (table_no, mask)")
     entries = derive(entries, key="fingerprint & mask").drop("mask")
     sizes = aggregate(entries, bucket, size="count(*)").where("size > 1")
-    members = derive(skew_join(entries, sizes, bucket, "size"), n_tiles=f"ceil(size / {_TILE_SIZE})")
+    sizes = derive(sizes, n_tiles=f"ceil(size / {_TILE_SIZE})")
+    members = skew_join(entries, sizes, bucket, "size")
     tiles = aggregate(
         derive(members, tile="pmod(xxhash64(fingerprint), n_tiles)"),
         [*bucket, "n_tiles", "tile"],

@@ -100,13 +100,13 @@ def judge_urls(
     mined: DataFrame | None = None,
     mining: Mining = Mining(),
 ) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule``, ``confidence``.
+    """Per row: ``page_id``, ``host``, ``path``, the ``verdict`` and the rule behind it.
 
     A row of ``listed`` (``host``, ``path``, ``verdict``) fits its host and all subdomains if the
     URL's path starts with its own; one with a null is ignored. The longest that fits decides and
     is named in ``rule``. Other URLs go by the ``mined`` rule of greatest confidence, then support,
-    and are allowed if none matches. On ties, blocking wins. By default the rules are mined from
-    the URLs that the list decides.
+    which ``mined_rule`` and ``confidence`` describe, and are allowed if none matches. On ties,
+    blocking wins. By default the rules are mined from the URLs that the list decides.
 
     Each row is judged by itself, whatever its ``page_id``. Other columns are ignored.
     """
@@ -145,7 +145,8 @@ def _listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
 def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each URL with the rules whose ``tokens`` are all ``present`` in it."""
     probes = urls.selectExpr("*", "explode(present) AS key")
-    return skew_join(probes, rules, ["key"]).where("forall(tokens, t -> array_contains(present, t))")
+    met = skew_join(probes, rules, ["key"])
+    return met.where("forall(tokens, token -> array_contains(present, token))")
 
 
 def _baskets(examples: DataFrame, frequent_uses: DataFrame, n_tokens: int) -> DataFrame:

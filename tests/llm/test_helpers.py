@@ -39,7 +39,8 @@ def test_chunks_cover_every_text_once(texts, size):
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "prefix space"])
 def encoders(request):
     is_prefixed = request.param == "prefix space"
-    plain = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json" if is_prefixed else request.param))
+    name = "byte_bpe_50k.json" if is_prefixed else request.param
+    plain = Tokenizer.from_file(vocabulary_file(name))
     if is_prefixed:
         plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     plain.encode_special_tokens = True

@@ -15,7 +15,8 @@ from emberline.llm.tokens import vocabulary_file
 from tests.llm.corpus import documents, in_order, odd_docs, prose, write_corpus
 from tests.support import assert_same_rows, rows_of
 
-PIECES = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"aba", b"bb", b" abab", b"\xc3\xa9"]
+PIECES = [bytes([byte]) for byte in range(256)]
+PIECES += [b" a", b"ab", b"aba", b"bb", b" abab", b"\xc3\xa9"]
 DOCS = [(n, prose(n, 80).title() if n % 3 else prose(n, 80)) for n in range(60)] + odd_docs(3000)
 
 
@@ -72,7 +73,7 @@ def test_scores_are_marginals_and_fitting_helps_unseen_text(spark):
     fluent = prose("unseen")
     unseen = documents(spark, [(0, fluent), (1, fluent[::-1]), (2, "Kalo\tmiü")])
     before, after = (
-        dict(rows_of(score_likelihood(unseen, model), "doc_id", "score")) for model in (given, fitted)
+        dict(rows_of(score_likelihood(unseen, m), "doc_id", "score")) for m in (given, fitted)
     )
     assert after[0] > before[0] and after[0] > after[1]
 
@@ -85,6 +86,6 @@ def test_scores_are_marginals_and_fitting_helps_unseen_text(spark):
 
 @pytest.mark.parametrize("frequent_words", [0, 50])
 def test_the_size_of_the_broadcast_changes_nothing(spark, frequent_words):
-    docs = documents(spark, DOCS)
-    model = fit_language_model(docs.where("doc_id < 40"), vocabulary_file(queries.PIECE_VOCABULARY), 0)
+    docs, path = documents(spark, DOCS), vocabulary_file(queries.PIECE_VOCABULARY)
+    model = fit_language_model(docs.where("doc_id < 40"), path, em_steps=0)
     assert_same_rows(score_likelihood(docs, model, frequent_words), score_likelihood(docs, model))

@@ -48,7 +48,7 @@ def all_pairs_classes(docs):
         if 5 * (bags[one] & bags[other]).total() < 4 * longer:
             continue
         if 5 * edit_distance(sequences[one], sequences[other]) <= longer:
-            label = {text: label[one] if old == label[other] else old for text, old in label.items()}
+            label |= {text: label[one] for text, old in label.items() if old == label[other]}
     for doc_id, text in docs:
         ids = [n for n, other in docs if label[other or ""] == label[text or ""]]
         yield doc_id, min((n for n in ids if n is not None), default=None), len(ids)

@@ -14,6 +14,7 @@ from emberline.operators.relational import small_table
 from tests.llm.corpus import documents, in_order, odd_docs, prose, write_corpus
 from tests.support import rows_of
 
+PIECE = "doc_id long, piece int, length long"
 LENGTHS = st.lists(st.integers(1, 30), max_size=10)
 
 
@@ -64,7 +65,7 @@ def test_pieces_are_those_of_the_tokenizer_and_lie_without_gaps(spark, tmp_path,
 
 def test_one_hot_length_packs_alike_on_any_partitioning(spark):
     rows = [(n, 0, 3 if n % 2 else n % 7 + 1, "old", n) for n in range(600)]
-    pieces = small_table(spark, rows, "doc_id long, piece int, length long, offset string, rank int")
+    pieces = small_table(spark, rows, f"{PIECE}, offset string, rank int")
     packed = rows_of(packing.pack(pieces, 10))
     assert packed == rows_of(packing.pack(pieces.repartition(5), 10))
     plan = packing.plan_bins(Counter(row[2] for row in rows), 10)
@@ -86,7 +87,7 @@ def test_assembled_sequences_hold_the_ids_of_their_pieces(spark):
 @pytest.mark.parametrize("length", [None, 11])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 10"):
-        packing.pack(small_table(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 10)
+        packing.pack(small_table(spark, [(1, 0, length)], PIECE), 10)
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -5,9 +5,10 @@ import random
 import re
 
 from emberline.llm import queries
-from emberline.llm.personal_data import Bootstrap, find_personal_data
+from emberline.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from emberline.llm.tables import HOT_KEYS_SETTING
 from tests.llm.corpus import documents, in_order, odd_docs, prose, write_corpus
+from tests.support import rows_of
 
 PLAIN_FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -78,5 +79,14 @@ def test_trust_spreads_from_seeds_over_patterns_hop_by_hop(spark, configure):
     assert discovered(2) == {**by_seeds, "@only_followed": "follow <>"}
 
 
+def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
+    text = "😀 ann@10.0.0.7 or +1 (555) 010-0199, é 10.1.1.1"
+    docs = documents(spark, [(1, text), (1, text), *odd_docs(500)])
+    redacted = redact_personal_data(docs, Bootstrap(hops=1))
+    assert redacted.dtypes == docs.dtypes
+    expected = [(1, "😀 <EMAIL> or <PHONE>, é <IP>")] * 2 + odd_docs(500)
+    assert rows_of(redacted, "doc_id", "text") == in_order(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []

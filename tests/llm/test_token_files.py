@@ -66,7 +66,8 @@ def test_many_shards_of_wide_ids_ignore_leftovers(spark, tmp_path, tokenizer_fil
     (folder / "shard-000000-0000-lost.tokens").write_bytes(shards[0].read_bytes()[:40])
 
     expected = list(laid_end_to_end(docs, tokenizer_file, 70_000))
-    assert in_order(token_files.read_token_files(spark, str(folder)).collect()) == in_order(expected)
+    read = token_files.read_token_files(spark, str(folder)).collect()
+    assert in_order(read) == in_order(expected)
     with pytest.raises(FileExistsError):
         token_files.write_token_files(*arguments)
 

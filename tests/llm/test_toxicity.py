@@ -58,7 +58,7 @@ def test_block_max_search_equals_brute_force_with_ties(seed, n_rows, k, block_si
 def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
     index = BlockMaxIndex(sparse(np.linspace(1, 2, 3200)[:, None]), 1)
     opened, score = [], index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda c, *rest: opened.extend(c) or score(c, *rest))
+    monkeypatch.setattr(index, "_score_blocks", lambda c, *x: opened.extend(c) or score(c, *x))
     assert index.search(sparse(np.ones((1, 1))), 3).rows.tolist() == [3199, 3198, 3197]
     assert len(opened) <= 4
 

@@ -81,7 +81,8 @@ def test_mined_rules_equal_brute_force_and_decide_what_the_list_leaves(spark, co
     pages = pages.selectExpr("*", "1 AS host", "2 AS verdict", "3 AS row_id")
     entries = [("KEPT", "/", "allow"), (None, "/", "block"), ("test", None, "block")]
     listed = small_table(spark, entries, "host string, path string, verdict string")
-    assert rows_of(judge_urls(pages, listed, rules), "page_id", "rule", "verdict", "mined_rule") == [
+    judged = judge_urls(pages, listed, rules)
+    assert rows_of(judged, "page_id", "rule", "verdict", "mined_rule") == [
         (0, None, "block", "host:bets"),
         (1, None, "block", "host:shop path:win"),
         (2, None, "allow", None),
