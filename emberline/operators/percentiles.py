@@ -177,7 +177,8 @@ def _sketched_ranks(rows: DataFrame, line: Timeline, value: str, max_error: floa
         *keys, "_block + 1 AS _block", f"posexplode({middles}) AS (_point, {value})"
     )
     shares = f"array({literals((np.arange(q) + 0.5) / q)})"
-    past = Timeline(keys, "_block, _point").so_far(f"percentile_approx({value}, {shares}, {10 * q})")
+    quantiles = f"percentile_approx({value}, {shares}, {10 * q})"
+    past = Timeline(keys, "_block, _point").so_far(quantiles)
     pasts = derive(points, _past=past).where(f"_point = {q - 1}")
 
     # Having no time, the quantiles of a block's past sort ahead of its rows. What they add to a

@@ -68,7 +68,7 @@ def priced_days(daily: DataFrame) -> DataFrame:
 
 
 def candidate_features(daily: DataFrame, spec: TacticalSpec = TACTICAL) -> DataFrame:
-    """Price, base features and labels, with the level and ``<series>_chg`` of every credit series."""
+    """Price, base features and labels, with each credit series' level and ``<series>_chg``."""
     n, threshold = spec.barrier.horizon, spec.barrier.threshold
     return forward_extremes(priced_days(daily), PANEL, "sp500", [n]).selectExpr(
         *PANEL.columns,

@@ -24,7 +24,9 @@ VINTAGE = Timeline(("market_id", "as_of"), "obs_date")
 _NEWS = Timeline(PANEL.columns, "known_from")
 
 
-def point_in_time_scores(monthly: DataFrame, sides: DataFrame, publications: DataFrame) -> DataFrame:
+def point_in_time_scores(
+    monthly: DataFrame, sides: DataFrame, publications: DataFrame
+) -> DataFrame:
     """Each month's ``known_score`` beside today's ``final_score``, and the ``hindsight`` between.
 
     A value is known from the day on which a publication names it. The latest such publication
@@ -51,9 +53,9 @@ def point_in_time_scores(monthly: DataFrame, sides: DataFrame, publications: Dat
 def _vintages(spine: DataFrame, publications: DataFrame, min_rows: int) -> DataFrame:
     """The filled spine as known on each of its dates ``as_of``, from the ``min_rows``-th on."""
     names = [name for name in spine.columns if name in MASTER_SERIES + SIDE_SOURCES]
-    published = publications.where(f"published_at IS NOT NULL AND series_name IN ({literals(names)})")
-    published = derive(published, day=day_of("published_at"))
-    firsts = {f"{s}_since": f"min(day) FILTER (WHERE series_name = {literal(s)})" for s in SIDE_SOURCES}
+    published = derive(publications, day=day_of("published_at"))
+    published = published.where(f"day IS NOT NULL AND series_name IN ({literals(names)})")
+    firsts = {f"{s}_since": f"min(if(series_name = {literal(s)}, day, NULL))" for s in SIDE_SOURCES}
     dates = f"slice(sort_array(collect_list(obs_date)), {min_rows}, int(count(*)))"
     markets = aggregate(spine, PANEL.keys, dates=dates)
     markets = markets.join(aggregate(published, PANEL.keys, **firsts), "market_id", "left")
@@ -65,7 +67,7 @@ def _vintages(spine: DataFrame, publications: DataFrame, min_rows: int) -> DataF
     rows = states.join(markets, "market_id").selectExpr(
         *PANEL.columns, *names, *firsts, f"explode(filter(dates, {holds})) AS as_of"
     )
-    flags = {f"has_{source}": f"coalesce({source}_since <= as_of, false)" for source in SIDE_SOURCES}
+    flags = {f"has_{s}": f"coalesce({s}_since <= as_of, false)" for s in SIDE_SOURCES}
     return forward_fill(derive(rows, **flags).drop(*firsts), VINTAGE, names)
 
 

@@ -71,6 +71,7 @@ def first_table_rows(judged: DataFrame) -> DataFrame:
         "page_id", "posexplode(table_rows) AS (row_no, cells)", "market_id", "source_name"
     )
     names = ("date_text", "value_text")
-    bare = {name: f"regexp_replace(get(cells, {i}), {literal(_TAG)}, '')" for i, name in enumerate(names)}
+    tag = literal(_TAG)
+    bare = {name: f"regexp_replace(get(cells, {i}), {tag}, '')" for i, name in enumerate(names)}
     texts = evaluate_once(rows, **bare).drop("cells").withColumns({n: _decoded(n) for n in names})
     return derive(texts, **{name: collapse_space(name) for name in names})

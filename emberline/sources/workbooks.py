@@ -115,7 +115,7 @@ def read_grids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misplaced(uploads: DataFrame, rules: Sequence[WorkbookRule] = RULES) -> DataFrame:
-    """The uploads outside any market's folder, with the ``source_name`` that their path hints at."""
+    """The uploads outside any market's folder, with the ``source_name`` their path hints at."""
     hints = (
         f"WHEN {keyword_match('file_path', [rule.path_word])} THEN {literal(rule.source_name)}"
         for rule in rules

@@ -228,7 +228,7 @@ def workbook_source(archive, source):
 def side_series_refresh(archive):
     source, key = ["market_id", "source_name"], ["market_id", "source_name", "obs_date"]
     pages, layouts = html_table_rows(archive), workbook_layouts(archive)
-    usable = [pages[pages.source_name.isin(["cape", "sp500_long"])], layouts[layouts.status == "ok"]]
+    usable = [pages.query("source_name in ('cape', 'sp500_long')"), layouts.query("status == 'ok'")]
     delivered = {tuple(row) for frame in usable for row in frame[source].to_numpy()}
     new = {tuple(row[:3]): row[3] for row in workbook_series(archive).to_numpy()}
     for name in ("cape", "sp500_long"):
@@ -241,9 +241,8 @@ def side_series_refresh(archive):
             return "kept"
         return "inserted" if at not in old else "deleted" if at not in new else "replaced"
 
-    rows = [
-        (*at, old.get(at), (old if kind(at) == "kept" else new).get(at), kind(at)) for at in old | new
-    ]
+    after = {at: value for at, value in old.items() if kind(at) == "kept"} | new
+    rows = [(*at, old.get(at), after.get(at), kind(at)) for at in old | new]
     return pd.DataFrame(rows, columns=[*key, "old_value", "new_value", "change_kind"])
 
 

@@ -88,7 +88,7 @@ def side_series():
 
 def publications():
     """Most values come out on their date. Some are late, provisional, restated or never dated."""
-    cells = [(row["market_id"], s, row["obs_date"]) for row in monthly_panel() for s in MASTER_SERIES]
+    cells = [(r["market_id"], s, r["obs_date"]) for r in monthly_panel() for s in MASTER_SERIES]
     cells += [(row["market_id"], row["source_name"], row["obs_date"]) for row in side_series()]
     delays = {"consumer_sentiment": 20, "nfci": 45, "margin_debt": 45}
     rows = []

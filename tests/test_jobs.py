@@ -188,7 +188,8 @@ def test_a_side_refresh_survives_a_stop_and_a_repeat(spark, archive, monkeypatch
     quarantined = rows_of(refused.read())
 
     report = merges.refresh_side_series(spark, landing, store)
-    assert {row.change_kind for row in report.collect()} == {"kept", "inserted", "deleted", "replaced"}
+    kinds = {row.change_kind for row in report.collect()}
+    assert kinds == {"kept", "inserted", "deleted", "replaced"}
     merges.refresh_side_series(spark, landing, store)
     new_state = rows_of(report.where("change_kind != 'deleted'"), *merges.SIDE_KEY, "new_value")
     dated = stored.read().where("obs_date IS NOT NULL")

@@ -175,7 +175,8 @@ def test_only_cells_with_rare_entities_reach_python(spark, monkeypatch):
 
 
 def test_a_cut_quote_makes_a_correction_malformed(spark):
-    lines = ['"2024-01-31","12"', '"2024-01-31","12', '"2024-01-31', '2024-01-31,"', '2024-01-31,1"']
+    lines = ['"2024-01-31","12"', '"2024-01-31","12', '"2024-01-31']
+    lines += ['2024-01-31,"', '2024-01-31,1"']
     files = table(spark, "csv_files", [(1, 1, "cape", NOON, "\n".join(["date,cape", *lines]))])
     statuses = [status for _, status in rows_of(corrections.scan_lines(files), "line_no", "status")]
     assert statuses == ["ok", *["malformed"] * 4]
