@@ -48,8 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of at most 2,048 token ids, with the documents that fill it."""
-    pieces = packing.cut_pieces(docs, vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID)
+    """One row per sequence of at most 2,048 16-bit ids, with the documents that fill it."""
+    tokenizer_file = vocabulary_file(PACKING_TOKENIZER)
+    pieces = packing.cut_pieces(docs, tokenizer_file, PACKING_END_ID, id_bytes=2)
     return packing.assemble(packing.pack(pieces))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import binaries, chunks, expand
 from emberline.llm.tables import stored, texts
-from emberline.llm.tokens import CHUNK_BYTES, ID, broadcast_encoder
+from emberline.llm.tokens import CHUNK_BYTES, broadcast_encoder
 from emberline.operators.relational import small_table
 
 CAPACITY = 2048
@@ -29,13 +29,14 @@ _SLOTS = "length long, first_rank long, end_rank long, per_bin long, first_bin l
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY, id_bytes: int = 4
 ) -> DataFrame:
     """Encode each document, append ``end_id`` and cut it every ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
-    ``length`` and ``ids``. A null or empty text is one piece that holds the end id. Every row is
-    a document of its own, whether its ``doc_id`` is null or repeated. Other columns are ignored.
+    ``length`` and ``ids``, as little-endian numbers of ``id_bytes``; an id that needs more is an
+    error. A null or empty text is one piece that holds the end id. Every row is a document of its
+    own, whether its ``doc_id`` is null or repeated. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")
@@ -45,6 +46,8 @@ def cut_pieces(
         for batch in batches:
             for rows in chunks(batch["text"], CHUNK_BYTES):
                 ids, bounds = encoder.value.encode(batch["text"][rows])
+                if int(ids.max()) >> 8 * id_bytes:
+                    raise ValueError(f"The id {ids.max()} does not fit in {id_bytes} bytes.")
                 n_pieces = -(-np.diff(bounds) // capacity)
                 doc, piece = expand(np.zeros_like(n_pieces), n_pieces)
                 cuts = np.append(bounds[doc] + piece * capacity, len(ids))
@@ -54,7 +57,7 @@ def cut_pieces(
                         "piece": piece.astype(np.int32),
                         "start": piece * capacity,
                         "length": np.diff(cuts),
-                        "ids": binaries(ids, cuts * ID.itemsize),
+                        "ids": binaries(ids.astype(f"<u{id_bytes}"), cuts * id_bytes),
                     }
                 )
 

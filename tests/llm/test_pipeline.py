@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     sequences = pack(spark, docs, folder).collect()
     assert {n for row in sequences for n in row.doc_ids} == {n for n, _ in after}
     assert sum(row.pieces.count(0) for row in sequences) == len(after)
-    assert all(len(row.ids) == 4 * row.n_tokens <= 4 * 2048 for row in sequences)
+    assert all(len(row.ids) == 2 * row.n_tokens <= 2 * 2048 for row in sequences)
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]], ids=["no documents", "empty texts"])
