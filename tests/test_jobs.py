@@ -26,7 +26,7 @@ class Stopped(Exception):
     pass
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
