@@ -21,11 +21,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.windows import Timeline
-from emberline.llm.arrays import chunks, owners_of
+from emberline.llm.arrays import chunks, lists, owners_of
 from emberline.llm.order_minhash import Kmers, aligns
 from emberline.llm.tables import boxed, skew_join, stored, stored_with_row_ids, text_of, texts
 from emberline.operators.components import connected_components
@@ -36,6 +37,7 @@ from emberline.runtime import materialize, materialize_lookup
 # What a text adds to a tile besides its k-mers; it bounds the number of texts there.
 _LOAD_PER_TEXT = 256
 _ROUNDING = 1e-9
+_SHARED = -1
 
 
 @dataclass(frozen=True)
@@ -142,11 +144,11 @@ def _components(docs: DataFrame, nodes: DataFrame, spec: NearSpec) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a lesser one."""
     members = _neighbourhoods(nodes)
     wanted = nodes.join(members, "node", "left_semi")
-    keys = materialize_lookup(wanted.selectExpr("node", "doc_id AS first_id", "digest AS wanted"))
-    fetched = docs.join(keys, F.expr("doc_id <=> first_id AND digest = wanted"))
+    keys = materialize_lookup(wanted.select("node", "first"))
+    fetched = docs.join(keys, F.expr("doc_id <=> first.doc_id AND digest = first.digest"))
     fetched = fetched.select("node", "text").dropDuplicates(["node"])
-    fetched = derive(fetched, text_key="xxhash64(text)").join(nodes["node", "sketches"], "node")
-    contents = stored(fetched, "candidates")
+    fetched = fetched.join(wanted.select("node", "n_kmers", "sketches"), "node")
+    contents = stored(derive(fetched, text_key="xxhash64(text)"), "candidates")
 
     dealt = _dealt(members, spec)
     own_tiles = "if(node = pivot, sequence(0, n_chunks - 1), array(chunk))"
@@ -192,27 +194,44 @@ def _with_several_classes(members: DataFrame) -> DataFrame:
 
 
 def _hopeless(contents: DataFrame, spec: NearSpec) -> DataFrame:
-    """The nodes that share too few k-mers with all the others together to match any one."""
+    """The nodes that share too few k-mers with all the others together to match any one.
 
-    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each batch of texts lists its distinct k-mers with their sole owner, if there is one. The lists
+    are dealt by hash into shards of bounded size, where the same is done again.
+    """
+    (n_kmers,) = contents.selectExpr("coalesce(sum(n_kmers), 1)").first()
+    n_shards = -(-n_kmers // spec.tile_kmers)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in chunks(batch["text"])):
                 kmers = Kmers.of(part["text"], part["text_key"].to_numpy(), spec.k)
-                owners = owners_of(kmers.bounds)
-                yield pa.record_batch(
-                    {
-                        "kmer": kmers.labelled().view(np.int64),
-                        "node": part["node"].take(owners),
-                        "n_kmers": np.diff(kmers.bounds)[owners],
-                    }
-                )
-
-    kmers = contents.drop("sketches").mapInArrow(spell_out, "kmer long, node long, n_kmers long")
-    owned = aggregate(kmers, ["kmer"], n="count(*)", node="min(node)", n_kmers="min(n_kmers)")
-    counts = aggregate(owned.where("n = 1"), ["node", "n_kmers"], n_own="count(*)")
+                nodes = part["node"].to_numpy()[owners_of(kmers.bounds)]
+                distinct, owners = _sole_owners(kmers.labelled().view(np.int64), nodes)
+                order = np.argsort(distinct % n_shards)
+                shards, rows = np.unique(distinct[order] % n_shards, return_inverse=True)
+                dealt = [lists(rows, column[order], len(shards)) for column in (distinct, owners)]
+                yield pa.record_batch([shards, *dealt], ["shard", "kmers", "owners"])
+
+    def count_own(shard: pa.Table) -> pa.Table:
+        listed = (pc.list_flatten(shard[name]).to_numpy() for name in ("kmers", "owners"))
+        _, owners = _sole_owners(*listed)
+        nodes, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        return pa.table({"node": nodes, "n": counts})
+
+    dealt = contents.select("node", "text", "text_key").mapInArrow(
+        deal, "shard long, kmers array<long>, owners array<long>"
+    )
+    partial = dealt.groupBy("shard").applyInArrow(count_own, "node long, n long")
+    counts = aggregate(partial, ["node"], n_own="sum(n)").join(contents["node", "n_kmers"], "node")
     return counts.where(F.col("n_own") > F.col("n_kmers") * (1 - spec.similarity) + _ROUNDING)
 
 
+def _sole_owners(kmers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, first, counts = np.unique(kmers, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, owners[first], _SHARED)
+
+
 def _remaining_tiles(members: DataFrame, spec: NearSpec) -> DataFrame:
     """Tiles in which each chunk outside a neighbourhood's main class meets every chunk."""
     classes = aggregate(members, ["pivot", "root"], size="count(*)", load="sum(load)")
