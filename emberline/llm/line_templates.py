@@ -7,19 +7,21 @@ on their order. Here the leaf's distinct lines are counted per position and valu
 keeps as constants its most widely shared fields, just enough to make up ``similarity`` of its
 tokens, and all fields that are shared as widely. The others are variable.
 
-Only hashes are shuffled while templates are mined, and no leaf is ever gathered in one task.
+Only hashes are shuffled while templates are mined, and no large leaf is gathered in one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.tables import boxed, skew_join, stored, texts, unboxed_with_text
-from emberline.operators.relational import aggregate, derive, evaluate_once
-from emberline.runtime import broadcast_if_small, materialize
+from emberline.operators.relational import aggregate, derive, evaluate_once, union_all
+from emberline.runtime import broadcast_if_small, materialize, materialize_lookup
 
 _BROADCAST_LINES = 1_000_000
+_HOT_LEAF_LINES = 2000
 
 
 @dataclass(frozen=True)
@@ -142,31 +144,48 @@ def _field_width(number: str, tree: TemplateTree) -> str:
 
 def _generalised(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The ``template`` and ``n_rows`` of each distinct line in a leaf that may recur."""
-    leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {min_documents}")
-    columns = ["line_key", "leaf", "n_tokens", "fields"]
-    crowded = skew_join(lines.select(columns), leaves, ["leaf"], "n_lines")
-    variants = materialize(aggregate(crowded, columns, n_rows="count(*)"))
-
-    # Field 0 stands for the leading tokens, which the whole leaf shares.
-    cells = variants.selectExpr("*", "posexplode(array_prepend(fields, 0)) AS (number, value)")
-    cells = cells.selectExpr(
-        "line_key",
-        "n_tokens",
-        "xxhash64(leaf, number, value) AS cell",
-        f"if(number = 0, {tree.depth}, {_field_width('number', tree)}) AS width",
-    )
-    shared = aggregate(cells, ["cell"], support="count(*)").where("support > 1")
-    profiles = aggregate(
-        skew_join(cells, shared, ["cell"], "support"),
-        ["line_key", "n_tokens"],
-        cells="sort_array(collect_list(struct(cell, support, width)))",
+    cell = f"struct(xxhash64(leaf, number, value) AS cell, support, {_cell_width(tree)} AS width)"
+    shared = f"sort_array(collect_list({cell}) FILTER (WHERE support > 1))"
+    profiles = union_all(
+        aggregate(cells, ["leaf", "line_key", "n_tokens", "n_rows"], cells=shared)
+        for cells in _supported_cells(lines, min_documents)
     )
-    covered = "aggregate(cells, 0, (n, other) -> n + if(other.support >= c.support, other.width, 0))"
+    covered = "aggregate(cells, 0, (n, each) -> n + if(each.support >= c.support, each.width, 0))"
     enough = f"filter(cells, c -> {covered} >= {tree.similarity} * n_tokens)"
-    profiles = evaluate_once(profiles, least_support=f"array_max({enough}.support)")
-    templates = profiles.where("least_support IS NOT NULL").selectExpr(
-        "line_key", "xxhash64(filter(cells, c -> c.support >= least_support).cell) AS template"
-    )
-    return variants.join(templates, "line_key", "left").selectExpr(
-        "line_key", "n_rows", "coalesce(template, line_key) AS template"
+    constants = "filter(cells, c -> c.support >= least_support).cell"
+    return evaluate_once(profiles, least_support=f"array_max({enough}.support)").selectExpr(
+        "line_key",
+        "n_rows",
+        f"if(least_support IS NULL, line_key, xxhash64({constants})) AS template",
     )
+
+
+def _cell_width(tree: TemplateTree) -> str:
+    return f"if(number = 0, {tree.depth}, {_field_width('number', tree)})"
+
+
+def _supported_cells(lines: DataFrame, min_lines: int) -> Iterator[DataFrame]:
+    """Each field of each distinct line, with the ``support`` of its ``value`` within the leaf.
+
+    Ordinary leaves are shuffled once, a row per line, and all their counting is local. Hot leaves
+    are spread by line and by field, and their counts are summed before they move.
+    """
+    variant, cell = ["leaf", "line_key", "n_tokens", "fields"], ["leaf", "number", "value"]
+    sizes = aggregate(lines, ["leaf"], n_lines="count(*)")
+    hot = materialize_lookup(sizes.where(f"n_lines > {_HOT_LEAF_LINES}"))
+
+    def cells_of(variants: DataFrame) -> DataFrame:
+        # Field 0 stands for the leading tokens, which the whole leaf shares.
+        fields = "posexplode(array_prepend(fields, 0)) AS (number, value)"
+        return variants.selectExpr("leaf", "line_key", "n_tokens", "n_rows", fields)
+
+    ordinary = lines.select(variant).join(hot, "leaf", "left_anti").repartition("leaf")
+    variants = aggregate(ordinary, variant, n_rows="count(*)")
+    sized = derive(variants, n_lines="sum(n_rows) OVER (PARTITION BY leaf)")
+    cells = cells_of(sized.where(f"n_lines >= {min_lines}"))
+    yield derive(cells, support=f"count(*) OVER (PARTITION BY {', '.join(cell)})")
+
+    if not hot.isEmpty():
+        variants = aggregate(lines.join(hot, "leaf", "left_semi"), variant, n_rows="count(*)")
+        cells = cells_of(materialize(variants))
+        yield skew_join(cells, aggregate(cells, cell, support="count(*)"), cell, "support")

@@ -82,7 +82,8 @@ def without_recurring(docs, tree, min_documents):
         yield doc_id, "\n".join(kept)
 
 
-def test_crowded_leaves_follow_the_rule_on_a_cluster(spark, configure, as_on_a_cluster):
+def test_crowded_leaves_follow_the_rule(spark, configure, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr("emberline.llm.line_templates._HOT_LEAF_LINES", 20)
     configure(HOT_KEYS_SETTING, 10)
     draw, tree = random.Random(3), TemplateTree(depth=1, similarity=0.625)
 
