@@ -22,6 +22,7 @@ from emberline.runtime import broadcast_if_small, materialize, materialize_looku
 
 _BROADCAST_LINES = 1_000_000
 _HOT_LEAF_LINES = 2000
+_GREATEST_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ def drop_recurring_lines(
     cuts = materialize(aggregate(recurring, ["doc_id", "text_key"], cut="collect_set(line_no)"))
     (n_lines,) = cuts.selectExpr("coalesce(sum(size(cut)), 0)").first()
     is_same_row = F.expr("bigint(doc.doc_id) <=> doc_id AND xxhash64(doc.text) = text_key")
-    rows = boxed(docs).join(broadcast_if_small(cuts, n_lines, _BROADCAST_LINES), is_same_row, "left")
+    cuts = broadcast_if_small(cuts, n_lines, _BROADCAST_LINES)
+    rows = boxed(docs).join(cuts, is_same_row, "left")
 
     rows = evaluate_once(rows, lines=r"if(cut IS NULL, NULL, split(doc.text, '\n'))")
     kept = "transform(array_except(sequence(0, size(lines) - 1), cut), i -> lines[i])"
@@ -71,19 +73,15 @@ def recurring_lines(
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
-    """The lines to drop: ``doc_id``, ``text_key``, ``line_no``, ``template`` and its ``n_texts``."""
+    """The lines to drop: ``doc_id``, ``text_key``, ``line_no``, ``template`` and ``n_texts``."""
     lines = stored(_parse(texts(docs), tree), "lines")
     general = materialize(_generalised(lines, min_documents, tree))
-    template = "coalesce(template, line_key)"
-
-    # One row per line and text, so that every later count is a plain sum.
-    last = (1 << 63) - 1
+    matched = skew_join(lines, general, ["line_key"], "n_rows", "left")
     uses = aggregate(
-        skew_join(lines.drop("leaf", "n_tokens", "fields"), general, ["line_key"], "n_rows", "left")
-        .selectExpr(f"{template} AS template", "text_key", "doc_id"),
+        derive(matched, template="coalesce(template, line_key)"),
         ["template", "text_key"],
         n_rows="count(*)",
-        doc_id=f"coalesce(min(doc_id), {last})",
+        doc_id=f"coalesce(min(doc_id), {_GREATEST_ID})",
     )
     first = {"first_text": "min(struct(doc_id, text_key)).text_key"} if keep_first else {}
     templates = aggregate(uses, ["template"], n_texts="count(*)", n_rows="sum(n_rows)", **first)
@@ -115,8 +113,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         ELSE {spaced} END"""
     tokens = evaluate_once(lines, tokens=f"split({normal}, ' ')").where("tokens[0] != ''")
 
-    start, width = _field_start("i", tree), _field_width("i", tree)
-    fields = f"transform(sequence(1, {_n_fields(tree)}), i -> hash(slice(tokens, {start}, {width})))"
+    field = f"hash(slice(tokens, {_field_start('i', tree)}, {_field_width('i', tree)}))"
+    fields = f"transform(sequence(1, {_n_fields(tree)}), i -> {field})"
     return derive(tokens, n_tokens="size(tokens)").selectExpr(
         "doc_id",
         "text_key",
