@@ -136,7 +136,9 @@ def load_page_series(
     date_formats: ingest.DateFormats | None = None,
 ) -> None:
     """Publish one month-end series per source from the landed web pages."""
-    _publish_sources(read_page_deliveries(spark, landing, sources, date_formats), output, sources)
+    if files.exists(spark, f"{landing}/pages"):
+        delivered = read_page_deliveries(spark, landing, sources, date_formats)
+        _publish_sources(delivered, output, sources)
 
 
 def load_workbook_series(
@@ -147,8 +149,9 @@ def load_workbook_series(
     date_formats: ingest.DateFormats | None = None,
 ) -> None:
     """Publish one month-end series per source from the workbook picked in each market's folders."""
-    delivered = read_workbook_deliveries(spark, landing, rules, date_formats)
-    _publish_sources(delivered, output, [rule.source_name for rule in rules])
+    if files.exists(spark, f"{landing}/workbooks"):
+        delivered = read_workbook_deliveries(spark, landing, rules, date_formats)
+        _publish_sources(delivered, output, [rule.source_name for rule in rules])
 
 
 def _publish_sources(delivered: Delivered, output: str, sources: Sequence[str]) -> None:
