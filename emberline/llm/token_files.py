@@ -143,14 +143,13 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def _fill_shards(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, shard_tokens: int
 ) -> Iterator[list[_Encoded]]:
-    id_type = np.dtype("<u2") if encoder.greatest_id < 1 << 16 else ID
     shard, n_tokens = [], 0
     for batch in batches:
         for rows in chunks(batch["text"], min(CHUNK_BYTES, shard_tokens)):
             ids, bounds = encoder.encode(batch["text"][rows])
             # A copy, since a slice would keep the whole batch of texts alive.
             doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
-            shard.append((doc_ids, np.diff(bounds), ids.astype(id_type)))
+            shard.append((doc_ids, np.diff(bounds), ids.astype(encoder.narrowest_type)))
             n_tokens += len(ids)
             if n_tokens >= shard_tokens:
                 yield shard

@@ -1,23 +1,25 @@
 """Token ids by an existing tokenizer. They travel as little-endian unsigned 32-bit integers."""
 
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from emberline.llm.arrays import binaries, flat_bytes
+from emberline.llm.arrays import binaries, bounds_of, flat_bytes
 from emberline.llm.tables import broadcast_value
+from emberline.llm.words import mix
 
 ID = np.dtype("<u4")
 CHUNK_BYTES = 2 << 20
 
-_CACHED_FRAGMENTS = 400_000
-_CACHED_LENGTH = 32
+_CACHE_SLOTS = 1_500_000
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 12
 _FRAGMENTS_PER_CALL = 1024
 _PROBE = "It's one, two.\nThree...  four,5 é,\n\n six.com's (7). \tA.B, \nend.\n"
 
@@ -38,22 +40,22 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end_id = end_id
-        self._cache: dict[bytes, bytes] = {}
-        self._tokenizer: Tokenizer | None = None
+        self._cache: _FragmentCache | None = None
         tokenizer = self._load()
-        self.greatest_id = max(end_id, *tokenizer.get_vocab().values())
+        greatest_id = max(end_id, *tokenizer.get_vocab().values())
+        self.narrowest_type = np.dtype("<u2") if greatest_id < 1 << 16 else ID
         data, bounds = flat_bytes(pa.array([_PROBE]))
-        fragments = binaries(data, _cuts(data, bounds)).to_pylist()
-        whole = _encode_each(tokenizer, [_PROBE.encode()])
-        self._may_cut = [b"".join(_encode_each(tokenizer, fragments))] == whole
+        whole, _ = _encode_each(tokenizer, binaries(data, bounds))
+        pieced, _ = _encode_each(tokenizer, binaries(data, _cuts(data, bounds)))
+        self._may_cut = np.array_equal(whole, pieced)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts``, each followed by the end id, and the texts' bounds."""
+        self._cache = self._cache or _FragmentCache(self._load(), self.narrowest_type)
         data, text_bounds = flat_bytes(texts)
         cuts = _cuts(data, text_bounds) if self._may_cut else np.unique(text_bounds)
         fragments = binaries(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.binary()).take(fragments.indices)
+        encoded = self._cache.encode(fragments.dictionary).take(fragments.indices)
         id_bytes, fragment_bounds = flat_bytes(encoded)
         bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
         ids = np.insert(id_bytes.view(ID), bounds[1:], self._end_id)
@@ -66,18 +68,40 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        self._tokenizer = self._tokenizer or self._load()
-        found = list(map(self._cache.get, fragments))
-        if len(self._cache) > _CACHED_FRAGMENTS:
-            self._cache = {key: ids for key, ids in zip(fragments, found) if ids is not None}
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = _encode_each(self._tokenizer, [fragments[place] for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(fragments[place]) <= _CACHED_LENGTH:
-                self._cache[fragments[place]] = ids
-        return found
+
+class _FragmentCache:
+    """A table of fixed size in which a hash picks one slot for each short fragment and its ids."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        self._tokenizer = tokenizer
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_CACHE_SLOTS, _IDS_PER_SLOT), id_type)
+        self._n_ids = np.zeros(_CACHE_SLOTS, np.uint8)
+
+    def encode(self, fragments: pa.Array) -> pa.BinaryArray:
+        """The ids of each non-empty fragment."""
+        data, bounds = flat_bytes(fragments)
+        # A key is a fragment's bytes and its length. Those of long fragments are never stored.
+        padded = _padded(data, bounds, _KEY_BYTES)
+        padded[:, -1] = np.minimum(np.diff(bounds), _KEY_BYTES)
+        keys = padded.view(np.uint64)
+        slots = (mix(keys, np.arange(keys.shape[1])).sum(axis=1) % _CACHE_SLOTS).view(np.int64)
+        is_known = (self._keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_known = self._n_ids[slots[known]]
+        known_ids = self._ids[slots[known]][np.arange(_IDS_PER_SLOT) < n_known[:, None]]
+        new_ids, n_new = _encode_each(self._tokenizer, fragments.take(new))
+
+        fitting = np.flatnonzero((padded[new, -1] < _KEY_BYTES) & (n_new <= _IDS_PER_SLOT))
+        taken, winners = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[winners]
+        self._keys[taken], self._n_ids[taken] = keys[new[kept]], n_new[kept]
+        self._ids[taken] = _padded(new_ids, bounds_of(n_new), _IDS_PER_SLOT)[kept]
+
+        ids, counts = np.concatenate([known_ids, new_ids]), np.concatenate([n_known, n_new])
+        encoded = binaries(ids, bounds_of(counts) * ID.itemsize)
+        return encoded.take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
@@ -99,12 +123,19 @@ def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _encode_each(tokenizer: Tokenizer, fragments: list[bytes]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-        group = [fragment.decode() for fragment in fragments[first : first + _FRAGMENTS_PER_CALL]]
+def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each row, filled up with zeros."""
+    windows = sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)
+    return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])
+
+
+def _encode_each(tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all fragments, each encoded by itself, and how many each has."""
+    strings = fragments.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    ids, counts = [np.zeros(0, ID)], [np.zeros(0, np.int64)]
+    for first in range(0, len(strings), _FRAGMENTS_PER_CALL):
+        group = strings[first : first + _FRAGMENTS_PER_CALL]
         encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        bounds = ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(group) + 1))
-        encoded.extend(ids[start:end] for start, end in pairwise(bounds.tolist()))
-    return encoded
+        ids.append(np.array(encoding.ids, ID))
+        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
+    return np.concatenate(ids), np.concatenate(counts)
