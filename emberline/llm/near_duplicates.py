@@ -38,6 +38,8 @@ from emberline.runtime import materialize, materialize_lookup
 _LOAD_PER_TEXT = 256
 _ROUNDING = 1e-9
 _SHARED = -1
+_HOT_BUCKET = 1000
+_SAMPLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -171,14 +173,26 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     entries = nodes.selectExpr(
         "node", f"n_kmers + {_LOAD_PER_TEXT} AS load", "explode(sketches) AS bucket"
     )
-    sizes = aggregate(entries, ["bucket"], size="count(*)").where("size > 1")
-    shared = skew_join(entries, sizes, ["bucket"], "size")
+    shared = _with_bucket_sizes(entries).where("size > 1")
     shared = materialize(derive(shared, reach="sum(size) OVER (PARTITION BY node)"))
     pivots = aggregate(shared, ["bucket", "size"], pivot="max(struct(reach, node)).node")
     placed = skew_join(shared.drop("size"), pivots, ["bucket"], "size")
     return materialize(placed.select("pivot", "node", "load").distinct())
 
 
+def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
+    """Add each bucket's exact ``size``, for one shuffle of the entries.
+
+    A sample reveals the hot buckets, whose entries are counted where they lie.
+    """
+    sampled = aggregate(entries.sample(_SAMPLED_SHARE, seed=0), ["bucket"], n="count(*)")
+    hot = materialize_lookup(sampled.where(f"n > {_HOT_BUCKET * _SAMPLED_SHARE}").drop("n"))
+    sizes = aggregate(entries.join(hot, "bucket", "left_semi"), ["bucket"], size="count(*)")
+    ordinary = entries.join(hot, "bucket", "left_anti")
+    counted = derive(ordinary, size="count(*) OVER (PARTITION BY bucket)")
+    return counted.unionByName(entries.join(materialize_lookup(sizes), "bucket"))
+
+
 def _dealt(members: DataFrame, spec: NearSpec) -> DataFrame:
     """Add each member's ``chunk``, one of its neighbourhood's ``n_chunks`` of a tile's load."""
     n_chunks = f"least(ceil(sum(load) / {spec.tile_kmers}), count(*))"

@@ -91,7 +91,8 @@ def test_sketches_see_order_and_repetition():
 
 
 @pytest.mark.parametrize("tile_kmers", [200_000, 2_000], ids=["whole", "many tiles"])
-def test_classes_equal_those_from_all_pairs(spark, configure, tile_kmers):
+def test_classes_equal_those_from_all_pairs(spark, configure, monkeypatch, tile_kmers):
+    monkeypatch.setattr("emberline.llm.near_duplicates._HOT_BUCKET", tile_kmers // 200)
     configure(HOT_KEYS_SETTING, tile_kmers // 100)
     docs = corpus()
     rows = near_duplicate_classes(documents(spark, docs), NearSpec(tile_kmers=tile_kmers)).collect()
