@@ -35,6 +35,12 @@ class SparseRows:
         _, entries = expand(starts, ends)
         return SparseRows(bounds_of(ends - starts), self.terms[entries], self.weights[entries])
 
+    def transposed(self, n_terms: int) -> "SparseRows":
+        """The posting lists: a row per term, which names the rows that have it."""
+        order = np.argsort(self.terms, kind="stable")
+        bounds = bounds_of(np.bincount(self.terms, minlength=n_terms))
+        return SparseRows(bounds, owners_of(self.bounds)[order], self.weights[order])
+
 
 class Matches(NamedTuple):
     """Parallel arrays, sorted by query and then from the best score down."""

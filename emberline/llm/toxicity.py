@@ -1,14 +1,12 @@
 """Score toxicity by the votes of the nearest labelled examples.
 
 Abuse is a few words in a long text, so over the whole vocabulary a document's neighbours are those
-on its topic. The TF-IDF space here has only the terms that the labels tie to toxicity, a term being
-a word or a word's stem. In that space every document finds its nearest examples by exact cosine,
-through a broadcast block-max index and without a shuffle. Their distance-weighted vote becomes a
-probability by isotonic regression on the examples' own leave-one-out votes.
+on its topic. The TF-IDF space here has only the terms that the labels tie to toxicity, and one that
+pools all words. In that space every document finds its nearest examples by exact cosine, through a
+broadcast block-max index and without a shuffle. Their distance-weighted vote becomes a probability
+by isotonic regression on the examples' own leave-one-out votes.
 """
 
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.arrays import bounds_of, chunks, lists, owners_of
+from emberline.llm.arrays import chunks, lists, owners_of
 from emberline.llm.block_max import BlockMaxIndex, Matches, SparseRows
 from emberline.llm.tables import broadcast_value, stored, text_of, texts
+from emberline.llm.telling_terms import Vocabulary, choose_terms, count_in_examples, term_counts
 from emberline.llm.words import Words, mix, window_hashes
-from emberline.operators.relational import aggregate, derive
+from emberline.operators.relational import aggregate
 from emberline.runtime import materialize
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = 6
 _FAMILY_WORDS = 3
-_FLAG_SHIFT = np.uint64(44)
 # The weight of an imagined clean neighbour, which keeps a few distant examples from deciding.
 _DOUBT = 1.0
 _VERDICT = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
@@ -50,35 +47,19 @@ class NeighbourSpec:
     min_odds_ratio: float = 8.0
 
 
-class Vocabulary:
-    """The sorted hashes of the chosen terms, which are numbered by their place."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes.view(np.uint64))
-        self._flags = np.zeros(1 << 64 - int(_FLAG_SHIFT), bool)
-        self._flags[self.hashes >> _FLAG_SHIFT] = True
-
-    def count(self, texts: pa.Array) -> SparseRows:
-        """How often each text has each term."""
-        owners, hashes = _terms(Words.of(texts))
-        likely = np.flatnonzero(self._flags[(hashes >> _FLAG_SHIFT).view(np.int64)])
-        terms = np.searchsorted(self.hashes[:-1], hashes[likely])
-        is_known = self.hashes[terms] == hashes[likely]
-        cells, counts = np.unique((owners[likely] << 32 | terms)[is_known], return_counts=True)
-        bounds = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
-        return SparseRows(bounds, cells & 0xFFFFFFFF, counts)
-
-
 class ToxicityModel:
     """The indexed examples and the calibration of their votes."""
 
-    def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: pa.Table, k: int):
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        idf: np.ndarray,
+        examples: pa.Table,
+        counts: SparseRows,
+        k: int,
+    ):
         self.vocabulary, self.idf, self.k = vocabulary, idf, k
-        terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
-        bounds = bounds_of(terms.value_lengths().to_numpy())
-        vectors = self.unit_vectors(
-            SparseRows(bounds, terms.flatten().to_numpy(), counts.flatten().to_numpy())
-        )
+        vectors = self.unit_vectors(counts)
         order = _by_heaviest_term(vectors)
         self.vectors = vectors.take(order)
         self.doc_ids = examples["doc_id"].to_numpy()[order]
@@ -128,20 +109,15 @@ def fit_toxicity(
     """
     docs = texts(docs)
     examples = _examples(docs, labels, spec.max_examples)
-    vocabulary = Vocabulary(_telling_terms(examples, spec))
-    counted = _term_counts(docs.sparkSession, vocabulary)
+    vocabulary = choose_terms(examples, spec.max_terms, spec.max_postings, spec.min_odds_ratio)
 
-    # Term -1 is in every document, so the same pass counts the documents.
-    used = docs.select(F.explode(F.array_prepend(counted["terms"], -1)).alias("term"))
+    # The pooled term counts as part of every document, so the same pass counts the documents.
+    terms = term_counts(docs.sparkSession, vocabulary)["terms"]
+    used = docs.select(F.explode(F.array_union(terms, F.lit([vocabulary.any_word]))).alias("term"))
     term, n_docs = (column.to_numpy() for column in used.groupBy("term").count().toArrow().columns)
-    frequencies = np.zeros(len(vocabulary.hashes) + 1)
-    frequencies[term] = n_docs
-    idf = np.log((frequencies[-1] + 1) / (frequencies[:-1] + 1)) + 1
-
-    vectors = examples.select("doc_id", "toxic", "family", counted.alias("counted"))
-    table = vectors.select("doc_id", "toxic", "family", "counted.*").toArrow()
-    in_order = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(vocabulary, idf, in_order, spec.k)
+    frequencies = np.bincount(term, n_docs, vocabulary.any_word + 1)
+    idf = np.log((frequencies[vocabulary.any_word] + 1) / (frequencies + 1)) + 1
+    return ToxicityModel(vocabulary, idf, *count_in_examples(examples, vocabulary), spec.k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -170,28 +146,6 @@ def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
     return judge(text_of())
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each word and stem."""
-    owners = words.owners()
-    stemmed, stems = words.stem_hashes(_STEM_BYTES)
-    return np.concatenate([owners, owners[stemmed]]), np.concatenate([words.hashes(), stems])
-
-
-def _term_counts(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    shared = broadcast_value(spark, vocabulary)
-
-    def as_lists(counts: SparseRows) -> pa.StructArray:
-        bounds = counts.bounds.astype(np.int32)
-        columns = [pa.ListArray.from_arrays(bounds, v) for v in (counts.terms, counts.weights)]
-        return pa.StructArray.from_arrays(columns, ["terms", "counts"])
-
-    @F.arrow_udf("terms array<long>, counts array<long>")
-    def count_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_lists(shared.value.count(texts[r])) for r in chunks(texts)])
-
-    return count_terms("text")
-
-
 def _families(texts: pa.Array) -> np.ndarray:
     """The least hash of a few consecutive words, which most near copies have in common."""
     words = Words.of(texts)
@@ -221,47 +175,6 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return labelled.join(F.broadcast(materialize(firsts)), "doc_id")
 
 
-def _telling_terms(examples: DataFrame, spec: NeighbourSpec) -> np.ndarray:
-    """The hashes of the terms that go with toxicity more than chance could explain."""
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"], 4 << 20):
-                owners, hashes = _terms(Words.of(batch["text"][rows]))
-                terms = pa.array(hashes.view(np.int64)).dictionary_encode()
-                cells = np.sort(owners << 32 | terms.indices.to_numpy())
-                cells = cells[np.diff(cells, prepend=-1) > 0]
-                term, is_toxic = cells & 0xFFFFFFFF, batch["toxic"][rows].to_numpy()[cells >> 32]
-                n, n_toxic = np.bincount(term), np.bincount(term, is_toxic).astype(np.int64)
-                yield pa.record_batch({"term": terms.dictionary, "n": n, "toxic": n_toxic})
-
-    n_all, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-    if n_toxic in (0, n_all):
-        return np.zeros(0, np.int64)
-    tallies = examples.select("toxic", "text").mapInArrow(tally, "term long, n long, toxic long")
-    terms = aggregate(tallies, ["term"], n="sum(n)", toxic="sum(toxic)").where("n > 1")
-    terms = materialize(terms)
-
-    # The G-test on the table of term against label; its bar rises with the number of tests.
-    share = f"{n_toxic / n_all}D"
-    cells = {
-        "toxic": f"n * {share}",
-        "n - toxic": f"n * (1 - {share})",
-        f"{n_toxic} - toxic": f"({n_all} - n) * {share}",
-        f"{n_all - n_toxic} - n + toxic": f"({n_all} - n) * (1 - {share})",
-    }
-    g = " + ".join(
-        f"coalesce(2 * ({seen}) * ln(try_divide({seen}, {expected})), 0)"
-        for seen, expected in cells.items()
-    )
-    telling = derive(terms, g=g).where(
-        f"g >= {2 * math.log(terms.count() + 1)}"
-        f" AND toxic * (1 - {share}) >= {spec.min_odds_ratio} * (n - toxic) * {share}"
-    )
-    best = telling.orderBy(F.desc("g"), "term").limit(spec.max_terms).toArrow()
-    return best["term"].to_numpy()[np.cumsum(best["n"].to_numpy()) <= spec.max_postings]
-
-
 def _by_heaviest_term(vectors: SparseRows) -> np.ndarray:
     """An order of the rows in which those of a block resemble each other."""
     entries = np.lexsort((-vectors.weights, owners_of(vectors.bounds)))

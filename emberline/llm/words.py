@@ -65,6 +65,11 @@ class Words:
         """The text of each word."""
         return owners_of(self.bounds)
 
+    def take(self, chosen: np.ndarray) -> "Words":
+        """The words with the ascending numbers ``chosen``, each still in its text, for hashing."""
+        bounds = np.searchsorted(chosen, self.bounds)
+        return Words(self.data, self.starts[chosen], self.ends[chosen], bounds)
+
     def strings(self) -> pa.StringArray:
         """The words themselves."""
         letters = self.data[self.data != _SPACE]
@@ -81,10 +86,9 @@ class Words:
         np.add.at(hashes, word, mix(rest, -block))
         return hashes
 
-    def stem_hashes(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of at least ``n_bytes`` (8 at most), and a hash of so many leading bytes."""
-        chosen = np.flatnonzero(self.ends - self.starts >= n_bytes)
-        return chosen, mix(self._load(self.starts[chosen], n_bytes))
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """A hash of each word's leading ``n_bytes``, 8 at most, or of all that it has."""
+        return mix(self._load(self.starts, np.minimum(self.ends - self.starts, n_bytes)))
 
     def _load(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each position, as one number."""

@@ -11,7 +11,7 @@ from emberline.llm import queries, toxicity
 from emberline.llm.arrays import bounds_of, owners_of
 from emberline.llm.block_max import BlockMaxIndex, SparseRows
 from emberline.operators.relational import small_table
-from tests.llm.corpus import documents, in_order, odd_docs, prose, write_corpus
+from tests.llm.corpus import WORDS, documents, in_order, odd_docs, prose, write_corpus
 from tests.support import rows_of
 
 # Made-up words that stand for insults.
@@ -87,9 +87,9 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
     texts = [text for n, text in DOCS if n in TOXIC]
     rows = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect()
     n_terms = len(model.idf)
-    assert n_terms == len(INSULTS)
+    assert len(model.vocabulary.keys) == len(INSULTS) == n_terms - 1
     frequencies = [sum(word in (text or "").split() for _, text in DOCS) for word in INSULTS]
-    idf = np.log((len(DOCS) + 1) / (np.array(frequencies) + 1)) + 1
+    idf = np.log((len(DOCS) + 1) / (np.array([*frequencies, len(DOCS)]) + 1)) + 1
     assert sorted(model.idf) == pytest.approx(sorted(idf))
 
     asked = dense(model.unit_vectors(model.vocabulary.count(pa.array(texts))), n_terms)
@@ -101,6 +101,33 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark, model):
         assert [by_id[near.doc_id] for near in row.evidence] == best
 
 
+def fit_on(spark, toxic: list[str], clean: list[str]) -> toxicity.ToxicityModel:
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, enumerate(toxic + clean))
+    return toxicity.fit_toxicity(docs, small_table(spark, labels, "doc_id long, toxic int"))
+
+
+def scores_of(model: toxicity.ToxicityModel, *texts: str) -> list[float]:
+    return model.judge(pa.array(texts)).field("score").to_pylist()
+
+
+def test_stems_of_any_length_catch_unseen_inflections(spark):
+    # No inflection occurs twice, and the longer stem begins like a harmless word.
+    stems = ("grx", "kalomiq")
+    toxic = [f"{prose(n)} {stems[n % 2]}{WORDS[n * 37]}" for n in range(40)]
+    model = fit_on(spark, toxic, [f"{prose(-n)} kalomi" for n in range(1, 200)])
+    texts = (f"{prose('new')} {word}" for word in ("grxish", "kalomiqish", "kalomish"))
+    assert scores_of(model, *texts) == pytest.approx([1, 1, 0], abs=0.1)
+
+
+def test_a_stray_match_in_a_long_text_is_judged_by_its_like(spark):
+    toxic = [f"{prose(n, 12)} grob" for n in range(60)]
+    clean = [f"{prose(-n, 3000)} grob" for n in range(1, 25)]
+    model = fit_on(spark, toxic, clean + [prose(n) for n in range(100, 500)])
+    texts = (f"{prose('new', n_words)} grob" for n_words in (12, 3000))
+    assert scores_of(model, *texts) == pytest.approx([1, 0], abs=0.1)
+
+
 def test_the_filter_keeps_clean_rows_whole(spark, model):
     docs = documents(spark, DOCS)
     clean = in_order(row for row in docs.collect() if row.doc_id not in TOXIC)
