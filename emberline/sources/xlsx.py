@@ -9,6 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -57,18 +58,27 @@ def decode_workbooks(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells, owners = [], []
-        for position, content in enumerate(batch["content"]):
-            try:
-                cells += [(*cell, None) for cell in read_cells(content.as_py())]
-            except _DAMAGED as error:
-                cells.append((*[None] * 5, f"{type(error).__name__}: {error}"))
-            owners += [position] * (len(cells) - len(owners))
-            if len(cells) >= _BATCH_CELLS or (cells and position == len(batch) - 1):
-                kept = batch.drop_columns("content").take(owners)
-                columns = [*kept.columns, *pa.array(cells, _DECODED).flatten()]
-                yield pa.record_batch(columns, names=[*kept.column_names, *_DECODED.names])
-                cells, owners = [], []
+        decoded = (
+            (position, cell)
+            for position, content in enumerate(batch["content"])
+            for cell in _cells_or_error(content.as_py())
+        )
+        while run := list(islice(decoded, _BATCH_CELLS)):
+            owners, cells = map(list, zip(*run))
+            kept = batch.drop_columns("content").take(owners)
+            columns = [*kept.columns, *pa.array(cells, _DECODED).flatten()]
+            yield pa.record_batch(columns, names=[*kept.column_names, *_DECODED.names])
+
+
+def _cells_or_error(content: bytes) -> Iterable[tuple]:
+    """All cells or none. A workbook too large to hold is checked to its end and then read again."""
+    try:
+        cells = read_cells(content)
+        held = list(islice(cells, _BATCH_CELLS))
+        n_more = sum(1 for _ in cells)
+    except _DAMAGED as error:
+        return [(*[None] * 5, f"{type(error).__name__}: {error}")]
+    return ((*cell, None) for cell in (read_cells(content) if n_more else held))
 
 
 def read_cells(content: bytes) -> Iterator[tuple[int, int, int, str, str]]:
