@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
 from emberline.functions.text import literal
-from emberline.operators.relational import derive, small_table, union_all
+from emberline.operators.relational import derive, evaluate_once, small_table, union_all
 from emberline.series import SIDE_SOURCES
 from emberline.sinks.outputs import published
 from emberline.sources.archive import TABLES
@@ -41,10 +41,9 @@ def scan_series_csv(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where(f"value NOT IN ('', {literal(header)})")
     complaint = f"raise_error({literal(f'{path} has a line with an open quote: ')} || value)"
     whole = f"""if(contains(value, '"') AND regexp_count(value, '"') % 2 = 1, {complaint}, value)"""
-    parsed = f"from_csv({whole}, {literal(columns)}, {_STRICT}) AS fields"
-    numbers = [] if "row_id" in names else [f"{_PLACE_IN_FILE} AS row_id"]
-    rows = lines.selectExpr(parsed, *numbers)
-    rows = rows.select("fields.*", *rows.columns[1:])
+    numbers = {} if "row_id" in names else {"row_id": _PLACE_IN_FILE}
+    parsed = f"from_csv({whole}, {literal(columns)}, {_STRICT})"
+    rows = evaluate_once(derive(lines, **numbers), fields=parsed).select("fields.*", *numbers)
     if "market_id" in names:
         return rows
     lone_market = small_table(spark, [(LONE_MARKET, -1)], "market_id bigint, row_id bigint")
