@@ -3,7 +3,7 @@
 import html
 from collections.abc import Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +48,10 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     return derive(evaluate_once(bare, table_rows=data_rows).drop("_bare"), reason=reason)
 
 
-def _decode_rare_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+def _decode_rare_entities(texts: pa.Array) -> pa.Array:
+    coded = texts.dictionary_encode()
+    decoded = pa.array(map(html.unescape, coded.dictionary.to_pylist()), texts.type)
+    return decoded.take(coded.indices)
 
 
 def _decoded(text: str) -> Column:
@@ -60,7 +62,7 @@ def _decoded(text: str) -> Column:
     letter = chosen("e", named, f"decode(unhex(lpad({code}, 4, '0')), 'UTF-16BE')")
     natively = f"array_join(transform({entities}, e -> if(startswith(e, '&'), {letter}, e)), '')"
     is_rare = F.col(text).rlike(f"(?!{_COMMON_ENTITY})&")
-    by_python = F.pandas_udf(_decode_rare_entities, "string")(F.when(is_rare, F.col(text)))
+    by_python = F.arrow_udf(_decode_rare_entities, "string")(F.when(is_rare, F.col(text)))
     plain = F.when(~F.col(text).contains("&"), F.col(text))
     return plain.when(is_rare, by_python).otherwise(F.expr(natively))
 

@@ -116,6 +116,24 @@ def test_a_damaged_workbook_never_stops_the_next_one(damage):
     assert (last["file_id"], last["cell_text"]) == (2, "a")
 
 
+def test_a_large_workbook_comes_in_bounded_batches_or_not_at_all(monkeypatch):
+    monkeypatch.setattr("emberline.sources.xlsx._BATCH_CELLS", 10)
+    rows = [[f"cell {n}"] for n in range(35)]
+    damaged_at_the_end = xlsx({"S": [*rows, [b'<c r="{}" t="s"><v>99</v></c>']]})
+    batch = pa.record_batch({"file_id": [1, 2], "content": [damaged_at_the_end, xlsx({"S": rows})]})
+    batches = list(_decode_batches([batch]))
+    assert [len(part) for part in batches] == [10, 10, 10, 6]
+    refused, *cells = pa.Table.from_batches(batches).to_pylist()
+    assert refused["file_id"] == 1 and refused["error"]
+    assert [(cell["file_id"], cell["cell_text"]) for cell in cells] == [(2, *row) for row in rows]
+
+
+def test_a_filter_does_not_parse_a_master_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_id,market_id,date,vix\n1,7,2024-01-31,20\n")
+    dated = scan_series_csv(spark, str(tmp_path)).where("obs_date IS NOT NULL AND vix > 0")
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+
+
 def test_landing_round_trip(spark, tmp_path):
     moment = datetime(2018, 11, 4, 0, 30, 0, 7)
     rows = [
@@ -163,7 +181,7 @@ def test_files_that_lost_are_never_opened(spark, tmp_path):
 
 def test_only_cells_with_rare_entities_reach_python(spark, monkeypatch):
     def marked(texts):
-        return texts.map(lambda text: f"python:{unescape(text)}", na_action="ignore")
+        return pa.array([t and f"python:{unescape(t)}" for t in texts.to_pylist()], texts.type)
 
     monkeypatch.setattr(pages, "_decode_rare_entities", marked)
     common = ["1,234.5", "a&amp;lt;b&gt;&dagger;", "&#39;&#x2013;&#X2F;&#8224;&#38;amp;"]
