@@ -4,11 +4,13 @@ Validated e-mail addresses, IP addresses, card numbers and phone numbers are the
 around every identifier-like string are its *patterns*. On the graph of patterns and strings, a
 pattern's confidence is the mean trust of its strings, and a string is trusted as far as its best
 accepted pattern. Each pass can thus accept patterns that no seed has, and these discover further
-identifiers. See Agichtein and Gravano, "Snowball" (2000).
+identifiers. See Agichtein and Gravano, "Snowball" (2000). Some kinds never stand where a seed does,
+so patterns that name one outright, as in ``passport: <>``, are trusted from the start.
 
 Only built-in functions are used. The texts are read once; all later steps see mentions alone.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,6 +42,9 @@ IDENTIFIER_FORM = (
     r"[\p{L}\w@][\p{L}\w.@/-]{4,}[\p{L}\w]"
 )
 
+# Labels under which forms and configuration files give a person's identifiers and credentials.
+CUES = ("account", "api key", "iban", "passport", "password", "secret", "ssn", "token", "username")
+
 _CONTEXT_CHARS = 48
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_TERMS = (
@@ -67,7 +72,8 @@ class Bootstrap:
     ``doubt``; it is accepted from ``min_confidence`` on. A discovery lies at most ``hops``
     patterns away from a seed, which holds semantic drift in check. ``candidate_form`` is the Java
     pattern of the strings that can be discovered, and must not match the empty string. Texts
-    without a match of the simpler ``candidate_mark`` are spared the search for it.
+    without a match of the simpler ``candidate_mark`` are spared the search for it. A pattern has
+    full confidence if one of ``cues`` and a colon or an equals sign stand right before its slot.
     """
 
     hops: int = 3
@@ -75,6 +81,7 @@ class Bootstrap:
     doubt: float = 2.0
     candidate_form: str = IDENTIFIER_FORM
     candidate_mark: str = "[0-9@_]"
+    cues: tuple[str, ...] = CUES
 
     def __post_init__(self):
         if self.hops < 1 or self.doubt < 0 or not 0 < self.min_confidence <= 1:
@@ -140,10 +147,12 @@ def _scan(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         extracted = f"regexp_extract_all(text, {literal(form)}, 0)"
         values[kind] = f"if({needs.get(kind, 'has_digit')}, {extracted}, array())"
         gaps[f"{kind}_gaps"] = f"if(size({kind}) > 0, split(text, {literal(form)}), NULL)"
+        # The context reaches into the match before, since a label such as API_KEY is one itself.
+        before = f"concat_ws('', get({kind}, i - 1), substr({kind}_gaps[i], -{_CONTEXT_CHARS}))"
         matches.append(
             f"""transform({kind}, (value, i) -> struct(
                 '{kind}' AS kind, i AS serial, value AS value, length({kind}_gaps[i]) AS gap,
-                substr({kind}_gaps[i], -{_CONTEXT_CHARS}) AS before,
+                substr({before}, -{_CONTEXT_CHARS}) AS before,
                 substr({kind}_gaps[i + 1], 1, {_CONTEXT_CHARS}) AS after))"""
         )
     rows = evaluate_once(evaluate_once(rows, **values), **gaps)
@@ -193,6 +202,13 @@ def _edges(mentions: DataFrame) -> DataFrame:
     return materialize(aggregate(edges, ["pattern", "instance"], is_seed="max(is_seed)"))
 
 
+def _is_cued(cues: tuple[str, ...]) -> str:
+    """Whether ``pattern`` has a cue, whose words may be joined, as the label of its slot."""
+    labels = "|".join("[ _-]?".join(map(re.escape, cue.lower().split())) for cue in cues)
+    labelled = rf"""(?<!\p{{L}})(?:{labels})["']? ?[:=] ?["']?<>"""
+    return f"pattern RLIKE {literal(labelled)}" if cues else "false"
+
+
 def _discover(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``trust`` and best ``pattern`` of each candidate ``instance`` that earns any."""
     counts = aggregate(
@@ -205,13 +221,14 @@ def _discover(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # A pattern without candidates finds nothing, and a rare one cannot overcome the doubt.
     divisor = f"(n_instances + {literal(float(bootstrap.doubt))})"
     threshold = literal(float(bootstrap.min_confidence))
-    may_count = f"n_candidates > 0 AND n_instances / {divisor} >= {threshold}"
-    patterns = materialize(counts.where(may_count))
+    may_count = f"n_candidates > 0 AND (is_cued OR n_instances / {divisor} >= {threshold})"
+    patterns = materialize(derive(counts, is_cued=_is_cued(bootstrap.cues)).where(may_count))
     links = skew_join(edges.where("is_seed IS NULL"), patterns, ["pattern"], "n_candidates")
     links = materialize(links.select("pattern", "instance"))
 
     def trusted_by(evidence: DataFrame) -> DataFrame:
-        scored = derive(evidence, trust=f"(n_seeds + coalesce(earned, 0)) / {divisor}")
+        confidence = f"(n_seeds + coalesce(earned, 0)) / {divisor}"
+        scored = derive(evidence, trust=f"if(is_cued, 1D, {confidence})")
         accepted = scored.where(f"trust >= {threshold}").select("pattern", "trust", "n_candidates")
         vouched = skew_join(links, accepted, ["pattern"], "n_candidates")
         best = aggregate(vouched, ["instance"], best="max(struct(trust, pattern))")

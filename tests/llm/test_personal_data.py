@@ -79,6 +79,23 @@ def test_trust_spreads_from_seeds_over_patterns_hop_by_hop(spark, configure):
     assert discovered(2) == {**by_seeds, "@only_followed": "follow <>"}
 
 
+def test_labelled_identifiers_are_found_and_teach_further_patterns(spark):
+    keys = [f"k{n}x9f3a" for n in range(12)]
+    texts = [
+        *(f'API_KEY = "{key}"' for key in keys),
+        *(f"signed with {key}" for key in [*keys, "unseen77"]),
+        "Passport: X1234567",
+        "a token of XR-1000, the token XR-2000 and betoken: XR-3000",
+    ]
+
+    def discovered(bootstrap):
+        rows = find_personal_data(documents(spark, enumerate(texts)), bootstrap).collect()
+        return {texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans}
+
+    assert discovered(Bootstrap(hops=2)) == {*keys, "unseen77", "X1234567"}
+    assert discovered(Bootstrap(hops=1, cues=())) == set()
+
+
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     text = "😀 ann@10.0.0.7 or +1 (555) 010-0199, é 10.1.1.1"
     docs = documents(spark, [(1, text), (1, text), *odd_docs(500)])
