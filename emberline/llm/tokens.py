@@ -1,10 +1,13 @@
 """Token ids by an existing tokenizer. They travel as little-endian unsigned 32-bit integers."""
 
 import os
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -21,6 +24,8 @@ _CACHE_SLOTS = 1_500_000
 _KEY_BYTES = 24
 _IDS_PER_SLOT = 12
 _FRAGMENTS_PER_CALL = 1024
+# The Latin, Greek and Cyrillic blocks, whose letters do not combine with each other.
+_ALPHABETS = range(0x530)
 _PROBE = "It's one, two.\nThree...  four,5 é,\n\n six.com's (7). \tA.B, \nend.\n"
 
 
@@ -74,6 +79,7 @@ class _FragmentCache:
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         self._tokenizer = tokenizer
+        self._plain = _PlainWords(tokenizer)
         self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((_CACHE_SLOTS, _IDS_PER_SLOT), id_type)
         self._n_ids = np.zeros(_CACHE_SLOTS, np.uint8)
@@ -91,7 +97,11 @@ class _FragmentCache:
 
         n_known = self._n_ids[slots[known]]
         known_ids = self._ids[slots[known]][np.arange(_IDS_PER_SLOT) < n_known[:, None]]
-        new_ids, n_new = _encode_each(self._tokenizer, fragments.take(new))
+        is_plain = self._plain.recognises(fragments.take(new))
+        plain, other = new[is_plain], new[~is_plain]
+        by_model = plain, *self._plain.encode(fragments.take(plain))
+        in_full = other, *_encode_each(self._tokenizer, fragments.take(other))
+        new, new_ids, n_new = map(np.concatenate, zip(by_model, in_full))
 
         fitting = np.flatnonzero((padded[new, -1] < _KEY_BYTES) & (n_new <= _IDS_PER_SLOT))
         taken, winners = np.unique(slots[new[fitting]], return_index=True)
@@ -104,6 +114,54 @@ class _FragmentCache:
         return encoded.take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
 
+class _PlainWords:
+    """Hands runs of letters straight to the tokenizer's model.
+
+    Normalising and splitting a word cost more than encoding it. Both are asked once about each
+    letter instead, and a letter counts only if they spell it alike alone and inside a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        alone = {c: "".join(self._split(c)) for c in map(chr, _ALPHABETS) if c.isalpha()}
+        a = alone["a"]
+        letters = {c: own for c, own in alone.items() if self._split(f"a{c}a") == [a + own + a]}
+        word, spelling = "".join(letters), "".join(letters.values())
+        led = {gap: self._split(gap + word) for gap in " \n"}
+        gaps = {
+            gap: parts[0].removesuffix(spelling)
+            for gap, parts in led.items()
+            if len(parts) == 1 and parts[0].endswith(spelling)
+        }
+        self._spellings = str.maketrans(letters | gaps)
+        self._form = rf"\A(?:|{'|'.join(gaps)})[{word}]+\z"
+        # Added tokens are found before a text is split, so they could lie inside a word.
+        has_added = any(not each.special for each in tokenizer.get_added_tokens_decoder().values())
+        self._applies = bool(word) and self._split(word) == [spelling] and not has_added
+
+    def recognises(self, fragments: pa.Array) -> np.ndarray:
+        """Which fragments are such letters alone, with at most one space or line end in front."""
+        if not self._applies:
+            return np.zeros(len(fragments), bool)
+        matches = pc.match_substring_regex(fragments.view(pa.string()), self._form)
+        return matches.to_numpy(zero_copy_only=False)
+
+    def encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of recognised fragments, and how many each has."""
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        for group in _in_groups(fragments):
+            encoded = [tokenize(word.translate(self._spellings)) for word in group]
+            ids += [token.id for token in chain.from_iterable(encoded)]
+            counts += map(len, encoded)
+        return np.array(ids, ID), np.array(counts, np.int64)
+
+    def _split(self, text: str) -> list[str]:
+        """What the model gets to see of ``text``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
     """Send one tokenizer to the executors, whose workers keep it and its cache between tasks."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -129,12 +187,16 @@ def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])
 
 
+def _in_groups(fragments: pa.Array) -> Iterator[list[str]]:
+    strings = fragments.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    for first in range(0, len(strings), _FRAGMENTS_PER_CALL):
+        yield strings[first : first + _FRAGMENTS_PER_CALL]
+
+
 def _encode_each(tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all fragments, each encoded by itself, and how many each has."""
-    strings = fragments.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
     ids, counts = [np.zeros(0, ID)], [np.zeros(0, np.int64)]
-    for first in range(0, len(strings), _FRAGMENTS_PER_CALL):
-        group = strings[first : first + _FRAGMENTS_PER_CALL]
+    for group in _in_groups(fragments):
         encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, ID))
         counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))

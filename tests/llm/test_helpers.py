@@ -4,17 +4,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from emberline.llm.arrays import chunks
 from emberline.llm.tables import HOT_KEYS_SETTING, skew_join
-from emberline.llm.tokens import Encoder, vocabulary_file
+from emberline.llm.tokens import Encoder, _PlainWords, vocabulary_file
 from emberline.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from emberline.operators.relational import small_table
 from tests.support import rows_of
 
 AWKWARD = st.text("abSt' .,\n\r\t\x00\x1f1éÉΣ\u0301\u00a0\u0085\u2003文😀<|>", max_size=40)
 TEXTS = st.lists(AWKWARD | st.text(max_size=30), min_size=1, max_size=6)
+LETTERS = st.sampled_from("abST  \n,") | st.characters(max_codepoint=0x560)
 
 
 @pytest.mark.parametrize("letters", [ALPHANUMERIC, NON_SPACE])
@@ -36,25 +37,50 @@ def test_chunks_cover_every_text_once(texts, size):
     assert [text for rows in chunks(pa.array(texts), size) for text in texts[rows]] == texts
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "prefix space"])
+VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+SPLITS = {"split by case": r"\s*\p{Lu}*\p{Ll}+", "split by length": r"\s*\p{L}{1,4}"}
+
+
+@pytest.fixture(scope="module", params=[*VOCABULARIES, *SPLITS, "prefix space", "added token"])
 def encoders(request):
-    is_prefixed = request.param == "prefix space"
-    name = "byte_bpe_50k.json" if is_prefixed else request.param
+    name = request.param if request.param in VOCABULARIES else VOCABULARIES[0]
     plain = Tokenizer.from_file(vocabulary_file(name))
-    if is_prefixed:
+    if request.param == "prefix space":
         plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    elif request.param == "added token":
+        plain.add_tokens(["ab"])
+    elif request.param in SPLITS:
+        split = pre_tokenizers.Split(Regex(SPLITS[request.param]), "isolated")
+        plain.pre_tokenizer = pre_tokenizers.Sequence([plain.pre_tokenizer, split])
     plain.encode_special_tokens = True
     return plain, Encoder(plain.to_str(), end_id=7)
 
 
-@given(texts=TEXTS)
-def test_cached_fragments_give_the_ids_of_whole_texts(encoders, texts):
+def assert_ids_of_whole_texts(encoders, texts):
     plain, cached = encoders
     ids, bounds = cached.encode(pa.array(texts))
     for text, start, end in zip(texts, bounds, bounds[1:]):
         assert ids[start:end].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7]
 
 
+@given(texts=TEXTS | st.lists(st.text(LETTERS, max_size=30), min_size=1, max_size=6))
+def test_cached_fragments_give_the_ids_of_whole_texts(encoders, texts):
+    assert_ids_of_whole_texts(encoders, texts)
+
+
+def test_every_letter_gets_the_same_ids_at_any_place_in_a_word(encoders):
+    texts = [f"{c}{c} {c}able\nTab{c} ab{c}Le{c}, {c}" for c in map(chr, range(0x560))]
+    assert_ids_of_whole_texts(encoders, texts)
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_only_plain_words_go_straight_to_the_model(name):
+    plain, others = ["word", " Wörter", " слово"], [" it's", "  two", " a1", "e\u0301", "a\n", " "]
+    words = _PlainWords(Tokenizer.from_file(vocabulary_file(name)))
+    recognised = words.recognises(pa.array(plain + others, pa.binary()))
+    assert recognised.tolist() == [True] * len(plain) + [False] * len(others)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_skew_join_equals_a_plain_join_and_spares_the_hot_key_a_shuffle(spark, configure, how):
     configure(HOT_KEYS_SETTING, 4)
