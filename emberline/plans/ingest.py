@@ -11,7 +11,7 @@ from emberline.functions.text import chosen, trim_space
 from emberline.operators.panels import align_outer, resample_last, select_series, since
 from emberline.operators.relational import aggregate, derive, small_table, top_rows
 from emberline.plans.rejects import workbook_rejects
-from emberline.runtime import materialize, materialize_lookup
+from emberline.runtime import materialize, materialize_lookup, shuffle_partitions
 from emberline.series import CATALOG, MASTER_SERIES, PANEL, START_DATE
 from emberline.sources.pages import first_table_rows
 from emberline.sources.payloads import unnest_observations
@@ -67,6 +67,8 @@ def page_series(judged: DataFrame, date_formats: DateFormats | None = None) -> D
     source = ("market_id", "source_name")
     usable = judged.where("reason IS NULL AND market_id IS NOT NULL")
     newest = top_rows(usable, source, ["fetched_at DESC", "page_id DESC"], 1)
+    # Pages are small beside the work on their rows, so their tasks must not be merged by size.
+    newest = newest.repartition(shuffle_partitions(judged.sparkSession), *PANEL.keys)
     day = parse_date("date_text")
     if date_formats:
         own = {name: parse_date("date_text", formats) for name, formats in date_formats.items()}
@@ -96,7 +98,7 @@ def read_picked_workbooks(
     picked: DataFrame, grids: DataFrame, rules: Sequence[WorkbookRule] = RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The monthly series of picks with content, and the picks that are refused."""
-    cells = materialize(picked_cells(picked, grids))
+    cells = materialize(picked_cells(picked, grids, rules))
     layouts = materialize_lookup(locate_layouts(cells, rules))
     series = workbook_series(extract_records(layouts, cells, rules), rules)
     return series, workbook_rejects(layouts, picked)

@@ -12,7 +12,7 @@ from emberline.operators.relational import aggregate, derive, fan_out, small_tab
 from emberline.runtime import materialize, use_all_cores
 from emberline.sources.archive import TABLES
 from emberline.sources.landing import list_landed, path_id, with_files_read
-from emberline.sources.xlsx import decode_workbooks
+from emberline.sources.xlsx import Selection, decode_workbooks
 
 Words = tuple[str, ...]
 
@@ -167,22 +167,29 @@ def workbook_cells(uploads: DataFrame, grids: DataFrame) -> DataFrame:
 
     Unreadable content leaves a single row with an ``error`` and no position.
     """
-    return union_all(_cells(uploads, grids.distinct(), ["file_id"]))
+    return union_all(_cells(uploads, grids.distinct(), ["file_id"], Selection()))
 
 
-def picked_cells(picked: DataFrame, grids: DataFrame) -> DataFrame:
+def picked_cells(
+    picked: DataFrame, grids: DataFrame, rules: Sequence[WorkbookRule] = RULES
+) -> DataFrame:
     """The cells of each pick with content. Copies of grid cells stay; no later step counts cells.
 
+    Below the rows that may be a header, the decoder passes on only columns that a rule may read.
     Every pick also gets one row without a cell, so that an unreadable file is still judged.
     """
-    cells = union_all([*_cells(picked, grids, PICK), picked.select(*PICK)])
+    words = tuple(word for rule in rules for word in (*rule.value_words, *rule.minus_words))
+    needed = Selection(max(rule.header_depth for rule in rules), words)
+    cells = union_all([*_cells(picked, grids, PICK, needed), picked.select(*PICK)])
     return cells.drop("sheet_name", "error")
 
 
-def _cells(uploads: DataFrame, grids: DataFrame, keep: Sequence[str]) -> list[DataFrame]:
+def _cells(
+    uploads: DataFrame, grids: DataFrame, keep: Sequence[str], selection: Selection
+) -> list[DataFrame]:
     converted = uploads.where(f"content IS NULL OR startswith(content, {_LEGACY_MAGIC})")
     return [
-        decode_workbooks(uploads.where("content IS NOT NULL"), keep),
+        decode_workbooks(uploads.where("content IS NOT NULL"), keep, selection),
         grids.where("cell_text != ''").join(converted.select(*keep), "file_id"),
     ]
 

@@ -8,8 +8,10 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import islice
+from functools import partial
+from itertools import chain, islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -47,21 +49,49 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
-def decode_workbooks(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Selection:
+    """The cells that a reader needs; by default, all.
+
+    A sheet's top ``depth`` rows are kept whole. Below them stay the columns that have one of
+    ``words`` up there, in any case, and with them the sheet's first column. A workbook's first cell
+    always stays, to show that it has any.
+    """
+
+    depth: int = _MAX_ROWS
+    words: tuple[str, ...] = ()
+
+    def columns(self, cells: Iterable[tuple]) -> set[tuple[int, int]]:
+        """The sheet and index of each column that is kept in full."""
+        words = [word.lower() for word in self.words]
+        return {
+            (sheet, kept)
+            for sheet, row, column, _, text in cells
+            if words and row < self.depth and any(word in text.lower() for word in words)
+            for kept in (0, column)
+        }
+
+
+def decode_workbooks(
+    workbooks: DataFrame, keep: Sequence[str], selection: Selection = Selection()
+) -> DataFrame:
     """The non-empty cells of each row's ``content`` as text, beside its ``keep`` columns.
 
     An unreadable file gives no cells but one row with an ``error``, and the others go on.
     """
     columns = f"{column_ddl(workbooks, keep)}, {CELL_COLUMNS}, error string"
-    return workbooks.select(*keep, "content").mapInArrow(_decode_batches, columns)
+    decode = partial(_decode_batches, selection=selection)
+    return workbooks.select(*keep, "content").mapInArrow(decode, columns)
 
 
-def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterable[pa.RecordBatch], selection: Selection = Selection()
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         decoded = (
             (position, cell)
             for position, content in enumerate(batch["content"])
-            for cell in _cells_or_error(content.as_py())
+            for cell in _cells_or_error(content.as_py(), selection)
         )
         while run := list(islice(decoded, _BATCH_CELLS)):
             owners, cells = map(list, zip(*run))
@@ -70,15 +100,20 @@ def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, names=[*kept.column_names, *_DECODED.names])
 
 
-def _cells_or_error(content: bytes) -> Iterable[tuple]:
+def _cells_or_error(content: bytes, selection: Selection) -> Iterable[tuple]:
     """All cells or none. A workbook too large to hold is checked to its end and then read again."""
     try:
         cells = read_cells(content)
         held = list(islice(cells, _BATCH_CELLS))
-        n_more = sum(1 for _ in cells)
+        columns = selection.columns(chain(held, cells))
     except _DAMAGED as error:
         return [(*[None] * 5, f"{type(error).__name__}: {error}")]
-    return ((*cell, None) for cell in (read_cells(content) if n_more else held))
+    cells = held if len(held) < _BATCH_CELLS else read_cells(content)
+    return (
+        (sheet, row, column, name, text, None)
+        for number, (sheet, row, column, name, text) in enumerate(cells)
+        if row < selection.depth or (sheet, column) in columns or number == 0
+    )
 
 
 def read_cells(content: bytes) -> Iterator[tuple[int, int, int, str, str]]:

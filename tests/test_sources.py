@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from emberline.operators.relational import small_table
 from emberline.sources import corrections, landing, pages, payloads, workbooks
 from emberline.sources.series_csv import scan_series_csv
-from emberline.sources.xlsx import _decode_batches, read_cells
+from emberline.sources.xlsx import Selection, _decode_batches, read_cells
 from tests.made_up import NOON, page, xlsx
 from tests.support import rows_of, table
 
@@ -128,6 +128,24 @@ def test_a_large_workbook_comes_in_bounded_batches_or_not_at_all(monkeypatch):
     assert [(cell["file_id"], cell["cell_text"]) for cell in cells] == [(2, *row) for row in rows]
 
 
+@pytest.mark.parametrize("batch_cells", [3, 1000])
+def test_only_headed_columns_leave_the_decoder(monkeypatch, batch_cells):
+    monkeypatch.setattr("emberline.sources.xlsx._BATCH_CELLS", batch_cells)
+    data = [["Month", "Cash", "DEBIT"], ["m1", "c1", "d1"], ["m2", "debit", "d2"]]
+    books = [
+        xlsx({"Cover": [["title"], ["note"]], "Data": data}),
+        xlsx({"Deep": [[], [None, "first", "second"]]}),
+        xlsx({"Data": [*data, ["m3", b'<c r="{}" t="s"><v>99</v></c>']]}),
+    ]
+    batch = pa.record_batch({"file_id": [1, 2, 3], "content": books})
+    *cells, refused = pa.Table.from_batches(
+        _decode_batches([batch], Selection(depth=1, words=("debit",)))
+    ).to_pylist()
+    kept = ["title", "Month", "Cash", "DEBIT", "m1", "d1", "m2", "d2", "first"]
+    assert [cell["cell_text"] for cell in cells] == kept
+    assert refused["file_id"] == 3 and refused["error"]
+
+
 def test_a_filter_does_not_parse_a_master_again(spark, tmp_path):
     (tmp_path / "a.csv").write_text("row_id,market_id,date,vix\n1,7,2024-01-31,20\n")
     dated = scan_series_csv(spark, str(tmp_path)).where("obs_date IS NOT NULL AND vix > 0")
