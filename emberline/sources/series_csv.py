@@ -1,12 +1,14 @@
 """Clean series as CSV: published by this package's loaders, or exported by another tool."""
 
 import csv
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import files
 from emberline.functions.text import literal
 from emberline.operators.relational import derive, evaluate_once, small_table, union_all
+from emberline.runtime import run_together
 from emberline.series import SIDE_SOURCES
 from emberline.sinks.outputs import published
 from emberline.sources.archive import TABLES
@@ -69,9 +71,13 @@ def scan_master(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def scan_side_series(spark: SparkSession, folder: str) -> DataFrame:
     """The side sources found in ``folder``, in long form. Missing ones are skipped."""
-    found = [small_table(spark, [], TABLES["side_series"])]
-    for source in SIDE_SOURCES:
-        if (rows := scan_optional(spark, folder, source)) is not None:
-            name, value = f"{literal(source)} AS source_name", f"{source} AS obs_value"
-            found.append(rows.selectExpr("row_id", "market_id", name, "obs_date", value))
-    return union_all(found)
+
+    def scan(source: str) -> DataFrame:
+        rows = scan_optional(spark, folder, source)
+        if rows is None:
+            return small_table(spark, [], TABLES["side_series"])
+        name, value = f"{literal(source)} AS source_name", f"{source} AS obs_value"
+        return rows.selectExpr("row_id", "market_id", name, "obs_date", value)
+
+    # Each source costs several round trips to the file system before any task starts.
+    return union_all(run_together(spark, *(partial(scan, source) for source in SIDE_SOURCES)))
