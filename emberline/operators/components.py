@@ -1,13 +1,14 @@
 """Connected components by alternating star contractions.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of the longest chain, and the number of edges never grows.
+grows with the logarithm of the longest chain, and the number of edges never grows. A node
+may have any share of the edges.
 """
 
 from pyspark.sql import DataFrame
 
-from emberline.operators.relational import aggregate
-from emberline.runtime import materialize
+from emberline.operators.relational import aggregate, derive
+from emberline.runtime import materialize, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,18 +19,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_downward(edges))
     while not _is_star_forest(edges):
         both_ways = edges.unionByName(edges.selectExpr("other AS node", "node AS other"))
-        lowest = aggregate(both_ways, ["node"], low="min(least(node, other))")
-        larger = edges.selectExpr("other AS node", "node AS larger").join(lowest, "node")
-        edges = _downward(larger.selectExpr("larger AS node", "low AS other"))
+        larger = _with_lowest(both_ways).where("other > node")
+        edges = _downward(larger.selectExpr("other AS node", "low AS other"))
 
-        lowest = aggregate(edges, ["node"], low="min(other)")
-        smaller = edges.join(lowest, "node").selectExpr(
+        smaller = _with_lowest(edges).selectExpr(
             "CASE WHEN other = low THEN node ELSE other END AS node", "low AS other"
         )
         edges = materialize(_downward(smaller))
     return edges.withColumnRenamed("other", "root")
 
 
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Add ``low``, the least of each edge's ``node`` and all its ``other`` ends.
+
+    Contraction hangs a whole component on its root, so a node's edges are salted over all tasks.
+    Only their minima meet, one per salt in use.
+    """
+    salted = derive(edges, salt=f"pmod(xxhash64(other), {shuffle_partitions(edges.sparkSession)})")
+    minima = aggregate(salted, ["node", "salt"], low="min(least(node, other))")
+    return salted.join(derive(minima, low="min(low) OVER (PARTITION BY node)"), ["node", "salt"])
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater end to its lesser, without loops."""
     ends = ("greatest(node, other) AS node", "least(node, other) AS other")

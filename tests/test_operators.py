@@ -15,7 +15,7 @@ from emberline.functions.labels import Bands
 from emberline.functions.windows import Timeline
 from emberline.operators import panels
 from emberline.operators.clustering import k_means
-from emberline.operators.components import connected_components
+from emberline.operators.components import _with_lowest, connected_components
 from emberline.operators.correlation import correlated_groups
 from emberline.operators.logistic import (
     auc_of,
@@ -111,6 +111,15 @@ def test_components_follow_long_chains(spark):
     assert rows_of(roots) == [*((node, 0) for node in range(1, 40)), (101, 100)]
 
 
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, as_on_a_cluster):
+    spokes = [node for node in range(300) if node != 150]
+    edges = small_table(spark, [(150, node) for node in spokes], "node int, other int")
+    placed = _with_lowest(edges).selectExpr("low", "spark_partition_id()").collect()
+    assert [low for low, _ in placed] == [0] * len(spokes)
+    assert len({task for _, task in placed}) > 1
+    assert rows_of(connected_components(edges)) == [(node, 0) for node in range(1, 300)]
+
+
 def test_correlation_groups_span_tiles(spark):
     generator = np.random.default_rng(1)
     factors = generator.normal(size=(4, 30))
