@@ -46,6 +46,7 @@ IDENTIFIER_FORM = (
 CUES = ("account", "api key", "iban", "passport", "password", "secret", "ssn", "token", "username")
 
 _CONTEXT_CHARS = 48
+_BLOCK_CHARS = 256
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_TERMS = (
     f"transform(regexp_extract_all(reverse({_DIGITS}), '.', 0),"
@@ -124,16 +125,25 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     found = find_personal_data(docs, bootstrap).where("size(spans) > 0")
     is_same_row = F.expr("bigint(doc.doc_id) <=> doc_id AND xxhash64(doc.text) = text_key")
     rows = boxed(docs).join(found.dropDuplicates(["doc_id", "text_key"]), is_same_row, "left")
-    between = "substr(doc.text, int(done.end) + 1, int(s.start - done.end))"
-    marked = f"{between} || '<' || upper(s.kind) || '>'"
-    redacted = f"""aggregate(
-        sort_array(transform(spans, s -> struct(s.start AS start, s.end AS end, s.kind AS kind))),
-        struct(0L AS end, '' AS text),
-        (done, s) -> struct(
-            greatest(done.end, s.end) AS end,
-            done.text || if(s.start < done.end, '', {marked}) AS text),
-        done -> done.text || substr(doc.text, int(done.end) + 1))"""
-    return unboxed_with_text(rows, F.expr(f"coalesce({redacted}, doc.text)"))
+    blocks = f"regexp_extract_all(doc.text, '(?s).{{1,{_BLOCK_CHARS}}}', 0)"
+    rows = evaluate_once(
+        rows,
+        blocks=f"if(spans IS NULL, NULL, {blocks})",
+        starts="sort_array(transform(spans, s -> struct(s.start AS start, s.end, s.kind AS kind)))",
+        ends="array_prepend(sort_array(spans.end), 0L)",
+    )
+    # With starts and ends sorted apart, span i overlaps none before it if i spans have ended.
+    marked = f"{_between('ends[i]', 's.start')} || '<' || upper(s.kind) || '>'"
+    body = f"array_join(transform(starts, (s, i) -> if(s.start < ends[i], '', {marked})), '')"
+    rest = _between("element_at(ends, -1)", "length(doc.text)")
+    return unboxed_with_text(rows, F.expr(f"if(blocks IS NULL, doc.text, {body} || {rest})"))
+
+
+def _between(start: str, end: str) -> str:
+    """A stretch of a text, cut from its ``blocks``; ``substr`` would walk all that lies before."""
+    numbers = f"sequence({start} DIV {_BLOCK_CHARS}, {end} DIV {_BLOCK_CHARS})"
+    around = f"array_join(transform({numbers}, n -> get(blocks, int(n))), '')"
+    return f"substr({around}, int({start} % {_BLOCK_CHARS}) + 1, int({end} - {start}))"
 
 
 def _scan(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:

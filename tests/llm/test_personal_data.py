@@ -105,5 +105,12 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     assert rows_of(redacted, "doc_id", "text") == in_order(expected)
 
 
+def test_a_long_log_full_of_addresses_is_redacted_whole(spark):
+    lines = [f"é😀 {'x' * (n % 700 if n % 50 == 0 else 3)} {{}}\n" for n in range(30_000)]
+    log = "".join(line.format(f"10.0.{n % 200}.7") for n, line in enumerate(lines)) + "10.0.0.1"
+    (row,) = redact_personal_data(documents(spark, [(1, log)]), Bootstrap(hops=1)).collect()
+    assert row.text.splitlines(True) == [*(line.format("<IP>") for line in lines), "<IP>"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
