@@ -20,6 +20,8 @@ from emberline.llm.tables import boxed, skew_join, stored, texts, unboxed_with_t
 from emberline.operators.relational import aggregate, derive, evaluate_once, union_all
 from emberline.runtime import broadcast_if_small, materialize, materialize_lookup
 
+MIN_DOCUMENTS = 3
+
 _BROADCAST_LINES = 1_000_000
 _HOT_LEAF_LINES = 2000
 _GREATEST_ID = (1 << 63) - 1
@@ -44,7 +46,7 @@ class TemplateTree:
 
 def drop_recurring_lines(
     docs: DataFrame,
-    min_documents: int = 3,
+    min_documents: int = MIN_DOCUMENTS,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
@@ -69,7 +71,7 @@ def drop_recurring_lines(
 
 def recurring_lines(
     docs: DataFrame,
-    min_documents: int = 3,
+    min_documents: int = MIN_DOCUMENTS,
     keep_first: bool = False,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
