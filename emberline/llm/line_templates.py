@@ -4,10 +4,11 @@ Lines are parsed by a tree of fixed depth, as in He et al., "Drain: An Online Lo
 with Fixed Depth Tree" (2017). Tokens with a digit are masked; the number of tokens and the leading
 tokens then lead to a leaf. Drain merges the lines of a leaf one at a time, so its result depends
 on their order. Here the leaf's distinct lines are counted per position and value instead. A line
-keeps as constants its most widely shared fields, just enough to make up ``similarity`` of its
-tokens, and all fields that are shared as widely. The others are variable.
+keeps as constants its most widely shared tokens, just enough to make up ``similarity`` of its
+length, and all tokens that are shared as widely. The others are variable.
 
-Only hashes are shuffled while templates are mined, and no large leaf is gathered in one task.
+Lines travel as hashes. Only those of a leaf with several distinct lines are fetched again, to be
+compared token by token, and no large leaf is gathered in one task.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from emberline.llm.tables import boxed, skew_join, stored, texts, unboxed_with_text
 from emberline.operators.relational import aggregate, derive, evaluate_once, union_all
-from emberline.runtime import broadcast_if_small, materialize, materialize_lookup
+from emberline.runtime import broadcast_if_small, materialize
 
 MIN_DOCUMENTS = 3
 
 _BROADCAST_LINES = 1_000_000
+_BROADCAST_VARIANTS = 500_000
 _HOT_LEAF_LINES = 2000
 _GREATEST_ID = (1 << 63) - 1
 
@@ -31,17 +33,16 @@ _GREATEST_ID = (1 << 63) - 1
 class TemplateTree:
     """How lines are parsed.
 
-    ``depth`` leading tokens choose the leaf and are never generalised. Each later token is a field
-    of its own; in a line with more than ``n_fields`` of them, each field is a run of tokens.
+    ``depth`` leading tokens choose the leaf and are never generalised. Each later token is
+    constant or variable by itself, however long the line is.
     """
 
     depth: int = 2
     similarity: float = 0.7
-    n_fields: int = 16
 
     def __post_init__(self):
-        if self.depth < 1 or self.n_fields < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("depth and n_fields must be positive, and similarity in (0, 1].")
+        if self.depth < 1 or not 0 < self.similarity <= 1:
+            raise ValueError("depth must be positive, and similarity in (0, 1].")
 
 
 def drop_recurring_lines(
@@ -77,7 +78,7 @@ def recurring_lines(
 ) -> DataFrame:
     """The lines to drop: ``doc_id``, ``text_key``, ``line_no``, ``template`` and ``n_texts``."""
     lines = stored(_parse(texts(docs), tree), "lines")
-    general = materialize(_generalised(lines, min_documents, tree))
+    general = materialize(_generalised(texts(docs), lines, min_documents, tree))
     matched = skew_join(lines, general, ["line_key"], "n_rows", "left")
     uses = aggregate(
         derive(matched, template="coalesce(template, line_key)"),
@@ -100,23 +101,12 @@ def recurring_lines(
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that has a token, as hashes of itself, its ``leaf`` and its later ``fields``."""
+    """Each line that has a token, as hashes of itself and of its ``leaf``."""
     keyed = evaluate_once(docs, text_key="xxhash64(text)")
     lines = keyed.selectExpr(
         "doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line_no, line)"
     )
-    spaced = r"trim(regexp_replace(line, r'\s+', ' '))"
-    masked = rf"regexp_replace({spaced}, r'(?<!\S)[^\s0-9]*+[0-9]\S*+', '<*>')"
-    # Most lines need neither rewrite. One that is all numbers stays literal, or every row of
-    # figures would have the same template.
-    normal = rf"""CASE
-        WHEN NOT (line RLIKE r'[0-9\t-\r]' OR contains(line, '  ')) THEN trim(line)
-        WHEN line RLIKE r'(?<!\S)[^\s0-9]++(?!\S)' THEN {masked}
-        ELSE {spaced} END"""
-    tokens = evaluate_once(lines, tokens=f"split({normal}, ' ')").where("tokens[0] != ''")
-
-    field = f"hash(slice(tokens, {_field_start('i', tree)}, {_field_width('i', tree)}))"
-    fields = f"transform(sequence(1, {_n_fields(tree)}), i -> {field})"
+    tokens = evaluate_once(lines, tokens=_tokens_of_line()).where("tokens[0] != ''")
     return derive(tokens, n_tokens="size(tokens)").selectExpr(
         "doc_id",
         "text_key",
@@ -124,68 +114,79 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "n_tokens",
         "xxhash64(tokens) AS line_key",
         f"xxhash64(n_tokens, slice(tokens, 1, {tree.depth})) AS leaf",
-        f"if(n_tokens > {tree.depth}, {fields}, array()) AS fields",
     )
 
 
-def _n_fields(tree: TemplateTree) -> str:
-    return f"least(n_tokens - {tree.depth}, {tree.n_fields})"
-
-
-def _field_start(number: str, tree: TemplateTree) -> str:
-    """The first token of a later field; both count from 1."""
-    before = f"bigint({number} - 1) * (n_tokens - {tree.depth}) DIV {_n_fields(tree)}"
-    return f"int({tree.depth} + 1 + {before})"
-
-
-def _field_width(number: str, tree: TemplateTree) -> str:
-    return f"({_field_start(f'{number} + 1', tree)} - {_field_start(number, tree)})"
+def _tokens_of_line() -> str:
+    spaced = r"trim(regexp_replace(line, r'\s+', ' '))"
+    masked = rf"regexp_replace({spaced}, r'(?<!\S)[^\s0-9]*+[0-9]\S*+', '<*>')"
+    # Most lines need neither rewrite. One that is all numbers stays literal, or every row of
+    # figures would have the same template.
+    normal = rf"""CASE
+        WHEN NOT (line RLIKE r'[0-9\t-\r]' OR contains(line, '  ')) THEN trim(line)
+        WHEN line RLIKE r'(?<!\S)[^\s0-9]++(?!\S)' THEN {masked}
+        ELSE {spaced} END"""
+    return f"split({normal}, ' ')"
 
 
-def _generalised(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``n_rows`` of each distinct line in a leaf that may recur."""
-    cell = f"struct(xxhash64(leaf, number, value) AS cell, support, {_cell_width(tree)} AS width)"
-    shared = f"sort_array(collect_list({cell}) FILTER (WHERE support > 1))"
+def _generalised(
+    docs: DataFrame, lines: DataFrame, min_documents: int, tree: TemplateTree
+) -> DataFrame:
+    """The ``template`` and ``n_rows`` of each distinct line that may recur in other forms."""
+    variants = stored(_variants(docs, lines, min_documents), "line-variants")
+    shared = "sort_array(collect_list(struct(support, cell)), false)"
     profiles = union_all(
         aggregate(cells, ["leaf", "line_key", "n_tokens", "n_rows"], cells=shared)
-        for cells in _supported_cells(lines, min_documents)
+        for cells in _shared_cells(variants)
     )
-    covered = "aggregate(cells, 0, (n, each) -> n + if(each.support >= c.support, each.width, 0))"
-    enough = f"filter(cells, c -> {covered} >= {tree.similarity} * n_tokens)"
+    n_needed = f"int(ceil({tree.similarity} * n_tokens))"
+    similar = profiles.where(f"size(cells) >= {n_needed}")
     constants = "filter(cells, c -> c.support >= least_support).cell"
-    return evaluate_once(profiles, least_support=f"array_max({enough}.support)").selectExpr(
-        "line_key",
-        "n_rows",
-        f"if(least_support IS NULL, line_key, xxhash64({constants})) AS template",
+    return evaluate_once(similar, least_support=f"cells[{n_needed} - 1].support").selectExpr(
+        "line_key", "n_rows", f"xxhash64({constants}) AS template"
     )
 
 
-def _cell_width(tree: TemplateTree) -> str:
-    return f"if(number = 0, {tree.depth}, {_field_width('number', tree)})"
+def _variants(docs: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
+    """One ``line`` for each ``line_key`` of a leaf that has several, among enough ``n_lines``."""
+    leaves = aggregate(lines, ["leaf"], n_lines="count(*)", varies="min(line_key) < max(line_key)")
+    mixed = leaves.where(f"varies AND n_lines >= {min_lines}").drop("varies")
+    keys = ["leaf", "line_key", "n_tokens", "n_lines"]
+    found = aggregate(
+        skew_join(lines, mixed, ["leaf"], "n_lines"),
+        keys,
+        n_rows="count(*)",
+        place="min(struct(doc_id, text_key, line_no))",
+    )
+    places = materialize(found.select(*keys, "n_rows", "place.*"))
+    is_same_row = F.expr("doc.doc_id <=> doc_id AND xxhash64(doc.text) = text_key")
+    wanted = f"collect_list(struct({', '.join(keys)}, n_rows, line_no))"
+    requests = aggregate(places, ["doc_id", "text_key"], wanted=wanted)
+    requests = broadcast_if_small(requests, places.count(), _BROADCAST_VARIANTS)
+    rows = evaluate_once(boxed(docs).join(requests, is_same_row), lines=r"split(doc.text, '\n')")
+    fetched = rows.selectExpr("inline(transform(wanted, w -> struct(w, lines[w.line_no])))")
+    # A repeated row delivers its lines again.
+    return fetched.toDF("variant", "line").select("variant.*", "line").distinct()
 
 
-def _supported_cells(lines: DataFrame, min_lines: int) -> Iterator[DataFrame]:
-    """Each field of each distinct line, with the ``support`` of its ``value`` within the leaf.
+def _shared_cells(variants: DataFrame) -> Iterator[DataFrame]:
+    """Each token that several lines of a leaf have in one position: its ``cell`` and ``support``.
 
     Ordinary leaves are shuffled once, a row per line, and all their counting is local. Hot leaves
-    are spread by line and by field, and their counts are summed before they move.
+    are spread by line and by cell, and their counts are summed before they move.
     """
-    variant, cell = ["leaf", "line_key", "n_tokens", "fields"], ["leaf", "number", "value"]
-    sizes = aggregate(lines, ["leaf"], n_lines="count(*)")
-    hot = materialize_lookup(sizes.where(f"n_lines > {_HOT_LEAF_LINES}"))
 
-    def cells_of(variants: DataFrame) -> DataFrame:
-        # Field 0 stands for the leading tokens, which the whole leaf shares.
-        fields = "posexplode(array_prepend(fields, 0)) AS (number, value)"
-        return variants.selectExpr("leaf", "line_key", "n_tokens", "n_rows", fields)
+    def cells_of(some: DataFrame) -> DataFrame:
+        line = ["leaf", "line_key", "n_tokens", "n_rows"]
+        tokens = some.selectExpr(*line, f"posexplode({_tokens_of_line()}) AS (number, token)")
+        return tokens.selectExpr(*line, "xxhash64(leaf, number, token) AS cell")
 
-    ordinary = lines.select(variant).join(hot, "leaf", "left_anti").repartition("leaf")
-    variants = aggregate(ordinary, variant, n_rows="count(*)")
-    sized = derive(variants, n_lines="sum(n_rows) OVER (PARTITION BY leaf)")
-    cells = cells_of(sized.where(f"n_lines >= {min_lines}"))
-    yield derive(cells, support=f"count(*) OVER (PARTITION BY {', '.join(cell)})")
+    is_hot = F.col("n_lines") > _HOT_LEAF_LINES
+    cells = cells_of(variants.where(~is_hot).repartition("leaf"))
+    yield derive(cells, support="count(*) OVER (PARTITION BY leaf, cell)").where("support > 1")
 
+    hot = variants.where(is_hot)
     if not hot.isEmpty():
-        variants = aggregate(lines.join(hot, "leaf", "left_semi"), variant, n_rows="count(*)")
-        cells = cells_of(materialize(variants))
-        yield skew_join(cells, aggregate(cells, cell, support="count(*)"), cell, "support")
+        cells = cells_of(hot)
+        shared = aggregate(cells, ["cell"], support="count(*)").where("support > 1")
+        yield skew_join(cells, shared, ["cell"], "support")

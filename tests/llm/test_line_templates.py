@@ -60,7 +60,7 @@ def test_the_first_text_can_keep_its_lines(spark):
 
 
 def without_recurring(docs, tree, min_documents):
-    """The rule, for lines without digits that are short enough for one field per token."""
+    """The rule, for lines without digits."""
     lines = {line: line.split() for _, text in docs for line in text.split("\n")}
     cells = {
         line: [(len(tokens), *tokens[: tree.depth], *cell) for cell in enumerate(tokens)]
@@ -97,6 +97,28 @@ def test_crowded_leaves_follow_the_rule(spark, configure, monkeypatch, as_on_a_c
     assert rows_of(cleaned, "doc_id", "text") == expected
 
 
+def reworded(line: str, places, seed) -> str:
+    words = line.split()
+    for place in places:
+        words[place] = prose((seed, place), 2).replace(" ", "-")
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("hot_lines", [2000, 4], ids=["ordinary leaves", "hot leaves"])
+def test_long_lines_are_compared_token_by_token(spark, monkeypatch, hot_lines):
+    monkeypatch.setattr("emberline.llm.line_templates._HOT_LEAF_LINES", hot_lines)
+    draw, lines = random.Random(4), []
+    # Tokens and variable tokens. The last two lines fall just short of 70% constants.
+    for shape in [(100, 6), (100, 30), (19, 5), (5000, 900), (100, 31), (19, 6)]:
+        places = draw.sample(range(2, shape[0]), shape[1])
+        lines += [reworded(prose(shape, shape[0]), places, n) for n in range(5)]
+    docs = list(enumerate(lines))
+    docs.append(docs[-1])
+    expected = list(without_recurring(docs, TemplateTree(), 3))
+    assert expected == [(n, "") for n in range(20)] + docs[20:]
+    assert rows_of(drop_recurring_lines(documents(spark, docs)), "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize("docs", [[], [*PAGES, (5, None)]], ids=["no documents", "pages"])
 def test_the_query_digests_what_is_kept(spark, tmp_path, docs):
     def digest(n, text):
