@@ -4,6 +4,9 @@ FP-growth finds the combinations of URL tokens that are frequent together with a
 pruned by support, by confidence and by being no better than a shorter rule, as in Liu et al.,
 "Integrating Classification and Association Rule Mining" (1998). An inverted index files each rule
 under its rarest token, so a URL meets only the rules that it has a chance to satisfy.
+
+FP-growth lists all 2^n combinations of a URL's n frequent tokens. Where URLs have many, the same
+rules are found level by level, extending only the combinations that can still gain confidence.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.tables import ascii_lower, skew_join, stored_with_row_ids, text_of
-from emberline.operators.relational import aggregate, derive, small_table
+from emberline.operators.relational import aggregate, derive, small_table, union_all
 from emberline.runtime import materialize, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,6 +25,8 @@ _RULES = "tokens array<string>, verdict string, key string, support long, confid
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Tokens are tagged with their part of the URL; this mark sets the verdict apart from them.
 _VERDICT_MARK = "="
+# The longest basket for FP-growth. It chooses how rules are searched, never which are found.
+_FP_GROWTH_TOKENS = 10
 
 
 @dataclass(frozen=True)
@@ -29,14 +34,11 @@ class Mining:
     """Which rules are worth keeping.
 
     A rule must hold for ``min_support`` of the distinct labelled URLs, and for ``min_urls``.
-    n tokens have 2^n combinations, so a URL proposes rules from its ``basket_tokens`` frequent
-    tokens that best predict its label. Rules are then counted on all tokens of all labelled URLs.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.95
-    basket_tokens: int = 10
 
 
 def parse_urls(pages: DataFrame) -> DataFrame:
@@ -71,27 +73,20 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if n_urls < min_count:
         return small_table(labelled.sparkSession, [], _RULES)
 
-    uses = examples.selectExpr("row_id", "verdict", "explode(tokens) AS token")
-    counts = aggregate(uses, ["token"], n="count(*)", n_blocked=f"count_if(verdict = '{BLOCK}')")
+    uses = examples.selectExpr("row_id", "explode(tokens) AS token")
+    counts = aggregate(uses, ["token"], n="count(*)")
     frequent = materialize(counts.where(F.col("n") >= min_count))
-    baskets = _baskets(examples, skew_join(uses, frequent, ["token"], "n"), mining.basket_tokens)
-    growth = FPGrowth(
-        minSupport=(min_count - 0.5) / n_urls,
-        numPartitions=shuffle_partitions(labelled.sparkSession),
-    )
-    itemsets = materialize(growth.fit(baskets).freqItemsets)
-    proposed = _shortest(materialize(_confident(itemsets, mining.min_confidence)))
-
-    by_token = proposed.selectExpr("*", "explode(tokens) AS token").join(frequent, "token")
-    keyed = aggregate(by_token, ["tokens", "verdict"], key="min(struct(n, token)).token")
-    measured = aggregate(
-        _satisfied(examples.selectExpr("tokens AS present", "verdict AS label"), keyed),
-        keyed.columns,
-        support="count_if(label = verdict)",
-        confidence="count_if(label = verdict) / count(*)",
-    )
-    is_good = (F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence)
-    return materialize(measured.where(is_good))
+    baskets = _baskets(examples, skew_join(uses, frequent, ["token"], "n"))
+    (longest,) = baskets.selectExpr("max(size(present))").first()
+    if longest <= _FP_GROWTH_TOKENS:
+        itemsets = _frequent_itemsets(baskets, (min_count - 0.5) / n_urls)
+        rules = _shortest(materialize(_confident(itemsets, min_count, mining.min_confidence)))
+    else:
+        rules = _rules_by_level(baskets, min_count, mining.min_confidence)
+
+    by_token = rules.selectExpr("*", "explode(tokens) AS token").join(frequent, "token")
+    keyed = aggregate(by_token, rules.columns, key="min(struct(n, token)).token")
+    return materialize(keyed.select("tokens", "verdict", "key", "support", "confidence"))
 
 
 def judge_urls(
@@ -149,16 +144,73 @@ def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where("forall(tokens, token -> array_contains(present, token))")
 
 
-def _baskets(examples: DataFrame, frequent_uses: DataFrame, n_tokens: int) -> DataFrame:
-    """Per example, the ``items`` for FP-growth: its verdict and its most telling tokens."""
-    agreement = f"if(verdict = '{BLOCK}', n_blocked, n - n_blocked) / n"
-    ranked = f"sort_array(collect_list(struct({agreement}, n, token)), false).token"
-    chosen = aggregate(frequent_uses, ["row_id"], chosen=f"slice({ranked}, 1, {n_tokens})")
-    items = f"array_append(coalesce(chosen, array()), '{_VERDICT_MARK}' || verdict) AS items"
-    return materialize(examples.join(chosen, "row_id", "left").selectExpr(items))
+def _baskets(examples: DataFrame, frequent_uses: DataFrame) -> DataFrame:
+    """Per example, its ``label`` and all frequent tokens ``present`` in it, the rarest first."""
+    ranked = "sort_array(collect_list(struct(n, token))).token"
+    rows = examples.join(aggregate(frequent_uses, ["row_id"], ranked=ranked), "row_id", "left")
+    return materialize(rows.selectExpr("coalesce(ranked, array()) AS present", "verdict AS label"))
+
+
+def _rules_by_level(baskets: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
+    """The frequent, confident rules that beat themselves with any one token less.
+
+    A token raises confidence only if it shuts out a URL of the other verdict. One that shuts out
+    none in some combination does so in no longer one, so such a combination is not extended.
+    Neither is one that is too rare, or one that is never wrong.
+    """
+    baskets = materialize(aggregate(baskets, ["present", "label"], n_urls="count(*)"))
+
+    def measured(matches: DataFrame) -> DataFrame:
+        right = "sum(if(label = verdict, n_urls, 0))"
+        counts = aggregate(matches, ["tokens", "verdict"], support=right, n="sum(n_urls)")
+        frequent = counts.where(F.col("support") >= min_count)
+        return derive(frequent, confidence="support / n", n_wrong="n - support")
+
+    singles = baskets.selectExpr("*", "explode(transform(present, t -> array(t))) AS tokens")
+    verdicts = f"explode(array('{ALLOW}', '{BLOCK}')) AS verdict"
+    level = materialize(measured(singles.selectExpr("*", verdicts)))
+    improving = [level]
+    while not (parents := level.where("n_wrong > 0")).isEmpty():
+        matches = _satisfied(baskets, parents.selectExpr("tokens", "verdict", "tokens[0] AS key"))
+        later = "slice(present, array_position(present, element_at(tokens, -1)) + 1, size(present))"
+        extended = matches.selectExpr("*", f"explode({later}) AS token")
+        longer = measured(derive(extended, tokens="array_append(tokens, token)"))
+        level = materialize(_narrowing(longer, parents))
+        improving.append(level.where("confidence > inherited"))
+    rules = union_all(improving).where(F.col("confidence") >= min_confidence)
+    return rules.selectExpr("sort_array(tokens) AS tokens", "verdict", "support", "confidence")
+
+
+def _narrowing(rules: DataFrame, parents: DataFrame) -> DataFrame:
+    """The rules that, with any one token less, are among ``parents`` and are wrong more often.
+
+    Adds the greatest confidence of those parents as ``inherited``.
+    """
+    known = parents.selectExpr("tokens AS parent", "verdict", "struct(n_wrong, confidence) AS old")
+    compared = aggregate(
+        _with_parents(rules).join(known, ["parent", "verdict"]),
+        rules.columns,
+        n_narrowed="count_if(n_wrong < old.n_wrong)",
+        inherited="max(old.confidence)",
+    )
+    return compared.where("n_narrowed = size(tokens)").drop("n_narrowed")
+
+
+def _with_parents(rules: DataFrame) -> DataFrame:
+    """Each rule once per ``parent``: its tokens less one."""
+    return rules.selectExpr(
+        "*", "explode(transform(tokens, t -> array_remove(tokens, t))) AS parent"
+    )
 
 
-def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+def _frequent_itemsets(baskets: DataFrame, min_share: float) -> DataFrame:
+    """The ``items``, tokens and verdicts, that come together in ``min_share`` of the baskets."""
+    items = baskets.selectExpr(f"array_append(present, '{_VERDICT_MARK}' || label) AS items")
+    growth = FPGrowth(minSupport=min_share, numPartitions=shuffle_partitions(baskets.sparkSession))
+    return materialize(growth.fit(items).freqItemsets)
+
+
+def _confident(itemsets: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
     """The frequent combinations of ``tokens`` that mostly come with one ``verdict``."""
     is_verdict = f"startswith(item, '{_VERDICT_MARK}')"
     parts = itemsets.selectExpr(
@@ -169,14 +221,13 @@ def _confident(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     # The combination without a verdict is frequent too, and the most frequent of its group.
     rated = derive(parts, confidence="freq / max(freq) OVER (PARTITION BY tokens)")
     is_rule = F.expr("verdict IS NOT NULL AND size(tokens) > 0")
-    return rated.where(is_rule & (F.col("confidence") >= min_confidence)).drop("freq")
+    is_good = (F.col("freq") >= min_count) & (F.col("confidence") >= min_confidence)
+    return rated.where(is_rule & is_good).withColumnRenamed("freq", "support")
 
 
 def _shortest(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no more confident than itself with one token less."""
-    shorter = rules.selectExpr(
-        "*", "explode(transform(tokens, t -> array_remove(tokens, t))) AS parent"
-    )
+    shorter = _with_parents(rules)
     parents = rules.selectExpr("tokens AS parent", "verdict", "confidence AS inherited")
     needless = shorter.join(parents, ["parent", "verdict"]).where("inherited >= confidence")
     return rules.join(needless, ["tokens", "verdict"], "left_anti")

@@ -1,6 +1,7 @@
 """All hosts here are made up for the test."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -96,3 +97,61 @@ def test_a_long_shared_path_does_not_explode_the_search(spark):
     rules = mine_rules(small_table(spark, rows, "url string, verdict string")).collect()
     assert {(len(rule.tokens), rule.support, rule.confidence) for rule in rules} == {(1, 20, 1)}
     assert {rule.verdict for rule in rules} == {"allow", "block"}
+
+
+def mined_from(spark, rows, mining):
+    rules = mine_rules(small_table(spark, rows, "url string, verdict string"), mining).collect()
+    return {(tuple(r.tokens), r.verdict): (r.support, r.confidence) for r in rules}
+
+
+def rules_by_brute_force(spark, rows, mining):
+    """The rules, from counts of every combination of every URL's tokens."""
+    urls = parse_urls(small_table(spark, set(rows), "url string, verdict string")).collect()
+    support = Counter(
+        (tokens, url.verdict)
+        for url in urls
+        for n in range(len(url.tokens))
+        for tokens in combinations(sorted(url.tokens), n + 1)
+    )
+
+    def confidence(tokens, verdict):
+        n = support[tokens, "allow"] + support[tokens, "block"]
+        return support[tokens, verdict] / max(n, 1)
+
+    return {
+        (tokens, verdict): (n, own)
+        for (tokens, verdict), n in support.items()
+        if n >= max(mining.min_urls, mining.min_support * len(urls))
+        and (own := confidence(tokens, verdict)) >= mining.min_confidence
+        and all(confidence(less, verdict) < own for less in combinations(tokens, len(tokens) - 1))
+    }
+
+
+def test_tokens_that_predict_only_together_are_found_in_long_urls(spark):
+    tracking = "&".join(WORDS[:10])
+    kinds = [
+        ("shop.example/win", tracking, "block", 100),
+        ("news.example/blog", tracking, "allow", 10),
+        ("shop.example/help", "", "allow", 100),
+        ("news.example/win", "", "allow", 100),
+    ]
+    rows = [
+        (f"http://{page}/{n}?{query}", verdict)
+        for page, query, verdict, n_urls in kinds
+        for n in range(n_urls)
+    ]
+    mined = mined_from(spark, rows, Mining())
+    assert mined[("host:shop", "path:win"), "block"] == (100, 1)
+    assert mined == rules_by_brute_force(spark, rows, Mining())
+
+
+@pytest.mark.parametrize("n_words", [7, 11], ids=["short urls", "long urls"])
+def test_rules_of_many_tokens_equal_brute_force(spark, n_words):
+    draw, rows, mining = random.Random(11), [], Mining(min_support=0.085, min_confidence=0.8)
+    for n in range(150):
+        words = draw.sample(WORDS[: n_words + 3], n_words)
+        is_bad = set(WORDS[:4]) <= set(words) or n % 29 == 0
+        rows.append((f"http://example/{n}?{'&'.join(words)}", "block" if is_bad else "allow"))
+    expected = rules_by_brute_force(spark, rows, mining)
+    assert max(len(tokens) for tokens, _ in expected) >= 4
+    assert mined_from(spark, rows, mining) == expected
