@@ -22,6 +22,8 @@ from emberline.operators.relational import aggregate, derive, evaluate_once, uni
 from emberline.runtime import broadcast_if_small, materialize
 
 MIN_DOCUMENTS = 3
+# A line of more tokens is a passage, which even two texts do not share by chance.
+PASSAGE_TOKENS = 50
 
 _BROADCAST_LINES = 1_000_000
 _BROADCAST_VARIANTS = 500_000
@@ -53,6 +55,9 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """All rows and columns, without the lines whose template is in ``min_documents`` texts.
 
+    A template of over ``PASSAGE_TOKENS`` tokens recurs from two texts on; while it is in fewer
+    than ``min_documents``, its first text always keeps it.
+
     Equal texts count once, so copies and repeated rows do not erase each other. With
     ``keep_first``, a template stays in the text of least ``doc_id`` that has it; null ids come
     last, and ties go by a hash of the text. Blank lines stay, as do null and empty texts. A text
@@ -84,22 +89,34 @@ def recurring_lines(
         derive(matched, template="coalesce(template, line_key)"),
         ["template", "text_key"],
         n_rows="count(*)",
+        n_tokens="max(n_tokens)",
         doc_id=f"coalesce(min(doc_id), {_GREATEST_ID})",
     )
-    first = {"first_text": "min(struct(doc_id, text_key)).text_key"} if keep_first else {}
-    templates = aggregate(uses, ["template"], n_texts="count(*)", n_rows="sum(n_rows)", **first)
-    recurring = templates.where(F.col("n_texts") >= min_documents)
+    templates = aggregate(
+        uses,
+        ["template"],
+        n_texts="count(*)",
+        n_rows="sum(n_rows)",
+        n_tokens="max(n_tokens)",
+        first_text="min(struct(doc_id, text_key)).text_key",
+    )
+    recurring = templates.where(f"n_texts >= {_min_texts(min_documents)}").drop("n_tokens")
 
     variants = recurring.join(general.withColumnRenamed("n_rows", "n_own"), "template", "left")
     variants = derive(
         variants, line_key="coalesce(line_key, template)", n_rows="coalesce(n_own, n_rows)"
     )
     dropped = skew_join(lines, variants, ["line_key"], "n_rows")
-    if keep_first:
-        dropped = dropped.where("text_key != first_text")
+    spares_first = F.lit(keep_first) | (F.col("n_texts") < min_documents)
+    dropped = dropped.where(~spares_first | F.expr("text_key != first_text"))
     return dropped.select("doc_id", "text_key", "line_no", "template", "n_texts")
 
 
+def _min_texts(min_documents: int) -> str:
+    """In how many texts a template of ``n_tokens`` must be to recur."""
+    return f"if(n_tokens > {PASSAGE_TOKENS}, {min(min_documents, 2)}, {min_documents})"
+
+
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that has a token, as hashes of itself and of its ``leaf``."""
     keyed = evaluate_once(docs, text_key="xxhash64(text)")
@@ -147,13 +164,15 @@ def _generalised(
     )
 
 
-def _variants(docs: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
+def _variants(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
     """One ``line`` for each ``line_key`` of a leaf that has several, among enough ``n_lines``."""
-    leaves = aggregate(lines, ["leaf"], n_lines="count(*)", varies="min(line_key) < max(line_key)")
-    mixed = leaves.where(f"varies AND n_lines >= {min_lines}").drop("varies")
+    leaves = aggregate(
+        lines, ["leaf", "n_tokens"], n_lines="count(*)", varies="min(line_key) < max(line_key)"
+    )
+    mixed = leaves.where(f"varies AND n_lines >= {_min_texts(min_documents)}")
     keys = ["leaf", "line_key", "n_tokens", "n_lines"]
     found = aggregate(
-        skew_join(lines, mixed, ["leaf"], "n_lines"),
+        skew_join(lines, mixed.select("leaf", "n_lines"), ["leaf"], "n_lines"),
         keys,
         n_rows="count(*)",
         place="min(struct(doc_id, text_key, line_no))",

@@ -60,7 +60,7 @@ def test_the_first_text_can_keep_its_lines(spark):
 
 
 def without_recurring(docs, tree, min_documents):
-    """The rule, for lines without digits."""
+    """The rule, for lines without digits and no passage in fewer than ``min_documents`` texts."""
     lines = {line: line.split() for _, text in docs for line in text.split("\n")}
     cells = {
         line: [(len(tokens), *tokens[: tree.depth], *cell) for cell in enumerate(tokens)]
@@ -119,6 +119,21 @@ def test_long_lines_are_compared_token_by_token(spark, monkeypatch, hot_lines):
     assert rows_of(drop_recurring_lines(documents(spark, docs)), "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_in_two_texts_stays_in_the_first_only(spark, keep_first):
+    passage, short, varied, copied = (prose(n, n) for n in (51, 50, 80, 90))
+    kept = [
+        (1, f"one\n{passage}\n{short}"),
+        (3, f"three\n{varied}"),
+        (4, f"{copied}\n{copied}"),
+        (5, f"{copied}\n{copied}"),
+    ]
+    later = [(2, f"{short}\n{passage}\ntwo"), (None, f"{reworded(varied, [9, 40], 0)}\nlast")]
+    cleaned = drop_recurring_lines(documents(spark, later + kept), keep_first=keep_first)
+    expected = [*kept, (2, f"{short}\ntwo"), (None, "last")]
+    assert rows_of(cleaned, "doc_id", "text") == in_order(expected)
+
+
 @pytest.mark.parametrize("docs", [[], [*PAGES, (5, None)]], ids=["no documents", "pages"])
 def test_the_query_digests_what_is_kept(spark, tmp_path, docs):
     def digest(n, text):

@@ -10,9 +10,11 @@ CLEAN = [(n, prose(n, 150)) for n in range(100)]
 # The last two words are made up, and stand for insults.
 TOXIC = [(n, f"{prose(n)} grob snark") for n in range(100, 120)]
 FOOTED = [(n, f"{prose(n)}\n{FOOTER}") for n in range(120, 125)]
-COPIES = [(130, CLEAN[0][1]), (131, edited(CLEAN[1][1], 2, 0))]
+# An edit that keeps a passage's length keeps its template; one that lengthens it does not.
+REWORDED = [(131, edited(CLEAN[1][1], 2, 0))]
+COPIES = [(130, CLEAN[0][1]), (132, f"{edited(CLEAN[2][1], 2, 0)} more")]
 LEAKED = [(140, f"{prose(140)} {QUESTION}")]
-DOCS = CLEAN + TOXIC + FOOTED + COPIES + LEAKED + odd_docs(3000)
+DOCS = CLEAN + TOXIC + FOOTED + REWORDED + COPIES + LEAKED + odd_docs(3000)
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -28,8 +30,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         docs = result
     assert changes == [
         (set(TOXIC), set()),
-        (set(FOOTED[1:]), {(n, prose(n)) for n, _ in FOOTED[1:]}),
-        ({*COPIES, (9002, ""), (None, None)}, set()),
+        ({*FOOTED[1:], *REWORDED}, {(131, ""), *((n, prose(n)) for n, _ in FOOTED[1:])}),
+        ({*COPIES, (9001, None), (9002, ""), (None, None)}, set()),
         (set(LEAKED), set()),
     ]
     assert docs.count() == len(after)
