@@ -264,6 +264,96 @@ def solve_logistic(
     return None
 
 
+def solve_together(shared: np.ndarray, own: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:
+    """``solve_logistic`` for many models whose designs differ only in their last term.
+
+    Model ``i`` has the design ``shared`` and ``own[i]``, and the boolean ``labels[i]``. Gives one
+    row of weights for each, all NaN if it does not converge. Most of the way is gone in single
+    precision; the last steps and the test of convergence are in double precision.
+    """
+    zeros = np.zeros((len(own), len(shared) + 1))
+    rough = _newton_together(shared, own, labels, c, zeros, np.float32, 1e-3)
+    return _newton_together(shared, own, labels, c, np.nan_to_num(rough), np.float64, 1e-6)
+
+
+def _newton_together(
+    shared: np.ndarray,
+    own: np.ndarray,
+    labels: np.ndarray,
+    c: float,
+    weights: np.ndarray,
+    precision: type,
+    tolerance: float,
+) -> np.ndarray:
+    shared, own, labels = (np.ascontiguousarray(x, precision) for x in (shared, own, labels))
+    first, second = np.triu_indices(len(shared))
+    products = (shared[first] * shared[second]).T
+    penalty = np.r_[0.0, np.full(len(shared), 1 / c)]
+    largest = np.log(np.finfo(precision).max) / 2
+
+    def log_odds_at(at: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        at = at.astype(precision)
+        log_odds = at[:, :-1] @ shared
+        log_odds += at[:, -1:] * feature
+        return log_odds
+
+    def sums_by_term(values: np.ndarray) -> np.ndarray:
+        return np.column_stack([values @ shared.T, np.vecdot(values, own)])
+
+    def loss(at: np.ndarray, some: np.ndarray) -> np.ndarray:
+        log_odds = log_odds_at(at, own[some])
+        losses = np.log(1 + np.exp(-np.abs(log_odds))) + np.maximum(log_odds, 0)
+        return (losses - labels[some] * log_odds).sum(axis=1) + at**2 @ penalty / 2
+
+    def slope_at(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chances = log_odds_at(-at, own)
+        np.exp(np.clip(chances, -largest, largest, out=chances), out=chances)
+        chances += 1
+        np.divide(1, chances, out=chances)
+        return chances, sums_by_term(chances - labels) + penalty * at
+
+    solved, unsolved = np.full(weights.shape, np.nan), np.arange(len(weights))
+    step = np.zeros(weights.shape)
+    for _ in range(MAX_NEWTON_STEPS):
+        if not len(unsolved):
+            break
+        chances, gradient = slope_at(weights - step)
+        # The loss is convex, so only a long step that ends uphill can have raised it.
+        uphill = np.flatnonzero(np.vecdot(gradient, step) < 0)
+        is_halved = False
+        while len(uphill := uphill[np.abs(log_odds_at(step[uphill], own[uphill])).max(axis=1) > 1]):
+            uphill = uphill[loss((weights - step)[uphill], uphill) > loss(weights[uphill], uphill)]
+            step[uphill] /= 2
+            is_halved |= len(uphill) > 0
+        weights = weights - step
+        if is_halved:
+            chances, gradient = slope_at(weights)
+
+        variances = 1 - chances
+        variances *= chances
+        variances += 1e-12
+        curvature = np.empty((*weights.shape, weights.shape[1]))
+        curvature[:, first, second] = curvature[:, second, first] = variances @ products
+        variances *= own
+        curvature[:, -1] = curvature[:, :, -1] = sums_by_term(variances)
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient[..., None])[..., 0]
+        if (is_done := np.abs(step).max(axis=1) < tolerance).any():
+            solved[unsolved[is_done]] = (weights - step)[is_done]
+            state = (unsolved, weights, step, own, labels)
+            unsolved, weights, step, own, labels = (x[~is_done] for x in state)
+    return solved
+
+
+def aucs_of(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """``auc_of`` for each row of ``scores`` and ``labels``."""
+    n_rows, n_positive = labels.shape[1], labels.sum(axis=1)
+    places = np.take_along_axis(labels, scores.argsort(axis=1), axis=1) @ np.arange(float(n_rows))
+    aucs = (places - n_positive * (n_positive - 1) / 2) / (n_positive * (n_rows - n_positive))
+    for tied in np.flatnonzero((np.diff(np.sort(scores, axis=1)) == 0).any(axis=1)):
+        aucs[tied] = auc_of(scores[tied], labels[tied])
+    return aucs
+
+
 def auc_of(scores: np.ndarray, labels: np.ndarray) -> float:
     """The area under the ROC curve for labels of both classes, ties counting one half."""
     positive, negative = scores[labels == 1], np.sort(scores[labels == 0])

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from emberline.functions.windows import Timeline
 from emberline.operators.events import Barrier
 from emberline.operators.groups import GroupResult, map_groups
-from emberline.operators.logistic import auc_of, solve_logistic, standard_units
+from emberline.operators.logistic import aucs_of, solve_together, standard_units
 from emberline.operators.relational import derive
 
 TARGETS = ("rally", "decline")
 
+# Shuffles are refitted together, as many at a time as hold this many days in all.
+_CELLS_PER_BLOCK = 1 << 16
+
 
 @dataclass(frozen=True)
 class BarrierModel:
@@ -80,30 +83,61 @@ def _shuffled_aucs(
     moves = np.log(prices.where(prices > 0).ffill()).diff().fillna(0).to_numpy()
 
     n, threshold = model.barrier.horizon, model.barrier.threshold
-    for _ in range(n_shuffles):
-        path = generator.permutation(moves).cumsum()
-        ahead = pd.Series(path).rolling(n)
-        rallies = np.expm1(ahead.max().to_numpy()[rows + n] - path[rows]) >= threshold
-        declines = np.expm1(ahead.min().to_numpy()[rows + n] - path[rows]) <= -threshold
-        x = np.vstack([others, np.expm1(path[rows] - path[rows - n])])
-        for found, folds in zip(aucs, _fold_aucs(x, [rallies, declines], model), strict=True):
-            found += [np.mean(folds)] if folds else []
+    per_block = max(_CELLS_PER_BLOCK // len(moves), 1)
+    for first in range(0, n_shuffles, per_block):
+        orders = [generator.permutation(moves) for _ in range(min(per_block, n_shuffles - first))]
+        paths = np.cumsum(orders, axis=1)
+        now = paths.take(rows, axis=1)
+        highs = _extremes(paths, n, np.maximum).take(rows + 1, axis=1)
+        lows = _extremes(paths, n, np.minimum).take(rows + 1, axis=1)
+        labels = np.vstack([np.expm1(highs - now) >= threshold, np.expm1(lows - now) <= -threshold])
+        momentum = np.tile(np.expm1(now - paths.take(rows - n, axis=1)), (len(TARGETS), 1))
+        by_target = np.split(_fold_aucs(others, momentum, labels, model), len(TARGETS))
+        for found, folds in zip(aucs, by_target, strict=True):
+            found += np.nanmean(folds[~np.isnan(folds).all(axis=1)], axis=1).tolist()
     return list(map(sorted, aucs))
 
 
-def _fold_aucs(x: np.ndarray, targets: list[np.ndarray], model: BarrierModel) -> list[list[float]]:
-    """For each target, the AUCs of the walk-forward folds that have both classes on both sides."""
-    n_rows = x.shape[1]
+def _extremes(paths: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
+    """The ``best`` of every ``n`` successive values of each path, from stretches that double."""
+    covered = 1
+    while covered < n:
+        shift = min(covered, n - covered)
+        paths, covered = best(paths[:, :-shift], paths[:, shift:]), covered + shift
+    return paths
+
+
+def _fold_aucs(
+    others: np.ndarray, momentum: np.ndarray, labels: np.ndarray, model: BarrierModel
+) -> np.ndarray:
+    """For each row of ``momentum`` and ``labels``, the AUC of every walk-forward fold.
+
+    It is NaN unless the fold has both classes on both sides.
+    """
+    n_rows = labels.shape[1]
     size = n_rows // (model.n_folds + 1)
-    aucs, guesses = [[] for _ in targets], [None] * len(targets)
-    for start in range(n_rows - model.n_folds * size, n_rows, size):
-        mean, scale = standard_units(x[:, :start])
-        design = np.vstack([np.ones(start + size), (x[:, : start + size] - mean) / scale])
-        for target, labels in enumerate(targets):
-            train, test = labels[:start], labels[start : start + size]
-            if 0 < train.sum() < start and 0 < test.sum() < size and np.isfinite(design).all():
-                weights = solve_logistic(design[:, :start], 1.0 * train, model.c, guesses[target])
-                guesses[target] = weights
-                if weights is not None:
-                    aucs[target].append(auc_of(weights @ design[:, start:], test))
+    aucs = np.full((len(labels), model.n_folds), np.nan)
+    for fold, start in enumerate(range(n_rows - model.n_folds * size, n_rows, size)):
+        stop = start + size
+        shared = np.vstack([np.ones(stop), _standardized(others[:, :stop], start)])
+        fits = np.flatnonzero(_is_mixed(labels[:, :start]) & _is_mixed(labels[:, start:stop]))
+        own = _standardized(momentum[fits, :stop], start)
+        is_finite = np.isfinite(own).all(axis=1) & np.isfinite(shared).all()
+        fits, own = fits[is_finite], own[is_finite]
+        weights = solve_together(shared[:, :start], own[:, :start], labels[fits, :start], model.c)
+        # Summed feature by feature, so that equal rows tie exactly.
+        scores = weights[:, -1:] * own[:, start:]
+        for weight, feature in zip(weights.T, shared[:, start:]):
+            scores += weight[:, None] * feature
+        is_solved = ~np.isnan(weights).any(axis=1)
+        aucs[fits[is_solved], fold] = aucs_of(scores, labels[fits, start:stop])[is_solved]
     return aucs
+
+
+def _standardized(x: np.ndarray, n_train: int) -> np.ndarray:
+    mean, scale = standard_units(x[:, :n_train])
+    return (x - mean) / scale
+
+
+def _is_mixed(labels: np.ndarray) -> np.ndarray:
+    return labels.any(axis=1) & ~labels.all(axis=1)
