@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.functions.parsing import all_iso_dates, parse_number
 from emberline.operators.relational import derive, evaluate_once
+from emberline.runtime import spread_over, tasks_for
 from emberline.sources.archive import TABLES
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TYPED = "struct<seal: string, observations: array<struct<date: string, value: string>>>"
 _ANY_OBJECT = "map<string, string>"
+_BYTES_PER_OBSERVATION = len('{"date":"2020-01-02","value":"1"},')
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +29,17 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("_corrupt_record")
 
 
+def spread_payloads(payloads: DataFrame) -> tuple[DataFrame, int | None]:
+    """The payloads dealt out to tasks of a bounded number of observations, and how many tasks.
+
+    A scan is split by stored size, which says little about the text within, so a job measures it.
+    """
+    (n_bytes,) = payloads.selectExpr("coalesce(sum(octet_length(payload)), 0)").first()
+    n_tasks = tasks_for(payloads.sparkSession, n_bytes / _BYTES_PER_OBSERVATION)
+    # With the split in the key, the copies of one payload do not all meet in one task.
+    return spread_over(payloads, n_tasks, "payload_id", F.spark_partition_id()), n_tasks
+
+
 def _parse_whole(shape: str) -> str:
     """The payload as ``shape``, in an array that is empty unless it is all one such JSON value.
 

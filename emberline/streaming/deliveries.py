@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.functions.dates import month_end
 from emberline.operators.relational import derive, keep_latest
 from emberline.plans import ingest, rejects
-from emberline.runtime import cached, run_together
+from emberline.runtime import cached, run_together, spread_over
 from emberline.series import START_DATE
 from emberline.sinks.outputs import quarantine
-from emberline.sources.payloads import judge_payloads
+from emberline.sources.payloads import judge_payloads, spread_payloads
 from emberline.sources.workbooks import PICK_KEY, PICK_ORDER, candidates, with_content
 from emberline.streaming.base import StreamJob
 
@@ -37,11 +37,12 @@ class PayloadIngest(StreamJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
+        batch, n_tasks = spread_payloads(batch)
         with cached(rejects.without_usable_content(judge_payloads(batch), "payload")) as judged:
             listed = ingest.listed_values(judged, self.catalog, self.first_date)
             series = ["market_id", "series_name"]
             stored = self.values.read_touched(listed, series, version, month_end("obs_date"))
-            winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER)
+            winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER, n_tasks)
             run_together(
                 self.spark,
                 lambda: self.values.merge(winners, version),
@@ -90,8 +91,13 @@ class WorkbookIntake(StreamJob):
 
 
 def _newcomers_that_win(
-    offered: DataFrame, stored: DataFrame, key: tuple[str, ...], order: tuple[str, ...]
+    offered: DataFrame,
+    stored: DataFrame,
+    key: tuple[str, ...],
+    order: tuple[str, ...],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Per key, the greatest offered row by ``order``, if it beats the stored one."""
     both = derive(offered, is_stored="false").unionByName(derive(stored, is_stored="true"))
+    both = spread_over(both, n_tasks, *key)
     return keep_latest(both, key, [*order, "is_stored"]).where("NOT is_stored").drop("is_stored")
