@@ -4,6 +4,7 @@ Space is covered by nested grids, each twice as fine as the one before. A table
 query the finest of its own cells that has ``k`` points old enough. The k-th nearest of those gives
 a radius that surely holds the true neighbours, and one join on the cells within that radius finds
 them. The work follows the local density, not the table's size, and crowded cells are salted.
+A point lies in one cell of every grid, but is shuffled only for those in which some query looks.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import squared_distance
 from emberline.functions.text import literal
-from emberline.operators.relational import aggregate, derive, top_rows
+from emberline.operators.relational import aggregate, derive, mark_candidates, top_rows
 from emberline.runtime import materialize, materialize_lookup
 
 POINTS_PER_SALT = 2048
@@ -72,32 +73,40 @@ def nearest_earlier(
 
     grids = _grids_around(points, coordinates, k)
     placed = derive(derive(points, _level=grids.levels), _cell=grids.cell()).drop("_level")
-    oldest = top_rows(placed.select("_cell", time), ["_cell"], [time], k)
-    filled = oldest.where(f"place = {k}").selectExpr("_cell", f"{time} AS _filled_at")
-    sizes = aggregate(placed, ["_cell"], _n_salts=f"ceil(count(*) / {POINTS_PER_SALT})")
-    cells = materialize(sizes.join(filled, "_cell", "left"))
+
+    def reached_by(probes: DataFrame) -> DataFrame:
+        """The points that are old enough for some probe of their cell, and few others."""
+        marked = mark_candidates(placed, probes, "_cell", _latest=f"max(_query.{cutoff})")
+        return marked.where(f"_is_candidate AND {time} <= _latest").select(placed.columns)
 
     def nearest_in(probes: DataFrame) -> DataFrame:
-        """The ``k`` nearest eligible points in the cells that each ``_query`` probes."""
-        probes = materialize(probes.join(cells.drop("_filled_at"), "_cell"))
-        demand = aggregate(probes, ["_cell", "_n_salts"], _latest=f"max(_query.{cutoff})")
-        wanted = placed.join(materialize_lookup(demand), "_cell").where(f"{time} <= _latest")
-        wanted = derive(wanted, _salt=f"pmod(xxhash64({owner}, {time}), _n_salts)")
-        salted = probes.selectExpr("_query", "_cell", "explode(sequence(0, _n_salts - 1)) AS _salt")
+        """The ``k`` nearest eligible points within ``_radius`` in the cells of each ``_query``."""
+        wanted = reached_by(probes)
+        sizes = aggregate(wanted, ["_cell"], _n_salts=f"ceil(count(*) / {POINTS_PER_SALT})")
+        crowded = materialize_lookup(sizes.where("_n_salts > 1"))
+        wanted, probes = (side.join(crowded, "_cell", "left") for side in (wanted, probes))
+        n_salts = "coalesce(_n_salts, 1)"
+        wanted = derive(wanted, _salt=f"pmod(xxhash64({owner}, {time}), {n_salts})")
+        salted = derive(probes, _salt=f"explode(sequence(0, {n_salts} - 1))")
         pairs = wanted.join(salted, ["_cell", "_salt"]).where(f"{time} <= _query.{cutoff}")
         squared = squared_distance(coordinates, [f"_query.{name}" for name in coordinates])
-        measured = pairs.selectExpr("_query", owner, time, f"sqrt({squared}) AS distance")
+        near = derive(pairs, distance=f"sqrt({squared})").where("distance <= _radius")
+        measured = near.select("_query", owner, time, "distance")
         return top_rows(measured, ["_query"], ["distance", owner, time], k)
 
     own = derive(derive(asked, _level=grids.levels), _cell=grids.cell("_query."))
-    enough = own.join(cells, "_cell").where(f"_filled_at <= _query.{cutoff}")
-    finest = aggregate(enough, ["_query"], _cell="max_by(_cell, _level)")
-    radii = aggregate(nearest_in(finest), ["_query"], _radius="max(distance)")
+    oldest = top_rows(reached_by(own).select("_cell", time), ["_cell"], [time], k)
+    filled = oldest.where(f"place = {k}").selectExpr("_cell", f"{time} AS _filled_at")
+    enough = own.join(filled, "_cell").where(f"_filled_at <= _query.{cutoff}")
+    finest = materialize(aggregate(enough, ["_query"], _cell="max_by(_cell, _level)"))
+    in_own_cell = nearest_in(derive(finest, _radius=literal(math.inf)))
+    radii = aggregate(in_own_cell, ["_query"], _radius="max(distance)")
     # A query without such a cell looks in every cell of the coarsest grid.
     bounded = derive(
         asked.join(radii, "_query", "left"), _radius=f"coalesce(_radius, {literal(math.inf)})"
     )
-    return queries.join(nearest_in(_cells_within(bounded, grids)), "_query").drop("_query")
+    probes = _cells_within(materialize(bounded), grids)
+    return queries.join(nearest_in(probes), "_query").drop("_query")
 
 
 def _cell_key(indexes: Sequence[str]) -> str:
@@ -124,4 +133,4 @@ def _cells_within(bounded: DataFrame, grids: _Grids) -> DataFrame:
         to_cell = f"greatest({index} - {at}, {at} - {index} - 1, 0)"
         probes = derive(probes, **{index: f"explode({span})"})
         probes = derive(probes, _gap=f"_gap + pow({to_cell}, 2)").where("_gap <= pow(_reach, 2)")
-    return probes.selectExpr("_query", f"{_cell_key(indexes)} AS _cell")
+    return probes.selectExpr("_query", "_radius", f"{_cell_key(indexes)} AS _cell")
