@@ -14,8 +14,10 @@ from emberline.functions.arithmetic import count_present, row_mean, weighted_sum
 from emberline.functions.labels import REGIMES, Bands, regime
 from emberline.functions.text import literal
 from emberline.functions.windows import Timeline
-from emberline.operators.percentiles import MIN_PERIODS, panel_percentiles, percentile_of
-from emberline.operators.relational import aggregate, derive, fan_out
+from emberline.operators.percentiles import MIN_PERIODS, panel_percentiles
+from emberline.operators.relational import derive, fan_out
+from emberline.operators.restatements import last_row_percentiles
+from emberline.runtime import spread_over
 
 
 @dataclass(frozen=True)
@@ -106,15 +108,15 @@ def composite_score(
     return _combine(ranked, spec, kept)
 
 
-def latest_score(panel: DataFrame, line: Timeline, spec: ScoreSpec) -> DataFrame:
-    """Like ``composite_score``, for only the last row of each series, which needs no ranking."""
-    signals = compute_signals(panel, spec.signals, line.columns)
-    compared = derive(signals, **{f"{x}_last": line.whole(f"last({x})") for x in spec.signals})
-    percentiles = {}
-    for x in spec.signals:
-        rank = f"sum(int({x} < {x}_last)) + (count_if({x} = {x}_last) + 1) / 2"
-        percentiles[f"{x}_pct"] = percentile_of(rank, f"count({x})", spec.min_periods)
-    return _combine(aggregate(compared, line.keys, **percentiles), spec, line.keys)
+def latest_score(
+    stretches: DataFrame, vintage: Timeline, spec: ScoreSpec, n_tasks: int | None = None
+) -> DataFrame:
+    """Like ``composite_score``, for only the last row of each vintage in ``restated_stretches``."""
+    gathered = spread_over(stretches, n_tasks, *vintage.keys[:-1])
+    signals = compute_signals(gathered, spec.signals, [*vintage.columns, "is_restated"])
+    restated = signals.where("is_restated")
+    ranked = last_row_percentiles(restated, vintage, list(spec.signals), spec.min_periods, n_tasks)
+    return _combine(ranked, spec, vintage.keys)
 
 
 def _combine(ranked: DataFrame, spec: ScoreSpec, kept: Sequence[str]) -> DataFrame:

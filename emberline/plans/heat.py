@@ -16,6 +16,9 @@ from emberline.series import CREDIT_SERIES, MASTER_SERIES, PANEL, SIDE_SOURCES
 # A market that has a preferred source uses it throughout, even where it is empty.
 PRICE = "if(has_sp500_long, sp500_long, sp500)"
 
+# No signal reads further back than this many rows.
+LOOKBACK = 12
+
 # The feed's name for the flag of each source that it reports.
 FEED_FLAGS = {
     "has_cape": "cape",

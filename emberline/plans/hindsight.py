@@ -1,8 +1,9 @@
 """The heat score as it could have been computed at the time, from the values published by then.
 
 Every month has its own *vintage* of the market's whole past, in which fills, signals and ranks are
-formed anew. A market's vintages hold the square of its months, which the calendar bounds, and each
-is a series of its own, so the score's usual formulas apply and the work spreads evenly.
+formed anew. Fills and signals can differ from the vintage before only from the first row with news
+on, so only that stretch is written out. It is a series of its own, to which the score's usual
+formulas apply. The last row is then ranked among all rows as that vintage has them.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from emberline.functions.text import literal, literals
 from emberline.functions.windows import Timeline
 from emberline.operators.panels import align_outer, forward_fill, prefer_series
 from emberline.operators.relational import aggregate, derive, union_all
+from emberline.operators.restatements import restated_stretches
 from emberline.operators.scoring import latest_score
 from emberline.plans import heat
-from emberline.runtime import materialize, shuffle_partitions
+from emberline.runtime import materialize, spread_over, tasks_for
 from emberline.series import CREDIT_SERIES, MASTER_SERIES, PANEL, SIDE_SOURCES
 
 VINTAGE = Timeline(("market_id", "as_of"), "obs_date")
@@ -35,7 +37,10 @@ def point_in_time_scores(
     """
     spec = heat.heat_spec(prefer_series(monthly, CREDIT_SERIES), line=VINTAGE)
     spine = materialize(heat.monthly_spine(monthly, sides))
-    known = latest_score(_vintages(spine, publications, spec.min_periods), VINTAGE, spec)
+    # The rows multiply below, which Spark could not foresee when it merges small partitions.
+    n_tasks = tasks_for(spine.sparkSession, spine.count() * (heat.LOOKBACK + 1))
+    stretches = _vintages(spine, publications, spec.min_periods, n_tasks)
+    known = latest_score(stretches, VINTAGE, spec, n_tasks)
     known = known.selectExpr(
         "market_id", "as_of AS obs_date", "heat_score AS known_score", "regime AS known_regime"
     )
@@ -50,36 +55,35 @@ def point_in_time_scores(
     )
 
 
-def _vintages(spine: DataFrame, publications: DataFrame, min_rows: int) -> DataFrame:
-    """The filled spine as known on each of its dates ``as_of``, from the ``min_rows``-th on."""
+def _vintages(
+    spine: DataFrame, publications: DataFrame, min_rows: int, n_tasks: int | None
+) -> DataFrame:
+    """What each date ``as_of`` restates of the filled spine, from the ``min_rows``-th on."""
     names = [name for name in spine.columns if name in MASTER_SERIES + SIDE_SOURCES]
     published = derive(publications, day=day_of("published_at"))
     published = published.where(f"day IS NOT NULL AND series_name IN ({literals(names)})")
     firsts = {f"{s}_since": f"min(if(series_name = {literal(s)}, day, NULL))" for s in SIDE_SOURCES}
-    dates = f"slice(sort_array(collect_list(obs_date)), {min_rows}, int(count(*)))"
-    markets = aggregate(spine, PANEL.keys, dates=dates)
-    markets = markets.join(aggregate(published, PANEL.keys, **firsts), "market_id", "left")
-
-    # The rows multiply below, which Spark could not foresee when it merges small partitions.
-    n_tasks = shuffle_partitions(spine.sparkSession)
-    states = _known_states(spine, published, names).repartition(n_tasks, *PANEL.keys)
-    holds = "day -> day >= known_from AND (known_until IS NULL OR day < known_until)"
-    rows = states.join(markets, "market_id").selectExpr(
-        *PANEL.columns, *names, *firsts, f"explode(filter(dates, {holds})) AS as_of"
+    states = _known_states(spine, published, names, n_tasks)
+    states = states.join(aggregate(published, PANEL.keys, **firsts), "market_id", "left")
+    flags = {f"has_{s}": f"{s}_since" for s in SIDE_SOURCES}
+    return restated_stretches(
+        states, VINTAGE, "known_from", names, flags, heat.LOOKBACK, min_rows, n_tasks
     )
-    flags = {f"has_{s}": f"coalesce({s}_since <= as_of, false)" for s in SIDE_SOURCES}
-    return forward_fill(derive(rows, **flags).drop(*firsts), VINTAGE, names)
 
 
-def _known_states(spine: DataFrame, published: DataFrame, names: list[str]) -> DataFrame:
-    """Each spine row once per stretch ``known_from`` to ``known_until``, with its known cells."""
+def _known_states(
+    spine: DataFrame, published: DataFrame, names: list[str], n_tasks: int | None
+) -> DataFrame:
+    """Each spine row once for every day ``known_from`` with news of it, with its known cells."""
     news = derive(published, known_from="greatest(day, obs_date)")
     starts = spine.selectExpr(*PANEL.columns, "obs_date AS known_from")
+    # Few publications share a cell and a day, so they move before they are widened, and only once.
+    both = spread_over(union_all([news, starts]), n_tasks, *PANEL.columns)
     # NaN stands for a publication of the stored value.
     figure = f"coalesce({finite('early_value')}, double('nan'))"
     latest = f"max_by({figure}, struct(published_at, publication_id))"
-    changes = align_outer(union_all([news, starts]), _NEWS, "series_name", names, latest)
-    states = derive(forward_fill(changes, _NEWS, names), known_until=_NEWS.lead("known_from"))
+    states = forward_fill(align_outer(both, _NEWS, "series_name", names, latest), _NEWS, names)
     cells = (f"nanvl(known.{name}, stored.{name}) AS {name}" for name in names)
-    paired = states.alias("known").join(spine.alias("stored"), list(PANEL.columns))
-    return paired.selectExpr(*_NEWS.columns, "known_until", *cells)
+    stored = spread_over(spine, n_tasks, *PANEL.columns)
+    paired = states.alias("known").join(stored.alias("stored"), list(PANEL.columns))
+    return paired.selectExpr(*_NEWS.columns, *cells)
