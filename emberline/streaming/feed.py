@@ -14,7 +14,7 @@ from emberline.operators.events import Barrier
 from emberline.operators.panels import forward_extremes
 from emberline.operators.relational import aggregate, derive, union_all
 from emberline.plans import feed
-from emberline.runtime import materialize, run_together
+from emberline.runtime import materialize, run_together, spread_over, tasks_for
 from emberline.series import FEED, PANEL
 from emberline.sinks.outputs import PANEL_KEY
 from emberline.sources.archive import TABLES
@@ -208,10 +208,13 @@ class DeliveryMonitor(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         # A redelivery repeats its market and arrival time, so only their partition is searched.
         seen = self.messages.read_touched(batch, PANEL.keys, version, day_of("received_at"))
-        distinct = aggregate(batch, batch.columns, n_copies="count(*)")
-        marked = materialize(
-            distinct.join(seen.selectExpr("obs_id", "true AS seen"), "obs_id", "left")
-        )
+        seen = seen.selectExpr("obs_id", "true AS seen")
+        # Nearly all messages are distinct, so counting copies before the shuffle would hold a whole
+        # split in memory. Counted after it, they share that shuffle with the join.
+        n_tasks = tasks_for(self.spark, batch.count())
+        arrived, seen = (spread_over(side, n_tasks, "obs_id") for side in (batch, seen))
+        distinct = aggregate(arrived, batch.columns, n_copies="count(*)")
+        marked = materialize(distinct.join(seen, "obs_id", "left"))
         run_together(
             self.spark,
             lambda: self.messages.append(marked.where("seen IS NULL"), version),
