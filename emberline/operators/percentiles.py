@@ -59,14 +59,19 @@ class _SeriesSoFar(BaseIndexer):
 
 
 def expanding_ranks(
-    rows: DataFrame, line: Timeline, ranks: Mapping[str, str], ties: str = "average"
+    rows: DataFrame,
+    line: Timeline,
+    ranks: Mapping[str, str],
+    ties: str = "average",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``ranks``, its column's rank so far. A series must fit one task.
 
     ``ties`` is 'average', 'min' or 'max'.
     """
     rank = partial(_rank_so_far, ranks=ranks, ties=ties)
-    return map_groups(rows, line, rank, ", ".join(f"{name} double" for name in ranks))
+    adds = ", ".join(f"{name} double" for name in ranks)
+    return map_groups(rows, line, rank, adds, n_tasks=n_tasks)
 
 
 def panel_percentiles(
@@ -97,7 +102,8 @@ def expanding_percentile(
         ranked = _sketched_ranks(rows.where(f"{value} IS NOT NULL"), series.line, value, max_error)
         parts = [ranked, rows.where(f"{value} IS NULL")]
     else:
-        parts = [expanding_ranks(counted.short, series.line, {"_rank": value})]
+        ranks = {"_rank": value}
+        parts = [expanding_ranks(counted.short, series.line, ranks, n_tasks=series.n_tasks)]
         if counted.long is not None:
             long = materialize(counted.long.drop("_position", "_length"))
             block = f"(n_values - 1) DIV {series.block_rows}"
