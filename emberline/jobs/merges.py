@@ -14,14 +14,14 @@ from emberline.jobs import loads
 from emberline.operators.panels import align_outer, unique_dates
 from emberline.operators.relational import aggregate, derive, keep_latest, touched_by, union_all
 from emberline.plans import heat, ingest, rejects, vintages
-from emberline.runtime import cached, materialize, run_together
+from emberline.runtime import cached, materialize, run_together, spread_over
 from emberline.series import FEED, MASTER_SERIES, PANEL, START_DATE
 from emberline.sinks.merged import MergedTable
 from emberline.sinks.outputs import HISTORY_COLUMNS, MASTER_COLUMNS, PANEL_KEY, quarantine
 from emberline.sinks.tables import StoredTable
 from emberline.sources.archive import TABLES
 from emberline.sources.corrections import scan_lines
-from emberline.sources.payloads import judge_payloads
+from emberline.sources.payloads import judge_payloads, spread_payloads
 
 SIDE_KEY = ("market_id", "source_name", "obs_date")
 CORRECTION_ORDER = ("landed_at", "csv_id", "line_no")
@@ -87,9 +87,12 @@ def merge_payloads(
     """Revise single cells of the stored daily master, even to null; add new days and markets."""
     spark = payloads.sparkSession
     table, refused = daily_table(spark, store), quarantine(spark, store, "merged_payloads")
+    payloads, n_tasks = spread_payloads(payloads)
     with cached(rejects.without_usable_content(judge_payloads(payloads), "payload")) as judged:
         listed = ingest.listed_values(judged, catalog, start)
         stored = table.read_touched(listed, PANEL.keys, period=month_end("obs_date"))
+        # Both sides are shuffled once, and the listed values before they widen into whole days.
+        stored, listed = (spread_over(side, n_tasks, *PANEL.columns) for side in (stored, listed))
         changes = _changed_days(stored, listed)
         run_together(
             spark,
