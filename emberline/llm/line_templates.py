@@ -84,7 +84,7 @@ def recurring_lines(
     """The lines to drop: ``doc_id``, ``text_key``, ``line_no``, ``template`` and ``n_texts``."""
     lines = stored(_parse(texts(docs), tree), "lines")
     general = materialize(_generalised(texts(docs), lines, min_documents, tree))
-    matched = skew_join(lines, general, ["line_key"], "n_rows", "left")
+    matched = skew_join(lines, general, ["line_key"], "n_rows", "left", is_sparse=True)
     uses = aggregate(
         derive(matched, template="coalesce(template, line_key)"),
         ["template", "text_key"],
@@ -106,7 +106,7 @@ def recurring_lines(
     variants = derive(
         variants, line_key="coalesce(line_key, template)", n_rows="coalesce(n_own, n_rows)"
     )
-    dropped = skew_join(lines, variants, ["line_key"], "n_rows")
+    dropped = skew_join(lines, variants, ["line_key"], "n_rows", is_sparse=True)
     spares_first = F.lit(keep_first) | (F.col("n_texts") < min_documents)
     dropped = dropped.where(~spares_first | F.expr("text_key != first_text"))
     return dropped.select("doc_id", "text_key", "line_no", "template", "n_texts")
@@ -172,7 +172,7 @@ def _variants(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFram
     mixed = leaves.where(f"varies AND n_lines >= {_min_texts(min_documents)}")
     keys = ["leaf", "line_key", "n_tokens", "n_lines"]
     found = aggregate(
-        skew_join(lines, mixed.select("leaf", "n_lines"), ["leaf"], "n_lines"),
+        skew_join(lines, mixed.select("leaf", "n_lines"), ["leaf"], "n_lines", is_sparse=True),
         keys,
         n_rows="count(*)",
         place="min(struct(doc_id, text_key, line_no))",
