point_in_time_heat_score: stop shuffling the same cells again

Symptom: 0.07 GB of input caused 1,018 MB of shuffle, written and read.
Evidence: The event log shows the spine built twice (158 + 130 MB), the known cells moved by market twice (133 + 137 MB), publications of series that no signal reads in a 235 MB shuffle, and every look-back copy of a row shuffled by itself (152 MB).
Fix: Today's scores carry the stored cells, so the spine is built once. Only the series that signals read travel, one shuffle by market serves the join and the search for restated rows, and a row is copied into its vintages after the shuffle. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2041 -> 1683 s, shuffle 9.42 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.95 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 10651 -> 8074 s, shuffle 64.74 -> 37.90 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 5.68 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1769 -> 1290 s, shuffle 9.09 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.99 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.windows import Timeline
 from emberline.operators.groups import GroupResult, map_groups
-from emberline.operators.relational import column_ddl
+from emberline.operators.relational import column_ddl, derive
+from emberline.runtime import spread_over
 
 _CELLS_PER_BLOCK = 1 << 18
 
@@ -37,6 +38,7 @@ def restated_stretches(
     windows; only the others are marked ``is_restated``.
     """
     *keys, as_of = vintage.keys
+    marks = ("is_restated", *flags)
 
     def expand(table: pa.Table, bounds: np.ndarray) -> GroupResult:
         times, known = (table[name].to_numpy() for name in (vintage.time, known_from))
@@ -61,18 +63,25 @@ def restated_stretches(
                 places = [held[row, end], first + heads[ends[end]], row >= changed[ends[end]]]
                 found.append(np.column_stack([*places, filled[row, end]]).astype(np.int32))
         owners, last_rows, is_restated, *sources = np.concatenate(found).T.copy()
-        return owners, {
-            as_of: table[vintage.time].take(last_rows),
-            "is_restated": pa.array(is_restated > 0),
-            **{flag: pa.array((day <= times)[last_rows]) for flag, day in zip(flags, since)},
+        marked = [is_restated > 0, *((day <= times)[last_rows] for day in since)]
+        runs = _run_starts([owners, *marked, *sources])
+        vintages = table[vintage.time].take(last_rows).combine_chunks()
+        sources = [at[runs] for at in sources]
+        return owners[runs], {
+            as_of: pa.ListArray.from_arrays(np.append(runs, len(owners)), vintages),
+            **{mark: pa.array(is_true[runs]) for mark, is_true in zip(marks, marked)},
             **{x: table[x].take(pa.array(at, mask=at < 0)) for x, at in zip(values, sources)},
         }
 
-    marks = ", ".join(f"{name} boolean" for name in ("is_restated", *flags))
-    adds = f"{as_of} {dict(states.dtypes)[vintage.time]}, {marks}, {column_ddl(states, values)}"
+    adds = (
+        f"{as_of} array<{dict(states.dtypes)[vintage.time]}>, "
+        f"{', '.join(f'{mark} boolean' for mark in marks)}, {column_ddl(states, values)}"
+    )
     needed = states.select(*keys, vintage.time, known_from, *flags.values(), *values)
     line = Timeline(tuple(keys), vintage.time)
-    return map_groups(needed, line, expand, adds, line.columns, n_tasks=n_tasks, then_by=known_from)
+    rows = map_groups(needed, line, expand, adds, line.columns, n_tasks=n_tasks, then_by=known_from)
+    # Most vintages see a row alike, so it is shuffled once with their list and copied afterwards.
+    return derive(spread_over(rows, n_tasks, *keys), **{as_of: f"explode({as_of})"})
 
 
 def last_row_percentiles(
@@ -114,6 +123,14 @@ def last_row_percentiles(
     return map_groups(needed, line, rank, adds, vintage.keys, n_tasks=n_tasks, then_by=as_of)
 
 
+def _run_starts(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The first row, and each row that differs from the one before in some column."""
+    is_new = np.arange(len(columns[0])) == 0
+    for column in columns:
+        is_new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_new)
+
+
 def _ordinals(column: pa.ChunkedArray) -> np.ndarray:
     """Whole numbers that compare as Spark compares the values; the column's length for a null."""
     _, codes = np.unique(column.fill_null(0).to_numpy(), return_inverse=True)

@@ -76,18 +76,25 @@ def monthly_spine(monthly: DataFrame, sides: DataFrame) -> DataFrame:
     return join_spine(unique_dates(monthly, PANEL, series), sides, PANEL, SIDE_SOURCES)
 
 
-def score_inputs(monthly: DataFrame, sides: DataFrame) -> DataFrame:
-    """The spine with every gap bridged by the last known value."""
-    spine = monthly_spine(monthly, sides)
+def score_inputs(monthly: DataFrame, sides: DataFrame, unfilled: Sequence[str] = ()) -> DataFrame:
+    """The spine with every gap bridged by the last known value.
+
+    Each series named in ``unfilled`` also stays as it was, in the column ``<name>_unfilled``.
+    """
+    spine = derive(monthly_spine(monthly, sides), **{f"{name}_unfilled": name for name in unfilled})
     values = [name for name in spine.columns if name in MASTER_SERIES + SIDE_SOURCES]
     return forward_fill(spine, PANEL, values)
 
 
-def heat_scores(monthly: DataFrame, sides: DataFrame) -> DataFrame:
-    """Every market and month, warm-up included: ``price``, unrounded pillars, score and regime."""
+def heat_scores(monthly: DataFrame, sides: DataFrame, unfilled: Sequence[str] = ()) -> DataFrame:
+    """Every market and month, warm-up included: ``price``, unrounded pillars, score and regime.
+
+    The ``unfilled`` series come along, as in ``score_inputs``.
+    """
     spec = heat_spec(prefer_series(monthly, CREDIT_SERIES))
-    inputs = derive(score_inputs(monthly, sides), price=PRICE)
-    return composite_score(inputs, PANEL, spec, keep=["price"])
+    inputs = derive(score_inputs(monthly, sides, unfilled), price=PRICE)
+    keep = ["price", *(f"{name}_unfilled" for name in unfilled)]
+    return composite_score(inputs, PANEL, spec, keep)
 
 
 def scored(scores: DataFrame) -> DataFrame:

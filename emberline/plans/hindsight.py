@@ -6,6 +6,8 @@ on, so only that stretch is written out. It is a series of its own, to which the
 formulas apply. The last row is then ranked among all rows as that vintage has them.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 
 from emberline.functions.arithmetic import finite
@@ -15,9 +17,9 @@ from emberline.functions.windows import Timeline
 from emberline.operators.panels import align_outer, forward_fill, prefer_series
 from emberline.operators.relational import aggregate, derive, union_all
 from emberline.operators.restatements import restated_stretches
-from emberline.operators.scoring import latest_score
+from emberline.operators.scoring import ScoreSpec, latest_score
 from emberline.plans import heat
-from emberline.runtime import materialize, spread_over, tasks_for
+from emberline.runtime import materialize, shuffle_partitions, spread_over, tasks_for
 from emberline.series import CREDIT_SERIES, MASTER_SERIES, PANEL, SIDE_SOURCES
 
 VINTAGE = Timeline(("market_id", "as_of"), "obs_date")
@@ -36,16 +38,23 @@ def point_in_time_scores(
     source from its first publication on.
     """
     spec = heat.heat_spec(prefer_series(monthly, CREDIT_SERIES), line=VINTAGE)
-    spine = materialize(heat.monthly_spine(monthly, sides))
+    names = _series_read_by(spec)
+    # Today's scores bring the stored cells along, so the spine is built only once.
+    spine = materialize(
+        heat.heat_scores(monthly, sides, unfilled=names).selectExpr(
+            *PANEL.columns, "heat_score", "regime", *(f"{x}_unfilled AS {x}" for x in names)
+        )
+    )
     # The rows multiply below, which Spark could not foresee when it merges small partitions.
     n_tasks = tasks_for(spine.sparkSession, spine.count() * (heat.LOOKBACK + 1))
-    stretches = _vintages(spine, publications, spec.min_periods, n_tasks)
+    # A join would raise a smaller number to the session's, and the rows would move once more.
+    n_tasks = n_tasks and max(n_tasks, shuffle_partitions(spine.sparkSession))
+    stretches = _vintages(spine, publications, names, spec.min_periods, n_tasks)
     known = latest_score(stretches, VINTAGE, spec, n_tasks)
     known = known.selectExpr(
         "market_id", "as_of AS obs_date", "heat_score AS known_score", "regime AS known_regime"
     )
-    both = heat.heat_scores(monthly, sides).join(known, list(PANEL.columns), "left")
-    return both.selectExpr(
+    return spine.join(known, list(PANEL.columns), "left").selectExpr(
         *PANEL.columns,
         "known_score",
         "coalesce(known_regime, '') AS known_regime",
@@ -55,35 +64,54 @@ def point_in_time_scores(
     )
 
 
+def _series_read_by(spec: ScoreSpec) -> list[str]:
+    """The series that some signal names. Spark cannot prune the others through a Python step."""
+    words = re.findall(r"\w+", " ".join(spec.signals.values()))
+    return [name for name in MASTER_SERIES + SIDE_SOURCES if name in words]
+
+
 def _vintages(
-    spine: DataFrame, publications: DataFrame, min_rows: int, n_tasks: int | None
+    spine: DataFrame, publications: DataFrame, names: list[str], min_rows: int, n_tasks: int | None
 ) -> DataFrame:
     """What each date ``as_of`` restates of the filled spine, from the ``min_rows``-th on."""
-    names = [name for name in spine.columns if name in MASTER_SERIES + SIDE_SOURCES]
-    published = derive(publications, day=day_of("published_at"))
-    published = published.where(f"day IS NOT NULL AND series_name IN ({literals(names)})")
+    published = derive(publications, day=day_of("published_at")).where("day IS NOT NULL")
     firsts = {f"{s}_since": f"min(if(series_name = {literal(s)}, day, NULL))" for s in SIDE_SOURCES}
-    states = _known_states(spine, published, names, n_tasks)
-    states = states.join(aggregate(published, PANEL.keys, **firsts), "market_id", "left")
+    of_sides = published.where(f"series_name IN ({literals(SIDE_SOURCES)})")
+    since = aggregate(of_sides, PANEL.keys, **firsts)
+    cells = _stored_and_published(spine, published, names, n_tasks)
+    # One shuffle by market and one sort serve all that follows; a hash join needs none of its own.
+    cells, since = (spread_over(side, n_tasks, *PANEL.keys) for side in (cells, since))
+    states = _known_states(cells.join(since.hint("shuffle_hash"), "market_id", "left"), names)
     flags = {f"has_{s}": f"{s}_since" for s in SIDE_SOURCES}
     return restated_stretches(
         states, VINTAGE, "known_from", names, flags, heat.LOOKBACK, min_rows, n_tasks
     )
 
 
-def _known_states(
+def _stored_and_published(
     spine: DataFrame, published: DataFrame, names: list[str], n_tasks: int | None
 ) -> DataFrame:
-    """Each spine row once for every day ``known_from`` with news of it, with its known cells."""
-    news = derive(published, known_from="greatest(day, obs_date)")
-    starts = spine.selectExpr(*PANEL.columns, "obs_date AS known_from")
-    # Few publications share a cell and a day, so they move before they are widened, and only once.
+    """Each spine row with the figures published by its own day and by each later day with news.
+
+    That day is ``known_from``. Each row also comes once without it, with its stored cells.
+    """
+    stored = spine.select(*PANEL.columns, *names).dropna(subset=PANEL.columns)
+    starts = stored.selectExpr(*PANEL.columns, "'on_spine' AS series_name")
+    news = published.where(f"series_name IN ({literals(names)})").dropna(subset=PANEL.columns)
+    # Few publications share a cell and a day, so they move before they are widened. A market's
+    # publications have no bound, so they are reduced by date before they meet in one task.
     both = spread_over(union_all([news, starts]), n_tasks, *PANEL.columns)
+    both = derive(both, known_from=f"greatest({day_of('published_at')}, obs_date)")
     # NaN stands for a publication of the stored value.
     figure = f"coalesce({finite('early_value')}, double('nan'))"
     latest = f"max_by({figure}, struct(published_at, publication_id))"
-    states = forward_fill(align_outer(both, _NEWS, "series_name", names, latest), _NEWS, names)
-    cells = (f"nanvl(known.{name}, stored.{name}) AS {name}" for name in names)
-    stored = spread_over(spine, n_tasks, *PANEL.columns)
-    paired = states.alias("known").join(stored.alias("stored"), list(PANEL.columns))
-    return paired.selectExpr(*_NEWS.columns, *cells)
+    cells = [*names, "on_spine"]
+    figures = forward_fill(align_outer(both, _NEWS, "series_name", cells, latest), _NEWS, cells)
+    return union_all([figures.where("on_spine IS NOT NULL").drop("on_spine"), stored])
+
+
+def _known_states(cells: DataFrame, names: list[str]) -> DataFrame:
+    """Each spine row once for every day ``known_from`` with news of it, with its known cells."""
+    # The row with the stored cells sorts first.
+    known = {name: f"nanvl({name}, {_NEWS.so_far(f'first({name})')})" for name in names}
+    return derive(cells, **known).where("known_from IS NOT NULL")

@@ -1,7 +1,10 @@
 """Vintages cost what they restate. The market and its publications are made up."""
 
+import re
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from emberline.plans import hindsight
 from emberline.queries.scores import point_in_time_heat_score
@@ -9,7 +12,7 @@ from emberline.runtime import ROWS_PER_TASK_SETTING
 from emberline.series import MASTER_SERIES, SIDE_SOURCES
 from tests.brute_force import CHECKS
 from tests.scaling.support import watch
-from tests.support import write_archive
+from tests.support import rows_of, write_archive
 
 N_MONTHS = 120
 
@@ -43,3 +46,67 @@ def test_only_restated_rows_are_formed_anew(spark, tmp_path, configure, monkeypa
     CHECKS["point_in_time_heat_score"](scores, archive)
     assert scores["known_score"].null_count < N_MONTHS / 2
     assert sum(sizes) < 15 * N_MONTHS
+
+
+def published_market(n_months: int = 60) -> dict[str, list[tuple]]:
+    """One market, each of whose values comes as an early figure and is confirmed a month later."""
+    generator = np.random.default_rng(11)
+    monthly, sides, news = [], [], []
+    for n, month in enumerate(pd.date_range("2000-01-01", periods=n_months, freq="ME")):
+        cells = {name: generator.uniform(50, 150) for name in MASTER_SERIES + SIDE_SOURCES}
+        monthly.append((n, 1, month.date(), *map(cells.get, MASTER_SERIES)))
+        sides += [(n, 1, name, month.date(), cells[name]) for name in SIDE_SOURCES]
+        news += [(name, month.date(), month, generator.uniform(50, 150)) for name in cells]
+        news += [(name, month.date(), month + pd.Timedelta(days=20), None) for name in cells]
+    published = [(n, 1, *row) for n, row in enumerate(news)]
+    return {"monthly_panel": monthly, "side_series": sides, "publications": published}
+
+
+@pytest.mark.parametrize("n_partitions", [3, 20])
+def test_cells_move_by_market_once_and_before_they_are_copied(
+    spark, tmp_path, configure, capsys, n_partitions
+):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    configure("spark.sql.shuffle.partitions", n_partitions)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.debug.maxToStringFields", 200)
+    scores = point_in_time_heat_score(spark, write_archive(tmp_path, **published_market()))
+    scores.explain()
+    plan = capsys.readouterr().out
+
+    assert [file.rpartition("/")[2] for file in scores.inputFiles()] == ["publications.parquet"]
+    moved = re.findall(r"Exchange hashpartitioning\(market_id#\d+L, \d+\).*\n\W*(\w+)", plan)
+    # The cells and the stretches move once each; the aggregates have one row per market.
+    assert len(moved) - moved.count("HashAggregate") == 2
+    assert re.search(r"Generate explode\(as_of.*\n.*Exchange", plan)
+    assert "us_2y_yield" not in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 100_000])
+def test_odd_rows_leave_the_known_scores_alone(spark, tmp_path, configure, rows_per_task):
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    tables = published_market()
+    archive = write_archive(tmp_path / "plain", **tables)
+    plain = point_in_time_heat_score(spark, archive)
+    CHECKS["point_in_time_heat_score"](plain.toArrow(), archive)
+
+    month, off_spine = pd.Timestamp("2004-05-31"), pd.Timestamp("2004-05-15")
+    tables["publications"] = 2 * tables["publications"] + [
+        (-1, None, "vix", month.date(), month, 1.0),
+        (-2, 1, None, month.date(), month, 1.0),
+        (-3, 1, "vix", None, month, 1.0),
+        (-4, 1, "vix", month.date(), None, 1.0),
+        (-5, 1, "vix", off_spine.date(), off_spine, 1.0),
+        (-6, 1, "VIX", month.date(), month, 1.0),
+        (-7, 9, "vix", month.date(), month, 1.0),
+    ]
+    tables["monthly_panel"] += [(-1, None, month.date(), 1.0), (-2, 1, None), (-3, 2, month.date())]
+    odd = point_in_time_heat_score(spark, write_archive(tmp_path / "odd", **tables))
+    unscored = (month.date(), None, "", None, "", None)
+    assert rows_of(odd) == [(None, *unscored), *rows_of(plain), (2, *unscored)]
+
+
+@pytest.mark.parametrize("n_months", [0, 3])
+def test_a_market_without_any_vintage_is_unscored(spark, tmp_path, n_months):
+    scores = point_in_time_heat_score(spark, write_archive(tmp_path, **published_market(n_months)))
+    assert rows_of(scores, "known_score", "known_regime") == [(None, "")] * n_months
