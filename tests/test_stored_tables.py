@@ -1,13 +1,16 @@
 """What readers of a stored table see while it is written, fails and is written again."""
 
+import json
 import re
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from emberline.operators.relational import small_table
+from emberline.runtime import ROWS_PER_TASK_SETTING
 from emberline.sinks.merged import BUCKETS_SETTING, MONTHS_SETTING, MergedTable
 from emberline.sinks.tables import StoredTable
 from tests.support import rows_of
@@ -102,3 +105,52 @@ def test_a_delivery_reads_and_rewrites_only_its_partitions(spark, tmp_path, conf
     after = set(table.live_folders())
     assert len(before - after) == len(after - before) == 1
     assert tuple(table.read().selectExpr("count(*)", "sum(x)").first()) == (120, 1)
+
+
+def last_commit(table: MergedTable) -> dict:
+    return json.loads(max(Path(table.path, "_commits").glob("*.json")).read_text())
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_a_read_is_planned_without_a_scan(spark, merged, rows, configure, rows_per_task):
+    def last_job():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    merged.merge(rows((1, "a"), (2, "b"), (None, "x")))
+    merged.merge(rows((1, "c"), (1, "c"), (None, None)))
+    before = last_job()
+    current = merged.read()
+    assert last_job() == before
+    assert rows_of(current) == [(None, None), (1, "c"), (1, "c"), (2, "b")]
+
+
+def test_commits_know_the_size_of_every_live_folder(merged, rows):
+    steps = [
+        lambda: merged.merge(rows()),
+        lambda: merged.merge(rows(*((n % 7, "a") for n in range(20)), (None, "x"))),
+        lambda: merged.merge(rows((1, "b")), version=2, cleared=rows((2, None), (None, None))),
+        merged.compact,
+        lambda: merged.merge(rows((3, "c"), (3, "c")), version=2),
+        lambda: merged.merge(merged.read().where("key > 99")),
+        lambda: merged.overwrite(rows((4, "d"))),
+    ]
+    for step in steps:
+        step()
+        sizes = {
+            re.sub(r".*_write=(\d+)/_part=(\d+)", r"\2/\1", folder): ds.dataset(folder).count_rows()
+            for folder in merged.live_folders()
+        }
+        assert last_commit(merged)["sizes"] == sizes
+
+
+def test_a_table_whose_commits_have_no_sizes_is_still_read_and_merged(merged, rows):
+    merged.merge(rows((1, "a"), (2, "b")))
+    merged.merge(rows((1, "c")))
+    commit = last_commit(merged) | {"number": 2}
+    del commit["sizes"]
+    Path(merged.path, "_commits", f"{2:010d}.json").write_text(json.dumps(commit))
+    assert rows_of(merged.read()) == [(1, "c"), (2, "b")]
+    merged.merge(rows((2, "d")))
+    assert rows_of(merged.read()) == [(1, "c"), (2, "d")]
