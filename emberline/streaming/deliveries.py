@@ -1,5 +1,6 @@
 """Streams over raw deliveries."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,30 @@ class PayloadIngest(StreamJob):
             self.KEY,
             dated_by="obs_date",
         )
+        # A value is only ever replaced by a newer listing, so a replaced one cannot win again.
+        # Lookups thus read the same files as a log, which spares them weeding those out first.
+        self.listings = replace(self.values, latest_by=ingest.LISTING_ORDER)
 
     def process(self, batch: DataFrame, version: int) -> None:
         batch, n_tasks = spread_payloads(batch)
+        depth = self.values.depth(before=version)
+        # Every live write can add a stored listing to each key.
+        n_tasks = n_tasks and n_tasks * max(depth, 1)
         with cached(rejects.without_usable_content(judge_payloads(batch), "payload")) as judged:
             listed = ingest.listed_values(judged, self.catalog, self.first_date)
             series = ["market_id", "series_name"]
-            stored = self.values.read_touched(listed, series, version, month_end("obs_date"))
+            stored = self.listings.read_touched(listed, series, version, month_end("obs_date"))
             winners = _newcomers_that_win(listed, stored, self.KEY, ingest.LISTING_ORDER, n_tasks)
-            run_together(
-                self.spark,
-                lambda: self.values.merge(winners, version),
+            writes = (
                 lambda: self.refused.merge(rejects.payload_rejects(judged), version),
+                lambda: self.values.merge(winners, version),
             )
+            if depth:
+                run_together(self.spark, *writes)
+            else:
+                # No lookup has filled the cache, so writes side by side would both parse the batch.
+                for write in writes:
+                    write()
 
     def result(self) -> DataFrame:
         return self.values.read().drop("fetched_at", "item_idx")

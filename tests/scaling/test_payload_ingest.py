@@ -1,9 +1,16 @@
+import re
+import threading
+from datetime import datetime
+
+import pytest
+
 from emberline.plans.ingest import default_catalog
 from emberline.runtime import ROWS_PER_TASK_SETTING
 from emberline.sinks.merged import MergedTable
 from emberline.sources.archive import read_table
 from emberline.streaming import deliveries
-from tests.scaling.support import price_payloads, rows_by_task, watch
+from tests.made_up import response
+from tests.scaling.support import START, price_payloads, rows_by_task, watch
 from tests.support import rows_of, write_archive
 
 
@@ -29,3 +36,63 @@ def test_large_merges_are_read_back_by_many_tasks(spark, tmp_path, configure):
     kept = [(n, 1) for n in range(500)] + [(n, 2) for n in range(1000, 4000) if n != 2000]
     assert rows_of(table.read()) == [(None, 2), *kept]
     assert max(rows_by_task(table.read())) <= 500
+
+
+def watch_merges(monkeypatch, note) -> list:
+    """A list that gains ``note(rows)`` for every merge into a table."""
+    merge, notes = MergedTable.merge, []
+
+    def watched(table, rows, *arguments):
+        notes.append(note(rows))
+        merge(table, rows, *arguments)
+
+    monkeypatch.setattr(MergedTable, "merge", watched)
+    return notes
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_a_lookup_scans_once_and_replaced_values_never_return(
+    spark, tmp_path, configure, monkeypatch, capsys, rows_per_task
+):
+    def deliver(version, payload_id, fetched_at, value):
+        # Made-up responses, each delivered twice; one of them names no market.
+        text = response([(START, value)])
+        rows = 2 * [(payload_id, market, "SP500", fetched_at, 200, text) for market in (None, 1)]
+        archive = write_archive(tmp_path / f"batch{version}", api_payloads=rows)
+        job.process(read_table(spark, archive, "api_payloads"), version)
+
+    configure(ROWS_PER_TASK_SETTING, rows_per_task)
+    job = deliveries.PayloadIngest(spark, str(tmp_path / "store"), default_catalog(spark))
+    deliver(0, 7, None, "1")
+    deliver(1, 5, datetime(2021, 1, 3), ".")
+    deliver(2, 6, datetime(2021, 1, 2), "2")
+    merged = watch_merges(monkeypatch, lambda rows: rows)
+    deliver(3, 5, datetime(2021, 1, 3), ".")
+    current = rows_of(job.result(), "market_id", "obs_value", "payload_id")
+    assert current == [(None, None, 5), (1, None, 5)]
+    assert {x.split("/")[-2] for x in job.values.live_folders()} == {"_write=0", "_write=1"}
+
+    next(rows for rows in merged if "obs_value" in rows.columns).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"PartitionFilters: \[[^]]*_part", plan)) == 1 and "Window" not in plan
+
+
+def test_tasks_do_not_grow_with_the_replaced_listings(spark, tmp_path, configure, monkeypatch):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    job = deliveries.PayloadIngest(spark, str(tmp_path / "store"), default_catalog(spark))
+    sizes = watch(monkeypatch, deliveries, "keep_latest")
+    for version in range(4):
+        rows = [(1000 * version + n, *rest) for n, *rest in price_payloads(100, 20)]
+        archive = write_archive(tmp_path / f"batch{version}", api_payloads=rows)
+        job.process(read_table(spark, archive, "api_payloads"), version)
+    assert max(sizes) <= 1200 and job.result().count() == 2000
+
+
+@pytest.mark.parametrize("n_markets", [0, 3])
+def test_the_first_batch_is_not_parsed_by_two_writers(spark, tmp_path, monkeypatch, n_markets):
+    archive = write_archive(tmp_path / "archive", api_payloads=price_payloads(n_markets, 2))
+    writers = watch_merges(monkeypatch, lambda rows: threading.get_ident())
+    job = deliveries.PayloadIngest(spark, str(tmp_path / "store"), default_catalog(spark))
+    job.process(read_table(spark, archive, "api_payloads"), 0)
+    assert writers == 2 * [threading.get_ident()]
+    assert job.result().count() == 2 * n_markets
